@@ -1,0 +1,21 @@
+"""Plain SQL statements of what the queries return.
+
+A query whose result SQL can state has a `.sql` file of the same name beside its module. The statement takes the most
+direct way, with no regard for size, and the tests compare the query with it. The dialect is DuckDB's, in which nulls
+sort last in both directions, and the input tables go by their own names.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from importlib.resources import files
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def statement_of(query: Query) -> str:
+    """The SQL statement of a query. Raises `FileNotFoundError` if it has none."""
+    package, _, _ = query.__module__.rpartition(".")
+    return files(package).joinpath(f"{query.__name__}.sql").read_text(encoding="utf-8")

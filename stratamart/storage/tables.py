@@ -1,0 +1,195 @@
+"""The two ways to publish to Parquet: replacing whole partitions, and switching to a new snapshot."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Collection, Sequence
+from contextlib import ExitStack
+from dataclasses import dataclass
+from itertools import takewhile
+from urllib.parse import quote, unquote
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from stratamart.functions.quoting import sql_name, sql_text
+from stratamart.operators.upsert import refuse_conflicts, upsert
+from stratamart.storage.folders import Folder
+
+Change = Callable[[DataFrame], DataFrame]
+Audit = Callable[[DataFrame], None]
+
+
+class PartitionedTable:
+    """An external catalog table that is published by replacing partitions of one text column.
+
+    New files are staged and moved into place only when the whole write has succeeded. A failed write therefore
+    leaves the table as it was, and jobs that replace different partitions can run at the same time.
+    """
+
+    def __init__(self, location: Folder, schema: StructType, name: str, partition_column: str):
+        self.spark = location.spark
+        self.location = location
+        self.schema = schema
+        self.name = name
+        self.partition_column = partition_column
+
+    def register(self) -> None:
+        """Enter the table in the catalog if it is missing, with the partitions that its location already holds."""
+        if self.spark.catalog.tableExists(self.name):
+            return
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toDDL()}) USING parquet "
+            f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({sql_name(self.partition_column)}) "
+            f"LOCATION {sql_text(self.location.create().path)}"
+        )
+        if self.location.names():
+            self.spark.catalog.recoverPartitions(self.name)
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The whole table, or the given partitions."""
+        rows = self.spark.table(self.name)
+        return rows if partitions is None else rows.where(F.col(self.partition_column).isin(list(partitions)))
+
+    def partitions(self) -> list[str]:
+        """The partition values that the catalog knows, without reading any data."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        return sorted(unquote(row[0].split("=", 1)[1]) for row in listed)
+
+    def write(self, rows: DataFrame) -> None:
+        """Replace the partitions that occur in `rows`, and leave the others untouched."""
+        rows.to(self.schema).write.insertInto(self.name, overwrite=True)
+
+    def replace(self, rows: DataFrame, partitions: Collection[str]) -> None:
+        """Replace exactly the given partitions: those without rows end up empty, and other rows are ignored."""
+        rows = rows.where(F.col(self.partition_column).isin(list(partitions)))
+        occupied = set(partitions).intersection(self.partitions())
+        if not occupied:
+            self.write(rows)
+            return
+        written = Observation()
+        self.write(rows.observe(written, F.collect_set(self.partition_column).alias("partitions")))
+        for partition in sorted(occupied.difference(written.get["partitions"])):
+            self._clear(partition)
+
+    def _clear(self, partition: str) -> None:
+        which = f"PARTITION ({sql_name(self.partition_column)} = {sql_text(partition)})"
+        no_values = ", ".join(["NULL"] * (len(self.schema) - 1))
+        self.spark.sql(f"INSERT OVERWRITE TABLE {self.name} {which} SELECT {no_values} WHERE false")
+        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {which}")
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """One published state of a table. `label` is the run or batch that made it."""
+
+    version: int
+    folder: str
+    label: str = ""
+
+
+_EMPTY = Snapshot(0, "empty")
+
+
+class SnapshotTable:
+    """A table whose rows change in place. Each change is written as a new snapshot, so readers never see a mix.
+
+    Snapshot n is published by renaming a marker to `versions/n`. Only one writer can do so; a writer that finds the
+    number taken applies its change again to the winner's snapshot. That needs an atomic folder rename, as Spark's
+    own commits do; without one, use a single writer. Earlier snapshots stay for the readers that are using them.
+    """
+
+    def __init__(self, location: Folder, schema: StructType, name: str | None = None):
+        self.spark = location.spark
+        self.location = location
+        self.schema = schema
+        self.name = name
+        self._versions = location / "versions"
+        self._snapshots = location / "snapshots"
+
+    def register(self) -> None:
+        """Enter the table in the catalog if it is missing, and point it at the latest snapshot."""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toDDL()}) USING parquet "
+            f"LOCATION {sql_text(self._folder(_EMPTY).path)}"
+        )
+        self._point_catalog_at_latest()
+
+    def history(self) -> list[Snapshot]:
+        """The published snapshots, oldest first."""
+        return [self._snapshot(version) for version in self._versions.names()]
+
+    def latest(self) -> Snapshot:
+        versions = self._versions.names()
+        return self._snapshot(versions[-1]) if versions else _EMPTY
+
+    def before(self, label: str) -> Snapshot:
+        """The snapshot that the first change with this label was applied to; the latest if there was none."""
+        return [_EMPTY, *takewhile(lambda snapshot: snapshot.label != label, self.history())][-1]
+
+    def read(self, snapshot: Snapshot | None = None) -> DataFrame:
+        """The rows of a snapshot, by default the latest. Later changes don't affect the DataFrame."""
+        return self._folder(snapshot or self.latest()).read(self.schema)
+
+    def write(self, rows: DataFrame, label: str = "") -> DataFrame:
+        """Publish `rows` as the whole table."""
+        return self.update(lambda _: rows, label)
+
+    def update(self, change: Change, label: str = "", audit: Audit | None = None) -> DataFrame:
+        """Publish `change(current rows)` and return it as read back.
+
+        `audit` gets the written rows before anyone else can see them, and stops the publish by raising.
+        """
+        while True:
+            base = self.latest()
+            draft = Snapshot(base.version + 1, uuid4().hex, label)
+            staged = self._folder(draft).write(change(self.read(base)).to(self.schema))
+            if audit:
+                audit(staged)
+            if self._commit(draft):
+                self._point_catalog_at_latest()
+                return staged
+
+    def merge(
+        self,
+        source: DataFrame | Change,
+        keys: Sequence[str],
+        label: str = "",
+        audit: Audit | None = None,
+        action_column: str | None = None,
+    ) -> DataFrame:
+        """Upsert `source`, which may be a function of the current rows. Raises `MergeConflict` if it is ambiguous."""
+        with ExitStack() as cached:
+
+            def merged(current: DataFrame) -> DataFrame:
+                rows = (source(current) if callable(source) else source).persist()
+                cached.callback(rows.unpersist)
+                refuse_conflicts(current, rows, keys)
+                return upsert(current, rows, keys, action_column)
+
+            return self.update(merged, label, audit)
+
+    def _folder(self, snapshot: Snapshot) -> Folder:
+        folder = self._snapshots / snapshot.folder
+        return folder.create() if snapshot == _EMPTY else folder
+
+    def _snapshot(self, version: str) -> Snapshot:
+        (marker,) = (self._versions / version).names()
+        folder, _, label = marker.partition("-")
+        return Snapshot(int(version), folder, unquote(label))
+
+    def _commit(self, draft: Snapshot) -> bool:
+        # A claim that loses is moved into the winner's folder, where its name keeps it hidden.
+        claim, version = self._versions / f"_{draft.folder}", f"{draft.version:010d}"
+        (claim / f"{draft.folder}-{quote(draft.label, safe='')}").create()
+        if not claim.move_to(self._versions / version) and not (self._versions / version).exists():
+            raise OSError(f"Could not publish version {draft.version} of {self.location.path}")
+        return self._snapshot(version) == draft
+
+    def _point_catalog_at_latest(self) -> None:
+        """Repeats if another writer published meanwhile, so that the catalog never stays on an older snapshot."""
+        shown = _EMPTY
+        while self.name and (latest := self.latest()) != shown:
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(self._folder(latest).path)}")
+            shown = latest
