@@ -48,7 +48,8 @@ def with_segments(measures: DataFrame, segments: int = 5) -> DataFrame:
     point = array_to_vector(F.array(*scaled))
 
     combinations = materialized(customers.groupBy(*_MEASURES).count().sortWithinPartitions(*_MEASURES), "points")
-    k_means = KMeans(k=segments, weightCol="count", predictionCol="segment", seed=1, maxIter=60, tol=0.005)
+    # The block solver fails on fewer distinct points than segments.
+    k_means = KMeans(k=segments, weightCol="count", predictionCol="segment", solver="row", seed=1, maxIter=60, tol=0.005)
     model = k_means.fit(combinations.withColumn("features", point))
     return model.transform(customers.withColumn("features", point)).drop("features")
 

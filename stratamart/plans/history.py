@@ -53,7 +53,7 @@ class HistoryJob(SalesMartJob):
         if self.should_stop():
             raise StopRequested(f"Stopped before the facts of runs {', '.join(load.run_ids)}")
         # Going by the snapshot before the first attempt makes a repeated load give the same facts.
-        versions = open_after_each_run(table.read(table.before(label)), customers, orders)
+        versions = open_after_each_run(table.read(table.before([label])), customers, orders)
         return Dataset(DIM_CUSTOMER, materialized(versions, "open-versions"), published=True)
 
 

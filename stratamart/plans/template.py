@@ -117,36 +117,37 @@ class Load:
     def advance(self, declared: Snapshotted, step: Step) -> Dataset:
         """Let each live run in turn change a table, by `step(table, run_id, audit)`.
 
-        Returns the table as each run left it, under that run's id. When resuming, a run whose change was published
-        before the stop isn't applied again: later runs may have built on it since.
+        Returns the table as each run left it, under that run's id. Later runs build on what earlier ones did, so none
+        may have a second turn after a restart: a published change is reused, and a refused one is logged at once.
         """
         table = self.warehouse.table(declared)
         applied = {snapshot.label: snapshot for snapshot in table.history()} if self.resuming else {}
-        states = [local_frame(self.warehouse.spark, [], declared.schema)]
+        rows = table.read(table.before(self.run_ids) if self.resuming else None)
+        states = [rows.limit(0)]
         for run_id in self.run_ids:
-            if run_id in applied and run_id not in self.failures:
-                states.append(for_run(table.read(applied[run_id]), run_id))
-            elif run_id not in self.failures:
-                try:
-                    states.append(for_run(step(table, run_id, self.gate.audit(declared.name, run_id)), run_id))
-                except (InvalidData, MergeConflict) as failure:
-                    self.failures[run_id] = failure
             if run_id in self.failures:
-                self._unchanged_sizes[run_id][declared.name] = table.read().count()
+                self._unchanged_sizes[run_id][declared.name] = rows.count()
+                continue
+            try:
+                audit = self.gate.audit(declared.name, run_id)
+                rows = table.read(applied[run_id]) if run_id in applied else step(table, run_id, audit)
+                states.append(for_run(rows, run_id))
+            except (InvalidData, MergeConflict) as failure:
+                self.failures[run_id] = failure
+                self._unchanged_sizes[run_id][declared.name] = rows.count()
+                self.log_outcomes([run_id])
         return Dataset(declared, union_all(states), published=True)
 
-    def log_outcomes(self) -> None:
-        """Record in the run log that the runs are finished, how, and the sizes of their datasets."""
-        checked: dict[str, dict[str, int]] = {run_id: {} for run_id in self.run_ids}
-        for result in self.gate.results:
-            checked[result["run_id"]][result["suite"]] = result["element_count"]
+    def log_outcomes(self, run_ids: Sequence[str]) -> None:
+        """Record in the run log that runs are finished, how, and the sizes of their datasets."""
         entries = [
-            {"run_id": run_id, "outcome": self.outcome(run_id), "row_counts": sizes | self._unchanged_sizes[run_id]}
-            for run_id, sizes in checked.items()
+            {"run_id": run_id, "outcome": self.outcome(run_id), "row_counts": self._sizes(run_id)} for run_id in run_ids
         ]
         self.warehouse.table(RUN_LOG).write(self._stamped(local_frame(self.warehouse.spark, entries, RUN_LOG.schema)))
-        for run_id, failure in self.failures.items():
-            logger.warning("Run %s stopped: %s", run_id, failure)
+
+    def _sizes(self, run_id: str) -> dict[str, int]:
+        checked = {result["suite"]: result["element_count"] for result in self.gate.results if result["run_id"] == run_id}
+        return checked | self._unchanged_sizes[run_id]
 
     def _stamped(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("etl_inserted", self._loaded_at)
@@ -191,7 +192,9 @@ class LayeredJob(ABC):
             bronze = load.promote(self.build_bronze(load))
             silver = load.promote(self.build_silver(load, bronze))
             load.promote(self.build_gold(load, silver))
-        load.log_outcomes()
+        load.log_outcomes(load.run_ids)
+        for run_id, failure in load.failures.items():
+            logger.warning("Run %s stopped: %s", run_id, failure)
         return load
 
     def run(self, run_id: str | None = None) -> None:

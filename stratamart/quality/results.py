@@ -28,6 +28,12 @@ def append_results(warehouse: Warehouse, results: DataFrame) -> DataFrame:
     return store.read([validation_id]).to(RESULT)
 
 
+def latest_results(warehouse: Warehouse, count: int = 1) -> DataFrame:
+    """The most recently stored results; of those stored together, failures first."""
+    stored = warehouse.table(DQ_RESULTS).read()
+    return stored.orderBy(F.desc("checked_at"), "success", F.desc("run_id"), "rule_id").limit(count)
+
+
 def rule_history(stored: DataFrame) -> DataFrame:
     """Per rule: how many runs it checked and failed, its latest result and its longest streak of failures.
 

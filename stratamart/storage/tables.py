@@ -36,9 +36,7 @@ class PartitionedTable:
         self.partition_column = partition_column
 
     def register(self) -> None:
-        """Enter the table in the catalog if it is missing, with the partitions that its location already holds."""
-        if self.spark.catalog.tableExists(self.name):
-            return
+        """Enter the table in the catalog, with the partitions that its location already holds."""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toDDL()}) USING parquet "
             f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({sql_name(self.partition_column)}) "
@@ -109,7 +107,7 @@ class SnapshotTable:
         self._snapshots = location / "snapshots"
 
     def register(self) -> None:
-        """Enter the table in the catalog if it is missing, and point it at the latest snapshot."""
+        """Enter the table in the catalog, and point it at the latest snapshot."""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toDDL()}) USING parquet "
             f"LOCATION {sql_text(self._folder(_EMPTY).path)}"
@@ -124,9 +122,9 @@ class SnapshotTable:
         versions = self._versions.names()
         return self._snapshot(versions[-1]) if versions else _EMPTY
 
-    def before(self, label: str) -> Snapshot:
-        """The snapshot that the first change with this label was applied to; the latest if there was none."""
-        return [_EMPTY, *takewhile(lambda snapshot: snapshot.label != label, self.history())][-1]
+    def before(self, labels: Collection[str]) -> Snapshot:
+        """The snapshot that the first change with one of the labels was applied to; the latest if there was none."""
+        return [_EMPTY, *takewhile(lambda snapshot: snapshot.label not in labels, self.history())][-1]
 
     def read(self, snapshot: Snapshot | None = None) -> DataFrame:
         """The rows of a snapshot, by default the latest. Later changes don't affect the DataFrame."""

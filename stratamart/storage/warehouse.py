@@ -105,15 +105,14 @@ class Warehouse:
     def drop(self) -> None:
         """Take the view, the tables and the databases out of the catalog. The tables' files stay.
 
-        Tables that lie outside the storage path aren't this warehouse's, and keep their database alive.
+        Tables and databases that the warehouse didn't create are left alone, and so is a database that holds any.
         """
         self.spark.sql(f"DROP VIEW IF EXISTS {self.view_name}")
         self._tables.clear()
-        for name in self._table_names(self.database):
-            if self._location_of(name).startswith(self.root.path + "/"):
-                self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        for table in filter(self._owns, self._tables_in(self.database)):
+            self.spark.sql(f"DROP TABLE IF EXISTS {sql_name(self.database, table)}")
         for database in (self.business_database, self.database):
-            if self._made_database(database) and not self._table_names(database):
+            if self._made_database(database) and not self._tables_in(database):
                 self.spark.sql(f"DROP DATABASE IF EXISTS {sql_name(database)} RESTRICT")
 
     def _open(self, declared: Partitioned | Snapshotted) -> PartitionedTable | SnapshotTable:
@@ -124,7 +123,10 @@ class Warehouse:
             table = PartitionedTable(location, declared.schema, name, declared.schema.names[-1])
         else:
             table = SnapshotTable(location, declared.schema, name)
-        table.register()
+        if not self.spark.catalog.tableExists(name):
+            table.register()
+        elif not self._owns(declared.name):
+            raise ValueError(f"The catalog already has a table {name} that doesn't lie in {location.path}")
         return table
 
     def _database_folder(self, database: str) -> Folder:
@@ -136,18 +138,19 @@ class Warehouse:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(database)} LOCATION {location}")
 
     def _made_database(self, database: str) -> bool:
-        catalog = self.spark.catalog
-        return (
-            catalog.databaseExists(database)
-            and catalog.getDatabase(database).locationUri == self._database_folder(database).path
-        )
+        if not self.spark.catalog.databaseExists(sql_name(database)):
+            return False
+        return self._describe(f"DATABASE {sql_name(database)}")["Location"] == self._database_folder(database).path
+
+    def _owns(self, table: str) -> bool:
+        details = self._describe(f"TABLE EXTENDED {sql_name(self.database, table)}")
+        return details["Type"] == "EXTERNAL" and f"{details['Location']}/".startswith(f"{(self.root / table).path}/")
 
-    def _table_names(self, database: str) -> list[str]:
-        if not self.spark.catalog.databaseExists(database):
+    def _tables_in(self, database: str) -> list[str]:
+        if not self.spark.catalog.databaseExists(sql_name(database)):
             return []
         listed = self.spark.sql(f"SHOW TABLES IN {sql_name(database)}").collect()
-        return [sql_name(database, row.tableName) for row in listed if not row.isTemporary]
+        return [row.tableName for row in listed if not row.isTemporary]
 
-    def _location_of(self, table: str) -> str:
-        details = {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE EXTENDED {table}").collect()}
-        return details.get("Location", "")
+    def _describe(self, what: str) -> dict[str, str]:
+        return {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE {what}").collect()}

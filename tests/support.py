@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from stratamart.operators.skew import MIN_HOT_ROWS_SETTING
 from stratamart.sources.extracts import INPUTS
+from stratamart.storage.folders import Folder
 
 Record = dict[str, Any]
 
@@ -52,6 +53,13 @@ def read_records(data_dir: str, name: str) -> list[Record]:
     return pyarrow.parquet.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def data_files(folder: Folder) -> set[tuple[Path, int]]:
+    """The Parquet files below a local folder, with their modification times."""
+    files = {(file, file.stat().st_mtime_ns) for file in Path(folder.path.removeprefix("file:")).rglob("*.parquet")}
+    assert files
+    return files
+
+
 def records(rows: DataFrame) -> list[Record]:
     return rows.toArrow().to_pylist()
 
