@@ -1,92 +1,167 @@
-"""Set up, load and inspect a sales warehouse."""
+"""Set up, load, repair and inspect a sales warehouse."""
 
 from __future__ import annotations
 
+import inspect
 import logging
-import pkgutil
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stratamart.dimension.repairs import close_surplus_versions, migrate_keys
+from stratamart.facts.keys import repair_keys
+from stratamart.facts.retention import ORDER_ARCHIVE, expire_runs
 from stratamart.operators.upsert import MergeConflict
 from stratamart.plans.catch_up import QUARANTINED_CUSTOMERS, QUARANTINED_ORDERS, CatchUpJob
 from stratamart.plans.history import HistoryJob
 from stratamart.plans.housekeeping import row_counts
-from stratamart.plans.sales_mart import SalesMartJob, load_run, read_feeds
-from stratamart.plans.template import PUBLISHED, RUN_LOG
+from stratamart.plans.load import PUBLISHED, RUN_LOG
+from stratamart.plans.sales_mart import ForwardOnlyJob, SalesMartJob
 from stratamart.quality.gate import InvalidData
-from stratamart.quality.results import latest_results
+from stratamart.quality.results import DQ_RESULTS, latest_results
+from stratamart.queries import all_queries
 from stratamart.session import build_session
-from stratamart.sources.extracts import RUN_ID_FORMAT, run_id_at
+from stratamart.sources.extracts import RUN_ID_FORMAT, read_feeds, read_input, read_inputs, run_id_at
 from stratamart.sources.synthetic import synthetic_customers, synthetic_orders
-from stratamart.storage.warehouse import LAYER_TABLES, Warehouse
+from stratamart.storage.folders import Folder
+from stratamart.storage.warehouse import DIM_CUSTOMER, FCT_ORDERS, LAYER_TABLES, Warehouse
+from stratamart.streaming.customers import LiveDimension, OrdersAfterChange
+from stratamart.streaming.monitors import MessageQuality, OverdueOrders
+from stratamart.streaming.orders import BronzeIngest, DeliveryDedup, LiveSalesMart, OrderUpsert
+from stratamart.streaming.sessions import LiveSessions
 
 logger = logging.getLogger(__name__)
 
-Command = Callable[[SparkSession, Namespace], int | None]
+Command = Callable[[Namespace], int | None]
 
+RECORD_TABLES = (RUN_LOG, DQ_RESULTS, QUARANTINED_CUSTOMERS, QUARANTINED_ORDERS, ORDER_ARCHIVE)
 
-def setup(spark: SparkSession, options: Namespace) -> None:
+# The load job for each way of treating late customer rows.
+LOAD_JOBS = {"keep": SalesMartJob, "ignore": ForwardOnlyJob, "weave": HistoryJob}
+
+# Each streaming job, and the input tables that it takes as fixed.
+STREAM_JOBS = {
+    "bronze": (BronzeIngest, ()),
+    "sales-mart": (LiveSalesMart, ("stored_dim_customer",)),
+    "deliveries": (DeliveryDedup, ()),
+    "orders": (OrderUpsert, ()),
+    "dimension": (LiveDimension, ()),
+    "message-quality": (MessageQuality, ()),
+    "orders-after-change": (OrdersAfterChange, ()),
+    "sessions": (LiveSessions, ()),
+    "overdue": (OverdueOrders, ("etl_runs",)),
+}
+
+
+def setup(options: Namespace) -> None:
     """Create the databases, the layer tables, the analysts' view and the tables of record, where they are missing."""
-    warehouse = _warehouse(spark, options)
+    warehouse = _warehouse(options)
     warehouse.create()
-    for table in (RUN_LOG, DQ_RESULTS, QUARANTINED_CUSTOMERS, QUARANTINED_ORDERS):
+    for table in RECORD_TABLES:
         warehouse.table(table)
 
 
-def teardown(spark: SparkSession, options: Namespace) -> None:
+def teardown(options: Namespace) -> None:
     """Drop the view, the tables and the databases from the catalog. The tables' files stay."""
-    _warehouse(spark, options).drop()
+    _warehouse(options).drop()
 
 
-def run(spark: SparkSession, options: Namespace) -> None:
-    """Load one run of the extracts through the gated layers, replacing what it published before."""
-    load_run(spark, options.data_dir, options.storage_path, options.database, options.run_id)
+def adopt(options: Namespace) -> None:
+    """Take over the stored dimension and fact of a data folder, unchecked, to load further runs on top of them."""
+    dimension, facts = read_inputs(_session(), options.data_dir, "stored_dim_customer", "stored_fct_orders")
+    _warehouse(options).adopt({DIM_CUSTOMER: dimension, FCT_ORDERS: facts})
 
 
-def demo(spark: SparkSession, options: Namespace) -> None:
-    """Load one run of made-up extracts through the gated layers."""
-    started_at = datetime.strptime(options.run_id, RUN_ID_FORMAT)
-    customers = synthetic_customers(spark, started_at, options.customers)
-    orders = synthetic_orders(spark, started_at, options.orders, options.customers)
-    SalesMartJob(_warehouse(spark, options), customers, orders).run(run_id_at(started_at))
+def run(options: Namespace) -> None:
+    """Load one run of the extracts through all layers, replacing what it published before."""
+    _load_job(options).run(options.run_id)
 
 
-def backfill(spark: SparkSession, options: Namespace) -> int:
+def backfill(options: Namespace) -> int:
     """Load all extracted runs that aren't finished yet. Exits with 1 if any of them was stopped."""
-    kind = HistoryJob if options.without_gates else SalesMartJob
-    job = kind(_warehouse(spark, options), *read_feeds(spark, options.data_dir))
+    job = _load_job(options)
     outcomes = job.backfill(job.extracted_runs())
     for run_id, outcome in outcomes.items():
         print(run_id, outcome)
     return int(any(outcome != PUBLISHED for outcome in outcomes.values()))
 
 
-def catch_up(spark: SparkSession, options: Namespace) -> None:
+def catch_up(options: Namespace) -> None:
     """Load all extracts as one run, setting bad rows aside."""
-    CatchUpJob(_warehouse(spark, options), *read_feeds(spark, options.data_dir)).run(options.run_id)
+    CatchUpJob(_warehouse(options), *read_feeds(_session(), options.data_dir)).run(options.run_id)
+
+
+def demo(options: Namespace) -> None:
+    """Load one run of made-up extracts through the gated layers."""
+    started_at = datetime.strptime(options.run_id, RUN_ID_FORMAT)
+    customers = synthetic_customers(_session(), started_at, options.customers)
+    orders = synthetic_orders(_session(), started_at, options.orders, options.customers)
+    SalesMartJob(_warehouse(options), customers, orders).run(run_id_at(started_at))
+
+
+def stream(options: Namespace) -> None:
+    """Start or resume a streaming job on the Parquet files that arrive in landing folders."""
+    kind, fixed = STREAM_JOBS[options.job]
+    if len(options.landing) != len(kind.inputs):
+        raise SystemExit(f"The job {options.job} takes {len(kind.inputs)} --landing folder(s)")
+    if fixed and not options.data_dir:
+        raise SystemExit(f"The job {options.job} needs --data-dir for {', '.join(fixed)}")
+    job = kind(Folder(_session(), options.folder), *read_inputs(_session(), options.data_dir, *fixed))
+    trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
+    job.start(*job.streams_from(*options.landing), **trigger).awaitTermination()
+    _show(job.read(), options)
+
+
+def repair(options: Namespace) -> None:
+    """Close surplus open versions, replace keys made in another time zone, and re-key facts with a dangling key."""
+    warehouse = _warehouse(options)
+    warehouse.table(DIM_CUSTOMER).update(close_surplus_versions, "open version repair")
+    print(f"Keys moved to UTC: {migrate_keys(warehouse).count()}")
+    broken = repair_keys(warehouse.table(FCT_ORDERS), warehouse.table(DIM_CUSTOMER).read())
+    print(f"Facts re-keyed: {broken.where('new_sur_id IS NOT NULL').count()} of {broken.count()} without a valid key")
+
+
+def expire(options: Namespace) -> None:
+    """Archive the totals of old finished runs and take their rows out of the fact."""
+    warehouse, runs = _warehouse(options), read_input(_session(), options.data_dir, "etl_runs")
+    for run_id in expire_runs(warehouse, warehouse.table(DIM_CUSTOMER).read(), runs, options.runs_kept):
+        print(run_id, "expired")
 
 
-def status(spark: SparkSession, options: Namespace) -> None:
+def superseded(options: Namespace) -> None:
+    """List the folders that no table uses any more. Ask while no load runs; nothing is removed."""
+    warehouse = _warehouse(options)
+    for table in (*LAYER_TABLES, *RECORD_TABLES):
+        for folder in warehouse.table(table).superseded():
+            print(folder.path)
+
+
+def status(options: Namespace) -> None:
     """Show the latest runs, the rows that each table holds of them, and the latest quality results."""
-    warehouse = _warehouse(spark, options)
+    warehouse = _warehouse(options)
     counts = row_counts({table.name: warehouse.table(table).read() for table in LAYER_TABLES})
     for rows in (warehouse.table(RUN_LOG).read(), counts):
         _show(rows.orderBy("run_id", ascending=False), options)
     _show(latest_results(warehouse, options.rows), options)
 
 
-def sql(spark: SparkSession, options: Namespace) -> None:
+def sql(options: Namespace) -> None:
     """Run an SQL statement with the warehouse's tables and view in the catalog."""
-    setup(spark, options)
-    _show(spark.sql(options.statement), options)
+    setup(options)
+    _show(_session().sql(options.statement), options)
+
+
+def queries(_: Namespace) -> None:
+    """List the queries and what each does."""
+    for name, function in all_queries().items():
+        print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
 
 
-def query(spark: SparkSession, options: Namespace) -> None:
-    """Run one of the library's queries on a data folder."""
-    rows = pkgutil.resolve_name(f"stratamart.{options.name}")(spark, options.data_dir)
+def query(options: Namespace) -> None:
+    """Run a query on a data folder."""
+    rows = all_queries()[options.name](_session(), options.data_dir)
     if options.output:
         rows.write.parquet(options.output)
     else:
@@ -99,14 +174,22 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("stratamart").setLevel(logging.INFO)
     try:
-        return options.command(SparkSession.getActiveSession() or build_session(), options) or 0
+        return options.command(options) or 0
     except (InvalidData, MergeConflict) as failure:
         logger.error("%s", failure)
         return 1
 
 
-def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
-    return Warehouse(spark, options.storage_path, options.database, options.business_database)
+def _session() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session()
+
+
+def _warehouse(options: Namespace) -> Warehouse:
+    return Warehouse(_session(), options.storage_path, options.database, options.business_database)
+
+
+def _load_job(options: Namespace) -> SalesMartJob:
+    return LOAD_JOBS[options.late_rows](_warehouse(options), *read_feeds(_session(), options.data_dir))
 
 
 def _show(rows: DataFrame, options: Namespace) -> None:
@@ -114,13 +197,20 @@ def _show(rows: DataFrame, options: Namespace) -> None:
 
 
 def _parser() -> ArgumentParser:
-    warehouse, extracts, display, timed = (ArgumentParser(add_help=False) for _ in range(4))
+    warehouse, extracts, loading, display, timed = (ArgumentParser(add_help=False) for _ in range(5))
     warehouse.add_argument("--storage-path", required=True, help="folder of the warehouse's tables")
     warehouse.add_argument("--database", default="shop", help="database of the tables (default: %(default)s)")
     warehouse.add_argument("--business-database", help="database of the view (default: DATABASE_business)")
     extracts.add_argument("--data-dir", required=True, help="folder of the input tables, each as NAME.parquet")
+    loading.add_argument(
+        "--late-rows",
+        choices=LOAD_JOBS,
+        default="keep",
+        help="keep late customer rows as open versions, ignore them, or weave them into the history and load "
+        "without gates (default: %(default)s)",
+    )
     display.add_argument("--rows", type=int, default=20, help="rows to show (default: %(default)s)")
-    timed.add_argument("--run-id", default=run_id_at(), help="the run's start as yyyy-MM-dd-HH-mm (default: now, in UTC)")
+    timed.add_argument("--run-id", default=run_id_at(), help="the start as yyyy-MM-dd-HH-mm (default: now, in UTC)")
 
     parser = ArgumentParser(prog="stratamart", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -133,17 +223,30 @@ def _parser() -> ArgumentParser:
 
     add(setup, warehouse)
     add(teardown, warehouse)
-    add(run, warehouse, extracts).add_argument("--run-id", required=True, help="the run whose rows to load")
-    add(backfill, warehouse, extracts).add_argument(
-        "--without-gates", action="store_true", help="load every row, and put late customer rows in their place"
-    )
+    add(adopt, warehouse, extracts)
+    add(run, warehouse, extracts, loading).add_argument("--run-id", required=True, help="the run whose rows to load")
+    add(backfill, warehouse, extracts, loading)
     add(catch_up, warehouse, extracts, timed)
+
     sizes = add(demo, warehouse, timed)
     sizes.add_argument("--customers", type=int, default=1_000, help="customers to make up (default: %(default)s)")
     sizes.add_argument("--orders", type=int, default=10_000, help="orders to make up (default: %(default)s)")
+
+    live = add(stream, display)
+    live.add_argument("job", choices=STREAM_JOBS)
+    live.add_argument("--folder", required=True, help="folder of the job's progress and tables")
+    live.add_argument("--landing", required=True, nargs="+", help="folder of each input stream, orders first")
+    live.add_argument("--data-dir", help="folder of the fixed input tables, for sales-mart and overdue")
+    live.add_argument("--every", help="keep running, with a batch this often, such as '1 minute' (default: catch up)")
+
+    add(repair, warehouse)
+    add(expire, warehouse, extracts).add_argument("--runs-kept", type=int, required=True, help="finished runs to keep")
+    add(superseded, warehouse)
     add(status, warehouse, display)
     add(sql, warehouse, display).add_argument("statement")
+    add(queries)
+
     named = add(query, extracts, display)
-    named.add_argument("name", help="module and function, such as marts.daily.mart_rolling_trend")
+    named.add_argument("name", choices=all_queries(), metavar="NAME", help="a name that the command `queries` lists")
     named.add_argument("--output", help="new folder to write the whole result to, as Parquet")
     return parser

@@ -13,6 +13,7 @@ from stratamart.operators.timeline import Timeline
 from stratamart.operators.upsert import MergeConflict
 from stratamart.schemas import DIM_CUSTOMER
 from stratamart.sources.extracts import read_inputs
+from stratamart.storage.scratch import materialized_if_large
 
 
 def change_set(customers: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -34,6 +35,21 @@ def change_set(customers: DataFrame, dimension: DataFrame) -> DataFrame:
     return close_where(changes, F.expr("change_kind = 'closed'"))
 
 
+def refuse_double_closing(customers: DataFrame, dimension: DataFrame) -> None:
+    """Raise `MergeConflict` if two customer rows would close the same open version.
+
+    Merging their change set would fail too, but that set can be as large as a customer's rows times their open
+    versions. Here each row is compared with the customer's oldest open version only.
+    """
+    keyed = open_versions(dimension).where("customer_sur_id IS NOT NULL")
+    oldest = keyed.groupBy("id").agg(F.min("datetime_updated").alias("oldest_open"))
+    sent = customers.select("id", "datetime_updated")
+    closing = lookup(sent, oldest, ["id"], "semi", condition=F.expr("oldest_open < datetime_updated"))
+    example = closing.groupBy("id").agg(F.count("*").alias("closings")).where("closings > 1").first()
+    if example is not None:
+        raise MergeConflict(f"{example.closings} rows would close the same version of customer {example.id}")
+
+
 def repeated_change_keys(customers: DataFrame, dimension: DataFrame) -> DataFrame:
     """The keys that a run's change set would hold more than once, each run judged alone against `dimension`.
 
@@ -41,21 +57,17 @@ def repeated_change_keys(customers: DataFrame, dimension: DataFrame) -> DataFram
     The change set isn't built. Running counts along each customer's timeline tell how many open versions precede an
     extracted row, and how many extracted rows follow an open version.
     """
-    customer = ["run_id", "id"]
-    sent = timed_customers(customers).groupBy(*customer, "datetime_updated").agg(F.count("*").alias("sent"))
-    sent_in_run = sent.groupBy(*customer).agg(F.sum("sent").alias("sent_in_run"))
-    closable = open_versions(dimension).where("datetime_updated IS NOT NULL")
-    copies = closable.groupBy("id", "datetime_updated", "customer_sur_id").agg(F.count("*").alias("open"))
-    events = union_all([sent, lookup(copies, sent_in_run, ["id"], "inner", skewed_like=closable)])
-
+    events = materialized_if_large(_sent_and_open(customers, dimension), "events")
     # At equal times the extracted row comes first, because it doesn't close the version.
-    timeline = Timeline.of(events, customer, "datetime_updated", ties=["open"])
-    counted = timeline.with_running_sum(events.fillna(0, ["sent", "open"]), "open_so_far", F.col("open"))
+    timeline = Timeline.of(events, ["run_id", "id"], "datetime_updated", ties=["open"])
+    counted = timeline.with_running_sum(events, "open_so_far", F.col("open"))
     counted = timeline.with_running_sum(counted, "sent_so_far", F.col("sent"))
-    key = F.when(F.expr("sent > 0"), version_key("id", "datetime_updated")).otherwise(F.col("customer_sur_id"))
+
+    key = F.when(F.col("sent") > 0, version_key("id", "datetime_updated")).otherwise(F.col("customer_sur_id"))
+    openings, closings = F.expr("sent * greatest(open_so_far, 1)"), F.expr("open * (sent_in_run - sent_so_far)")
     repeated = (
         counted.groupBy("run_id", key.alias("customer_sur_id"))
-        .agg(F.expr("sum(sent * greatest(open_so_far, 1) + open * zeroifnull(sent_in_run - sent_so_far)) AS change_rows"))
+        .agg(F.sum(openings + closings).alias("change_rows"))
         .where("customer_sur_id IS NOT NULL AND change_rows > 1")
     )
     stored = dimension.groupBy("customer_sur_id").agg(F.count("*").alias("stored_rows"))
@@ -66,11 +78,39 @@ def repeated_change_keys(customers: DataFrame, dimension: DataFrame) -> DataFram
     )
 
 
-def refuse_blocked_runs(customers: DataFrame, dimension: DataFrame) -> None:
-    """Raise `MergeConflict` if two rows of a run's change set would match one dimension row."""
-    blocked = repeated_change_keys(customers, dimension).where("blocks_merge").first()
-    if blocked is not None:
-        raise MergeConflict(f"Run {blocked.run_id} has {blocked.change_rows} changes for key {blocked.customer_sur_id}")
+def _sent_and_open(customers: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Per run and customer in it: the number of rows `sent` with each time, and of `open` versions with each key."""
+    timed = timed_customers(customers)
+    sent = timed.groupBy("run_id", "id", "datetime_updated").agg(F.count("*").alias("sent"))
+    sent_in_run = timed.groupBy("run_id", "id").agg(F.count("*").alias("sent_in_run"))
+    closable = open_versions(dimension).where("datetime_updated IS NOT NULL")
+    copies = closable.groupBy("id", "datetime_updated", "customer_sur_id").agg(F.count("*").alias("open"))
+    open_in_run = lookup(copies, sent_in_run, ["id"], "inner", skewed_like=closable)
+    return union_all([sent, open_in_run]).fillna(0, ["sent", "open", "sent_in_run"])
+
+
+def late_rows(customers: DataFrame, dimension: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per run and customer, the extracted versions that are older than the customer's newest open one.
+
+    Merging such a row leaves two open versions. `late_versions` counts their distinct times and `replayed_versions`
+    those that the dimension already has. `orders_at_risk` counts the run's order rows that would then be doubled.
+    """
+    newest_open = open_versions(dimension).groupBy("id").agg(F.max("datetime_updated").alias("open_since"))
+    sent = customers.selectExpr("run_id", "id", "datetime_updated AS valid_from")
+    late = lookup(sent, newest_open, ["id"], "inner", condition=F.expr("valid_from < open_since")).distinct()
+    stored = dimension.selectExpr("id", "valid_from", "true AS is_stored").distinct()
+    ordered = orders.groupBy("run_id", F.col("customer_id").alias("id")).agg(F.count("*").alias("orders_at_risk"))
+    return (
+        late.join(stored, ["id", "valid_from"], "left")
+        .groupBy("run_id", "id")
+        .agg(
+            F.max("open_since").alias("open_since"),
+            F.count("*").alias("late_versions"),
+            F.count("is_stored").alias("replayed_versions"),
+        )
+        .join(ordered, ["run_id", "id"], "left")
+        .fillna(0, ["orders_at_risk"])
+    )
 
 
 def scd2_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,3 +121,8 @@ def scd2_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_conflict_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The surrogate keys that each run would change more than once, and whether that would fail its merge."""
     return repeated_change_keys(*read_inputs(spark, data_dir, "customer_feed", "stored_dim_customer"))
+
+
+def scd2_late_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers whose late or replayed rows would open a second version, and the orders that this would double."""
+    return late_rows(*read_inputs(spark, data_dir, "customer_feed", "stored_dim_customer", "order_feed"))

@@ -13,10 +13,9 @@ from stratamart.dimension.versions import ATTRIBUTES
 from stratamart.functions.text import labels_that_apply
 from stratamart.operators.frames import union_all
 from stratamart.operators.latest import greatest_per_key
-from stratamart.operators.upsert import upsert
 from stratamart.schemas import CUSTOMER_FEED
 from stratamart.sources.extracts import read_input
-from stratamart.storage.tables import SnapshotTable
+from stratamart.storage.snapshots import SnapshotTable
 from stratamart.storage.warehouse import Snapshotted, Warehouse
 
 CUSTOMER_VERSIONS = Snapshotted("customer_versions", CUSTOMER_FEED)
@@ -29,7 +28,7 @@ def upsert_runs(table: SnapshotTable, rows: DataFrame, keys: Sequence[str]) -> D
     """
     has_key = reduce(and_, map(F.isnotnull, keys))
     source = union_all([greatest_per_key(rows.where(has_key), keys, by=["run_id"]), rows.where(~has_key)])
-    return table.update(lambda stored: upsert(stored, source, keys))
+    return table.merge(source, keys)
 
 
 def change_log(customers: DataFrame) -> DataFrame:

@@ -36,24 +36,42 @@ def rebuild(dimension: DataFrame, customers: DataFrame, precedence: Sequence[str
     same id and time, the greatest by `precedence` (columns of `pooled_versions`) is kept, with its own run id.
     Surrogate keys are made anew. Rows without id or time have no place in a history and are left out.
     """
-    pooled = pooled_versions(dimension, customers)
-    versions = greatest_per_key(pooled, ["id", "valid_from"], by=precedence)
-    chained = Timeline.of(pooled, ["id"], "valid_from").with_next(versions, "next_time", F.col("valid_from"))
-    return chained.withColumns(
-        {
-            "customer_sur_id": version_key("id", "valid_from"),
-            "datetime_updated": F.coalesce("next_time", "valid_from"),
-            "is_current": F.isnull("next_time"),
-            "valid_to": F.coalesce("next_time", time_literal(OPEN_END)),
-        }
-    ).to(schemas.DIM_CUSTOMER)
+    pooled = pooled_versions(dimension, customers).withColumn("stored_key", F.lit(None).cast("string"))
+    return _chain(pooled, precedence, Timeline.of(pooled, ["id"], "valid_from"))
 
 
 def weave(dimension: DataFrame, customers: DataFrame, precedence: Sequence[str]) -> DataFrame:
-    """The dimension with the histories of a batch's customers rebuilt, and all others as they were."""
-    touched = timed_customers(customers).select("id").distinct()
-    rebuilt = rebuild(lookup(dimension, touched, ["id"], "semi"), customers, precedence)
-    return union_all([lookup(dimension, touched, ["id"], "anti"), rebuilt])
+    """The dimension with the histories of a batch's customers rebuilt, and all others as they were.
+
+    Stored facts still find their versions afterwards: those keep their keys, and one without a time stays, closed.
+    """
+    touched = timed_customers(customers).selectExpr("id", "true AS is_touched").distinct()
+    others = (
+        lookup(dimension, touched, ["id"])
+        .where("is_touched IS NULL OR valid_from IS NULL")
+        .withColumn("is_current", F.expr("is_current AND is_touched IS NULL"))
+        .drop("is_touched")
+    )
+    timeline = Timeline.of(pooled_versions(dimension, customers), ["id"], "valid_from")
+    pooled = pooled_versions(lookup(dimension, touched, ["id"], "semi"), customers)
+    return union_all([others, _chain(pooled, precedence, timeline)])
+
+
+def _chain(pooled: DataFrame, precedence: Sequence[str], timeline: Timeline) -> DataFrame:
+    """One dimension row per id and time of `pooled_versions`, each closed by the next."""
+    details = dict.fromkeys([*precedence, *ATTRIBUTES, "datetime_created", "run_id"])
+    versions = (
+        pooled.groupBy("id", "valid_from")
+        .agg(F.max(F.struct(*details)).alias("kept"), F.max("stored_key").alias("stored_key"))
+        .select("id", "valid_from", "kept.*", "stored_key")
+    )
+    derived = {
+        "customer_sur_id": F.coalesce("stored_key", version_key("id", "valid_from")),
+        "datetime_updated": F.coalesce("next_time", "valid_from"),
+        "is_current": F.isnull("next_time"),
+        "valid_to": F.coalesce("next_time", time_literal(OPEN_END)),
+    }
+    return timeline.with_next(versions, "next_time", F.col("valid_from")).withColumns(derived).to(schemas.DIM_CUSTOMER)
 
 
 def replay(customers: DataFrame) -> DataFrame:
@@ -89,7 +107,7 @@ def fold_unchanged(dimension: DataFrame) -> DataFrame:
 
 
 def scd2_history_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild and publish the whole history from the stored dimension and the feed, which wins where both have a say."""
+    """Rebuild and publish the whole history from the stored dimension and the feed, which wins at equal times."""
     rebuilt = rebuild(*read_inputs(spark, data_dir, "stored_dim_customer", "customer_feed"), ["from_feed", "run_id"])
     return Warehouse.scratch(spark).table(DIM_CUSTOMER).write(rebuilt).select(*HISTORY_COLUMNS)
 

@@ -11,7 +11,7 @@ from stratamart.operators.components import connected_components
 from stratamart.operators.frames import union_all
 from stratamart.operators.skew import lookup
 from stratamart.sources.extracts import read_inputs
-from stratamart.storage.folders import materialized
+from stratamart.storage.scratch import materialized
 
 
 def identity_clusters(*tables: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratamart.operators.frames import union_all
-from stratamart.operators.skew import lookup
 from stratamart.schemas import LONG, TEXT, TIME, schema
 from stratamart.sources.extracts import read_inputs
 from stratamart.storage.warehouse import Snapshotted, Warehouse
@@ -17,29 +16,36 @@ INFERRED_MEMBERS = Snapshotted(
 )
 
 
-def with_customer_arrival(orders: DataFrame, customers: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Add to each order `customer_run_id`, the first run that extracted its customer, and `customer_is_known`.
+def early_orders(orders: DataFrame, customers: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Per `customer_id` and `run_id`, the order rows whose customer wasn't known yet, with their first placing time.
 
     A customer is known if the dimension has them, or if they were extracted by the order's run or an earlier one.
+    `customer_run_id` is the first run that does extract them, if any.
     """
     sightings = union_all([customers.select("id", "run_id"), dimension.selectExpr("id", "true AS is_stored")])
     arrivals = sightings.groupBy(F.col("id").alias("customer_id")).agg(
         F.min("run_id").alias("customer_run_id"), F.max("is_stored").alias("is_stored")
     )
-    is_known = F.expr("(is_stored OR customer_run_id <= run_id) IS TRUE")
-    return lookup(orders, arrivals, ["customer_id"]).withColumn("customer_is_known", is_known).drop("is_stored")
+    # Counting first leaves the busiest customer one row per run to join.
+    return (
+        orders.where("customer_id IS NOT NULL")
+        .groupBy("customer_id", "run_id")
+        .agg(F.count("*").alias("early_rows"), F.min("datetime_order_placed").alias("first_placed"))
+        .join(arrivals, "customer_id", "left")
+        .where("(is_stored OR customer_run_id <= run_id) IS NOT TRUE")
+        .drop("is_stored")
+    )
 
 
 def inferred_members(orders: DataFrame, customers: DataFrame, dimension: DataFrame) -> DataFrame:
     """A placeholder for each customer with orders that came too early, and the run that resolves it, if any."""
-    arrivals = with_customer_arrival(orders.where("customer_id IS NOT NULL"), customers, dimension)
     return (
-        arrivals.where("NOT customer_is_known")
+        early_orders(orders, customers, dimension)
         .groupBy(F.col("customer_id").alias("id"))
         .agg(
-            F.count("*").alias("early_rows"),
+            F.sum("early_rows").alias("early_rows"),
             F.min("run_id").alias("first_seen_run_id"),
-            F.min("datetime_order_placed").alias("valid_from"),
+            F.min("first_placed").alias("valid_from"),
             F.min("customer_run_id").alias("resolved_run_id"),
         )
     )

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratamart.dimension.versions import (
@@ -24,31 +24,35 @@ from stratamart.operators.timeline import Timeline
 from stratamart.operators.upsert import upsert
 from stratamart.quality.gate import Gate
 from stratamart.sources.extracts import read_inputs, run_id_at
+from stratamart.storage.scratch import materialized_if_large
 from stratamart.storage.warehouse import DIM_CUSTOMER, Warehouse
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
-_SUCCESSOR = "struct(datetime_updated, run_id)"
-
 
 def merge_newest(dimension: DataFrame, customers: DataFrame) -> DataFrame:
     """Each customer's newest row closes their strictly older open versions and becomes an open version.
 
     It does so even if it is late, which opens a second version, or a replay, which reopens a closed one.
     """
-    versions = as_open_versions(newest_customers(customers))
-    closed = _close_open(dimension, versions, "datetime_updated < successor.datetime_updated")
-    return upsert(closed, versions, ["customer_sur_id"])
+    versions = as_open_versions(materialized_if_large(newest_customers(customers), "newest"))
+    closed = _close_open(dimension, versions, F.expr("datetime_updated < successor.datetime_updated"))
+    return upsert(closed, versions, ["customer_sur_id"], keys_like=dimension)
 
 
 def merge_current(dimension: DataFrame, customers: DataFrame) -> DataFrame:
-    """Each customer's newest row becomes their version in `located_versions`, unless that one is newer still."""
-    newest = newest_customers(customers)
-    stored = located_versions(dimension).selectExpr("id", "datetime_updated AS stored_time")
-    in_time = newest.join(stored, "id", "left").where("stored_time IS NULL OR stored_time <= datetime_updated")
-    versions = as_open_versions(in_time)
-    closed = _close_open(dimension, versions, "datetime_updated <= successor.datetime_updated")
-    return upsert(closed, versions, ["id", "customer_sur_id"])
+    """Each customer's newest row becomes their version in `located_versions`, unless that one is newer still.
+
+    It closes the open versions that aren't newer, and takes the place of the customer's stored rows with its key.
+    """
+    stored = _with_state(dimension).groupBy("id").agg(F.max("datetime_updated").alias("stored_time"))
+    is_late = F.expr("id = stored_id AND datetime_updated < stored_time")
+    in_time = newest_customers(customers).join(stored.withColumnRenamed("id", "stored_id"), is_late, "anti")
+    versions = as_open_versions(materialized_if_large(in_time, "newest"))
+    successors = versions.selectExpr("id", "struct(datetime_updated, run_id, customer_sur_id) AS successor")
+    others = lookup(dimension, successors, ["id"]).where("(customer_sur_id = successor.customer_sur_id) IS NOT TRUE")
+    closed = close_where(others, F.expr("is_current AND datetime_updated <= successor.datetime_updated"))
+    return union_all([closed, versions])
 
 
 def merge_ignoring_late(dimension: DataFrame, customers: DataFrame) -> DataFrame:
@@ -59,16 +63,18 @@ def merge_ignoring_late(dimension: DataFrame, customers: DataFrame) -> DataFrame
     timed = timed_customers(customers)
     stored = dimension.groupBy("id").agg(F.max("datetime_updated").alias("stored_time"))
     newer = lookup(timed, stored, ["id"], "anti", condition=F.expr("datetime_updated <= stored_time"))
-    versions = as_open_versions(greatest_per_key(newer, ["id", "datetime_updated"], by=["run_id"]))
-    chained = Timeline.of(timed, ["id"], "datetime_updated").with_next(versions, "successor", F.expr(_SUCCESSOR))
-    first = versions.groupBy("id").agg(F.expr(f"min({_SUCCESSOR}) AS first")).select("id", "first.*")
-    return union_all([_close_open(dimension, first), close_where(chained, F.isnotnull("successor"))])
+    kept = greatest_per_key(newer, ["id", "datetime_updated"], by=["run_id"])
+    versions = as_open_versions(materialized_if_large(kept, "versions"))
+    successor = F.struct("datetime_updated", "run_id")
+    chained = Timeline.of(versions, ["id"], "datetime_updated").with_next(versions, "successor", successor)
+    first = versions.groupBy("id").agg(F.min(successor).alias("first")).select("id", "first.*")
+    return union_all([_close_open(dimension, first, F.lit(True)), close_where(chained, F.isnotnull("successor"))])
 
 
 def located_versions(dimension: DataFrame) -> DataFrame:
     """Per customer, the most recently updated open version that has a state."""
-    usable = open_versions(dimension).where("state_id IS NOT NULL AND datetime_updated IS NOT NULL")
-    return greatest_per_key(usable.select("id", "datetime_updated", "run_id", "state_id", "customer_sur_id"), ["id"])
+    usable = _with_state(dimension).select("id", "datetime_updated", "run_id", "state_id", "customer_sur_id")
+    return greatest_per_key(usable, ["id"])
 
 
 def publish_merge(warehouse: Warehouse, merge: Merge, customers: DataFrame, run_id: str) -> DataFrame:
@@ -81,10 +87,18 @@ def publish_merge(warehouse: Warehouse, merge: Merge, customers: DataFrame, run_
         return warehouse.table(DIM_CUSTOMER).update(lambda dimension: merge(dimension, customers), run_id, audit)
 
 
-def _close_open(dimension: DataFrame, successors: DataFrame, condition: str = "true") -> DataFrame:
-    """Close the open versions that meet `condition` by their customer's one row in `successors`."""
-    paired = lookup(dimension, successors.selectExpr("id", f"{_SUCCESSOR} AS successor"), ["id"])
-    return close_where(paired, F.expr(f"is_current AND successor IS NOT NULL AND {condition}"))
+def _with_state(dimension: DataFrame) -> DataFrame:
+    return open_versions(dimension).where("state_id IS NOT NULL AND datetime_updated IS NOT NULL")
+
+
+def _close_open(dimension: DataFrame, successors: DataFrame, condition: Column) -> DataFrame:
+    """Close the open versions that meet `condition` by their customer's one row in `successors`.
+
+    Closed versions, the bulk of an old dimension, don't go through the join.
+    """
+    closers = successors.selectExpr("id", "struct(datetime_updated, run_id) AS successor")
+    closed_now = close_where(lookup(open_versions(dimension), closers, ["id"]), F.isnotnull("successor") & condition)
+    return union_all([closed_now, dimension.where("is_current IS NOT TRUE")])
 
 
 def _merge_feed(spark: SparkSession, data_dir: str, merge: Merge) -> DataFrame:

@@ -4,26 +4,23 @@ from __future__ import annotations
 
 from datetime import date
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratamart.dimension.versions import pooled_versions
 from stratamart.functions.times import epoch_micros, time_literal
-from stratamart.operators.frames import collect_control_rows, local_frame
+from stratamart.operators.frames import union_all
 from stratamart.operators.latest import greatest_per_key
 from stratamart.operators.skew import lookup
 from stratamart.operators.timeline import Timeline
-from stratamart.schemas import DOUBLE, INT, TEXT, schema
 from stratamart.sources.extracts import read_inputs
 from stratamart.sources.schedule import Schedule
+from stratamart.storage.scratch import materialized
 
 # The last full quarter in the stored dimension.
 QUARTER_START = date(2023, 10, 1)
 QUARTER_END = date(2024, 1, 1)
 
-_PROJECTION = schema(state_id=TEXT, quarters_ahead=INT, expected_customers=DOUBLE)
-
 
 def population_at_runs(dimension: DataFrame, runs: DataFrame) -> DataFrame:
     """Customers per state at the start of each run. Of several versions in force, the newest counts.
@@ -88,37 +85,40 @@ def state_moves(dimension: DataFrame, customers: DataFrame, states: DataFrame) -
 def project_population(dimension: DataFrame, states: DataFrame, start: date, end: date, quarters: int = 8) -> DataFrame:
     """Expected customers per state, if the moves from `start` to `end` repeat at the same rates in each quarter.
 
-    Spark reduces the dimension to one count per pair of state codes; the quarters are powers of that small matrix.
-    A state that had no customers at `start` keeps all of them.
+    The dimension is reduced once, to a count per pair of states. Each quarter is then a join with those few rates, and
+    adds a column. A state that had no customers at `start` keeps all of them.
     """
+    flows = materialized(_flows(dimension, states, start, end), "flows")
+    stays = F.col("origin") == F.col("destination")
+    share = F.try_divide("customers", F.sum("customers").over(Window.partitionBy("origin")))
+    rates = flows.select("origin", "destination", F.coalesce(share, stays.cast("double")).alias("rate"))
+
+    names = [str(quarter) for quarter in range(quarters + 1)]
+    state = F.col("destination").alias("state_id")
+    population = flows.groupBy(state).agg(F.sum("customers").cast("double").alias(names[0]))
+    for quarter in range(1, quarters + 1):
+        earlier = [F.sum(F.when(stays, F.col(name))).alias(name) for name in names[:quarter]]
+        arriving = F.sum(F.col(names[quarter - 1]) * F.col("rate")).alias(names[quarter])
+        population = population.join(rates, F.expr("state_id = origin")).groupBy(state).agg(*earlier, arriving)
+    by_quarter = population.unpivot("state_id", names, "quarters_ahead", "expected_customers")
+    return by_quarter.withColumn("quarters_ahead", F.col("quarters_ahead").cast("int"))
+
+
+def _flows(dimension: DataFrame, states: DataFrame, start: date, end: date) -> DataFrame:
+    """Customers by their state at `start`, null if they had none, and at `end`. Every state has a row to itself."""
 
     def state_before(moment: date) -> Column:
         earlier = F.when(F.col("valid_from") < time_literal(moment), F.struct("valid_from", "state_id"))
         return F.max(earlier)["state_id"]
 
-    flows = (
+    customers = (
         _in_known_states(dimension.select("id", "valid_from", "state_id"), states)
         .groupBy("id")
         .agg(state_before(start).alias("origin"), state_before(end).alias("destination"))
         .where("destination IS NOT NULL")
-        .groupBy("origin", "destination")
-        .count()
     )
-    codes = sorted(row.state_id for row in collect_control_rows(states.select("state_id")))
-    place = {code: position for position, code in enumerate(codes)}
-    population, moved = np.zeros(len(codes)), np.zeros((len(codes), len(codes)))
-    for origin, destination, count in collect_control_rows(flows):
-        population[place[destination]] += count
-        if origin is not None:
-            moved[place[origin], place[destination]] = count
-    moved += np.diag(moved.sum(axis=1) == 0)
-    rates = moved / moved.sum(axis=1, keepdims=True)
-
-    projection = []
-    for quarter in range(quarters + 1):
-        projection += [dict(zip(_PROJECTION.names, (code, quarter, size))) for code, size in zip(codes, population)]
-        population = population @ rates
-    return local_frame(dimension.sparkSession, projection, _PROJECTION)
+    staying = states.selectExpr("state_id AS origin", "state_id AS destination")
+    return union_all([customers, staying]).groupBy("origin", "destination").agg(F.count("id").alias("customers"))
 
 
 def _in_known_states(rows: DataFrame, states: DataFrame) -> DataFrame:

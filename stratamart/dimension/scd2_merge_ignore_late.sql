@@ -2,7 +2,8 @@
 WITH fresh AS (
     SELECT * FROM customer_feed c
     WHERE id IS NOT NULL AND datetime_updated IS NOT NULL
-        AND NOT EXISTS (SELECT 1 FROM stored_dim_customer d WHERE d.id = c.id AND d.datetime_updated >= c.datetime_updated)
+        AND NOT EXISTS (SELECT 1 FROM stored_dim_customer d WHERE d.id = c.id
+            AND d.datetime_updated >= c.datetime_updated)
     QUALIFY row_number() OVER (PARTITION BY id, datetime_updated
         ORDER BY run_id DESC, first_name DESC, last_name DESC, state_id DESC, datetime_created DESC) = 1
 ), earliest AS (

@@ -37,15 +37,20 @@ def as_open_versions(customers: DataFrame) -> DataFrame:
     ).to(DIM_CUSTOMER)
 
 
-def close_where(versions: DataFrame, condition: Column, successor: str = "successor") -> DataFrame:
-    """Dimension rows, those that meet `condition` closed by the struct column `successor`.
+def close_where(versions: DataFrame, condition: Column) -> DataFrame:
+    """Dimension rows, those that meet `condition` closed by their struct column `successor`, which is dropped.
 
     A closed version ends at its successor's update time, and takes over that time and the successor's run id.
     """
-    end = F.col(f"{successor}.datetime_updated")
-    closed = {"is_current": False, "valid_to": end, "datetime_updated": end, "run_id": F.col(f"{successor}.run_id")}
+    end = F.col("successor.datetime_updated")
+    closed = {
+        "is_current": F.lit(False),
+        "valid_to": F.coalesce(end, "valid_to"),
+        "datetime_updated": end,
+        "run_id": F.col("successor.run_id"),
+    }
     changed = {name: F.when(condition, value).otherwise(F.col(name)) for name, value in closed.items()}
-    return versions.withColumns(changed).drop(successor)
+    return versions.withColumns(changed).drop("successor")
 
 
 def timed_customers(customers: DataFrame) -> DataFrame:
@@ -59,9 +64,12 @@ def newest_customers(customers: DataFrame) -> DataFrame:
 
 
 def pooled_versions(dimension: DataFrame, customers: DataFrame) -> DataFrame:
-    """Stored and extracted rows that have an id and a time, each at its `valid_from`; `from_feed` tells them apart."""
+    """Stored and extracted rows that have an id and a time, each at its `valid_from`.
+
+    `from_feed` tells them apart. Only the stored ones have a `stored_key`.
+    """
     columns = ["id", *ATTRIBUTES, "datetime_created", "run_id"]
-    stored = dimension.selectExpr(*columns, "valid_from", "false AS from_feed")
+    stored = dimension.selectExpr(*columns, "valid_from", "false AS from_feed", "customer_sur_id AS stored_key")
     extracted = customers.selectExpr(*columns, "datetime_updated AS valid_from", "true AS from_feed")
     return union_all([stored, extracted]).where("id IS NOT NULL AND valid_from IS NOT NULL")
 

@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from stratamart.dimension.versions import open_versions, pooled_versions
 from stratamart.functions.keys import version_key
 from stratamart.operators.frames import union_all
-from stratamart.operators.latest import greatest_per_key
 from stratamart.operators.skew import lookup
 from stratamart.operators.timeline import as_of_join
 from stratamart.sources.extracts import read_inputs, run_ids_of
-from stratamart.storage.folders import materialized
-from stratamart.storage.tables import PartitionedTable
+from stratamart.storage.partitioned import PartitionedTable
+from stratamart.storage.scratch import materialized, materialized_if_large
 from stratamart.storage.warehouse import FCT_ORDERS, Warehouse
 
 
@@ -34,8 +33,7 @@ def key_to_open_versions(
 def key_as_placed(orders: DataFrame, versions: DataFrame) -> DataFrame:
     """Add `valid_from`, `state_id` and `customer_sur_id` of the version in force when each order was placed."""
     states = versions.selectExpr("id AS customer_id", "valid_from", "state_id")
-    history = greatest_per_key(states, ["customer_id", "valid_from"])
-    matched = as_of_join(orders, history, "customer_id", "datetime_order_placed", "valid_from")
+    matched = as_of_join(orders, states, "customer_id", "datetime_order_placed", "valid_from")
     return matched.withColumn("customer_sur_id", version_key("customer_id", "valid_from"))
 
 
@@ -45,19 +43,20 @@ def repair_keys(facts: PartitionedTable, dimension: DataFrame) -> DataFrame:
     Only partitions with a repairable fact are rewritten. Returns every broken fact as it was, with `new_sur_id`;
     where that is null, no version was found and the fact is unchanged.
     """
-    keyed = dimension.where("customer_sur_id IS NOT NULL")
-    known = keyed.select("customer_sur_id").distinct()
-    versions = keyed.selectExpr("id AS customer_id", "valid_from", "customer_sur_id AS new_sur_id")
-    history = greatest_per_key(versions, ["customer_id", "valid_from"])
+    stored, keyed = facts.read(), dimension.where("customer_sur_id IS NOT NULL")
+    # Found among the keys alone, the dangling ones are as a rule few enough to spare the facts a shuffle.
+    used, known = (rows.select("customer_sur_id").distinct() for rows in (stored, keyed))
+    dangling = materialized_if_large(used.join(known, "customer_sur_id", "anti"), "dangling-keys")
+    marked = lookup(stored, dangling.withColumn("is_dangling", F.lit(True)), ["customer_sur_id"])
+    is_broken = F.expr("customer_sur_id IS NULL OR is_dangling IS NOT NULL")
 
-    # Both are kept apart from the table, whose files are about to be replaced.
-    broken = materialized(lookup(facts.read(), known, ["customer_sur_id"], "anti"), "broken-facts")
-    repairs = materialized(as_of_join(broken, history, "customer_id", "etl_inserted", "valid_from"), "repairs")
+    versions = keyed.selectExpr("id AS customer_id", "valid_from", "customer_sur_id AS new_sur_id")
+    broken = marked.where(is_broken).drop("is_dangling")
+    repairs = materialized(as_of_join(broken, versions, "customer_id", "etl_inserted", "valid_from"), "repairs")
     run_ids = run_ids_of(repairs.where("new_sur_id IS NOT NULL"))
     if run_ids:
-        sound = lookup(facts.read(run_ids), known, ["customer_sur_id"], "semi")
         repaired = repairs.withColumn("customer_sur_id", F.coalesce("new_sur_id", "customer_sur_id"))
-        facts.replace(union_all([sound, repaired]), run_ids)
+        facts.replace(union_all([marked.where(~is_broken), repaired]), run_ids)
     return repairs.drop("valid_from")
 
 

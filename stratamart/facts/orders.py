@@ -7,21 +7,29 @@ from pyspark.sql import DataFrame, SparkSession
 from stratamart.dimension.versions import extracted_states
 from stratamart.operators.latest import greatest_per_key
 from stratamart.operators.skew import lookup
-from stratamart.schemas import ORDER_FEED
-from stratamart.sources.extracts import read_inputs
+from stratamart.schemas import ORDER
+from stratamart.sources.extracts import read_feeds
 
 
-def latest_orders(orders: DataFrame) -> DataFrame:
-    """Each order as its latest run reported it. Rows without an order id cannot be told apart and are left out."""
-    return greatest_per_key(orders.to(ORDER_FEED).where("order_id IS NOT NULL"), ["order_id"], by=["run_id"])
+def latest_orders(orders: DataFrame, *columns: str) -> DataFrame:
+    """Each order as its latest run reported it: the given columns, by default all.
+
+    Ties within a run go to the greatest row, so the columns after the last one asked for can't affect the result and
+    aren't read. Rows without an order id cannot be told apart and are left out.
+    """
+    columns = columns or (*ORDER.names, "run_id")
+    deciding = ORDER.names[: max(ORDER.names.index(name) for name in columns if name != "run_id") + 1]
+    identified = orders.where("order_id IS NOT NULL").select(*deciding, "run_id")
+    return greatest_per_key(identified, ["order_id"], by=["run_id"]).select(*columns)
 
 
 def located_orders(orders: DataFrame, customers: DataFrame, *columns: str) -> DataFrame:
     """`customer_id` and `columns` of `latest_orders`, with the `state_id` last extracted for the customer, or null."""
-    latest = latest_orders(orders).select("customer_id", *columns)
+    latest = latest_orders(orders, "customer_id", *columns)
     return lookup(latest, extracted_states(customers), ["customer_id"], skewed_like=orders)
 
 
 def read_located_orders(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """`located_orders` of a data folder's feeds."""
-    return located_orders(*read_inputs(spark, data_dir, "order_feed", "customer_feed"), *columns)
+    customers, orders = read_feeds(spark, data_dir)
+    return located_orders(orders, customers, *columns)

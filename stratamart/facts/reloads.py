@@ -14,8 +14,10 @@ from stratamart.operators.frames import union_all
 from stratamart.operators.skew import lookup
 from stratamart.schemas import ORDER, ORDER_FEED, TEXT, schema
 from stratamart.sources.extracts import read_inputs, run_ids_of
-from stratamart.storage.folders import scratch_folder
-from stratamart.storage.tables import PartitionedTable, SnapshotTable
+from stratamart.storage.folders import Folder
+from stratamart.storage.partitioned import PartitionedTable
+from stratamart.storage.scratch import scratch_folder
+from stratamart.storage.snapshots import SnapshotTable
 from stratamart.storage.warehouse import FCT_ORDERS, Snapshotted, Warehouse
 
 # `merge_action` says what the last merge did to the row.
@@ -52,10 +54,18 @@ def order_lifecycles(reports: DataFrame) -> DataFrame:
             F.min("run_id").alias("first_run_id"),
             F.max("run_id").alias("last_run_id"),
         )
-        .select(*ORDER.names, date_of("delivered_on").alias("deliver_date"), "times_sent", "first_run_id", "last_run_id")
+        .withColumn("deliver_date", date_of("delivered_on"))
+        .select(*ORDER.names, "deliver_date", "times_sent", "first_run_id", "last_run_id")
     )
 
 
+def store_by_delivery_day(orders: DataFrame, folder: Folder) -> DataFrame:
+    """Write a new table partitioned by `deliver_date`, undelivered orders included, and return it as read back."""
+    # Rebalancing gives each day few files, and still spreads a large day over several tasks.
+    folder.write(orders.hint("rebalance", "deliver_date"), partition_by=["deliver_date"])
+    return folder.read(orders.schema.toNullable())
+
+
 def fact_partition_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the pending runs into the stored fact, and return the whole table."""
     names = ("stored_fct_orders", "order_feed", "stored_dim_customer", "etl_runs")
@@ -78,5 +88,5 @@ def order_lifecycle_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the feed and the facts of finished runs into one row per order, stored by delivery day."""
     facts, orders, runs = read_inputs(spark, data_dir, "stored_fct_orders", "order_feed", "etl_runs")
     finished = lookup(facts.to(ORDER_FEED), runs.where("NOT is_pending").select("run_id"), ["run_id"], "semi")
-    table = scratch_folder(spark, "lifecycle") / "orders"
-    return table.write(order_lifecycles(union_all([finished, orders])), partition_by="deliver_date")
+    lifecycles = order_lifecycles(union_all([finished, orders]))
+    return store_by_delivery_day(lifecycles, scratch_folder(spark, "lifecycle") / "orders")

@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def long_array(values: Iterable[int]) -> Column:
+    """A constant array of 64-bit integers. `lit` would make one call to the JVM for each."""
+    return F.expr(f"cast(array({', '.join(f'{value:d}L' for value in values)}) AS array<bigint>)")
+
+
 def count_below(ascending: Column, value: Column, max_length: int) -> Column:
     """How many elements of a sorted array of at most `max_length` are less than `value`, by binary search."""
     strides = [1 << bit for bit in reversed(range(max(max_length, 1).bit_length()))]

@@ -6,10 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def version_key(customer_id: str, updated: str) -> Column:
+def version_key(customer_id: str, updated: Column | str) -> Column:
     """The surrogate key of a customer version; null if the id or the time is.
 
     It is the MD5 of the id followed by the time, whose fraction loses its trailing zeros:
     `72024-02-01 06:30:00.25` for customer 7. The same version thus gets the same key in every run.
     """
-    return F.md5(F.concat(F.col(customer_id).cast("string"), F.col(updated).cast("string")))
+    time = F.col(updated) if isinstance(updated, str) else updated
+    return F.md5(F.concat(F.col(customer_id).cast("string"), time.cast("string")))

@@ -14,5 +14,6 @@ SELECT customer_id, count(*) AS num_orders, count(*) - count(delivered_on) AS un
     min(datetime_order_placed) AS first_placed, max(datetime_order_placed) AS last_placed,
     count(DISTINCT datetime_order_placed::DATE) AS active_days,
     (SELECT max(pause)::INT FROM pauses p WHERE p.customer_id = k.customer_id AND pause > 0) AS longest_pause_days,
-    (SELECT first(item_id ORDER BY orders DESC, item_id) FROM items i WHERE i.customer_id = k.customer_id) AS top_item_id
+    (SELECT first(item_id ORDER BY orders DESC, item_id) FROM items i WHERE i.customer_id = k.customer_id)
+        AS top_item_id
 FROM kept k WHERE customer_id IS NOT NULL GROUP BY customer_id

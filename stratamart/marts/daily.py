@@ -60,8 +60,9 @@ def backlog(orders: DataFrame) -> DataFrame:
     """
     plausible = orders.where("datetime_order_placed <= coalesce(delivered_on, datetime_order_placed)")
     so_far = Window.partitionBy("state_id").orderBy("activity_date")
+    events = "stack(2, datetime_order_placed, 1, 0, delivered_on, 0, 1) AS (at, placed, done)"
     return (
-        plausible.selectExpr("state_id", "stack(2, datetime_order_placed, 1, 0, delivered_on, 0, 1) AS (at, placed, done)")
+        plausible.selectExpr("state_id", events)
         .where("at IS NOT NULL")
         .groupBy("state_id", F.to_date("at").alias("activity_date"))
         .agg(F.sum("placed").alias("placed_count"), F.sum("done").alias("delivered_count"))

@@ -27,7 +27,7 @@ def top_items(facts: DataFrame, dimension: DataFrame, places: int = 5) -> DataFr
 
 
 def item_affinities(orders: DataFrame, min_customers: int = 5) -> DataFrame:
-    """Pairs of item names that at least `min_customers` have both ordered; `lift` is how many times more than chance."""
+    """Pairs of item names that at least `min_customers` have both ordered; `lift` compares their number with chance."""
     baskets = orders.select(F.col("customer_id").alias("basket"), folded("item_name").alias("item")).dropna()
     customers = baskets.agg(F.count_distinct("basket")).scalar()
     pairs = frequent_pairs(baskets.distinct(), min_customers)

@@ -27,7 +27,8 @@ def exact_percentiles(orders: DataFrame) -> DataFrame:
     orders of a whole state and week.
     """
     groups = ["state_id", "week_start"]
-    counted = _with_lead_time(orders).groupBy("state_id", week_of("delivered_on").alias("week_start"), "seconds").count()
+    timed = _with_lead_time(orders).withColumn("week_start", week_of("delivered_on"))
+    counted = timed.groupBy(*groups, "seconds").count()
 
     def holds_any(first: Column, last: Column, size: Column) -> Column:
         return reduce(or_, (_holds(percent, first, last, size) for percent in EXACT_PERCENTILES.values()))
@@ -36,7 +37,8 @@ def exact_percentiles(orders: DataFrame) -> DataFrame:
     picked = select_ranks(counted, groups, ["seconds"], hour, holds_any, copies=F.col("count"))
     ranks = F.col("first_rank"), F.col("last_rank"), F.col("group_size")
     percentiles = [
-        F.max(F.when(_holds(percent, *ranks), F.col("seconds"))).alias(name) for name, percent in EXACT_PERCENTILES.items()
+        F.max(F.when(_holds(percent, *ranks), F.col("seconds"))).alias(name)
+        for name, percent in EXACT_PERCENTILES.items()
     ]
     return picked.groupBy(*groups).agg(F.max("group_size").alias("num_orders"), *percentiles)
 

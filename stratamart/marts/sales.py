@@ -19,7 +19,8 @@ CELL = ("deliver_date", "state_id")
 def count_by_day_and_state(orders: DataFrame, per: Sequence[str] = (), weight: Column | None = None) -> DataFrame:
     """`num_orders` per delivery day, state and the columns `per`, of orders that already have a `state_id`."""
     total = F.count("*") if weight is None else F.sum(weight)
-    return orders.groupBy(*per, date_of("delivered_on").alias("deliver_date"), "state_id").agg(total.alias("num_orders"))
+    dated = orders.withColumn("deliver_date", date_of("delivered_on"))
+    return dated.groupBy(*per, *CELL).agg(total.alias("num_orders"))
 
 
 def count_by_customer_state(orders: DataFrame, states: DataFrame) -> DataFrame:
@@ -60,7 +61,7 @@ def latest_run_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a mart partition for every run of the order feed, and return what the analysts' view then shows."""
     orders, dimension = read_inputs(spark, data_dir, "order_feed", "stored_dim_customer")
     sales = _count_per_open_version(orders, dimension.withColumnRenamed("id", "customer_id"), ["customer_id"])
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.scratch(spark, in_catalog=True)
     warehouse.table(SALES_MART).write(sales.withColumn("etl_inserted", time_literal(utc_now())))
     return warehouse.create_view()
 

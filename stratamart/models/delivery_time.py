@@ -15,7 +15,7 @@ from stratamart.facts.orders import read_located_orders
 from stratamart.functions.text import last_word
 from stratamart.functions.times import date_of, epoch_micros, time_literal
 from stratamart.operators.frames import union_all
-from stratamart.storage.folders import materialized, scratch_folder
+from stratamart.storage.scratch import materialized, scratch_folder
 
 FIRST_SCORED_DAY = date(2024, 3, 18)
 

@@ -21,7 +21,7 @@ from stratamart.operators.frames import union_all
 from stratamart.operators.ranking import select_ranks
 from stratamart.operators.skew import lookup
 from stratamart.sources.extracts import read_input
-from stratamart.storage.folders import materialized
+from stratamart.storage.scratch import materialized
 
 TRAINING_END = date(2024, 3, 18)
 

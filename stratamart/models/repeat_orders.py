@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stratamart.functions.times import date_of
 from stratamart.operators.frames import union_all
 from stratamart.sources.extracts import read_input
-from stratamart.storage.folders import materialized, scratch_folder
+from stratamart.storage.scratch import materialized, scratch_folder
 
 CUTOFF = date(2024, 3, 11)
 HORIZON = timedelta(days=14)
@@ -50,7 +50,8 @@ def train(orders: DataFrame, cutoff: date, model_path: str) -> None:
     even where the history shows one outcome only, or none.
     """
     examples = customer_features(orders, cutoff - HORIZON).selectExpr(*_FEATURES, "double(ordered_again) AS label")
-    prior = orders.sparkSession.range(2, numPartitions=1).selectExpr("1D AS activity", "2D AS silence", "double(id) AS label")
+    outcomes = orders.sparkSession.range(2, numPartitions=1)
+    prior = outcomes.selectExpr("1D AS activity", "2D AS silence", "double(id) AS label")
     stages = [VectorAssembler(inputCols=_FEATURES, outputCol="features"), LogisticRegression(regParam=0.001, tol=1e-4)]
     Pipeline(stages=stages).fit(materialized(union_all([examples, prior]), "examples")).save(model_path)
 

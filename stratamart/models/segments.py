@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stratamart.functions.times import date_of
 from stratamart.sources.extracts import read_input
-from stratamart.storage.folders import materialized
+from stratamart.storage.scratch import materialized
 
 AS_OF = date(2024, 4, 1)
 
@@ -49,8 +49,8 @@ def with_segments(measures: DataFrame, segments: int = 5) -> DataFrame:
 
     combinations = materialized(customers.groupBy(*_MEASURES).count().sortWithinPartitions(*_MEASURES), "points")
     # The block solver fails on fewer distinct points than segments.
-    k_means = KMeans(k=segments, weightCol="count", predictionCol="segment", solver="row", seed=1, maxIter=60, tol=0.005)
-    model = k_means.fit(combinations.withColumn("features", point))
+    k_means = KMeans(k=segments, weightCol="count", solver="row", seed=1, maxIter=60, tol=0.005)
+    model = k_means.setPredictionCol("segment").fit(combinations.withColumn("features", point))
     return model.transform(customers.withColumn("features", point)).drop("features")
 
 

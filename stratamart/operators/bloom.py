@@ -38,7 +38,8 @@ class BloomTable:
 
     def probe(self, rows: DataFrame, key: str, name: str) -> DataFrame:
         """The distinct non-null values of `key`, with `name` false for those that are certainly not in the filter."""
-        keys = rows.select(key).dropna().distinct().withColumns({"word_number": self._word_number(key), "bits": _bits(key)})
+        distinct = rows.select(key).dropna().distinct()
+        keys = distinct.withColumns({"word_number": self._word_number(key), "bits": _bits(key)})
         probed = keys.join((self.folder / "words").read(_WORDS), "word_number", "left")
         return probed.select(key, F.expr("(word & bits) <=> bits").alias(name))
 

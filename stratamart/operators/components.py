@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratamart.operators.skew import lookup
-from stratamart.storage.folders import scratch_folder
+from stratamart.storage.scratch import materialized
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,19 +16,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The graph shrinks by a constant factor on average, so even a long chain takes a logarithmic number of passes.
     Each pass is written to shared scratch space: a lost executor costs one task, not the passes before it.
     """
-    folder = scratch_folder(edges.sparkSession, "components")
     passes: list[DataFrame] = []
     while not passes or not edges.isEmpty():
-        number = len(passes)
-        groups = (folder / f"groups-{number}").write(_choose_groups(edges, number))
-        edges = (folder / f"edges-{number}").write(_between_groups(edges, groups))
+        groups = materialized(_choose_groups(edges, len(passes)), "groups")
+        edges = materialized(_between_groups(edges, groups), "edges")
         passes.append(groups)
 
+    # Going back through the passes, each node takes the label that its group ended up with.
     labels = passes.pop()
     while passes:
-        later = labels.toDF("component", "later")
-        merged = lookup(passes.pop(), later, ["component"]).selectExpr("node", "coalesce(later, component) AS component")
-        labels = (folder / f"labels-{len(passes)}").write(merged)
+        merged = lookup(passes.pop(), labels.toDF("component", "later"), ["component"])
+        labels = materialized(merged.selectExpr("node", "coalesce(later, component) AS component"), "labels")
     return labels
 
 

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
-# Run ids, rules and state codes grow with the calendar or the configuration, not with the data.
+# Run ids and rules grow with the calendar or the configuration, not with the data.
 MAX_CONTROL_ROWS = 100_000
 
 
@@ -29,11 +29,17 @@ def local_frame(spark: SparkSession, records: Sequence[Mapping[str, Any]], schem
     return spark.createDataFrame(pyarrow.Table.from_pylist(list(records), to_arrow_schema(schema)), schema)
 
 
-def collect_control_rows(rows: DataFrame) -> list[Row]:
+def is_small(rows: DataFrame) -> bool:
+    """Whether the optimizer estimates the rows to be within the session's broadcast threshold. Runs no job."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= max(threshold, 0)
+
+
+def collect_control_rows(rows: DataFrame, at_most: int = MAX_CONTROL_ROWS) -> list[Row]:
     """Collect rows that steer a job, such as run ids or rules. Fails rather than fetch something large."""
-    fetched = rows.limit(MAX_CONTROL_ROWS + 1).collect()
-    if len(fetched) > MAX_CONTROL_ROWS:
-        raise ValueError(f"Expected at most {MAX_CONTROL_ROWS} rows of {', '.join(rows.columns)}")
+    fetched = rows.limit(at_most + 1).collect()
+    if len(fetched) > at_most:
+        raise ValueError(f"Expected at most {at_most} rows of {', '.join(rows.columns)}")
     return fetched
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratamart.operators.skew import lookup
-from stratamart.storage.folders import materialized
+from stratamart.storage.scratch import materialized
 
 # Baskets are cut into chunks of about this many items, and a task pairs two chunks at a time.
 CHUNK_ITEMS = 256

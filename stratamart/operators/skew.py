@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from itertools import chain
-from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stratamart.functions.arrays import long_array
+from stratamart.operators.frames import is_small
+
 MIN_HOT_ROWS_SETTING = "spark.stratamart.minHotKeyRows"
 DEFAULT_MIN_HOT_ROWS = 10_000
 
@@ -26,20 +27,22 @@ _MAX_PARTS = 4096
 _MAX_HOT_KEYS = 256
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the optimizer estimates the rows to be within the session's broadcast threshold. Runs no job."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
-
-
 def key_hash(keys: Sequence[str]) -> Column:
     """The 64-bit number by which hot keys are known, whatever their columns and types."""
     return F.xxhash64(*keys)
 
 
-def per_hot_key(keys: Sequence[str], values: Mapping[int, Any]) -> Column:
+def per_hot_key(keys: Sequence[str], values: Mapping[int, Column]) -> Column:
     """The constant that `values` holds for the row's key hash, or null."""
-    return F.try_element_at(F.create_map(*map(F.lit, chain(*values.items()))), key_hash(keys))
+    return F.try_element_at(F.map_from_arrays(long_array(values), F.array(*values.values())), key_hash(keys))
+
+
+def row_salt(rows: DataFrame) -> Column:
+    """A number that differs from row to row. Unlike a random one, it is the same when a lost task is redone.
+
+    Exact copies are told apart only by the partition that they come from.
+    """
+    return F.hash(F.spark_partition_id(), *rows.columns)
 
 
 def sizing_sample(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -58,6 +61,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     if is_small(rows):
         return {}
     sample, min_count = sizing_sample(rows.select(*keys))
+    # The rollup adds the size of the whole sample, under a null key.
     sizes = sample.select(key_hash(keys).alias("key")).rollup("key").count().where(F.col("count") >= min_count)
     largest = dict(sizes.orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1))
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -90,9 +94,9 @@ def lookup(
     hot = {} if is_small(table) else hot_keys(rows if skewed_like is None else skewed_like, keys)
     if not hot:
         return _join(rows, table, keys, how, condition)
-    parts = F.coalesce(per_hot_key(keys, hot), F.lit(1))
-    # The partition id separates exact copies. Unlike a random number, it is the same when a lost task is redone.
-    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), parts))
+    parts = F.coalesce(per_hot_key(keys, {key: F.lit(count) for key, count in hot.items()}), F.lit(1))
+    salted = rows.withColumn("_salt", F.when(parts > 1, F.pmod(row_salt(rows), parts)).otherwise(0))
+    # Equal keys of different types have different hashes.
     same_types = table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
     copied = same_types.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
     return _join(salted, copied, [*keys, "_salt"], how, condition).drop("_salt")

@@ -12,10 +12,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stratamart.functions.arrays import count_below
+from stratamart.functions.arrays import count_below, long_array
 from stratamart.functions.times import epoch_micros
 from stratamart.operators.frames import union_all
-from stratamart.operators.skew import hot_keys, key_hash, lookup, per_hot_key, sizing_sample
+from stratamart.operators.skew import hot_keys, key_hash, per_hot_key, row_salt, sizing_sample
 
 
 @dataclass(frozen=True)
@@ -34,13 +34,13 @@ class Timeline:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], time: str, ties: Sequence[str] = ()) -> Timeline:
         """A timeline that cuts the hot keys of `rows` into slices of about equal size."""
-        moments = rows.select(*keys, time).dropna(subset=time)
-        hot = hot_keys(moments, keys)
+        timed = rows.where(F.isnotnull(time))
+        hot = hot_keys(timed, keys)
         if not hot:
             return cls(keys, time, ties)
         most_parts = max(hot.values())
         shares = [part / most_parts for part in range(1, most_parts)]
-        sample, _ = sizing_sample(moments)
+        sample, _ = sizing_sample(timed.select(*keys, time))
         quantiles = (
             sample.where(key_hash(keys).isin(*hot))
             .groupBy(key_hash(keys))
@@ -54,6 +54,17 @@ class Timeline:
         """True on the rows of keys that are cut into slices."""
         return key_hash(self.keys).isin(*self.cuts)
 
+    @property
+    def own_cuts(self) -> Column:
+        """The cuts of the row's key; null if it isn't hot."""
+        return per_hot_key(self.keys, {key: long_array(times) for key, times in self.cuts.items()})
+
+    @property
+    def slice_number(self) -> Column:
+        """How many of its key's cuts lie strictly before the row."""
+        most_cuts = max(len(times) for times in self.cuts.values())
+        return F.when(self.is_hot, count_below(self.own_cuts, epoch_micros(self.time), most_cuts)).otherwise(0)
+
     def with_previous(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add `value` of the key's row before; null on its first row. One row per time, and no null values."""
         return self._add(
@@ -107,11 +118,6 @@ class Timeline:
     def _across_slices(self) -> WindowSpec:
         return Window.partitionBy("_key").orderBy("_slice")
 
-    def _slice_number(self) -> Column:
-        most_cuts = max(len(times) for times in self.cuts.values())
-        cuts_passed = count_below(per_hot_key(self.keys, self.cuts), epoch_micros(self.time), most_cuts)
-        return F.when(self.is_hot, cuts_passed).otherwise(0)
-
     def _add(
         self,
         rows: DataFrame,
@@ -124,7 +130,7 @@ class Timeline:
     ) -> DataFrame:
         if not self.cuts:
             return rows.withColumn(name, inside)
-        sliced = rows.withColumns({"_key": F.struct(*self.keys), "_slice": self._slice_number()})
+        sliced = rows.withColumns({"_key": F.struct(*self.keys), "_slice": self.slice_number})
         # One row per slice of a hot key, so its size is bounded by the number of cuts.
         carried = (
             sliced.where(self.is_hot)
@@ -146,28 +152,48 @@ def _so_far(window: WindowSpec, own_row: bool) -> WindowSpec:
 def as_of_join(events: DataFrame, versions: DataFrame, key: str, event_time: str, version_time: str) -> DataFrame:
     """Give each event the columns of its key's last version at or before the event's time, or nulls.
 
-    `versions` has at most one row per key and time. Both sides are sorted into one timeline, so the cost grows with
-    the sum of a key's events and versions, not their product. No event is lost or multiplied.
+    Of versions with the same time, the greatest by their other columns counts. Both sides are sorted into one
+    timeline, so the cost grows with the sum of a key's events and versions, not their product, and no event is lost
+    or multiplied.
     """
-    payload = [version_time, *(name for name in versions.columns if name not in (key, version_time))]
-    changes = versions.dropna(subset=[key, version_time]).select(
-        key, F.col(version_time).alias(event_time), F.struct(*payload).alias("_version"), F.lit(False).alias("_is_event")
+    details = [name for name in versions.columns if name not in (key, version_time)]
+    changes = versions.where(F.isnotnull(key) & F.isnotnull(version_time)).select(
+        key, F.col(version_time).alias(event_time), F.struct(version_time, *details).alias("_version")
+    )
+    pooled = union_all([events, changes])
+    timeline = Timeline.of(pooled.where(F.isnotnull(key)), [key], event_time)
+
+    # Rows that need no neighbours are salted. No cut can part rows with the same time, but a time that very many
+    # share becomes a cut itself, and the events on a cut get their version from the slices that have ended by then.
+    is_alone = F.isnull(key) | F.isnull(event_time)
+    if timeline.cuts:
+        on_cut = F.get(timeline.own_cuts, F.col("_slice")).eqNullSafe(epoch_micros(event_time))
+        sliced = (
+            pooled.withColumn("_slice", timeline.slice_number)
+            .withColumns({"_is_alone": is_alone | on_cut, "_slice": F.col("_slice") + on_cut.cast("int")})
+            .join(F.broadcast(_versions_at_cuts(changes, timeline)), [key, "_slice"], "left")
+        )
+    else:
+        sliced = pooled.withColumns({"_is_alone": is_alone, "_slice": F.lit(0), "_carried": F.lit(None)})
+
+    in_order = Window.partitionBy(key, "_slice", "_salt").orderBy(event_time, F.isnull("_version"))
+    return (
+        sliced.withColumn("_salt", F.when(F.col("_is_alone"), row_salt(pooled)))
+        .withColumn("_match", F.greatest(F.max("_version").over(_so_far(in_order, own_row=True)), "_carried"))
+        .where("_version IS NULL")
+        .select(*events.columns, "_match.*")
     )
 
-    def match(rows: DataFrame, among: DataFrame, timeline: Timeline) -> DataFrame:
-        pooled = union_all([rows.withColumn("_is_event", F.lit(True)), among])
-        matched = timeline.with_running_max(pooled, "_match", F.col("_version"))
-        return matched.where("_is_event").select(*rows.columns, "_match.*")
-
-    can_match = F.col(key).isNotNull() & F.col(event_time).isNotNull()
-    timed = events.where(can_match)
-    unsliced = Timeline([key], event_time, ["_is_event"])
-    sliced = Timeline.of(union_all([timed, changes]), [key], event_time, ["_is_event"])
-    if not sliced.cuts:
-        return union_all([match(timed, changes, unsliced), events.where(~can_match)])
-
-    # A hot key's events may all share one time, which no cut can split: match each distinct time once instead.
-    hot = timed.where(sliced.is_hot)
-    hot_matches = match(hot.select(key, event_time).distinct(), changes.where(sliced.is_hot), sliced)
-    others = match(timed.where(~sliced.is_hot), changes.where(~sliced.is_hot), unsliced)
-    return union_all([others, lookup(hot, hot_matches, [key, event_time]), events.where(~can_match)])
+
+def _versions_at_cuts(changes: DataFrame, timeline: Timeline) -> DataFrame:
+    """Per hot key and slice, the version in force when the slice begins: at most one row per cut."""
+    last_slice_reached = F.lead("_slice").over(Window.partitionBy(*timeline.keys).orderBy("_slice"))
+    return (
+        changes.where(timeline.is_hot)
+        .withColumn("_slice", timeline.slice_number)
+        .groupBy(*timeline.keys, "_slice")
+        .agg(F.max("_version").alias("_carried"))
+        .withColumn("_until", F.coalesce(last_slice_reached, F.size(timeline.own_cuts)))
+        .where("_slice < _until")
+        .selectExpr(*timeline.keys, "explode(sequence(_slice + 1, _until)) AS _slice", "_carried")
+    )

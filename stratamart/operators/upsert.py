@@ -15,25 +15,39 @@ class MergeConflict(Exception):
 
 
 def refuse_conflicts(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> None:
-    """Raise `MergeConflict` if the source repeats a key that the target has. Other repeats are allowed."""
-    repeated = source.dropna(subset=list(keys)).groupBy(*keys).count().where("count > 1").select(*keys)
+    """Raise `MergeConflict` if the source repeats a key that the target has. Other repeats are allowed.
+
+    The target is read only if the source repeats any key at all.
+    """
+    repeated = source.dropna(subset=list(keys)).groupBy(*keys).count().where("count > 1").drop("count")
+    if repeated.isEmpty():
+        return
     example = lookup(target.select(*keys), repeated, keys, "semi").first()
     if example is not None:
         raise MergeConflict(f"Several source rows match the target row with {example.asDict()}")
 
 
-def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], action_column: str | None = None) -> DataFrame:
+def upsert(
+    target: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    action_column: str | None = None,
+    *,
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
     """Overwrite every target row that has a source row's key with that row, and add the other source rows.
 
-    A key with a null in it matches nothing. Source columns that the target lacks are dropped. The source must be
-    free of conflicts, see `refuse_conflicts`. `action_column`, if given, is set to 'updated', 'inserted' or 'kept'.
+    A key with a null in it matches nothing. Source columns that the target lacks are dropped. The source is read
+    twice and must be free of conflicts, see `refuse_conflicts`. `action_column`, if given, is set to 'updated',
+    'inserted' or 'kept'. If the target is costly to compute, pass a stored table with the same keys as `keys_like`.
     """
     columns = [name for name in target.columns if name != action_column]
     row = F.struct(*columns)
     incoming = source.select(*keys, row.alias("_incoming"))
-    existing = lookup(target, incoming, keys).select(
+    target_keys = (target if keys_like is None else keys_like).select(*keys)
+    existing = lookup(target, incoming, keys, skewed_like=target_keys).select(
         F.coalesce("_incoming", row).alias("_row"), F.expr("if(_incoming IS NULL, 'kept', 'updated') AS _action")
     )
-    added = lookup(incoming, target.select(*keys).distinct(), keys, "anti").select("_incoming", F.lit("inserted"))
+    added = lookup(incoming, target_keys.distinct(), keys, "anti").select("_incoming", F.lit("inserted"))
     actions = [F.col("_action").alias(action_column)] if action_column else []
     return existing.union(added).select("_row.*", *actions)

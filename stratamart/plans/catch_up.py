@@ -12,12 +12,12 @@ from stratamart.functions.text import labels_that_apply
 from stratamart.marts.sales import count_by_customer_state
 from stratamart.operators.frames import union_all
 from stratamart.operators.skew import lookup
-from stratamart.plans.sales_mart import read_feeds
-from stratamart.plans.template import Dataset, Layer, LayeredJob, Load, for_run, require
+from stratamart.plans.load import Dataset, Layer, Load, for_run, require
+from stratamart.plans.template import LayeredJob
 from stratamart.quality.gate import LAYER_RULES
 from stratamart.schemas import AUDIT, TEXT, schema
-from stratamart.sources.extracts import conform, read_input
-from stratamart.storage.folders import materialized
+from stratamart.sources.extracts import conform, read_inputs
+from stratamart.storage.scratch import materialized_if_large
 from stratamart.storage.warehouse import DIM_CUSTOMER, FCT_ORDERS, SALES_MART, Partitioned, Warehouse
 
 # One load holds the extracts of many runs, so its raw rows remember the run that extracted them.
@@ -61,27 +61,26 @@ class CatchUpJob(LayeredJob):
             load.only_run,
             load.gate.audit(DIM_CUSTOMER.name, load.only_run),
         )
+        versions = materialized_if_large(located_versions(dimension), "versions")
 
-        keys = located_versions(dimension).selectExpr("id AS customer_id", "customer_sur_id", "state_id")
-        keyed = materialized(lookup(latest_orders(orders), keys, ["customer_id"], skewed_like=orders), "orders")
-        bad_orders = union_all([orders.where("order_id IS NULL"), keyed.where("state_id IS NULL")]).withColumn(
-            "reason",
+        keys = versions.selectExpr("id AS customer_id", "customer_sur_id", "state_id")
+        keyed = lookup(latest_orders(orders), keys, ["customer_id"], skewed_like=orders)
+        reason = (
             F.when(F.isnull("order_id"), "null_order_id")
             .when(F.isnull("customer_id"), "null_customer_id")
-            .otherwise("customer_without_state"),
+            .when(F.isnull("state_id"), "customer_without_state")
         )
+        judged = union_all([keyed, orders.where("order_id IS NULL")]).withColumn("reason", reason)
         return [
-            Dataset(DIM_CUSTOMER, dimension, published=True),
-            Dataset(FCT_ORDERS, for_run(keyed.where("state_id IS NOT NULL"), load.only_run)),
+            Dataset(DIM_CUSTOMER, versions, published=True),
+            Dataset(FCT_ORDERS, _as_loaded(judged, load), quarantine=QUARANTINED_ORDERS),
             Dataset(QUARANTINED_CUSTOMERS, _as_loaded(bad_customers, load)),
-            Dataset(QUARANTINED_ORDERS, _as_loaded(bad_orders, load)),
         ]
 
     def build_gold(self, load: Load, silver: Layer) -> list[Dataset]:
-        dimension, facts = require(silver, DIM_CUSTOMER, FCT_ORDERS)
+        versions, facts = require(silver, DIM_CUSTOMER, FCT_ORDERS)
         # Stored versions may have null or repeated surrogate keys, so the state is looked up by customer.
-        states = located_versions(dimension).selectExpr("id AS customer_id", "state_id")
-        sales = materialized(count_by_customer_state(facts, states), "sales")
+        sales = count_by_customer_state(facts, versions.selectExpr("id AS customer_id", "state_id"))
         return [Dataset(SALES_MART, for_run(sales, load.only_run))]
 
 
@@ -94,8 +93,9 @@ def _as_extracted(rows: DataFrame) -> DataFrame:
 
 
 def sales_mart_etl_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catch up on both feeds on top of the stored dimension, and return the published mart."""
+    """Catch up on both feeds on top of the stored dimension, setting bad rows aside, and return the published mart."""
+    dimension, customers, orders = read_inputs(spark, data_dir, "stored_dim_customer", "customer_feed", "order_feed")
     warehouse = Warehouse.scratch(spark)
-    warehouse.adopt({DIM_CUSTOMER: read_input(spark, data_dir, "stored_dim_customer")})
-    CatchUpJob(warehouse, *read_feeds(spark, data_dir)).run()
+    warehouse.adopt({DIM_CUSTOMER: dimension})
+    CatchUpJob(warehouse, customers, orders).run()
     return warehouse.table(SALES_MART).read().to(schemas.SALES)

@@ -10,14 +10,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratamart.dimension.history import weave
-from stratamart.dimension.versions import as_open_versions, open_versions, timed_customers
+from stratamart.dimension.versions import timed_customers
 from stratamart.functions.keys import version_key
 from stratamart.operators.frames import in_parallel, union_all
-from stratamart.operators.skew import lookup
-from stratamart.plans.sales_mart import SalesMartJob, published_sales, read_feeds
-from stratamart.plans.template import Dataset, Load
-from stratamart.sources.extracts import read_inputs, run_ids_of
-from stratamart.storage.folders import materialized
+from stratamart.plans.load import Dataset, Load
+from stratamart.plans.sales_mart import SalesMartJob, published_sales
+from stratamart.sources.extracts import read_feeds, read_inputs, run_ids_of
+from stratamart.storage.scratch import materialized
 from stratamart.storage.warehouse import DIM_CUSTOMER, FCT_ORDERS, Warehouse
 
 
@@ -53,27 +52,30 @@ class HistoryJob(SalesMartJob):
         if self.should_stop():
             raise StopRequested(f"Stopped before the facts of runs {', '.join(load.run_ids)}")
         # Going by the snapshot before the first attempt makes a repeated load give the same facts.
-        versions = open_after_each_run(table.read(table.before([label])), customers, orders)
-        return Dataset(DIM_CUSTOMER, materialized(versions, "open-versions"), published=True)
+        versions = newest_at_each_run(table.read(table.before([label])), customers, orders)
+        return Dataset(DIM_CUSTOMER, materialized(versions, "newest-versions"), published=True)
 
 
-def open_after_each_run(dimension: DataFrame, customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """For each run and customer in its extracts, the version that would be open had the runs been woven in one by one."""
-    version = "struct(valid_from, run_id, state_id) AS version"
-    sightings = [
-        open_versions(dimension).where("valid_from IS NOT NULL").selectExpr("id", version),
-        as_open_versions(timed_customers(customers)).selectExpr("id", "run_id", version),
-        orders.where("customer_id IS NOT NULL").selectExpr("customer_id AS id", "run_id"),
-    ]
-    # A customer has one row per run here, and the stored version, without a run, sorts first.
-    newest_so_far = F.max(F.max("version")).over(Window.partitionBy("id").orderBy("run_id"))
+def newest_at_each_run(dimension: DataFrame, customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """For each run and customer who ordered in it, the newest version had the runs been woven in one by one."""
+    stored = dimension.where("valid_from IS NOT NULL").selectExpr(
+        "id", "struct(valid_from, run_id, state_id) AS version", "struct(valid_from, customer_sur_id) AS stored"
+    )
+    extracted = timed_customers(customers).selectExpr(
+        "id", "run_id", "struct(datetime_updated AS valid_from, run_id, state_id) AS version"
+    )
+    buyers = orders.where("customer_id IS NOT NULL").selectExpr("customer_id AS id", "run_id", "true AS ordered")
+    # A customer has one row per run here, and the stored versions, without a run, sort first.
+    so_far = Window.partitionBy("id").orderBy("run_id")
+    stored_key = F.expr("if(stored.valid_from = version.valid_from, stored.customer_sur_id, NULL)")
     return (
-        union_all(sightings)
+        union_all([stored, extracted, buyers.distinct()])
         .groupBy("id", "run_id")
-        .agg(newest_so_far.alias("version"))
-        .where("run_id IS NOT NULL AND version IS NOT NULL")
-        .selectExpr("id", "run_id", "version.valid_from", "version.state_id", "true AS is_current")
-        .withColumn("customer_sur_id", version_key("id", "valid_from"))
+        .agg(*(F.max(name).alias(name) for name in ("version", "stored", "ordered")))
+        .withColumns({name: F.max(name).over(so_far) for name in ("version", "stored")})
+        .where("ordered AND version IS NOT NULL")
+        .withColumn("customer_sur_id", F.coalesce(stored_key, version_key("id", "version.valid_from")))
+        .selectExpr("run_id", "id", "customer_sur_id", "version.state_id", "true AS is_current")
     )
 
 
@@ -85,15 +87,14 @@ def load_side_by_side(job: HistoryJob, *run_groups: Sequence[str]) -> None:
     in_parallel(job.warehouse.spark, [partial(job.backfill, run_ids) for run_ids in run_groups])
 
 
-def completeness(job: SalesMartJob) -> DataFrame:
+def completeness(job: SalesMartJob, run_ids: Sequence[str]) -> DataFrame:
     """Per extracted run: its customer versions and orders, beside how many of each the warehouse now holds."""
-    timed = job.customers.dropna(subset=["id", "datetime_updated"])
-    sent = timed.selectExpr("run_id", "id", "datetime_updated AS valid_from").distinct()
+    sent = timed_customers(job.customers).selectExpr("run_id", "id", "datetime_updated AS valid_from").distinct()
     stored = job.warehouse.table(DIM_CUSTOMER).read().selectExpr("id", "valid_from", "1 AS versions_stored").distinct()
     measures = [
-        lookup(sent, stored, ["id", "valid_from"]).selectExpr("run_id", "1 AS versions_sent", "versions_stored"),
+        sent.join(stored, ["id", "valid_from"], "left").selectExpr("run_id", "1 AS versions_sent", "versions_stored"),
         job.orders.selectExpr("run_id", "1 AS orders_sent"),
-        job.warehouse.table(FCT_ORDERS).read(job.extracted_runs()).selectExpr("run_id", "1 AS facts_stored"),
+        job.warehouse.table(FCT_ORDERS).read(run_ids).selectExpr("run_id", "1 AS facts_stored"),
     ]
     pooled = union_all(measures)
     return pooled.groupBy("run_id").agg(*(F.count(name).alias(name) for name in pooled.columns[1:]))
@@ -108,8 +109,8 @@ def etl_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     with suppress(StopRequested):
         HistoryJob(warehouse, *feeds, should_stop=lambda: True).backfill(run_ids)
 
-    # Nothing but the files is handed over: the second start has a catalog database of its own.
-    restarted = Warehouse(spark, warehouse.root.path, f"{warehouse.database}_restarted")
+    # Nothing but the files is handed over to the second start.
+    restarted = Warehouse(spark, warehouse.root.path)
     HistoryJob(restarted, *feeds).backfill(run_ids)
     return published_sales(restarted)
 
@@ -119,10 +120,11 @@ def overlapping_runs_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns, per run, `versions_sent`, `versions_stored`, `orders_sent` and `facts_stored`.
     """
+    names = ("stored_dim_customer", "stored_fct_orders", "customer_feed", "order_feed")
+    dimension, facts, customers, orders = read_inputs(spark, data_dir, *names)
     warehouse = Warehouse.scratch(spark)
-    dimension, facts = read_inputs(spark, data_dir, "stored_dim_customer", "stored_fct_orders")
     warehouse.adopt({DIM_CUSTOMER: dimension, FCT_ORDERS: facts})
-    job = HistoryJob(warehouse, *read_feeds(spark, data_dir))
+    job = HistoryJob(warehouse, customers, orders)
     run_ids = job.extracted_runs()
     load_side_by_side(job, run_ids[:-1], run_ids[-1:])
-    return completeness(job)
+    return completeness(job, run_ids)

@@ -74,7 +74,7 @@ def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a warehouse, fill it, drop it and create it again; the inventory shows that no rows were lost."""
     customers, orders, dimension, facts = read_inputs(spark, data_dir, *_RUN_TABLES)
     stamp = {"etl_inserted": time_literal(utc_now())}
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.scratch(spark, in_catalog=True)
     warehouse.create()
     warehouse.adopt(
         {

@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratamart.dimension.changes import change_set, refuse_blocked_runs
+from stratamart.dimension.changes import change_set, refuse_double_closing
+from stratamart.dimension.merges import merge_ignoring_late
 from stratamart.facts.keys import key_to_open_versions
 from stratamart.marts.sales import count_by_version_state
-from stratamart.plans.template import RUN_LOG, Dataset, Layer, LayeredJob, Load, of_run, require
+from stratamart.plans.load import RUN_LOG, Dataset, Layer, Load, of_run, require
+from stratamart.plans.template import LayeredJob
 from stratamart.quality.gate import LAYER_RULES
 from stratamart.schemas import CUSTOMER_FEED, ORDER_FEED, SALES
-from stratamart.sources.extracts import conform, read_input, read_inputs, run_ids_of
-from stratamart.storage.tables import Audit, SnapshotTable
+from stratamart.sources.extracts import conform, read_feeds, read_inputs, run_ids_of
+from stratamart.storage.snapshots import Audit, SnapshotTable
 from stratamart.storage.warehouse import CUSTOMER, DIM_CUSTOMER, FCT_ORDERS, ORDERS, SALES_MART, Warehouse
 
 
@@ -44,13 +46,12 @@ class SalesMartJob(LayeredJob):
 
     def build_dimension(self, load: Load, customers: DataFrame, orders: DataFrame) -> Dataset:
         """Merge each run's change set into the dimension, and return the versions to key each run's `orders` to."""
-        # Where an id repeats, the change set can be far larger than its input. Such runs are judged by counts first.
-        crowded = run_ids_of(customers.groupBy("run_id", "id").count().where("count > 1"))
+        runs_with_repeats = run_ids_of(customers.groupBy("run_id", "id").count().where("count > 1"))
 
         def merge_run(table: SnapshotTable, run_id: str, audit: Audit) -> DataFrame:
             batch = of_run(customers, run_id)
-            if run_id in crowded:
-                refuse_blocked_runs(batch, table.read())
+            if run_id in runs_with_repeats:
+                refuse_double_closing(batch, table.read())
             return table.merge(lambda dimension: change_set(batch, dimension), ["customer_sur_id"], run_id, audit)
 
         return load.advance(DIM_CUSTOMER, merge_run)
@@ -60,9 +61,24 @@ class SalesMartJob(LayeredJob):
         return [Dataset(SALES_MART, count_by_version_state(facts, dimension, within=["run_id"]))]
 
 
-def read_feeds(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    """The customer and the order extracts of a data folder."""
-    return read_inputs(spark, data_dir, "customer_feed", "order_feed")
+class ForwardOnlyJob(SalesMartJob):
+    """The main job for sources that resend old rows or several versions of a customer at once.
+
+    Only rows that are newer than all that is stored become versions, each closing the one before. No merge is then
+    ambiguous and no customer gets a second open version. The gates are the same.
+    """
+
+    def build_dimension(self, load: Load, customers: DataFrame, orders: DataFrame) -> Dataset:
+        def merge_run(table: SnapshotTable, run_id: str, audit: Audit) -> DataFrame:
+            batch = of_run(customers, run_id)
+            return table.update(lambda dimension: merge_ignoring_late(dimension, batch), run_id, audit)
+
+        return load.advance(DIM_CUSTOMER, merge_run)
+
+
+def load_run(spark: SparkSession, data_dir: str, storage_path: str, database: str, run_id: str) -> None:
+    """What a scheduler calls: load one run of a folder's extracts, and raise if a gate or the merge stops it."""
+    SalesMartJob(Warehouse(spark, storage_path, database), *read_feeds(spark, data_dir)).run(run_id)
 
 
 def published_sales(warehouse: Warehouse) -> DataFrame:
@@ -70,26 +86,32 @@ def published_sales(warehouse: Warehouse) -> DataFrame:
     return warehouse.table(SALES_MART).read().select("run_id", *SALES.names)
 
 
-def load_run(spark: SparkSession, data_dir: str, storage_path: str, database: str, run_id: str) -> None:
-    """Load one run of a folder's extracts into a warehouse, and raise if a gate or the merge stops it."""
-    SalesMartJob(Warehouse(spark, storage_path, database), *read_feeds(spark, data_dir)).run(run_id)
+def run_outcomes(warehouse: Warehouse) -> DataFrame:
+    """From the run log: where each run stopped, the rows of its extracts, and the size that it left the dimension."""
+    counted = {"customer_rows": CUSTOMER, "order_rows": ORDERS, "dim_rows": DIM_CUSTOMER}
+    sizes = [F.col("row_counts")[table.name].alias(name) for name, table in counted.items()]
+    return warehouse.table(RUN_LOG).read().select("run_id", "outcome", *sizes)
 
 
-def _load_all_runs(spark: SparkSession, data_dir: str) -> Warehouse:
+def _load_all_runs(spark: SparkSession, data_dir: str, kind: type[SalesMartJob]) -> Warehouse:
+    dimension, customers, orders = read_inputs(spark, data_dir, "stored_dim_customer", "customer_feed", "order_feed")
     warehouse = Warehouse.scratch(spark)
-    warehouse.adopt({DIM_CUSTOMER: read_input(spark, data_dir, "stored_dim_customer")})
-    job = SalesMartJob(warehouse, *read_feeds(spark, data_dir))
+    warehouse.adopt({DIM_CUSTOMER: dimension})
+    job = kind(warehouse, customers, orders)
     job.backfill(job.extracted_runs())
     return warehouse
 
 
 def sales_mart_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every extracted run on top of the stored dimension, and return the mart rows of those that got through."""
-    return published_sales(_load_all_runs(spark, data_dir))
+    return published_sales(_load_all_runs(spark, data_dir, SalesMartJob))
 
 
 def etl_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every extracted run, and report from the run log where each stopped and how large it left the dimension."""
-    log = _load_all_runs(spark, data_dir).table(RUN_LOG).read()
-    sizes = {"customer_rows": CUSTOMER, "order_rows": ORDERS, "dim_rows": DIM_CUSTOMER}
-    return log.select("run_id", "outcome", *(F.col("row_counts")[of.name].alias(name) for name, of in sizes.items()))
+    return run_outcomes(_load_all_runs(spark, data_dir, SalesMartJob))
+
+
+def sales_mart_etl_ignore_late(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every extracted run through the same gates but without its late customer rows, and return the mart."""
+    return published_sales(_load_all_runs(spark, data_dir, ForwardOnlyJob))

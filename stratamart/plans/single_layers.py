@@ -11,12 +11,12 @@ from stratamart.dimension.merges import merge_newest
 from stratamart.facts.keys import key_to_open_versions
 from stratamart.facts.orders import latest_orders
 from stratamart.marts.sales import count_by_version_state
-from stratamart.plans.sales_mart import SalesMartJob, read_feeds
-from stratamart.plans.template import Dataset, Layer, Load, for_run, require
+from stratamart.plans.load import Dataset, Layer, Load, for_run, require
+from stratamart.plans.sales_mart import SalesMartJob
 from stratamart.quality.gate import Gate
 from stratamart.schemas import AUDIT
-from stratamart.sources.extracts import read_inputs, run_id_at, run_ids_of
-from stratamart.storage.folders import materialized
+from stratamart.sources.extracts import read_feeds, read_inputs, run_id_at, run_ids_of
+from stratamart.storage.scratch import materialized
 from stratamart.storage.warehouse import CUSTOMER, DIM_CUSTOMER, FCT_ORDERS, ORDERS, SALES_MART, Warehouse
 
 
@@ -24,7 +24,7 @@ def load_bronze(job: SalesMartJob, run_ids: Sequence[str]) -> Load:
     """Publish each run to both bronze tables, or to neither if one of its extracts fails its suite."""
     with Gate(job.warehouse, job.rules) as gate:
         load = Load(gate, run_ids)
-        load.promote(job.build_bronze(load))
+        load.admit(job.build_bronze(load))
     return load
 
 
@@ -54,7 +54,7 @@ def load_gold(warehouse: Warehouse, silver: Layer) -> DataFrame:
     sales = materialized(count_by_version_state(facts, dimension), "sales")
     with Gate(warehouse) as gate:
         load = Load(gate, run_ids_of(sales))
-        load.promote([Dataset(SALES_MART, sales)])
+        load.admit([Dataset(SALES_MART, sales)])
     return sales.withColumn("published", F.col("run_id").isin(load.live_runs))
 
 

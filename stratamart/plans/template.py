@@ -1,169 +1,22 @@
-"""The shape that all load jobs share: build a layer, validate it, publish it, and go on to the next.
-
-A job works on any number of runs at once. Rows carry their `run_id`, so one pass validates a layer for all runs and
-one write publishes it; a run that fails simply drops out. Only tables that change in place are advanced run by run.
-"""
+"""The shape that all load jobs share: build a layer, validate it, publish it, and go on to the next."""
 
 from __future__ import annotations
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
-from functools import partial
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
-
-from stratamart.functions.times import time_literal, utc_now
-from stratamart.operators.frames import in_parallel, local_frame, union_all
-from stratamart.operators.upsert import MergeConflict
-from stratamart.quality.gate import Gate, InvalidData
+from collections.abc import Iterable, Sequence
+
+from stratamart.plans.load import RUN_LOG, Dataset, Layer, Load
+from stratamart.quality.gate import Gate
 from stratamart.quality.rules import Rule
-from stratamart.schemas import AUDIT, LONG, TEXT, schema
 from stratamart.sources.extracts import run_id_at
-from stratamart.storage.tables import Audit, SnapshotTable
-from stratamart.storage.warehouse import Partitioned, Snapshotted, Warehouse
+from stratamart.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-PUBLISHED = "published"
-RUN_LOG = Partitioned("run_log", schema(schema(outcome=TEXT, row_counts=MapType(TEXT, LONG)), AUDIT))
-
 # A backfill takes this many runs at a time, which bounds both its query plans and what a crash makes it repeat.
 RUNS_PER_LOAD = 32
 
-Layer = Mapping[str, DataFrame]
-Step = Callable[[SnapshotTable, str, Audit], DataFrame]
-
-
-@dataclass(frozen=True)
-class Dataset:
-    """Rows bound for a table, each with the `run_id` of the run that it belongs to.
-
-    A partitioned table has the runs' partitions replaced. A snapshotted one is merged into on `merge_keys`, unless
-    the job has `published` it already.
-    """
-
-    table: Partitioned | Snapshotted
-    rows: DataFrame
-    merge_keys: Sequence[str] = ()
-    published: bool = False
-
-
-def require(layer: Layer, *tables: Partitioned | Snapshotted) -> list[DataFrame]:
-    """The rows of the given tables in a layer. Raises `ValueError` if any is missing."""
-    missing = [table.name for table in tables if table.name not in layer]
-    if missing:
-        raise ValueError(f"Required datasets are missing: {', '.join(missing)}; given: {', '.join(layer) or 'none'}")
-    return [layer[table.name] for table in tables]
-
-
-def of_run(rows: DataFrame, run_id: str) -> DataFrame:
-    """The rows that belong to one run."""
-    return rows.where(F.col("run_id") == run_id)
-
-
-def for_run(rows: DataFrame, run_id: str) -> DataFrame:
-    """All rows, assigned to one run."""
-    return rows.withColumn("run_id", F.lit(run_id))
-
-
-class Load:
-    """One pass of some runs through the layers. It knows which of them are still going and why the others stopped."""
-
-    def __init__(self, gate: Gate, run_ids: Iterable[str], resuming: bool = False):
-        self.gate = gate
-        self.warehouse = gate.warehouse
-        self.run_ids = sorted(set(run_ids))
-        self.resuming = resuming
-        self.failures: dict[str, InvalidData | MergeConflict] = {}
-        self._loaded_at = time_literal(utc_now())
-        self._unchanged_sizes: dict[str, dict[str, int]] = {run_id: {} for run_id in self.run_ids}
-
-    @property
-    def live_runs(self) -> list[str]:
-        return [run_id for run_id in self.run_ids if run_id not in self.failures]
-
-    @property
-    def only_run(self) -> str:
-        """The id of the run, for jobs that load their whole source as one."""
-        if len(self.run_ids) != 1:
-            raise ValueError(f"This job loads one run at a time, not {len(self.run_ids)}")
-        return self.run_ids[0]
-
-    def outcome(self, run_id: str) -> str:
-        """'published', 'merge', or the name of the dataset that stopped the run."""
-        failure = self.failures.get(run_id)
-        if failure is None:
-            return PUBLISHED
-        return failure.dataset if isinstance(failure, InvalidData) else "merge"
-
-    def promote(self, datasets: Sequence[Dataset]) -> Layer:
-        """Validate a layer, publish it for the runs that pass all its suites, and return it as read back."""
-        waiting = {dataset.table.name: dataset.rows for dataset in datasets if not dataset.published}
-        self.failures.update(self.gate.check(waiting, self.live_runs))
-        # Merges come first, because a conflict ends its run before any of its partitions is replaced.
-        layer = {
-            dataset.table.name: self._merge(dataset) for dataset in datasets if isinstance(dataset.table, Snapshotted)
-        }
-        replaced = [dataset for dataset in datasets if dataset.table.name not in layer]
-        read_back = in_parallel(self.warehouse.spark, [partial(self._replace, dataset) for dataset in replaced])
-        layer.update({dataset.table.name: rows for dataset, rows in zip(replaced, read_back)})
-        logger.info("Published %s for runs %s", ", ".join(layer), self.live_runs)
-        return layer
-
-    def advance(self, declared: Snapshotted, step: Step) -> Dataset:
-        """Let each live run in turn change a table, by `step(table, run_id, audit)`.
-
-        Returns the table as each run left it, under that run's id. Later runs build on what earlier ones did, so none
-        may have a second turn after a restart: a published change is reused, and a refused one is logged at once.
-        """
-        table = self.warehouse.table(declared)
-        applied = {snapshot.label: snapshot for snapshot in table.history()} if self.resuming else {}
-        rows = table.read(table.before(self.run_ids) if self.resuming else None)
-        states = [rows.limit(0)]
-        for run_id in self.run_ids:
-            if run_id in self.failures:
-                self._unchanged_sizes[run_id][declared.name] = rows.count()
-                continue
-            try:
-                audit = self.gate.audit(declared.name, run_id)
-                rows = table.read(applied[run_id]) if run_id in applied else step(table, run_id, audit)
-                states.append(for_run(rows, run_id))
-            except (InvalidData, MergeConflict) as failure:
-                self.failures[run_id] = failure
-                self._unchanged_sizes[run_id][declared.name] = rows.count()
-                self.log_outcomes([run_id])
-        return Dataset(declared, union_all(states), published=True)
-
-    def log_outcomes(self, run_ids: Sequence[str]) -> None:
-        """Record in the run log that runs are finished, how, and the sizes of their datasets."""
-        entries = [
-            {"run_id": run_id, "outcome": self.outcome(run_id), "row_counts": self._sizes(run_id)} for run_id in run_ids
-        ]
-        self.warehouse.table(RUN_LOG).write(self._stamped(local_frame(self.warehouse.spark, entries, RUN_LOG.schema)))
-
-    def _sizes(self, run_id: str) -> dict[str, int]:
-        checked = {result["suite"]: result["element_count"] for result in self.gate.results if result["run_id"] == run_id}
-        return checked | self._unchanged_sizes[run_id]
-
-    def _stamped(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("etl_inserted", self._loaded_at)
-
-    def _replace(self, dataset: Dataset) -> DataFrame:
-        table = self.warehouse.table(dataset.table)
-        if self.live_runs and not dataset.published:
-            table.replace(self._stamped(dataset.rows), self.live_runs)
-        return table.read(self.live_runs)
-
-    def _merge(self, dataset: Dataset) -> DataFrame:
-        def merge_run(table: SnapshotTable, run_id: str, _: Audit) -> DataFrame:
-            return table.merge(self._stamped(of_run(dataset.rows, run_id)), dataset.merge_keys, run_id)
-
-        return dataset.rows if dataset.published else self.advance(dataset.table, merge_run).rows
-
 
 class LayeredJob(ABC):
     """A job says how its three layers are built and which rules guard them; the rest is done here."""
@@ -185,18 +38,6 @@ class LayeredJob(ABC):
     def build_gold(self, load: Load, silver: Layer) -> list[Dataset]:
         """Marts."""
 
-    def load(self, run_ids: Iterable[str], resuming: bool = False) -> Load:
-        """Take runs through all layers, as if one after another. A failure ends only its run; earlier writes stay."""
-        with Gate(self.warehouse, self.rules) as gate:
-            load = Load(gate, run_ids, resuming)
-            bronze = load.promote(self.build_bronze(load))
-            silver = load.promote(self.build_silver(load, bronze))
-            load.promote(self.build_gold(load, silver))
-        load.log_outcomes(load.run_ids)
-        for run_id, failure in load.failures.items():
-            logger.warning("Run %s stopped: %s", run_id, failure)
-        return load
-
     def run(self, run_id: str | None = None) -> None:
         """Load one run, by default under the present minute, replacing what it published before.
 
@@ -207,14 +48,26 @@ class LayeredJob(ABC):
         if failure:
             raise failure
 
-    def backfill(self, run_ids: Iterable[str]) -> dict[str, str]:
+    def backfill(self, run_ids: Iterable[str], runs_per_load: int = RUNS_PER_LOAD) -> dict[str, str]:
         """Load the runs that the run log doesn't list yet, ascending, and return their outcomes.
 
         After a crash, calling it again picks up from what is in storage.
         """
         pending = sorted(set(run_ids).difference(self.warehouse.table(RUN_LOG).partitions()))
         outcomes = {}
-        for start in range(0, len(pending), RUNS_PER_LOAD):
-            load = self.load(pending[start : start + RUNS_PER_LOAD], resuming=True)
+        for start in range(0, len(pending), runs_per_load):
+            load = self.load(pending[start : start + runs_per_load], resuming=True)
             outcomes.update({run_id: load.outcome(run_id) for run_id in load.run_ids})
         return outcomes
+
+    def load(self, run_ids: Iterable[str], resuming: bool = False) -> Load:
+        """Take runs through all layers, as if one after another. A failure ends only its run; earlier writes stay."""
+        with Gate(self.warehouse, self.rules) as gate:
+            load = Load(gate, run_ids, resuming)
+            bronze = load.admit(self.build_bronze(load))
+            silver = load.promote(self.build_silver(load, bronze))
+            load.promote(self.build_gold(load, silver))
+        load.log_outcomes(load.run_ids)
+        for run_id, failure in sorted(load.failures.items()):
+            logger.warning("Run %s stopped: %s", run_id, failure)
+        return load

@@ -7,18 +7,19 @@ from pyspark.sql import functions as F
 
 from stratamart.marts.sales import count_by_day_and_state
 from stratamart.operators.skew import lookup
-from stratamart.plans.template import Dataset, Layer, LayeredJob, Load, for_run, require
+from stratamart.plans.load import Dataset, Layer, Load, for_run, require
+from stratamart.plans.template import LayeredJob
 from stratamart.quality.rules import NOT_NULL, UNIQUE, Rule
 from stratamart.schemas import AUDIT, LONG, SALES, TEXT, TIME, schema
 from stratamart.sources.extracts import INPUTS, read_inputs
-from stratamart.storage.folders import materialized
 from stratamart.storage.warehouse import Partitioned, Snapshotted, Warehouse
 
 _SOURCES = ("customer", "nation", "orders", "lineitem")
+_CUSTOMER = schema(customer_id=LONG, name=TEXT, state_id=TEXT)
 _ORDER = schema(order_id=LONG, customer_id=LONG, datetime_order_placed=TIME, delivered_on=TIME)
 
 RAW_TABLES = [Partitioned(f"trade_{name}", schema(INPUTS[name], AUDIT)) for name in _SOURCES]
-DIM_TRADE_CUSTOMER = Snapshotted("dim_trade_customer", schema(schema(customer_id=LONG, name=TEXT, state_id=TEXT), AUDIT))
+DIM_TRADE_CUSTOMER = Snapshotted("dim_trade_customer", schema(_CUSTOMER, AUDIT))
 FCT_TRADE_ORDERS = Partitioned("fct_trade_orders", schema(_ORDER, schema(state_id=TEXT), AUDIT))
 QUARANTINED_TRADE_ORDERS = Partitioned("quarantined_trade_orders", schema(_ORDER, schema(reason=TEXT), AUDIT))
 TRADE_MART = Partitioned("trade_mart", schema(SALES, AUDIT))
@@ -59,12 +60,12 @@ class TradeOrdersJob(LayeredJob):
         placed = orders.selectExpr(
             "o_orderkey AS order_id", "o_custkey AS customer_id", "o_orderdate AS datetime_order_placed", "run_id"
         )
-        located = lookup(placed, dimension.select("customer_id", "state_id"), ["customer_id"])
-        facts = materialized(located.join(deliveries, "order_id", "left"), "trade-orders")
+        delivered = placed.join(deliveries, "order_id", "left")
+        facts = lookup(delivered, dimension.select("customer_id", "state_id"), ["customer_id"], skewed_like=placed)
+        judged = facts.withColumn("reason", F.when(F.isnull("state_id"), "no_nation"))
         return [
             Dataset(DIM_TRADE_CUSTOMER, dimension, merge_keys=["customer_id"]),
-            Dataset(FCT_TRADE_ORDERS, facts.where("state_id IS NOT NULL")),
-            Dataset(QUARANTINED_TRADE_ORDERS, facts.where("state_id IS NULL").withColumn("reason", F.lit("no_nation"))),
+            Dataset(FCT_TRADE_ORDERS, judged, quarantine=QUARANTINED_TRADE_ORDERS),
         ]
 
     def build_gold(self, load: Load, silver: Layer) -> list[Dataset]:

@@ -13,4 +13,5 @@ WITH kept AS (
         row_number() OVER (PARTITION BY state_id ORDER BY md5(order_id), order_id) AS place
     FROM located
 )
-SELECT order_id, customer_id, state_id, n / ((n + 99) // 100) AS sample_weight FROM ranked WHERE place <= (n + 99) // 100
+SELECT order_id, customer_id, state_id, n / ((n + 99) // 100) AS sample_weight
+FROM ranked WHERE place <= (n + 99) // 100

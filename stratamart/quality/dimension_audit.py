@@ -15,7 +15,11 @@ def audit_histories(dimension: DataFrame) -> DataFrame:
     has_right_key = F.col("customer_sur_id") == version_key("id", "valid_from")
     keys = (
         dimension.groupBy("id", "customer_sur_id")
-        .agg(F.count("*").alias("rows"), F.count_if("is_current").alias("open"), F.count_if(has_right_key).alias("right"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.count_if("is_current").alias("open"),
+            F.count_if(has_right_key).alias("right"),
+        )
         .groupBy("id")
         .agg(
             F.sum("rows").alias("version_count"),
@@ -32,10 +36,11 @@ def audit_histories(dimension: DataFrame) -> DataFrame:
 
 
 def _breaks(dimension: DataFrame) -> DataFrame:
-    """In order of start, then end, a row is a gap if it starts after all before it have ended, and an overlap if before.
+    """Per id, the rows that start after all before them have ended (gaps), or before that (overlaps).
 
-    Rows with the same start are folded together rather than sorted. Beyond what earlier starts cover, each but the
-    first is compared with the end of the one before it, which is every end of theirs but the last.
+    Rows count in order of start, then end, but those with the same start are folded together rather than sorted. Unless
+    earlier starts cover theirs, each but the first is compared with the end of the one before it, and those ends are
+    all of theirs but the greatest.
     """
     timed = dimension.where("valid_from IS NOT NULL")
     starts = timed.groupBy("id", "valid_from").agg(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stratamart.operators.frames import local_frame
 from stratamart.quality.results import DQ_RESULTS, append_results
 from stratamart.quality.rules import NOT_NULL, RESULT, UNIQUE, Rule, evaluate
-from stratamart.storage.tables import Audit
+from stratamart.storage.snapshots import Audit
 from stratamart.storage.warehouse import Warehouse
 
 # What the five layer tables must satisfy before they are published.
@@ -51,6 +51,14 @@ class Gate:
         if self.results:
             append_results(self.warehouse, local_frame(self.warehouse.spark, self.results, RESULT).coalesce(1))
 
+    def guards(self, dataset: str) -> bool:
+        """Whether any rule applies to the dataset."""
+        return any(rule.suite == dataset for rule in self.rules)
+
+    def row_counts(self, run_id: str) -> dict[str, int]:
+        """The size of each dataset that was checked for a run."""
+        return {result["suite"]: result["element_count"] for result in self.results if result["run_id"] == run_id}
+
     def check(self, datasets: Mapping[str, DataFrame], run_ids: Sequence[str]) -> dict[str, InvalidData]:
         """Run all suites on the rows of each run. For the runs that fail, name the first dataset that does."""
         rules = [rule for name in datasets for rule in self.rules if rule.suite == name]

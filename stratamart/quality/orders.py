@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratamart.dimension.inferred import with_customer_arrival
+from stratamart.dimension.inferred import early_orders
 from stratamart.facts.orders import read_located_orders
 from stratamart.functions.text import labels_that_apply
 from stratamart.functions.times import date_of, epoch_micros
@@ -16,7 +16,8 @@ from stratamart.operators.skew import lookup
 from stratamart.schemas import ORDER, ORDER_FEED, TEXT, schema
 from stratamart.sources.extracts import read_inputs
 from stratamart.sources.schedule import Schedule
-from stratamart.storage.folders import materialized, scratch_folder
+from stratamart.storage.partitioned import stage_apart
+from stratamart.storage.scratch import materialized, materialized_if_large, scratch_folder
 from stratamart.storage.warehouse import Partitioned, Warehouse
 
 ACCEPTED_ORDERS = Partitioned("accepted_orders", ORDER_FEED)
@@ -43,28 +44,43 @@ def repeated_order_ids(*tables: DataFrame) -> DataFrame:
         )
         .where("row_count > 1")
     )
-    differing = pooled.to(ORDER).distinct().groupBy("order_id").agg(F.count("*").alias("variants")).where("variants > 1")
+    variants = pooled.to(ORDER).distinct().groupBy("order_id").agg(F.count("*").alias("variants"))
     return (
-        repeated.join(differing, "order_id", "left")
+        repeated.join(variants.where("variants > 1"), "order_id", "left")
         .fillna(1, ["variants"])
         .select("order_id", "row_count", "batch_count", "most_in_batch", "variants", "first_run_id", "last_run_id")
     )
 
 
 def with_reasons(orders: DataFrame, customers: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Add `reasons`, the rules that each order row breaks, joined by commas; empty for a good row."""
-    keys = ["run_id", "order_id"]
-    repeats = orders.where("order_id IS NOT NULL").groupBy(*keys).agg(F.count("*").alias("copies")).where("copies > 1")
-    judged = lookup(with_customer_arrival(orders, customers, dimension), repeats, keys, skewed_like=orders)
+    """Add `reasons`, the rules that each order row breaks, joined by commas; empty for a good row.
+
+    The offending ids are worked out first, from the key columns alone. As long as they are few, which is checked, the
+    order rows themselves aren't shuffled.
+    """
+    copies = orders.where("order_id IS NOT NULL").groupBy("run_id", "order_id").agg(F.count("*").alias("copies"))
+    repeats = materialized_if_large(copies.where("copies > 1"), "repeated-ids")
+    early = materialized(early_orders(orders, customers, dimension), "unknown-customers")
+    judged = lookup(orders, repeats, ["run_id", "order_id"])
+    judged = lookup(judged, early, ["run_id", "customer_id"], skewed_like=orders)
     reasons = {
         "null_order_id": F.isnull("order_id"),
         "repeated_order_id": F.isnotnull("copies"),
-        "unknown_customer": F.expr("NOT customer_is_known"),
+        "unknown_customer": F.isnull("customer_id") | F.isnotnull("early_rows"),
         "delivered_before_placed": F.expr("delivered_on < datetime_order_placed"),
     }
     return judged.select(*orders.columns, labels_that_apply(reasons).alias("reasons"))
 
 
+def quarantine(warehouse: Warehouse, judged: DataFrame) -> None:
+    """Replace the runs of `with_reasons` rows in both the accepted and the rejected orders, in one pass."""
+    accepted, rejected = warehouse.table(ACCEPTED_ORDERS), warehouse.table(REJECTED_ORDERS)
+    drafts = stage_apart(judged, F.col("reasons") != "", accepted, rejected)
+    run_ids = {run_id for draft in drafts for run_id in draft.partitions()}
+    for draft in drafts:
+        draft.table.publish(draft, run_ids)
+
+
 def reconcile(orders: DataFrame, facts: DataFrame) -> DataFrame:
     """Per run, how many extracted and published orders match row for row, copies counted, and how many don't."""
     sides = [
@@ -125,7 +141,8 @@ def stratified_sample(orders: DataFrame, one_in: int = 100) -> DataFrame:
         band=F.substring("digest", 1, 3),
         wanted=lambda first, last, size: first <= sample_size(size),
     )
-    return drawn.select(*orders.columns, (F.col("group_size") / sample_size(F.col("group_size"))).alias("sample_weight"))
+    weight = F.col("group_size") / sample_size(F.col("group_size"))
+    return drawn.select(*orders.columns, weight.alias("sample_weight"))
 
 
 def dq_duplicate_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,10 +152,9 @@ def dq_duplicate_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the order feed into a table of accepted rows and one of rejected rows, and return the latter."""
-    inputs = read_inputs(spark, data_dir, "order_feed", "customer_feed", "stored_dim_customer")
-    judged = materialized(with_reasons(*inputs), "judged-orders")
+    judged = with_reasons(*read_inputs(spark, data_dir, "order_feed", "customer_feed", "stored_dim_customer"))
     warehouse = Warehouse.scratch(spark)
-    warehouse.adopt({ACCEPTED_ORDERS: judged.where("reasons = ''"), REJECTED_ORDERS: judged.where("reasons != ''")})
+    quarantine(warehouse, judged)
     return warehouse.table(REJECTED_ORDERS).read().select(*judged.columns)
 
 
@@ -165,4 +181,5 @@ def seen_order_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_order_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable one percent sample of every state's orders, with weights."""
-    return stratified_sample(read_located_orders(spark, data_dir, "order_id").select("order_id", "customer_id", "state_id"))
+    orders = read_located_orders(spark, data_dir, "order_id")
+    return stratified_sample(orders.select("order_id", "customer_id", "state_id"))

@@ -17,6 +17,9 @@ HEAVY_SHARE = 0.0045
 # With this many counters, an estimate is off by less than 0.05% of the run's rows.
 SKETCH_COUNTERS = 6000
 
+# A run's sketches are merged in this many groups first, so that no task has to merge those of all the others.
+MERGE_GROUPS = 512
+
 
 def profile(rows: DataFrame) -> DataFrame:
     """Per run and column: nulls, exact distinct values, rows of the commonest one, and for text, blanks and length."""
@@ -68,11 +71,12 @@ def drift(orders: DataFrame) -> DataFrame:
         }
     )
     # A name's share counts for its own run and against the next.
+    shares = "stack(2, run_id, count / row_count, next_run_id, -count / row_count) AS (run_id, share)"
     distances = (
         orders.groupBy("run_id", "item_name")
         .count()
         .join(runs, "run_id")
-        .selectExpr("item_name", "stack(2, run_id, count / row_count, next_run_id, -count / row_count) AS (run_id, share)")
+        .selectExpr("item_name", shares)
         .groupBy("run_id", "item_name")
         .agg(F.sum("share").alias("shift"))
         .groupBy("run_id")
@@ -90,16 +94,22 @@ def heavy_hitters(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Each task keeps a frequent-items sketch of fixed size, so the many rare values are never shuffled.
     """
+    sketches = [F.expr(f"approx_top_k_accumulate(`{name}`, {SKETCH_COUNTERS})").alias(name) for name in columns]
     # Null takes a place among the most frequent too.
     places = int(1 / HEAVY_SHARE) + 2
-    sketches = (
-        f"'{name}', cast(approx_top_k(`{name}`, {places}, {SKETCH_COUNTERS}) AS array<struct<item: string, count: bigint>>)"
+    tops = [
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(`{name}`, {SKETCH_COUNTERS}), {places})")
+        .cast("array<struct<item: string, count: bigint>>")
+        .alias(name)
         for name in columns
-    )
+    ]
     return (
-        rows.groupBy("run_id")
-        .agg(F.count("*").alias("row_count"), F.expr(f"map({', '.join(sketches)}) AS tops"))
-        .selectExpr("run_id", "row_count", "explode(tops) AS (column_name, top)")
+        rows.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
+        .groupBy("run_id", "merge_group")
+        .agg(F.count("*").alias("row_count"), *sketches)
+        .groupBy("run_id")
+        .agg(F.sum("row_count").alias("row_count"), *tops)
+        .unpivot(["run_id", "row_count"], list(columns), "column_name", "top")
         .selectExpr("run_id", "row_count", "column_name", "inline(top) AS (key_value, estimated_rows)")
         .where(F.isnotnull("key_value") & (F.col("estimated_rows") >= F.col("row_count") * HEAVY_SHARE))
         .drop("row_count")

@@ -9,13 +9,18 @@ from pyspark.sql import functions as F
 
 from stratamart.functions.times import time_literal, utc_now
 from stratamart.operators.latest import greatest_per_key
-from stratamart.quality.rules import RESULT, configured_rules, evaluate
+from stratamart.quality.rules import RESULT, Rule, configured_rules, evaluate
 from stratamart.schemas import TEXT, TIME, schema
-from stratamart.sources.extracts import read_input
+from stratamart.sources.extracts import read_inputs
 from stratamart.storage.warehouse import Partitioned, Warehouse
 
 DQ_RESULTS = Partitioned("dq_results", schema(RESULT, checked_at=TIME, validation_id=TEXT))
 
+# The input tables that configured rules may name.
+CHECKED_INPUTS = ("customer_feed", "order_feed", "stored_dim_customer", "stored_fct_orders")
+# Later runs rewrite the dimension's rows, so it is checked whole. The other tables are checked run by run.
+CHECKED_WHOLE = ("stored_dim_customer",)
+
 
 def append_results(warehouse: Warehouse, results: DataFrame) -> DataFrame:
     """Add results to the store and return them as read back.
@@ -58,21 +63,22 @@ def rule_history(stored: DataFrame) -> DataFrame:
     )
 
 
-def check_inputs(warehouse: Warehouse, data_dir: str, *names: str) -> DataFrame:
-    """Run the folder's configured rules on the named input tables, store the results and return them.
+def read_suites(spark: SparkSession, data_dir: str, *names: str) -> tuple[list[Rule], dict[str, DataFrame]]:
+    """A data folder's configured rules for the named input tables, and those tables by name."""
+    configuration, *inputs = read_inputs(spark, data_dir, "quality_rules", *names)
+    tables = dict(zip(names, inputs))
+    return configured_rules(configuration, tables), tables
 
-    The dimension is checked whole, since its rows are rewritten by later runs; other tables are checked run by run.
-    """
-    spark = warehouse.spark
-    tables = {name: read_input(spark, data_dir, name) for name in names}
-    rules = configured_rules(read_input(spark, data_dir, "quality_rules"), tables)
-    return append_results(warehouse, evaluate(spark, rules, tables, checked_whole=["stored_dim_customer"]))
+
+def check_inputs(warehouse: Warehouse, data_dir: str, *names: str) -> DataFrame:
+    """Run the folder's configured rules on the named input tables, store the results and return them."""
+    rules, tables = read_suites(warehouse.spark, data_dir, *names)
+    return append_results(warehouse, evaluate(warehouse.spark, rules, tables, CHECKED_WHOLE))
 
 
 def dq_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every batch of both feeds and both stored tables against the configured rules."""
-    names = ("customer_feed", "order_feed", "stored_dim_customer", "stored_fct_orders")
-    return check_inputs(Warehouse.scratch(spark), data_dir, *names)
+    return check_inputs(Warehouse.scratch(spark), data_dir, *CHECKED_INPUTS)
 
 
 def dq_result_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from stratamart.functions.quoting import sql_name, sql_text
+from stratamart.functions.quoting import sql_name
 from stratamart.operators.frames import collect_control_rows, local_frame, union_all
 from stratamart.schemas import BOOLEAN, LONG, TEXT, schema
 
@@ -70,32 +70,44 @@ def evaluate(
         return local_frame(spark, [], RESULT)
     results = []
     for suite in dict.fromkeys(rule.suite for rule in rules):
-        batch = F.lit(WHOLE_TABLE) if suite in checked_whole else F.col("run_id")
-        results += _evaluate_suite(tables[suite], batch.alias("run_id"), [rule for rule in rules if rule.suite == suite])
+        own_rules = [rule for rule in rules if rule.suite == suite]
+        results += _evaluate_suite(tables[suite], batch_of(suite, checked_whole), own_rules)
     return union_all(results).withColumn("success", F.expr("unexpected_count = 0")).to(RESULT)
 
 
+def batch_of(suite: str, checked_whole: Collection[str]) -> Column:
+    """The `run_id` under which a row of the table is checked."""
+    return (F.lit(WHOLE_TABLE) if suite in checked_whole else F.col("run_id")).alias("run_id")
+
+
+def value_counts(rows: DataFrame, batch: Column, column: str) -> DataFrame:
+    """The number of `copies` of each `value` of a column, null included, per batch."""
+    return rows.groupBy(batch, F.col(sql_name(column)).alias("value")).agg(F.expr("count(*) AS copies"))
+
+
 def _evaluate_suite(rows: DataFrame, batch: Column, rules: Sequence[Rule]) -> Iterator[DataFrame]:
     """One pass for each column with a uniqueness rule, and one for all other columns together."""
-    unique = dict.fromkeys(rule.checked_column for rule in rules if rule.rule_kind == UNIQUE)
-    for name in unique:
-        copies = rows.groupBy(batch, F.col(sql_name(name)).alias("value")).agg(F.expr("count(*) AS copies"))
-        missing = "sum(if(value IS NULL, copies, 0))"
-        unexpected = {NOT_NULL: missing, UNIQUE: "sum(if(value IS NOT NULL AND copies > 1, copies, 0))"}
-        counts = {rule: (missing, unexpected[rule.rule_kind]) for rule in rules if rule.checked_column == name}
-        yield _per_batch(copies.groupBy("run_id"), "sum(copies)", counts)
-    nulls = {rule: f"count_if({sql_name(rule.checked_column)} IS NULL)" for rule in rules}
-    counts = {rule: (missing, missing) for rule, missing in nulls.items() if rule.checked_column not in unique}
-    if counts:
-        yield _per_batch(rows.groupBy(batch), "count(*)", counts)
-
-
-def _per_batch(batches: GroupedData, elements: str, counts: Mapping[Rule, tuple[str, str]]) -> DataFrame:
-    """A row per batch and rule, from SQL aggregates for the batch's rows and each rule's missing and unexpected ones."""
-    results = ", ".join(
-        f"struct({rule.rule_id:d}L AS rule_id, {sql_text(rule.suite)} AS suite, '{rule.rule_kind}' AS rule_kind, "
-        f"{sql_text(rule.checked_column)} AS checked_column, {missing} AS missing_count, {broken} AS unexpected_count)"
-        for rule, (missing, broken) in counts.items()
-    )
-    counted = batches.agg(F.expr(f"{elements} AS element_count"), F.expr(f"array({results}) AS results"))
+    unique_columns = dict.fromkeys(rule.checked_column for rule in rules if rule.rule_kind == UNIQUE)
+    for column in unique_columns:
+        missing = F.expr("sum(if(value IS NULL, copies, 0))")
+        unexpected = {NOT_NULL: missing, UNIQUE: F.expr("sum(if(value IS NOT NULL AND copies > 1, copies, 0))")}
+        own_rules = [rule for rule in rules if rule.checked_column == column]
+        results = [_result(rule, missing, unexpected[rule.rule_kind]) for rule in own_rules]
+        yield _per_batch(value_counts(rows, batch, column).groupBy("run_id"), F.sum("copies"), results)
+
+    other_rules = [rule for rule in rules if rule.checked_column not in unique_columns]
+    if other_rules:
+        nulls = [F.count_if(F.isnull(sql_name(rule.checked_column))) for rule in other_rules]
+        results = [_result(rule, missing, missing) for rule, missing in zip(other_rules, nulls)]
+        yield _per_batch(rows.groupBy(batch), F.count("*"), results)
+
+
+def _result(rule: Rule, missing: Column, unexpected: Column) -> Column:
+    described = [F.lit(value).alias(name) for name, value in asdict(rule).items()]
+    return F.struct(*described, missing.alias("missing_count"), unexpected.alias("unexpected_count"))
+
+
+def _per_batch(batches: GroupedData, elements: Column, results: Sequence[Column]) -> DataFrame:
+    """A row per batch and result."""
+    counted = batches.agg(elements.alias("element_count"), F.array(*results).alias("results"))
     return counted.selectExpr("run_id", "element_count", "inline(results)")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql.types import StructType, TimestampType
 
 from stratamart import schemas
 from stratamart.functions.times import as_utc, utc_now
-from stratamart.operators.frames import collect_control_rows, union_all
+from stratamart.operators.frames import collect_control_rows, in_parallel, union_all
 from stratamart.schemas import BOOLEAN, LONG, TEXT, TIME, schema
 
 # A run is named after its start, so that text order is time order.
@@ -52,8 +53,13 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Several input tables, in the order named."""
-    return [read_input(spark, data_dir, name) for name in names]
+    """Several input tables, in the order named. Their files are listed and their schemas read at the same time."""
+    return in_parallel(spark, [partial(read_input, spark, data_dir, name) for name in names])
+
+
+def read_feeds(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The customer and the order extracts of a data folder."""
+    return read_inputs(spark, data_dir, "customer_feed", "order_feed")
 
 
 def run_ids_of(*tables: DataFrame) -> list[str]:

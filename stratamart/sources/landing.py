@@ -12,7 +12,9 @@ from stratamart.storage.folders import Folder
 MAX_BATCH_BYTES = 64 * 2**30
 
 
-def read_landing(spark: SparkSession, path: str, declared: StructType, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+def read_landing(
+    spark: SparkSession, path: str, declared: StructType, max_batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
     """A stream of the Parquet files in and below a folder, read against the declared schema.
 
     A file is picked up however old its modification time is, since extracts are often moved in long after writing.
@@ -28,14 +30,13 @@ class TableReplay:
     """
 
     def __init__(self, rows: DataFrame, folder: Folder, deliveries: int):
+        self.landing = (folder / "landing").create()
         self._held = folder / "held"
-        self._landing = (folder / "landing").create()
-        dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(*rows.columns), F.lit(deliveries)))
-        dealt.write.parquet(self._held.path, partitionBy="delivery")
-        self.stream = read_landing(rows.sparkSession, self._landing.path, rows.schema)
+        delivery = F.pmod(F.xxhash64(*rows.columns), F.lit(deliveries))
+        self._held.write(rows.withColumn("delivery", delivery), partition_by=["delivery"])
 
     def deliver(self, number: int) -> None:
         """Move the files of one delivery, counted from 0, into the landing folder."""
         files = self._held / f"delivery={number}"
-        if files.exists() and not files.move_to(self._landing / f"delivery-{number}"):
-            raise OSError(f"Could not land {files.path}")
+        if files.exists():
+            files.move_to(self.landing / f"delivery-{number}")

@@ -9,16 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratamart.functions.json_members import as_text, as_type, json_type, member, with_members
+from stratamart.functions.times import time_literal, utc_now
 from stratamart.operators.frames import union_all
-from stratamart.schemas import LONG, ORDER, ORDER_MESSAGE, TEXT, TIME, schema
-from stratamart.sources.extracts import read_input
-from stratamart.storage.folders import materialized
-from stratamart.storage.warehouse import Snapshotted, Warehouse
+from stratamart.schemas import AUDIT, LONG, ORDER, ORDER_MESSAGE, TEXT, TIME, schema
+from stratamart.sources.extracts import read_input, run_id_at
+from stratamart.storage.partitioned import stage_apart
+from stratamart.storage.warehouse import Partitioned, Warehouse
 
 OK = "ok"
 
-TYPED_ORDERS = Snapshotted("app_orders", schema(schema(message_id=LONG, received_at=TIME), ORDER))
-QUARANTINED_MESSAGES = Snapshotted("quarantined_messages", schema(ORDER_MESSAGE, status=TEXT))
+TYPED_ORDERS = Partitioned("app_orders", schema(schema(message_id=LONG, received_at=TIME), ORDER, AUDIT))
+QUARANTINED_MESSAGES = Partitioned("quarantined_messages", schema(ORDER_MESSAGE, schema(status=TEXT), AUDIT))
 
 
 def parse_orders(messages: DataFrame) -> DataFrame:
@@ -38,6 +39,20 @@ def parse_orders(messages: DataFrame) -> DataFrame:
     )
 
 
+def load_messages(warehouse: Warehouse, messages: DataFrame, run_id: str) -> None:
+    """Publish as one run the messages that fit the order schema, typed, and the others with payload and status."""
+    is_rejected = F.col("status") != OK
+    parsed = parse_orders(messages).withColumns(
+        {
+            "payload": F.when(is_rejected, F.col("payload")),
+            "etl_inserted": time_literal(utc_now()),
+            "run_id": F.lit(run_id),
+        }
+    )
+    for draft in stage_apart(parsed, is_rejected, warehouse.table(TYPED_ORDERS), warehouse.table(QUARANTINED_MESSAGES)):
+        draft.table.publish(draft, [run_id])
+
+
 def member_census(messages: DataFrame) -> DataFrame:
     """Each top-level member and JSON type in the well-formed messages: how often, since when, and if it is declared."""
     members = with_members(messages, "payload", "members").select("received_at", F.explode_outer("members"))
@@ -55,12 +70,11 @@ def member_census(messages: DataFrame) -> DataFrame:
 
 def order_messages_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the messages that fit the order schema, quarantine the rest, and return both with their status."""
-    parsed = materialized(parse_orders(read_input(spark, data_dir, "order_messages")), "messages")
-    fits = F.col("status") == OK
     warehouse = Warehouse.scratch(spark)
-    warehouse.adopt({TYPED_ORDERS: parsed.where(fits), QUARANTINED_MESSAGES: parsed.where(~fits)})
+    load_messages(warehouse, read_input(spark, data_dir, "order_messages"), run_id_at())
     loaded = warehouse.table(TYPED_ORDERS).read().withColumn("status", F.lit(OK))
-    return union_all([loaded, warehouse.table(QUARANTINED_MESSAGES).read()]).select("message_id", "status", *ORDER.names)
+    quarantined = warehouse.table(QUARANTINED_MESSAGES).read()
+    return union_all([loaded, quarantined]).select("message_id", "status", *ORDER.names)
 
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

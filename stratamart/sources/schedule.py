@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratamart.functions.arrays import count_below
+from stratamart.functions.arrays import count_below, long_array
 from stratamart.functions.times import epoch_micros
 from stratamart.operators.frames import collect_control_rows
 
@@ -26,7 +26,7 @@ class Schedule:
 
     def runs_before(self, micros: Column) -> Column:
         """How many runs started strictly before a time."""
-        return count_below(F.lit(self.starts).cast("array<bigint>"), micros, len(self.starts))
+        return count_below(long_array(self.starts), micros, len(self.starts))
 
     def run_ids_between(self, first: Column, end: Column) -> Column:
         """The ids of the runs from position `first` up to, but not including, position `end`, counted from 0."""

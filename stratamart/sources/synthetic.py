@@ -41,7 +41,9 @@ def synthetic_customers(spark: SparkSession, started_at: datetime, count: int =
     )
 
 
-def synthetic_orders(spark: SparkSession, started_at: datetime, count: int = 10_000, customers: int = 1_000) -> DataFrame:
+def synthetic_orders(
+    spark: SparkSession, started_at: datetime, count: int = 10_000, customers: int = 1_000
+) -> DataFrame:
     """The order extract of that run: orders of the first `customers` ids, placed and delivered at its start."""
     run_id, now = run_id_at(started_at), time_literal(started_at)
     return spark.range(count).select(

@@ -1,8 +1,9 @@
-"""Folders on any file system that Spark can reach, and scratch space that all executors share."""
+"""Folders on any file system that Spark can reach."""
 
 from __future__ import annotations
 
-import tempfile
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from uuid import uuid4
@@ -39,7 +40,8 @@ class Folder:
 
     def create(self) -> Folder:
         """Make the folder and its parents if they are missing."""
-        self._file_system.mkdirs(self._hadoop_path)
+        if not self._file_system.mkdirs(self._hadoop_path):
+            raise OSError(f"Could not create {self.path}")
         return self
 
     def names(self) -> list[str]:
@@ -49,43 +51,33 @@ class Folder:
         names = (status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def move_to(self, target: Folder) -> bool:
+    def move_to(self, target: Folder) -> None:
         """Rename the folder. If the target exists, the folder ends up inside it or, on some file systems, stays."""
-        return self._file_system.rename(self._hadoop_path, target._hadoop_path)
+        if not self._file_system.rename(self._hadoop_path, target._hadoop_path) and not target.exists():
+            raise OSError(f"Could not move {self.path} to {target.path}")
 
-    def temporary_child(self, purpose: str) -> Folder:
+    def child_until_exit(self, purpose: str) -> Folder:
         """Make a folder with a new name in this one. It is removed when the application exits."""
-        child = (self / f"{purpose}-{uuid4().hex}").create()
+        child = self._new_child(purpose)
         child._file_system.deleteOnExit(child._hadoop_path)
         return child
 
+    @contextmanager
+    def temporary_child(self, purpose: str) -> Iterator[Folder]:
+        """Make a folder with a new name in this one, and remove it at the end of the `with` block."""
+        child = self._new_child(purpose)
+        try:
+            yield child
+        finally:
+            child._file_system.delete(child._hadoop_path, True)
+
     def read(self, schema: StructType) -> DataFrame:
         """The Parquet table in the folder, with its columns in the order of `schema`."""
         return self.spark.read.schema(schema).parquet(self.path).to(schema)
 
-    def write(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Write a new Parquet table here and return it as read back. Fails if the folder exists."""
-        # Rebalancing gives each partition few files, and spreads a large partition over several tasks.
-        arranged = rows.hint("rebalance", partition_by) if partition_by else rows
-        arranged.write.parquet(self.path, partitionBy=partition_by)
-        return self.read(rows.schema.toNullable())
-
-
-def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
-    """A new folder under `spark.checkpoint.dir` that lasts as long as the application.
-
-    What is written there survives the loss of any executor. Only a local session may leave the setting out.
-    """
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="stratamart-"))
-        shared = context.getCheckpointDir()
-    return Folder(spark, shared).temporary_child(purpose)
-
+    def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Write a new Parquet table here. Fails if the folder exists."""
+        rows.write.parquet(self.path, partitionBy=list(partition_by) or None)
 
-def materialized(rows: DataFrame, purpose: str) -> DataFrame:
-    """The rows, computed once into scratch space. This cuts their lineage and tells the optimizer their true size."""
-    return (scratch_folder(rows.sparkSession, purpose) / "rows").write(rows)
+    def _new_child(self, purpose: str) -> Folder:
+        return (self / f"{purpose}-{uuid4().hex}").create()

@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stratamart import schemas
-from stratamart.functions.quoting import sql_name, sql_text
 from stratamart.operators.frames import in_parallel
 from stratamart.schemas import AUDIT, schema
-from stratamart.storage.folders import Folder, scratch_folder
-from stratamart.storage.tables import PartitionedTable, SnapshotTable
+from stratamart.storage.databases import Database
+from stratamart.storage.folders import Folder
+from stratamart.storage.partitioned import PartitionedTable
+from stratamart.storage.scratch import scratch_folder
+from stratamart.storage.snapshots import SnapshotTable
 
 
 @dataclass(frozen=True)
@@ -46,24 +48,30 @@ LAYER_TABLES = (CUSTOMER, ORDERS, DIM_CUSTOMER, FCT_ORDERS, SALES_MART)
 
 
 class Warehouse:
-    """External tables under `storage_path`, listed in `database`, and a view for analysts in `business_database`.
+    """Tables under `storage_path`. With a `database` they are listed in the catalog, and analysts get a view of the
+    mart in `business_database`, by default the first name followed by `_business`.
 
     All state lies in the files. The catalog can be dropped, or lost with its session, and created again from them.
     """
 
-    def __init__(self, spark: SparkSession, storage_path: str, database: str, business_database: str | None = None):
+    def __init__(
+        self, spark: SparkSession, storage_path: str, database: str | None = None, business_database: str | None = None
+    ):
         self.spark = spark
         self.root = Folder(spark, storage_path).absolute()
         self.database = database
-        self.business_database = business_database or f"{database}_business"
-        self.view_name = sql_name(self.business_database, SALES_MART.name)
+        self._business_database = business_database
         self._tables: dict[str, PartitionedTable | SnapshotTable] = {}
         self._opening = Lock()
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Warehouse:
-        """An empty warehouse with names of its own, whose files last as long as the application."""
-        return cls(spark, scratch_folder(spark, "warehouse").path, f"scratch_{uuid4().hex}")
+    def scratch(cls, spark: SparkSession, in_catalog: bool = False) -> Warehouse:
+        """An empty warehouse whose files last as long as the application. In the catalog it gets names of its own."""
+        return cls(spark, scratch_folder(spark, "warehouse").path, f"scratch_{uuid4().hex}" if in_catalog else None)
+
+    @property
+    def view_name(self) -> str:
+        return self._business().qualified(SALES_MART.name)
 
     @overload
     def table(self, declared: Partitioned) -> PartitionedTable: ...
@@ -79,22 +87,18 @@ class Warehouse:
             return self._tables[declared.name]
 
     def create(self) -> None:
-        """Create whatever is missing of the bronze, silver and gold tables, then the view."""
+        """Create whatever is missing of the databases and the bronze, silver and gold tables, then the view."""
         for declared in LAYER_TABLES:
             self.table(declared)
         self.create_view()
 
-    def adopt(self, contents: Mapping[Partitioned | Snapshotted, DataFrame]) -> None:
-        """Copy rows into tables as they are, unchecked, to take over from an earlier warehouse."""
-        in_parallel(self.spark, [partial(self.table(declared).write, rows) for declared, rows in contents.items()])
-
     def create_view(self) -> DataFrame:
         """Create or replace the view of the mart's newest run, and return it.
 
         Comparing with a scalar subquery, unlike IN, makes the outer scan read one partition only.
         """
         mart = self.table(SALES_MART).name
-        self._create_database(self.business_database)
+        self._business().create()
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.view_name} AS "
             f"SELECT state_id, deliver_date AS delivery_date, num_orders FROM {mart} "
@@ -102,6 +106,10 @@ class Warehouse:
         )
         return self.spark.table(self.view_name)
 
+    def adopt(self, contents: Mapping[Partitioned | Snapshotted, DataFrame]) -> None:
+        """Copy rows into tables as they are, unchecked, to take over from an earlier warehouse."""
+        in_parallel(self.spark, [partial(self.table(declared).write, rows) for declared, rows in contents.items()])
+
     def drop(self) -> None:
         """Take the view, the tables and the databases out of the catalog. The tables' files stay.
 
@@ -109,48 +117,25 @@ class Warehouse:
         """
         self.spark.sql(f"DROP VIEW IF EXISTS {self.view_name}")
         self._tables.clear()
-        for table in filter(self._owns, self._tables_in(self.database)):
-            self.spark.sql(f"DROP TABLE IF EXISTS {sql_name(self.database, table)}")
-        for database in (self.business_database, self.database):
-            if self._made_database(database) and not self._tables_in(database):
-                self.spark.sql(f"DROP DATABASE IF EXISTS {sql_name(database)} RESTRICT")
+        self._business().drop()
+        self._main().drop()
 
-    def _open(self, declared: Partitioned | Snapshotted) -> PartitionedTable | SnapshotTable:
-        if not self._tables:
-            self._create_database(self.database)
-        location, name = self.root / declared.name, sql_name(self.database, declared.name)
-        if isinstance(declared, Partitioned):
-            table = PartitionedTable(location, declared.schema, name, declared.schema.names[-1])
-        else:
-            table = SnapshotTable(location, declared.schema, name)
-        if not self.spark.catalog.tableExists(name):
-            table.register()
-        elif not self._owns(declared.name):
-            raise ValueError(f"The catalog already has a table {name} that doesn't lie in {location.path}")
-        return table
-
-    def _database_folder(self, database: str) -> Folder:
-        """Spark removes a database's folder along with it, so that is an empty one beside the tables."""
-        return self.root / "_databases" / database
-
-    def _create_database(self, database: str) -> None:
-        location = sql_text(self._database_folder(database).path)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(database)} LOCATION {location}")
+    def _main(self) -> Database:
+        if not self.database:
+            raise ValueError(f"The warehouse in {self.root.path} was opened without a database")
+        return Database(self.root, self.database)
 
-    def _made_database(self, database: str) -> bool:
-        if not self.spark.catalog.databaseExists(sql_name(database)):
-            return False
-        return self._describe(f"DATABASE {sql_name(database)}")["Location"] == self._database_folder(database).path
+    def _business(self) -> Database:
+        return Database(self.root, self._business_database or f"{self._main().name}_business")
 
-    def _owns(self, table: str) -> bool:
-        details = self._describe(f"TABLE EXTENDED {sql_name(self.database, table)}")
-        return details["Type"] == "EXTERNAL" and f"{details['Location']}/".startswith(f"{(self.root / table).path}/")
-
-    def _tables_in(self, database: str) -> list[str]:
-        if not self.spark.catalog.databaseExists(sql_name(database)):
-            return []
-        listed = self.spark.sql(f"SHOW TABLES IN {sql_name(database)}").collect()
-        return [row.tableName for row in listed if not row.isTemporary]
-
-    def _describe(self, what: str) -> dict[str, str]:
-        return {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE {what}").collect()}
+    def _open(self, declared: Partitioned | Snapshotted) -> PartitionedTable | SnapshotTable:
+        kind = PartitionedTable if isinstance(declared, Partitioned) else SnapshotTable
+        location = self.root / declared.name
+        if not self.database:
+            return kind(location, declared.schema)
+        database = self._main()
+        database.create()
+        database.refuse_foreign(declared.name)
+        table = kind(location, declared.schema, database.qualified(declared.name))
+        table.register()
+        return table

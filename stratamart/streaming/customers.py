@@ -11,19 +11,23 @@ from stratamart.dimension.versions import timed_customers
 from stratamart.functions.times import date_of
 from stratamart.schemas import CUSTOMER_FEED, DIM_CUSTOMER, LONG, TEXT, TIME, schema
 from stratamart.sources.extracts import read_input, read_inputs
-from stratamart.storage.folders import Folder, scratch_folder
+from stratamart.storage.folders import Folder
+from stratamart.storage.scratch import materialized_if_large, scratch_folder
 from stratamart.streaming.job import StreamJob
 from stratamart.streaming.sinks import BatchLog, KeyedTable
 
-MATCH = schema(order_id=TEXT, customer_id=LONG, datetime_order_placed=TIME, datetime_updated=TIME)
+PLACED_ORDER = schema(order_id=TEXT, customer_id=LONG, datetime_order_placed=TIME)
+MATCH = schema(PLACED_ORDER, datetime_updated=TIME)
 
 
 class LiveDimension(StreamJob):
-    """Keeps the type 2 dimension from a stream of `CUSTOMER_FEED` rows in any order.
+    """Keeps the type 2 dimension from a stream of customer rows in any order.
 
     Each batch rebuilds the histories of the customers in it. Rows without id or update time go to `quarantine`.
     """
 
+    inputs = (CUSTOMER_FEED,)
+
     def __init__(self, folder: Folder):
         super().__init__(folder)
         self.dimension = KeyedTable(folder / "dimension", DIM_CUSTOMER, ["id"])
@@ -34,7 +38,7 @@ class LiveDimension(StreamJob):
 
     def merge(self, customers: DataFrame, batch_id: int) -> None:
         self.quarantine.append(customers.where("id IS NULL OR datetime_updated IS NULL"), batch_id)
-        touched = self.dimension.read(only=timed_customers(customers))
+        touched = materialized_if_large(self.dimension.read(only=timed_customers(customers)), "histories")
         self.dimension.merge(rebuild(touched, customers, ["run_id"]), batch_id)
 
     def read(self) -> DataFrame:
@@ -48,12 +52,14 @@ class OrdersAfterChange(StreamJob):
     a busy customer's rows spread over tasks and an order meets only the updates of its own day and the day before.
     """
 
+    inputs = (PLACED_ORDER, schema(id=LONG, datetime_updated=TIME))
+
     def __init__(self, folder: Folder):
         super().__init__(folder)
         self.matches = (folder / "matches").create()
 
     def writer(self, orders: DataFrame, customers: DataFrame) -> DataStreamWriter:
-        placed = orders.select("order_id", "customer_id", "datetime_order_placed").dropna().distinct()
+        placed = orders.select(*PLACED_ORDER.names).dropna().distinct()
         updated = customers.selectExpr("id AS customer_id", "datetime_updated").dropna().distinct()
         days_in_reach = F.array(date_of("datetime_updated"), date_of("datetime_updated") + 1)
         matches = (

@@ -7,17 +7,20 @@ state therefore grows with the keys seen, and is kept on disk, in RocksDB or in
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from stratamart.operators.frames import in_parallel
-from stratamart.sources.landing import TableReplay
-from stratamart.storage.folders import Folder, scratch_folder
+from stratamart.sources.extracts import conform
+from stratamart.sources.landing import TableReplay, read_landing
+from stratamart.storage.folders import Folder
+from stratamart.storage.scratch import shared_folder
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -32,8 +35,11 @@ class StreamJob(ABC):
     """A streaming query whose progress and tables lie in `folder`. It can stop anywhere and be started again.
 
     Spark repeats the batch that was under way at a stop, and every job's output is the same if it does.
+    `inputs` declares the columns that the job needs of each of its streams.
     """
 
+    inputs: Sequence[StructType]
+
     def __init__(self, folder: Folder):
         self.spark = folder.spark
         self.folder = folder
@@ -46,6 +52,11 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's table as of its last finished batch."""
 
+    def streams_from(self, *landing_paths: str) -> list[DataFrame]:
+        """The job's input streams, each from a folder in which Parquet files arrive."""
+        folders = zip(landing_paths, self.inputs, strict=True)
+        return [read_landing(self.spark, path, declared) for path, declared in folders]
+
     def start(self, *streams: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start, or resume from the saved progress. `trigger` is as for Spark, such as `processingTime="1 minute"`."""
         writer = self.writer(*streams).option("checkpointLocation", (self.folder / "progress").path)
@@ -56,15 +67,18 @@ class StreamJob(ABC):
         """Process what has landed since the last time, and stop."""
         self.start(*streams, availableNow=True).awaitTermination()
 
-    def replay(self, *tables: DataFrame, deliveries: int = 3) -> DataFrame:
+    def replay(self, *tables: DataFrame, deliveries: int = 2) -> DataFrame:
         """Stream whole tables through the job, which stops after each delivery and resumes for the next."""
-        landing = scratch_folder(self.spark, "landing")
-        staging = [partial(TableReplay, rows, landing / f"table-{n}", deliveries) for n, rows in enumerate(tables)]
-        replays = in_parallel(self.spark, staging)
-        for number in range(deliveries):
-            for replay in replays:
-                replay.deliver(number)
-            self.catch_up(*(replay.stream for replay in replays))
+        with shared_folder(self.spark).temporary_child("landing") as landing:
+            staging = [
+                partial(TableReplay, conform(rows, declared), landing / f"table-{place}", deliveries)
+                for place, (rows, declared) in enumerate(zip(tables, self.inputs, strict=True))
+            ]
+            replays = in_parallel(self.spark, staging)
+            for number in range(deliveries):
+                for replay in replays:
+                    replay.deliver(number)
+                self.catch_up(*self.streams_from(*(replay.landing.path for replay in replays)))
         return self.read()
 
 

@@ -10,12 +10,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from stratamart.functions.json_members import as_text, member, with_members
 from stratamart.operators.frames import union_all
-from stratamart.schemas import BOOLEAN, LONG, TEXT, TIME, schema
+from stratamart.schemas import BOOLEAN, LONG, ORDER_MESSAGE, TEXT, TIME, schema
 from stratamart.sources.extracts import read_input, read_inputs
-from stratamart.storage.folders import Folder, scratch_folder
-from stratamart.storage.tables import SnapshotTable
+from stratamart.storage.folders import Folder
+from stratamart.storage.scratch import scratch_folder
+from stratamart.storage.snapshots import SnapshotTable
 from stratamart.streaming.job import StreamJob
-from stratamart.streaming.sinks import BatchLog, KeyedTable, update_once
+from stratamart.streaming.sinks import KeyedTable, update_once
 
 WINDOW_QUALITY = schema(
     window_start=TIME, message_count=LONG, malformed_count=LONG, missing_id_count=LONG, success=BOOLEAN
@@ -28,11 +29,13 @@ _ORDER_STATUS = schema(order_id=TEXT, placed_at=TIME, is_delivered=BOOLEAN, repo
 
 
 class MessageQuality(StreamJob):
-    """Counts a stream of `ORDER_MESSAGE` rows in windows of a day that start every six hours.
+    """Counts a stream of order messages in windows of a day that start every six hours.
 
     A window succeeds if all its messages are JSON objects with a string as their `order_id`.
     """
 
+    inputs = (ORDER_MESSAGE,)
+
     def __init__(self, folder: Folder):
         super().__init__(folder)
         self.windows = KeyedTable(folder / "windows", WINDOW_QUALITY, ["window_start"])
@@ -65,11 +68,12 @@ class OverdueOrders(StreamJob):
     stale resend cannot bring a delivered one back. A batch rewrites only the list of orders that are still waiting.
     """
 
+    inputs = (schema(order_id=TEXT, delivered_on=TIME, datetime_order_placed=TIME, run_id=TEXT),)
+
     def __init__(self, folder: Folder, runs: DataFrame, patience: timedelta = PATIENCE):
         super().__init__(folder)
         self.runs = runs.select("run_id", "started_at")
         self.patience = patience
-        self.changes = BatchLog(folder / "changes", _ORDER_STATUS)
         self.waiting = SnapshotTable(folder / "waiting", _ORDER_STATUS)
         self.overdue = SnapshotTable(folder / "overdue", OVERDUE_ORDER)
 
@@ -87,16 +91,12 @@ class OverdueOrders(StreamJob):
         return statuses.writeStream.outputMode("update").foreachBatch(self.update)
 
     def update(self, statuses: DataFrame, batch_id: int) -> None:
-        self.changes.append(statuses, batch_id)
-        changed = self.changes.read(after=batch_id - 1).to(_ORDER_STATUS)
-
-        def still_waiting(before: DataFrame) -> DataFrame:
-            orders = union_all([before.join(changed, "order_id", "anti"), changed])
-            # The clock is kept as the one row without an order id.
-            clock = union_all([before, changed]).agg(F.max("reported_at").alias("reported_at"))
-            return union_all([orders.where("order_id IS NOT NULL AND NOT is_delivered"), clock])
-
-        waiting = update_once(self.waiting, batch_id, still_waiting)
+        # Spark saves its state only as the rows are consumed, which thus has to happen for a repeated batch too.
+        statuses.persist().count()
+        try:
+            waiting = update_once(self.waiting, batch_id, lambda before: _still_waiting(before, statuses))
+        finally:
+            statuses.unpersist()
         clock = waiting.where("order_id IS NULL").select("reported_at").scalar()
         overdue = (
             waiting.withColumn("waited", clock - F.col("placed_at"))
@@ -109,6 +109,13 @@ class OverdueOrders(StreamJob):
         return self.overdue.read()
 
 
+def _still_waiting(before: DataFrame, changed: DataFrame) -> DataFrame:
+    """The undelivered orders after some have changed. The clock is kept with them, as the one row without an id."""
+    orders = union_all([before.join(changed, "order_id", "anti"), changed])
+    clock = union_all([before, changed]).agg(F.max("reported_at").alias("reported_at"))
+    return union_all([orders.where("order_id IS NOT NULL AND NOT is_delivered"), clock])
+
+
 def stream_message_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed messages, and return each window's counts of malformed text and missing order ids."""
     return MessageQuality(scratch_folder(spark, "windows")).replay(read_input(spark, data_dir, "order_messages"))

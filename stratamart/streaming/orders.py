@@ -1,4 +1,4 @@
-"""Streams that land, deduplicate, upsert and count orders. Each takes a stream of `ORDER_FEED` rows."""
+"""Streams that land, deduplicate, upsert and count orders."""
 
 from __future__ import annotations
 
@@ -13,8 +13,9 @@ from stratamart.marts.sales import CELL, count_by_customer_state
 from stratamart.operators.frames import union_all
 from stratamart.schemas import LONG, ORDER_FEED, SALES, TEXT, TIME, schema
 from stratamart.sources.extracts import read_input, read_inputs
-from stratamart.storage.folders import Folder, scratch_folder
-from stratamart.storage.tables import SnapshotTable
+from stratamart.storage.folders import Folder
+from stratamart.storage.scratch import materialized_if_large, scratch_folder
+from stratamart.storage.snapshots import SnapshotTable
 from stratamart.storage.warehouse import ORDERS
 from stratamart.streaming.job import StreamJob
 from stratamart.streaming.sinks import BatchLog, KeyedTable, update_once
@@ -23,7 +24,9 @@ DELIVERY = schema(order_id=TEXT, delivered_on=TIME, customer_id=LONG, item_id=TE
 
 
 class BronzeIngest(StreamJob):
-    """Appends every row, unchecked, to a bronze table partitioned by run. The file sink's log makes it exactly once."""
+    """Appends every row, unchecked, to a bronze table partitioned by run; exactly once, by the file sink's log."""
+
+    inputs = (ORDER_FEED,)
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
@@ -43,13 +46,15 @@ class LiveSalesMart(StreamJob):
     The mart itself is the only state. It has a row per day and state, so rewriting it costs little.
     """
 
+    inputs = (schema(customer_id=LONG, delivered_on=TIME),)
+
     def __init__(self, folder: Folder, dimension: DataFrame):
         super().__init__(folder)
-        self.states = present_states(dimension)
+        self.states = materialized_if_large(present_states(dimension), "states")
         self.mart = SnapshotTable(folder / "mart", SALES)
 
     def writer(self, orders: DataFrame) -> DataStreamWriter:
-        return orders.select("customer_id", "delivered_on").writeStream.foreachBatch(self.add)
+        return orders.writeStream.foreachBatch(self.add)
 
     def add(self, orders: DataFrame, batch_id: int) -> None:
         def with_batch(mart: DataFrame) -> DataFrame:
@@ -69,6 +74,8 @@ class DeliveryDedup(StreamJob):
     of one placeholder row doesn't all travel to one task.
     """
 
+    inputs = (DELIVERY,)
+
     def __init__(self, folder: Folder):
         super().__init__(folder)
         self.deliveries = BatchLog(folder / "deliveries", DELIVERY)
@@ -79,7 +86,10 @@ class DeliveryDedup(StreamJob):
             orders.where("order_id IS NOT NULL AND delivered_on IS NOT NULL")
             .withColumn("batch_time", F.current_timestamp())
             .groupBy("order_id", "delivered_on")
-            .agg(F.expr("min(struct(batch_time, customer_id, item_id)) AS first"), F.max("batch_time").alias("last_time"))
+            .agg(
+                F.min(F.struct("batch_time", "customer_id", "item_id")).alias("first"),
+                F.max("batch_time").alias("last_time"),
+            )
         )
         new = seen.where("first.batch_time = last_time").select("order_id", "delivered_on", "first.*")
         return new.writeStream.outputMode("update").foreachBatch(self.deliveries.append)
@@ -91,6 +101,8 @@ class DeliveryDedup(StreamJob):
 class OrderUpsert(StreamJob):
     """Keeps a table of each order as its latest run reported it. A late row of an older run changes nothing."""
 
+    inputs = (ORDER_FEED,)
+
     def __init__(self, folder: Folder):
         super().__init__(folder)
         self.orders = KeyedTable(folder / "orders", ORDER_FEED, ["order_id"])

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from stratamart.functions.times import epoch_micros
+from stratamart.operators.frames import union_all
 from stratamart.operators.skew import lookup
 from stratamart.schemas import LONG, TEXT, TIME, schema
 from stratamart.sources.extracts import read_input
-from stratamart.storage.folders import Folder, scratch_folder
+from stratamart.storage.folders import Folder
+from stratamart.storage.scratch import scratch_folder
 from stratamart.streaming.job import StreamJob
 from stratamart.streaming.sinks import BatchLog, KeyedTable
 
@@ -26,36 +28,44 @@ def sessions_of(placings: DataFrame, pause: timedelta = LONGEST_PAUSE) -> DataFr
     """Each customer's sessions with their distinct orders. A pause longer than `pause` starts a new one.
 
     Time is cut into slots of that length. Orders in one slot are in one session for certain, so the window that finds
-    the breaks runs over a customer's slots, which the calendar bounds, and not over their orders.
+    the breaks runs over a customer's slots, which the calendar bounds, and not over their orders. An order with several
+    placing times counts in a slot unless the slot that it had before belongs to the same session.
     """
-    micros, slot_length = epoch_micros("datetime_order_placed"), pause // timedelta(microseconds=1)
-    slotted = placings.withColumn("slot", micros - F.pmod(micros, F.lit(slot_length)))
-    in_order = Window.partitionBy("customer_id").orderBy("slot")
-    sessions = (
-        slotted.groupBy("customer_id", "slot")
-        .agg(F.min(micros).alias("first"), F.max(micros).alias("last"))
-        .withColumn("after_pause", F.col("first") - F.lag("last").over(in_order) > slot_length)
-        .select("customer_id", "slot", F.count_if("after_pause").over(in_order).alias("session"))
+    micros = epoch_micros("datetime_order_placed")
+    slot = micros - F.pmod(micros, F.lit(pause // timedelta(microseconds=1)))
+    span = [F.min("first").alias("first"), F.max("last").alias("last")]
+    slots = (
+        placings.withColumns({"first": F.col("datetime_order_placed"), "last": F.col("datetime_order_placed")})
+        .groupBy("customer_id", "order_id", slot.alias("slot"))
+        .agg(*span)
+        .withColumn("slot_before", F.lag("slot").over(Window.partitionBy("customer_id", "order_id").orderBy("slot")))
+        .groupBy("customer_id", "slot", "slot_before")
+        .agg(*span, F.count("*").alias("orders"))
     )
+    in_order = Window.partitionBy("customer_id").orderBy("first")
+    waited = F.col("first") - F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        lookup(slotted, sessions, ["customer_id", "slot"], "inner")
-        .groupBy("customer_id", "session")
+        slots.withColumn("continues", waited <= pause)
+        .withColumn("first_slot", F.max(F.expr("if(continues, NULL, slot)")).over(in_order))
+        .groupBy("customer_id", "first_slot")
         .agg(
-            F.min("datetime_order_placed").alias("session_start"),
-            F.max("datetime_order_placed").alias("session_end"),
-            F.count_distinct("order_id").alias("num_orders"),
+            F.min("first").alias("session_start"),
+            F.max("last").alias("session_end"),
+            F.expr("sum(if(slot_before >= first_slot, 0, orders)) AS num_orders"),
         )
-        .drop("session")
+        .drop("first_slot")
     )
 
 
 class LiveSessions(StreamJob):
     """Keeps a table of sessions from a stream of orders.
 
-    A late order can join two sessions of any age, and a resent one must not count twice. So the placings are kept,
-    and each batch works out the sessions of its customers anew.
+    A late order can join two sessions of any age, and a resent one must not count twice, neither of which Spark's
+    session windows allow for. So the placings are kept, and each batch works out the sessions of its customers anew.
     """
 
+    inputs = (PLACING,)
+
     def __init__(self, folder: Folder):
         super().__init__(folder)
         self.placings = BatchLog(folder / "placings", PLACING)
@@ -65,9 +75,10 @@ class LiveSessions(StreamJob):
         return orders.select(*PLACING.names).dropna().writeStream.foreachBatch(self.add)
 
     def add(self, placings: DataFrame, batch_id: int) -> None:
+        earlier = self.placings.read(range(batch_id)).drop("batch_id")
+        touched = lookup(earlier, placings.select("customer_id").distinct(), ["customer_id"], "semi")
         self.placings.append(placings, batch_id)
-        touched = lookup(self.placings.read(), placings.select("customer_id").distinct(), ["customer_id"], "semi")
-        self.sessions.merge(sessions_of(touched), batch_id)
+        self.sessions.merge(sessions_of(union_all([touched, placings])), batch_id)
 
     def read(self) -> DataFrame:
         return self.sessions.read()

@@ -3,23 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stratamart.operators.frames import local_frame, union_all
+from stratamart.operators.frames import union_all
 from stratamart.operators.skew import lookup
 from stratamart.schemas import LONG, schema
 from stratamart.storage.folders import Folder
-from stratamart.storage.tables import Change, Snapshot, SnapshotTable
+from stratamart.storage.partitioned import PartitionedTable
+from stratamart.storage.snapshots import Change, Snapshot, SnapshotTable
 
 BATCHES_PER_SNAPSHOT = 16
 
 
 def update_once(table: SnapshotTable, batch_id: int, change: Change) -> DataFrame:
-    """Apply a batch's change to a table that is small enough to rewrite, unless it has been applied. Returns the table."""
+    """Apply a batch's change to a table that is small enough to rewrite, unless it has been applied, and read it."""
     return table.read() if _batch_of(table.latest()) >= batch_id else table.update(change, str(batch_id))
 
 
@@ -28,29 +28,21 @@ def _batch_of(snapshot: Snapshot) -> int:
 
 
 class BatchLog:
-    """An append-only table with one folder per batch, which appears only when it is complete."""
+    """An append-only table with a partition for each batch. A batch that is repeated replaces its own partition."""
 
     def __init__(self, folder: Folder, columns: StructType):
-        self.folder = folder
-        self.columns = columns
+        self._table = PartitionedTable(folder, schema(columns, batch_id=LONG))
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        target, draft = self.folder / f"batch_id={batch_id}", self.folder / f"_{uuid4().hex}"
-        if target.exists():
-            # A stateful query saves its state only as its rows are consumed.
-            rows.write.format("noop").mode("append").save()
-            return
-        draft.write(rows.to(self.columns))
-        if not draft.move_to(target):
-            raise OSError(f"Could not publish {target.path}")
+        self._table.write(rows.withColumn("batch_id", F.lit(batch_id)))
+
+    def batch_ids(self) -> list[int]:
+        """The batches that brought any rows, ascending."""
+        return sorted(map(int, self._table.partitions()))
 
-    def read(self, after: int = -1) -> DataFrame:
-        """The rows of the batches after the given one, with their `batch_id`."""
-        spark, with_batch = self.folder.spark, schema(self.columns, batch_id=LONG)
-        paths = [(self.folder / name).path for name in self.folder.names() if int(name.partition("=")[2]) > after]
-        if not paths:
-            return local_frame(spark, [], with_batch)
-        return spark.read.schema(with_batch).option("basePath", self.folder.path).parquet(*paths)
+    def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
+        """The rows of the given batches, by default of all, with their `batch_id`."""
+        return self._table.read(None if batch_ids is None else set(map(str, batch_ids)))
 
 
 class KeyedTable:
@@ -71,6 +63,9 @@ class KeyedTable:
 
     def merge(self, rows: DataFrame, batch_id: int) -> None:
         """Make `rows` the only rows of their keys, which must not be null."""
+        if batch_id == 0:
+            self._base.write(rows, str(batch_id))
+            return
         self._recent.append(rows, batch_id)
         if batch_id - _batch_of(self._base.latest()) >= self.batches_per_snapshot:
             self._base.write(self.read(), str(batch_id))
@@ -78,12 +73,17 @@ class KeyedTable:
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows: all, or those whose key occurs in `only`."""
         snapshot = self._base.latest()
-        base, recent = self._base.read(snapshot), self._recent.read(after=_batch_of(snapshot))
-        newest = recent.groupBy(*self.keys).agg(F.max("batch_id").alias("batch_id"))
-        parts = [lookup(recent, newest, [*self.keys, "batch_id"], "semi").drop("batch_id")]
-        if snapshot.version:
-            parts.append(lookup(base, newest, self.keys, "anti"))
-        if only is None:
-            return union_all(parts)
-        wanted = only.select(*self.keys).distinct()
-        return lookup(union_all(parts), wanted, self.keys, "semi", skewed_like=union_all([base, recent]))
+        batch_ids = [batch_id for batch_id in self._recent.batch_ids() if batch_id > _batch_of(snapshot)]
+        base, recent = self._base.read(snapshot), self._recent.read(batch_ids)
+        if only is not None:
+            wanted = only.select(*self.keys).distinct()
+            base, recent = (lookup(rows, wanted, self.keys, "semi") for rows in (base, recent))
+        if not batch_ids:
+            return base
+
+        # Nothing can have replaced the rows of the last batch, so they are kept out of the join.
+        is_last = F.col("batch_id") == batch_ids[-1]
+        earlier = union_all([base.withColumn("batch_id", F.lit(_batch_of(snapshot))), recent.where(~is_last)])
+        replaced = recent.groupBy(*self.keys).agg(F.max("batch_id").alias("replaced_in"))
+        kept = lookup(earlier, replaced, self.keys, "anti", condition=F.expr("batch_id < replaced_in"))
+        return union_all([kept, recent.where(is_last)]).drop("batch_id")

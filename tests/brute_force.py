@@ -6,7 +6,7 @@ import hashlib
 import json
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date, datetime, timedelta
 from typing import Any
 
@@ -67,11 +67,26 @@ def merge(dimension: list[Record], customers: list[Record]) -> list[Record] | No
     return kept + [row for row in changes if row["customer_sur_id"] not in stored]
 
 
+def merge_forward(dimension: list[Record], customers: list[Record]) -> list[Record]:
+    """The dimension after one run's customers, taken in time order and only if newer than all that is stored."""
+    histories = grouped(map(dict, dimension), "id")
+    for key, sent in grouped(customers, "id").items():
+        for time, copies in sorted(grouped(sent, "datetime_updated").items()):
+            if all(stored_time < time for stored_time in grouped(histories[key], "datetime_updated")):
+                customer = greatest(copies)
+                for row in histories[key]:
+                    if row["is_current"]:
+                        row.update(is_current=False, valid_to=time, datetime_updated=time, run_id=customer["run_id"])
+                opened = {"customer_sur_id": version_key(key, time), "valid_from": time, "valid_to": OPEN_END}
+                histories[key].append(customer | opened | {"is_current": True})
+    return [row for rows in histories.values() for row in rows]
+
+
 class Shop:
     """The main job, one run after another."""
 
-    def __init__(self, dimension: list[Record], customers: list[Record], orders: list[Record]):
-        self.dimension, self.mart, self.log = dimension, [], []
+    def __init__(self, dimension: list[Record], customers: list[Record], orders: list[Record], merge: Callable = merge):
+        self.dimension, self.mart, self.log, self._merge = dimension, [], [], merge
         customers_of, orders_of = grouped(customers, "run_id"), grouped(orders, "run_id")
         for run_id in sorted({*customers_of, *orders_of}):
             outcome = self._run(run_id, customers_of[run_id], orders_of[run_id])
@@ -83,7 +98,7 @@ class Shop:
             return "customer"
         if _repeats_an_order(orders):
             return "orders"
-        merged = merge(self.dimension, customers)
+        merged = self._merge(self.dimension, customers)
         if merged is None:
             return "merge"
         self.dimension = merged

@@ -1,16 +1,32 @@
+"""The Spark session, the input folders, and the results of whole queries.
+
+On inputs this small, a query spends its time planning, on one core. So the queries that the selected tests ask for with
+`runs` are started at once, a few at a time, and the other tests go first while they finish.
+"""
+
 from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
+import pyarrow
 import pytest
 from pyspark.sql import SparkSession
 
+from stratamart.queries import Query
 from stratamart.session import build_session
 from stratamart.storage.folders import Folder
 from stratamart.storage.warehouse import Warehouse
 from tests.messy import messy_tables
-from tests.support import AS_IF_LARGE, settings, write_inputs
+from tests.scenarios import every_outcome_tables
+from tests.support import AS_IF_LARGE, Record, settings, write_inputs
+
+QUERIES_AT_A_TIME = 4
+
+
+def pytest_collection_modifyitems(items: list[pytest.Function]) -> None:
+    items.sort(key=lambda item: "result_table" in item.fixturenames)
 
 
 @pytest.fixture(scope="session")
@@ -18,7 +34,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     test_settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         # A zone with daylight saving, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/New_York",
     }
@@ -29,29 +46,68 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def input_dirs(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
+    """A folder for each kind of input."""
+    given = {"small": "sf0.001", "sample": "sf0.01", "large": "sf0.1"}
+    messy = messy_tables(seed=1)
+    built = {
+        "messy": messy,
+        "empty": {name: messy[name] for name in ("etl_runs", "quality_rules", "state_codes", "nation")},
+        "every_outcome": every_outcome_tables(),
+    }
+    folders = {kind: os.path.join(os.environ["TEST_DATA_DIR"], name) for kind, name in given.items()}
+    return folders | {kind: write_inputs(tmp_path_factory.mktemp(kind), tables) for kind, tables in built.items()}
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def small_dir(input_dirs: dict[str, str]) -> str:
+    return input_dirs["small"]
 
 
 @pytest.fixture(scope="session")
-def large_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def sample_dir(input_dirs: dict[str, str]) -> str:
+    return input_dirs["sample"]
 
 
 @pytest.fixture(scope="session")
-def messy_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
-    return write_inputs(tmp_path_factory.mktemp("messy"), messy_tables(seed=1))
+def messy_dir(input_dirs: dict[str, str]) -> str:
+    return input_dirs["messy"]
 
 
 @pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
-    fixed = {name: messy_tables(seed=1)[name] for name in ("etl_runs", "quality_rules", "state_codes", "nation")}
-    return write_inputs(tmp_path_factory.mktemp("empty"), fixed)
+def every_outcome_dir(input_dirs: dict[str, str]) -> str:
+    return input_dirs["every_outcome"]
+
+
+@pytest.fixture(scope="session", autouse=True)
+def started_queries(
+    request: pytest.FixtureRequest, spark: SparkSession, input_dirs: dict[str, str]
+) -> Iterator[dict[tuple[Query, str], Future]]:
+    def run(query: Query, inputs: str) -> pyarrow.Table:
+        # The messy input runs with the hot-key paths switched on.
+        session = spark.newSession()
+        with settings(session, AS_IF_LARGE if inputs == "messy" else {}):
+            return query(session, input_dirs[inputs]).toArrow()
+
+    asked = (item.callspec.params for item in request.session.items if "result_table" in item.fixturenames)
+    pool = ThreadPoolExecutor(QUERIES_AT_A_TIME)
+    yield {case: pool.submit(run, *case) for case in dict.fromkeys((case["query"], case["inputs"]) for case in asked)}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def data_dir(input_dirs: dict[str, str], inputs: str) -> str:
+    return input_dirs[inputs]
+
+
+@pytest.fixture
+def result_table(started_queries: dict[tuple[Query, str], Future], query: Query, inputs: str) -> pyarrow.Table:
+    return started_queries[query, inputs].result()
+
+
+@pytest.fixture
+def result(result_table: pyarrow.Table) -> list[Record]:
+    return result_table.to_pylist()
 
 
 @pytest.fixture
@@ -60,14 +116,6 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         yield
 
 
-@pytest.fixture(params=["sample", "messy", "empty"])
-def data_dir(request: pytest.FixtureRequest) -> str:
-    """Each kind of input in turn. The messy one runs with the hot-key paths switched on."""
-    if request.param == "messy":
-        request.getfixturevalue("as_if_large")
-    return request.getfixturevalue(f"{request.param}_dir")
-
-
 @pytest.fixture
 def folder(spark: SparkSession, tmp_path) -> Folder:
     return Folder(spark, str(tmp_path))
@@ -75,4 +123,4 @@ def folder(spark: SparkSession, tmp_path) -> Folder:
 
 @pytest.fixture
 def warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse.scratch(spark)
+    return Warehouse.scratch(spark, in_catalog=True)

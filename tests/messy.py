@@ -13,7 +13,8 @@ from typing import Any
 from tests.brute_force import OPEN_END, version_key
 from tests.support import Record, at
 
-_STARTS = [at("2023-09-25 02:00"), at("2024-01-01 00:00"), *(at("2024-02-12 02:08") + timedelta(weeks=n) for n in range(7))]
+_WEEKLY_STARTS = [at("2024-02-12 02:08") + timedelta(weeks=weeks) for weeks in range(7)]
+_STARTS = [at("2023-09-25 02:00"), at("2024-01-01 00:00"), *_WEEKLY_STARTS]
 _RUNS = [f"{start:%Y-%m-%d-%H-%M}" for start in _STARTS]
 _FEED_RUNS = [*_RUNS[3:8], "2024-03-13-14-20"]
 
@@ -25,7 +26,8 @@ _ITEMS = ["oak lamp", "Oak Lamp", " oak lamp ", "café rug", "cafe\u0301 rug", "
 # The clocks in New York skip 2024-03-10 02:30, and show 2023-11-05 01:30 twice.
 _MOMENTS = [
     *_STARTS,
-    *map(at, ["2023-10-01 00:00", "2023-11-05 01:30", "2024-03-10 02:30", "2024-02-01 06:30:00.25", "2024-03-18 00:00"]),
+    *map(at, ["2023-10-01 00:00", "2023-11-05 01:30", "2024-03-10 02:30"]),
+    *map(at, ["2024-02-01 06:30:00.25", "2024-03-18 00:00"]),
     *map(at, ["1969-12-31 23:45", "2022-05-01 12:00:00.000001", "2024-02-29 23:59:59.999999", "2042-02-12 00:00"]),
 ]
 _SHIFTS = [
@@ -34,12 +36,14 @@ _SHIFTS = [
 ]
 
 _BROKEN_PAYLOADS = [
-    *[None, "", " ", "null", "[]", "[{}]", "12", '"text"', "{", '{"order_id": "a"', '{"order_id": "a",}', "{} {}", "{},{}"],
+    *[None, "", " ", "null", "[]", "[{}]", "12", '"text"', "{", '{"order_id": "a"', '{"order_id": "a",}'],
+    *["{} {}", "{},{}"],
     *["{'order_id': 'a'}", '{order_id: "a"}', '{"n": NaN}', '{"n": 01}', '{"order_id": "a"} x', '{"order_id": "a\tb"}'],
     *['{"order_id": "\\q"}', '{}]}', '{},{"end":""}]}', '{}],"sealed":[{}', '{"a": [1, }', "\ufeff{}", '{"a": tru}'],
 ]
 _MEMBER_VALUES = [
-    *[None, True, 7, -0.0, 7.0, 1e3, 2**63 - 1, 2**63, -(2**63), [], ["a"], {"order_id": "inner"}, "", "7", "s", "true"],
+    *[None, True, 7, -0.0, 7.0, 1e3, 2**63 - 1, 2**63, -(2**63), [], ["a"], {"order_id": "inner"}],
+    *["", "7", "s", "true"],
     *['café "x" \\ \n🎁', "2024-03-10 02:30:00", "2024-02-30 00:00:00", "2024-02-29 23:59:59.999999", "2024-01-01"],
     *["2024-01-01 24:00:00", "2024-01-01 00:00:00.", "2024-01-01 00:00:00.1234567", "2024-01-01T00:00:00"],
     *[" 2024-01-01 00:00:00", "2024-01-01 00:00:00\n", "2024-01-01 00:00:60", "0000-01-01 00:00:00"],
@@ -156,7 +160,8 @@ def _rules() -> list[Record]:
         "stored_fct_orders": ["customer_sur_id"],
         "sales_mart": ["state_id"],
     }
-    checks = [(suite, kind, name) for suite in columns for name in columns[suite] for kind in ("not_null", "unique", "x")]
+    kinds = ("not_null", "unique", "x")
+    checks = [(suite, kind, name) for suite in columns for name in columns[suite] for kind in kinds]
     checks += [("order_feed", "not_null", "run_id"), ("customer_feed", "not_null", "state_id")]
     return [
         {"rule_id": number, "suite": suite, "rule_kind": kind, "checked_column": name}

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -12,10 +12,12 @@ from typing import Any
 import duckdb
 import pyarrow
 import pyarrow.parquet
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from stratamart.operators.skew import MIN_HOT_ROWS_SETTING
+from stratamart.queries import Query
 from stratamart.sources.extracts import INPUTS
 from stratamart.storage.folders import Folder
 
@@ -25,6 +27,12 @@ Record = dict[str, Any]
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_HOT_ROWS_SETTING: "5"}
 
 
+def runs(*queries: Query, on: Sequence[str] = ("sample", "messy", "empty")) -> pytest.MarkDecorator:
+    """Repeat a test for each query and kind of input. It gets the rows as `result` and the folder as `data_dir`."""
+    cases = [pytest.param(query, inputs, id=f"{query.__name__}-{inputs}") for query in queries for inputs in on]
+    return pytest.mark.parametrize(("query", "inputs"), cases)
+
+
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
@@ -89,8 +97,8 @@ def assert_same_rows(actual: DataFrame | Iterable[Record], expected: DataFrame |
         raise AssertionError(f"{len(surplus)} surplus rows: {surplus[:3]}\n{len(missing)} missing rows: {missing[:3]}")
 
 
-def assert_matches_sql(actual: DataFrame, data_dir: str, statement: str) -> None:
+def assert_matches_sql(found: pyarrow.Table, data_dir: str, statement: str) -> None:
     """The same columns, in the same order and with the same types, and the same rows."""
-    found, wanted = actual.toArrow(), run_sql(data_dir, statement)
+    wanted = run_sql(data_dir, statement)
     assert list(zip(found.schema.names, found.schema.types)) == list(zip(wanted.schema.names, wanted.schema.types))
     assert_same_rows(found.to_pylist(), wanted.to_pylist())

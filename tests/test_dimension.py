@@ -8,18 +8,22 @@ from itertools import pairwise
 import pytest
 
 from stratamart.dimension.extract_log import CUSTOMER_VERSIONS, customer_version_upsert, upsert_runs
-from stratamart.dimension.history import dim_customer_run_replay, rebuild
+from stratamart.dimension.history import dim_customer_run_replay, rebuild, weave
 from stratamart.dimension.identity import customer_identity_clusters
 from stratamart.dimension.merges import merge_current, merge_ignoring_late, merge_newest, publish_merge
+from stratamart.dimension.repairs import close_surplus_versions, migrate_keys
 from stratamart.dimension.versions import ATTRIBUTES
 from stratamart.functions.keys import version_key
-from stratamart.plans.template import of_run
+from stratamart.operators.frames import local_frame
+from stratamart.plans.load import of_run
 from stratamart.quality.dimension_audit import audit_histories
+from stratamart.schemas import CUSTOMER_FEED
 from stratamart.sources.extracts import read_input, read_inputs, run_ids_of
-from stratamart.storage.warehouse import DIM_CUSTOMER
+from stratamart.storage.warehouse import DIM_CUSTOMER, FCT_ORDERS
 from tests import brute_force
 from tests.brute_force import OPEN_END, greatest, grouped
-from tests.support import assert_same_rows, read_records
+from tests.scenarios import customer, order, stored
+from tests.support import assert_same_rows, at, data_files, read_records, runs
 
 
 @pytest.mark.parametrize(
@@ -47,7 +51,50 @@ def test_rebuilt_history_passes_the_audit(spark, messy_dir):
     assert audit_histories(rebuild(dimension, customers, ["run_id"])).where("NOT is_sound").count() == 0
 
 
-def test_replay_equals_applying_run_after_run(spark, data_dir):
+def test_weaving_keeps_every_stored_key_and_spares_other_customers(spark):
+    versions = [stored(1, 5, customer_sur_id="odd"), stored(1, None, customer_sur_id="untimed"), *[stored(2, 5)] * 2]
+    dimension = local_frame(spark, versions, DIM_CUSTOMER.schema)
+    batch = local_frame(spark, [customer("r01", 1, 3), customer("r01", 1, 5, "BB")], CUSTOMER_FEED)
+    woven = weave(dimension, batch, ["run_id"])
+    assert_same_rows(woven.where("id = 2"), versions[2:])
+    assert set(woven.where("id = 1").select("customer_sur_id", "state_id", "is_current").collect()) == {
+        (stored(1, 3)["customer_sur_id"], "AA", False),
+        ("odd", "BB", True),
+        ("untimed", "AA", False),
+    }
+
+
+def test_closing_surplus_versions_leaves_one_open_and_loses_no_key(spark, messy_dir):
+    dimension = read_input(spark, messy_dir, "stored_dim_customer")
+    repaired = close_surplus_versions(dimension)
+    assert_same_rows(repaired.where("is_current").select("id"), dimension.where("is_current").select("id").distinct())
+    assert_same_rows(*(rows.select("id", "customer_sur_id").distinct() for rows in (repaired, dimension)))
+    assert_same_rows(close_surplus_versions(repaired), repaired)
+
+
+def test_key_migration_moves_facts_with_their_versions_and_can_be_repeated(spark, warehouse):
+    def in_tokyo(key):
+        return brute_force.version_key(key, at("2024-01-06 09:00"))
+
+    def fact(run_id, key):
+        return order(run_id, "a", 1) | {"customer_sur_id": key, "etl_inserted": at("2024-02-02")}
+
+    spared = [stored(2, 5, customer_sur_id="unexplained"), stored(3, 5), stored(3, 5, customer_sur_id=in_tokyo(3))]
+    others = [fact("r1", None), fact("r2", "unexplained"), fact("r2", in_tokyo(3))]
+    dimension, facts = warehouse.table(DIM_CUSTOMER), warehouse.table(FCT_ORDERS)
+    dimension.write(local_frame(spark, [stored(1, 5, customer_sur_id=in_tokyo(1)), *spared], DIM_CUSTOMER.schema))
+    facts.write(local_frame(spark, [fact("r1", in_tokyo(1)), *others], FCT_ORDERS.schema))
+    spared_files = data_files(facts.folders()["r2"])
+
+    assert migrate_keys(warehouse).select("id", "zone_offset_minutes", "facts_rekeyed").collect() == [(1, 540, 1)]
+    assert migrate_keys(warehouse).collect() == []
+    assert_same_rows(dimension.read(), [stored(1, 5), *spared])
+    assert_same_rows(facts.read(), [fact("r1", stored(1, 5)["customer_sur_id"]), *others])
+    assert data_files(facts.folders()["r2"]) == spared_files
+
+
+@runs(dim_customer_run_replay)
+def test_replay_equals_applying_run_after_run(result, data_dir):
     timed = (row for row in read_records(data_dir, "customer_feed") if row["datetime_updated"])
     histories = defaultdict(dict)
     for run_id, rows in sorted(grouped(timed, "run_id").items()):
@@ -60,7 +107,7 @@ def test_replay_equals_applying_run_after_run(spark, data_dir):
             opened = {"is_current": True, "valid_from": time, "valid_to": OPEN_END}
             histories[key][time] = newest | opened | {"customer_sur_id": brute_force.version_key(key, time)}
     expected = [version for history in histories.values() for version in history.values()]
-    assert_same_rows(dim_customer_run_replay(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
 def test_upserting_runs_one_by_one_equals_upserting_them_together(spark, warehouse, messy_dir):
@@ -70,7 +117,8 @@ def test_upserting_runs_one_by_one_equals_upserting_them_together(spark, warehou
     assert_same_rows(table.read(), customer_version_upsert(spark, messy_dir))
 
 
-def test_identity_clusters_follow_chains_of_shared_names(spark, data_dir):
+@runs(customer_identity_clusters)
+def test_identity_clusters_follow_chains_of_shared_names(result, data_dir):
     rows = grouped(read_records(data_dir, "customer_feed") + read_records(data_dir, "stored_dim_customer"), "id")
     namesakes = defaultdict(set)
     for key, versions in rows.items():
@@ -81,4 +129,4 @@ def test_identity_clusters_follow_chains_of_shared_names(spark, data_dir):
         {"id": key, "cluster_id": min(cluster), "cluster_size": len(cluster)}
         for key, cluster in brute_force.components(rows, links).items()
     ]
-    assert_same_rows(customer_identity_clusters(spark, data_dir), expected)
+    assert_same_rows(result, expected)

@@ -8,16 +8,18 @@ from stratamart.dimension.versions import extracted_states
 from stratamart.facts.keys import repair_keys
 from stratamart.facts.orders import located_orders
 from stratamart.facts.reloads import fact_partition_replace
+from stratamart.facts.retention import ORDER_ARCHIVE, expire_runs
 from stratamart.marts.cumulative import CumulativeMart, mart_incremental_refresh
 from stratamart.marts.sales import count_by_day_and_state
 from stratamart.operators.frames import local_frame
 from stratamart.sources.extracts import read_inputs, run_ids_of
 from stratamart.storage.warehouse import DIM_CUSTOMER, FCT_ORDERS
 from tests.brute_force import grouped
-from tests.support import assert_same_rows, at, data_files, read_records, records
+from tests.support import assert_same_rows, at, data_files, read_records, runs
 
 
-def test_pending_runs_are_replaced_and_the_others_kept(spark, data_dir):
+@runs(fact_partition_replace)
+def test_pending_runs_are_replaced_and_the_others_kept(result, data_dir):
     pending = {run["run_id"] for run in read_records(data_dir, "etl_runs") if run["is_pending"]}
     versions = grouped((row for row in read_records(data_dir, "stored_dim_customer") if row["is_current"]), "id")
     reloaded = [
@@ -27,26 +29,37 @@ def test_pending_runs_are_replaced_and_the_others_kept(spark, data_dir):
     ]
     kept = [fact for fact in read_records(data_dir, "stored_fct_orders") if fact["run_id"] not in pending]
 
-    facts = records(fact_partition_replace(spark, data_dir))
-    assert all([fact.pop("etl_inserted") for fact in facts if fact["run_id"] in pending])
-    assert_same_rows(facts, kept + reloaded)
+    assert all([fact.pop("etl_inserted") for fact in result if fact["run_id"] in pending])
+    assert_same_rows(result, kept + reloaded)
 
 
 def test_repair_rewrites_only_partitions_with_a_repairable_fact(spark, warehouse):
     def fact(run_id, customer_id, key):
-        values = {"run_id": run_id, "customer_id": customer_id, "customer_sur_id": key, "etl_inserted": at("2024-02-01")}
-        return dict.fromkeys(FCT_ORDERS.schema.names) | values
+        values = {"run_id": run_id, "customer_id": customer_id, "customer_sur_id": key}
+        return dict.fromkeys(FCT_ORDERS.schema.names) | values | {"etl_inserted": at("2024-02-01")}
 
     starts = {"old": at("2024-01-01"), "at load": at("2024-02-01"), "too new": at("2024-02-02")}
     versions = [{"id": 1, "customer_sur_id": key, "valid_from": start} for key, start in starts.items()]
     unchanged = [fact("r1", 1, "old"), fact("r1", 2, "lost"), fact("r2", 2, None), fact("r2", 1, "too new")]
     table = warehouse.table(FCT_ORDERS)
     table.write(local_frame(spark, [*unchanged, fact("r1", 1, None), fact("r1", 1, "lost")], FCT_ORDERS.schema))
-    spared_files = data_files(table.location / "run_id=r2")
+    spared_files = data_files(table.folders()["r2"])
 
     assert repair_keys(table, local_frame(spark, versions, DIM_CUSTOMER.schema)).count() == 4
     assert_same_rows(table.read(), unchanged + [fact("r1", 1, "at load")] * 2)
-    assert data_files(table.location / "run_id=r2") == spared_files
+    assert data_files(table.folders()["r2"]) == spared_files
+
+
+def test_expired_runs_leave_the_fact_and_every_order_is_accounted_for(spark, warehouse, messy_dir):
+    facts, dimension, schedule = read_inputs(spark, messy_dir, "stored_fct_orders", "stored_dim_customer", "etl_runs")
+    warehouse.adopt({FCT_ORDERS: facts})
+    # Three of the stored runs are finished, the two oldest among them.
+    oldest, second, *others = run_ids_of(facts)
+    assert expire_runs(warehouse, dimension, schedule, runs_kept=1) == [oldest, second]
+    assert expire_runs(warehouse, dimension, schedule, runs_kept=1) == []
+    assert run_ids_of(spark.table(warehouse.table(FCT_ORDERS).name)) == others
+    archived = warehouse.table(ORDER_ARCHIVE).read().agg(F.sum("num_orders")).first()[0]
+    assert archived + warehouse.table(FCT_ORDERS).read().count() == facts.count()
 
 
 def test_cumulative_mart_takes_runs_in_any_order_and_any_number_of_times(spark, warehouse, messy_dir):

@@ -10,7 +10,7 @@ from stratamart.schemas import ORDER, ORDER_MESSAGE
 from stratamart.sources.messages import message_schema_drift, order_messages_typed_load, parse_orders
 from tests.brute_force import json_object, typed_order
 from tests.messy import messy_tables
-from tests.support import assert_same_rows, read_records
+from tests.support import assert_same_rows, read_records, runs
 
 JSON_TYPES = {str: "string", int: "number", float: "number", bool: "boolean", list: "array", dict: "object"}
 
@@ -21,13 +21,15 @@ def assert_parsed_strictly(spark, payloads):
     assert_same_rows(parsed, [message | typed_order(message["payload"]) for message in messages])
 
 
-def test_typed_load_gives_every_message_its_status_and_values(spark, data_dir):
+@runs(order_messages_typed_load)
+def test_typed_load_gives_every_message_its_status_and_values(result, data_dir):
     messages = read_records(data_dir, "order_messages")
     expected = [{"message_id": message["message_id"], **typed_order(message["payload"])} for message in messages]
-    assert_same_rows(order_messages_typed_load(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_schema_drift_lists_every_member_and_type(spark, data_dir):
+@runs(message_schema_drift)
+def test_schema_drift_lists_every_member_and_type(result, data_dir):
     seen = defaultdict(list)
     for message in read_records(data_dir, "order_messages"):
         for name, value in (json_object(message["payload"]) or {}).items():
@@ -37,7 +39,7 @@ def test_schema_drift_lists_every_member_and_type(spark, data_dir):
         | {"first_received": min(times), "last_received": max(times)}
         for (name, json_type), times in seen.items()
     ]
-    assert_same_rows(message_schema_drift(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
 def test_randomly_damaged_payloads(spark):

@@ -21,14 +21,10 @@ from stratamart.schemas import ORDER
 from tests import brute_force
 from tests.brute_force import day, grouped
 from tests.messy import messy_tables
-from tests.support import assert_same_rows, at, read_records, records, write_inputs
+from tests.support import assert_same_rows, at, read_records, records, runs, write_inputs
 
 MID_MARCH = at("2024-03-18")
-
-
-@pytest.fixture(params=["sample_dir", "large_dir"])
-def realistic_dir(request):
-    return request.getfixturevalue(request.param)
+REALISTIC = ("sample", "large")
 
 
 def deliveries_per_state_and_day(data_dir):
@@ -51,60 +47,62 @@ def items_per_customer(orders):
     return {key: {row["item_id"] for row in rows} for key, rows in grouped(with_item, "customer_id").items()}
 
 
-def test_forecast_covers_every_state_and_day(spark, data_dir):
-    rows = records(daily_orders_forecast(spark, data_dir))
-    assert all(0 <= row.pop("predicted_orders") < math.inf for row in rows)
+@runs(daily_orders_forecast)
+def test_forecast_covers_every_state_and_day(result, data_dir):
+    assert all(0 <= row.pop("predicted_orders") < math.inf for row in result)
     delivered = deliveries_per_state_and_day(data_dir)
     expected = [
         {"state_id": state["state_id"], "deliver_date": on, "actual_orders": delivered[state["state_id"], on]}
         for state in read_records(data_dir, "state_codes")
         for on in (MID_MARCH.date() + timedelta(days) for days in range(14))
     ]
-    assert_same_rows(rows, expected)
+    assert_same_rows(result, expected)
 
 
-def test_forecast_beats_each_states_daily_mean(spark, realistic_dir):
-    delivered = deliveries_per_state_and_day(realistic_dir)
+@runs(daily_orders_forecast, on=REALISTIC)
+def test_forecast_beats_each_states_daily_mean(result, data_dir):
+    delivered = deliveries_per_state_and_day(data_dir)
     history = [date(2024, 1, 29) + timedelta(days) for days in range(49)]
-    rows = records(daily_orders_forecast(spark, realistic_dir))
-    error = sum(abs(row["actual_orders"] - row["predicted_orders"]) for row in rows)
-    naive = sum(abs(row["actual_orders"] - mean(delivered[row["state_id"], on] for on in history)) for row in rows)
+    error = sum(abs(row["actual_orders"] - row["predicted_orders"]) for row in result)
+    naive = sum(abs(row["actual_orders"] - mean(delivered[row["state_id"], on] for on in history)) for row in result)
     assert error <= 0.95 * naive
 
 
-def test_delivery_time_is_predicted_for_every_new_order(spark, data_dir):
-    rows = records(delivery_time_model(spark, data_dir))
-    assert all(0 <= row.pop("predicted_hours") < math.inf for row in rows)
+@runs(delivery_time_model)
+def test_delivery_time_is_predicted_for_every_new_order(result, data_dir):
+    assert all(0 <= row.pop("predicted_hours") < math.inf for row in result)
     expected = [
         {"order_id": order["order_id"], "actual_hours": lead_hours(order)}
         for order in brute_force.latest_orders(read_records(data_dir, "order_feed"))
         if order["datetime_order_placed"] and order["datetime_order_placed"] >= MID_MARCH
     ]
-    assert_same_rows(rows, expected)
+    assert_same_rows(result, expected)
 
 
-def test_delivery_time_beats_the_overall_median(spark, realistic_dir):
-    orders = brute_force.latest_orders(read_records(realistic_dir, "order_feed"))
+@runs(delivery_time_model, on=REALISTIC)
+def test_delivery_time_beats_the_overall_median(result, data_dir):
+    orders = brute_force.latest_orders(read_records(data_dir, "order_feed"))
     usual = median(lead_hours(row) for row in orders if lead_hours(row) is not None and row["delivered_on"] < MID_MARCH)
-    rows = [row for row in records(delivery_time_model(spark, realistic_dir)) if row["actual_hours"] is not None]
+    rows = [row for row in result if row["actual_hours"] is not None]
     error = median(abs(row["actual_hours"] - row["predicted_hours"]) for row in rows)
     assert error <= 0.6 * median(abs(row["actual_hours"] - usual) for row in rows)
 
 
-def test_repeat_orders_are_scored_for_every_earlier_customer(spark, data_dir):
-    rows = records(repeat_order_model(spark, data_dir))
-    assert all(0 <= row.pop("probability") <= 1 for row in rows)
+@runs(repeat_order_model)
+def test_repeat_orders_are_scored_for_every_earlier_customer(result, data_dir):
+    assert all(0 <= row.pop("probability") <= 1 for row in result)
     cutoff, end = at("2024-03-11"), at("2024-03-25")
     expected = [
         {"customer_id": key, "ordered_again": any(cutoff <= row["datetime_order_placed"] < end for row in orders)}
         for key, orders in grouped(placed_orders(data_dir), "customer_id").items()
         if any(row["datetime_order_placed"] < cutoff for row in orders)
     ]
-    assert_same_rows(rows, expected)
+    assert_same_rows(result, expected)
 
 
-def test_repeat_order_scores_rank_well_and_are_calibrated(spark, realistic_dir):
-    scores = pd.DataFrame(records(repeat_order_model(spark, realistic_dir)))
+@runs(repeat_order_model, on=REALISTIC)
+def test_repeat_order_scores_rank_well_and_are_calibrated(result):
+    scores = pd.DataFrame(result)
     again = scores["ordered_again"]
     area_under_curve = (scores["probability"].rank()[again].mean() - (again.sum() + 1) / 2) / (~again).sum()
     assert area_under_curve >= 0.68
@@ -133,7 +131,8 @@ def standardized_points(segments):
     return ((logs - logs.mean()) / logs.std(ddof=0)).fillna(0)
 
 
-def test_segments_put_customers_with_the_nearest_mean(spark, data_dir):
+@runs(customer_segments)
+def test_segments_put_customers_with_the_nearest_mean(result_table, data_dir):
     as_of = at("2024-04-01")
     earlier = grouped((row for row in placed_orders(data_dir) if row["datetime_order_placed"] < as_of), "customer_id")
     expected = [
@@ -145,10 +144,9 @@ def test_segments_put_customers_with_the_nearest_mean(spark, data_dir):
         }
         for key, orders in earlier.items()
     ]
-    found = customer_segments(spark, data_dir)
-    assert_same_rows(found.drop("segment"), expected)
+    assert_same_rows(result_table.drop_columns("segment").to_pylist(), expected)
     if expected:
-        segments = pd.DataFrame(records(found))
+        segments = result_table.to_pandas()
         points = standardized_points(segments)
         means = points.groupby(segments["segment"]).mean()
         nearest = means.index[((points.to_numpy()[:, None] - means.to_numpy()) ** 2).sum(axis=2).argmin(axis=1)]
@@ -156,8 +154,9 @@ def test_segments_put_customers_with_the_nearest_mean(spark, data_dir):
         assert (nearest == segments["segment"]).mean() >= 0.95
 
 
-def test_segments_explain_most_of_the_spread(spark, realistic_dir):
-    segments = pd.DataFrame(records(customer_segments(spark, realistic_dir)))
+@runs(customer_segments, on=REALISTIC)
+def test_segments_explain_most_of_the_spread(result):
+    segments = pd.DataFrame(result)
     points = standardized_points(segments)
     within = points - points.groupby(segments["segment"]).transform("mean")
     assert (within**2).to_numpy().sum() <= 0.3 * (points**2).to_numpy().sum()
@@ -171,10 +170,11 @@ def test_models_cope_with_a_single_order(spark, tmp_path, query):
     assert len(rows) == (1 if query in (customer_segments, repeat_order_model) else 0)
 
 
-def test_recommendations_are_ten_items_that_only_others_ordered(spark, data_dir):
+@runs(item_recommendations)
+def test_recommendations_are_ten_items_that_only_others_ordered(result, data_dir):
     owned = items_per_customer(row for row in placed_orders(data_dir) if row["datetime_order_placed"] < MID_MARCH)
     catalog = set().union(*owned.values())
-    recommended = grouped(records(item_recommendations(spark, data_dir)), "customer_id")
+    recommended = grouped(result, "customer_id")
     assert set(recommended) <= set(owned)
     for customer, items in owned.items():
         rows = recommended[customer]
@@ -182,8 +182,9 @@ def test_recommendations_are_ten_items_that_only_others_ordered(spark, data_dir)
         assert len({row["item_id"] for row in rows} & (catalog - items)) == len(rows)
 
 
-def test_recommendations_beat_the_best_sellers(spark, realistic_dir):
-    orders = placed_orders(realistic_dir)
+@runs(item_recommendations, on=REALISTIC)
+def test_recommendations_beat_the_best_sellers(result, data_dir):
+    orders = placed_orders(data_dir)
     owned = items_per_customer(row for row in orders if row["datetime_order_placed"] < MID_MARCH)
     later = defaultdict(set, items_per_customer(row for row in orders if row["datetime_order_placed"] >= MID_MARCH))
     buyers = Counter(item for items in owned.values() for item in items)
@@ -192,7 +193,7 @@ def test_recommendations_beat_the_best_sellers(spark, realistic_dir):
         len(later[customer].intersection([item for item in best_sellers[: len(items) + 10] if item not in items][:10]))
         for customer, items in owned.items()
     )
-    hits = sum(row["item_id"] in later[row["customer_id"]] for row in records(item_recommendations(spark, realistic_dir)))
+    hits = sum(row["item_id"] in later[row["customer_id"]] for row in result)
     assert hits >= 2 * naive_hits
 
 

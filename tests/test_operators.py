@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from stratamart.operators import frames
 from stratamart.operators.components import connected_components
 from stratamart.operators.frames import collect_control_rows, local_frame
 from stratamart.operators.latest import greatest_per_key
@@ -101,6 +100,17 @@ def test_as_of_join_takes_the_last_version_at_or_before_each_event(spark, as_if_
     assert_same_rows(as_of_join(events, versions, "key", "time", "since"), map(matched, records(events)))
 
 
+def test_as_of_join_spreads_a_hot_key_whose_rows_all_share_one_time(spark):
+    moment = "TIMESTAMP_NTZ '2024-03-10 02:00:00.5'"
+    rows = skewed_rows(spark, 200_000).withColumn("time", F.expr(f"if(key = 7, {moment}, time)"))
+    greatest = rows.where("key = 7").agg(F.max("value")).first()[0]
+    with settings(spark, UNCOALESCED | {"spark.sql.shuffle.partitions": "32"}):
+        events, versions = rows.toDF("key", "time", "own"), rows.toDF("key", "since", "value")
+        matched = as_of_join(events, versions, "key", "time", "since")
+        assert largest_task_share(matched) < 1 / 8
+        assert matched.where("key = 7").select("value").distinct().collect() == [(greatest,)]
+
+
 def test_select_ranks_equals_a_filtered_row_number(spark):
     rows, group = skewed_rows(spark, 900), Window.partitionBy("key")
     rank = F.row_number().over(group.orderBy("value", "time"))
@@ -144,8 +154,7 @@ def test_frequent_pairs_equal_counting_all_pairs(spark, as_if_large, min_baskets
     assert_same_rows(found, expected)
 
 
-def test_control_rows_are_never_silently_cut_off(spark, monkeypatch):
-    monkeypatch.setattr(frames, "MAX_CONTROL_ROWS", 3)
-    assert len(collect_control_rows(spark.range(3))) == 3
+def test_control_rows_are_never_silently_cut_off(spark):
+    assert len(collect_control_rows(spark.range(3), at_most=3)) == 3
     with pytest.raises(ValueError, match="at most 3"):
-        collect_control_rows(spark.range(4))
+        collect_control_rows(spark.range(4), at_most=3)

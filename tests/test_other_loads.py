@@ -5,18 +5,21 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
 
 from stratamart.dimension.history import HISTORY_COLUMNS, rebuild
 from stratamart.plans.catch_up import QUARANTINED_CUSTOMERS, QUARANTINED_ORDERS, CatchUpJob
 from stratamart.plans.history import HistoryJob, StopRequested, load_side_by_side
-from stratamart.plans.sales_mart import SalesMartJob, published_sales, read_feeds
+from stratamart.plans.load import RUN_LOG
+from stratamart.plans.sales_mart import SalesMartJob, published_sales
 from stratamart.plans.single_layers import bronze_layer_load, load_bronze, load_gold, load_silver
-from stratamart.plans.template import RUN_LOG
 from stratamart.plans.trade_orders import DIM_TRADE_CUSTOMER, FCT_TRADE_ORDERS, QUARANTINED_TRADE_ORDERS, TradeOrdersJob
+from stratamart.quality.orders import ACCEPTED_ORDERS, REJECTED_ORDERS, quarantine, with_reasons
 from stratamart.quality.results import DQ_RESULTS
+from stratamart.sources.extracts import read_feeds, read_inputs
 from stratamart.storage.warehouse import CUSTOMER, DIM_CUSTOMER, FCT_ORDERS, ORDERS, SALES_MART, Warehouse
 from tests.brute_force import Shop, grouped
-from tests.support import assert_same_rows, data_files, read_records
+from tests.support import assert_same_rows, data_files, read_records, runs
 
 
 def runs_that_pass_bronze(data_dir):
@@ -24,11 +27,12 @@ def runs_that_pass_bronze(data_dir):
     return {row["run_id"] for row in log if row["outcome"] not in ("customer", "orders")}
 
 
-def test_bronze_orders_are_those_of_the_passing_runs(spark, data_dir):
-    bronze, passing = bronze_layer_load(spark, data_dir), runs_that_pass_bronze(data_dir)
-    expected = [order for order in read_records(data_dir, "order_feed") if order["run_id"] in passing]
-    assert_same_rows(bronze.where("etl_inserted IS NOT NULL").drop("etl_inserted"), expected)
-    assert bronze.select("etl_inserted").distinct().count() <= 1
+@runs(bronze_layer_load)
+def test_bronze_orders_are_those_of_the_passing_runs(result, data_dir):
+    passing = runs_that_pass_bronze(data_dir)
+    load_times = {row.pop("etl_inserted") for row in result}
+    assert len(load_times) <= 1 and None not in load_times
+    assert_same_rows(result, [order for order in read_records(data_dir, "order_feed") if order["run_id"] in passing])
 
 
 def test_loading_bronze_again_changes_only_the_load_time(spark, warehouse, small_dir):
@@ -97,7 +101,8 @@ def test_overlapping_loads_lose_nothing_and_readers_see_only_whole_writes(spark,
         while not loading.done():
             unsound = f"SELECT id FROM {warehouse.database}.dim_customer GROUP BY id HAVING count_if(is_current) != 1"
             assert spark.sql(unsound).collect() == []
-            assert set(spark.table(f"{warehouse.database}.fct_orders").groupBy("run_id").count().collect()) <= whole_runs
+            facts = spark.table(f"{warehouse.database}.fct_orders")
+            assert set(facts.groupBy("run_id").count().collect()) <= whole_runs
     loading.result()
 
     in_one_go = rebuild(empty, job.customers, ["run_id", "state_id"]).select(*HISTORY_COLUMNS)
@@ -121,11 +126,20 @@ def test_catch_up_accounts_for_every_order_and_gives_reasons(spark, warehouse, m
     assert_same_rows(quarantined, [{"reason": reason} for reason in gaps if reason])
 
 
+def test_accepted_and_rejected_orders_add_up_to_the_feed_after_every_load(spark, warehouse, messy_dir):
+    orders, *known = read_inputs(spark, messy_dir, "order_feed", "customer_feed", "stored_dim_customer")
+    for judged in (with_reasons(orders, *known), orders.withColumn("reasons", F.lit(""))):
+        quarantine(warehouse, judged)
+        accepted, rejected = (spark.table(warehouse.table(table).name) for table in (ACCEPTED_ORDERS, REJECTED_ORDERS))
+        assert_same_rows(accepted.unionByName(rejected.drop("reasons")), orders)
+
+
 def test_trade_job_quarantines_the_rest_and_keeps_one_row_per_customer(warehouse, messy_dir):
     job = TradeOrdersJob(warehouse, messy_dir)
     job.run("first")
     job.run("second")
-    loaded, set_aside = (warehouse.table(table).read(["second"]) for table in (FCT_TRADE_ORDERS, QUARANTINED_TRADE_ORDERS))
+    loaded = warehouse.table(FCT_TRADE_ORDERS).read(["second"])
+    set_aside = warehouse.table(QUARANTINED_TRADE_ORDERS).read(["second"])
     assert 0 < set_aside.count() == len(read_records(messy_dir, "orders")) - loaded.count()
     customers = warehouse.table(DIM_TRADE_CUSTOMER).read().groupBy("run_id").count()
     assert customers.collect() == [("second", len(read_records(messy_dir, "customer")))]

@@ -2,51 +2,29 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 import pytest
 from pyspark.sql import functions as F
 
 from stratamart.operators.frames import local_frame
 from stratamart.operators.upsert import MergeConflict
-from stratamart.plans import template
+from stratamart.plans.load import RUN_LOG, require
 from stratamart.plans.sales_mart import (
     SalesMartJob,
     etl_run_outcomes,
     load_run,
     published_sales,
-    read_feeds,
     sales_mart_etl,
+    sales_mart_etl_ignore_late,
 )
-from stratamart.plans.template import RUN_LOG, require
 from stratamart.quality.gate import InvalidData
 from stratamart.quality.results import DQ_RESULTS, latest_results
 from stratamart.schemas import CUSTOMER_FEED, ORDER_FEED
-from stratamart.sources.extracts import read_input, run_id_at
+from stratamart.sources.extracts import read_feeds, read_input, run_id_at
 from stratamart.sources.synthetic import synthetic_customers, synthetic_orders
 from stratamart.storage.warehouse import CUSTOMER, DIM_CUSTOMER, FCT_ORDERS, LAYER_TABLES, ORDERS, SALES_MART, Warehouse
-from tests.brute_force import OPEN_END, Shop, version_key
-from tests.support import assert_same_rows, at, read_records, records, write_inputs
-
-
-def customer(run_id, key, day, state="AA"):
-    updated = day and at("2024-01-01") + timedelta(days=day)
-    return dict.fromkeys(CUSTOMER_FEED.names) | {"id": key, "state_id": state, "datetime_updated": updated, "run_id": run_id}
-
-
-def order(run_id, order_id, key, delivered=at("2024-02-01 23:30")):
-    return dict.fromkeys(ORDER_FEED.names) | {
-        "order_id": order_id,
-        "customer_id": key,
-        "delivered_on": delivered,
-        "run_id": run_id,
-    }
-
-
-def stored(key, day, **changes):
-    row = customer("r00", key, day)
-    opened = {"is_current": True, "valid_from": row["datetime_updated"], "valid_to": OPEN_END}
-    return row | opened | {"customer_sur_id": version_key(key, row["datetime_updated"])} | changes
+from tests.brute_force import Shop, merge_forward
+from tests.scenarios import customer, order, stored
+from tests.support import assert_same_rows, at, read_records, runs
 
 
 def job_for(warehouse, customers, orders):
@@ -54,68 +32,51 @@ def job_for(warehouse, customers, orders):
     return SalesMartJob(warehouse, local_frame(spark, customers, CUSTOMER_FEED), local_frame(spark, orders, ORDER_FEED))
 
 
-def shop_of(data_dir):
-    return Shop(*(read_records(data_dir, name) for name in ("stored_dim_customer", "customer_feed", "order_feed")))
+def shop_of(data_dir, **options):
+    names = ("stored_dim_customer", "customer_feed", "order_feed")
+    return Shop(*(read_records(data_dir, name) for name in names), **options)
 
 
 def sizes(warehouse):
     return [warehouse.table(table).read().count() for table in LAYER_TABLES]
 
 
-@pytest.fixture(scope="module")
-def every_outcome_dir(tmp_path_factory):
-    """Runs that end in each possible way, on a dimension with a doubled row, a null key and a key that two share."""
-    dimension = [
-        *[stored(1, 5), stored(2, 5), stored(2, 5), stored(3, 5, customer_sur_id=None)],
-        *[stored(4, 5, customer_sur_id="shared"), stored(5, 5, customer_sur_id="shared", state_id="BB")],
-    ]
-    customers = [
-        *[customer("r01", 1, 6, "CC"), customer("r01", 6, 6), customer("r01", 6, 6), customer("r01", 7, None)],
-        customer("r02", None, 7),
-        *[customer("r04", 1, 8), customer("r04", 1, 9), customer("r04", 8, 9)],
-        customer("r05", 2, 9),
-        *[customer("r06", 1, 5), customer("r06", 3, 9), customer("r06", 7, None)],
-        *[customer("r07", 1, 10), customer("r07", 9, 10, None)],
-        customer("r09", 9, 11, "DD"),
-    ]
-    orders = [
-        *[order("r01", "a", 1), order("r01", "", 1, None), order("r01", None, 2), order("r01", "b", 4)],
-        *[order("r02", "a", 1), order("r02", "a", 1), order("r03", "", 1), order("r03", "", 4)],
-        *[order("r06", "c", 1), order("r07", "d", 9), order("r08", "e", 7), order("r10", "d", 9)],
-    ]
-    tables = {"stored_dim_customer": dimension, "customer_feed": customers, "order_feed": orders}
-    return write_inputs(tmp_path_factory.mktemp("outcomes"), tables)
+@runs(sales_mart_etl)
+def test_mart_equals_that_of_loading_row_by_row(result, data_dir):
+    assert_same_rows(result, shop_of(data_dir).mart)
 
 
-def test_mart_equals_that_of_loading_row_by_row(spark, data_dir):
-    assert_same_rows(sales_mart_etl(spark, data_dir), shop_of(data_dir).mart)
+@runs(etl_run_outcomes)
+def test_outcomes_equal_those_of_loading_row_by_row(result, data_dir):
+    assert_same_rows(result, shop_of(data_dir).log)
 
 
-def test_outcomes_equal_those_of_loading_row_by_row(spark, data_dir):
-    assert_same_rows(etl_run_outcomes(spark, data_dir), shop_of(data_dir).log)
+@runs(sales_mart_etl_ignore_late, on=("sample", "every_outcome", "empty"))
+def test_mart_without_late_rows_equals_that_of_loading_row_by_row(result, data_dir):
+    assert_same_rows(result, shop_of(data_dir, merge=merge_forward).mart)
 
 
-def test_each_kind_of_failure_ends_only_its_run(spark, every_outcome_dir):
-    log = records(etl_run_outcomes(spark, every_outcome_dir).orderBy("run_id"))
+@runs(etl_run_outcomes, on=["every_outcome"])
+def test_each_kind_of_failure_ends_only_its_run(result, data_dir):
+    log = sorted(result, key=lambda row: row["run_id"])
     assert [row["outcome"] for row in log] == [
         *["published", "customer", "orders", "merge", "merge"],
         *["fct_orders", "sales_mart", "fct_orders", "published", "published"],
     ]
-    assert log == shop_of(every_outcome_dir).log
+    assert log == shop_of(data_dir).log
 
 
-def test_backfill_after_a_crash_ends_like_an_unbroken_one(spark, warehouse, every_outcome_dir, monkeypatch, as_if_large):
+def test_backfill_after_a_crash_ends_like_an_unbroken_one(spark, warehouse, every_outcome_dir, as_if_large):
     class CrashingJob(SalesMartJob):
         def build_gold(self, load, silver):
             if "r07" in load.run_ids:
                 raise RuntimeError("The cluster went away")
             return super().build_gold(load, silver)
 
-    monkeypatch.setattr(template, "RUNS_PER_LOAD", 5)
     warehouse.adopt({DIM_CUSTOMER: read_input(spark, every_outcome_dir, "stored_dim_customer")})
     crashing = CrashingJob(warehouse, *read_feeds(spark, every_outcome_dir))
     with pytest.raises(RuntimeError):
-        crashing.backfill(crashing.extracted_runs())
+        crashing.backfill(crashing.extracted_runs(), runs_per_load=5)
 
     job = SalesMartJob(warehouse, *read_feeds(spark, every_outcome_dir))
     shop = shop_of(every_outcome_dir)
@@ -161,11 +122,13 @@ def test_loading_a_run_again_replaces_it(warehouse):
 
 
 def test_failed_bronze_gate_runs_both_suites_and_publishes_nothing(warehouse):
-    job = job_for(warehouse, [customer("r1", None, 1)], [order("r1", "a", 1), order("r1", "a", 1), order("r1", None, 1)])
+    orders = [order("r1", "a", 1), order("r1", "a", 1), order("r1", None, 1)]
+    job = job_for(warehouse, [customer("r1", None, 1)], orders)
     with pytest.raises(InvalidData, match="Dataset customer of run r1"):
         job.run("r1")
     assert sizes(warehouse) == [0, 0, 0, 0, 0]
-    results = latest_results(warehouse, 5).select("suite", "element_count", "missing_count", "unexpected_count", "success")
+    counts = ["element_count", "missing_count", "unexpected_count"]
+    results = latest_results(warehouse, 5).select("suite", *counts, "success")
     assert results.collect() == [("customer", 1, 1, 1, False), ("orders", 3, 1, 2, False)]
 
 
@@ -184,6 +147,13 @@ def test_dimension_that_fails_its_suite_is_not_published(warehouse):
     assert sizes(warehouse) == [1, 1, 1, 0, 0]
 
 
+def test_facts_that_fail_their_suite_never_replace_the_published_ones(spark, warehouse):
+    job_for(warehouse, [customer("r1", 1, 2)], [order("r1", "a", 1)]).run("r1")
+    with pytest.raises(InvalidData, match="fct_orders"):
+        job_for(warehouse, [customer("r1", 1, 1)], [order("r1", "b", 1)]).run("r1")
+    assert [row.order_id for row in spark.table(warehouse.table(FCT_ORDERS).name).collect()] == ["a"]
+
+
 def test_entry_point_for_one_run_needs_only_path_database_and_run_id(spark, tmp_path, every_outcome_dir):
     with pytest.raises(InvalidData, match="sales_mart"):
         load_run(spark, every_outcome_dir, str(tmp_path), "one_run", "r01")

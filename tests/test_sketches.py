@@ -15,28 +15,29 @@ from stratamart.operators.bloom import BloomTable
 from stratamart.quality.orders import seen_order_screen
 from stratamart.quality.profiles import heavy_hitter_keys, heavy_hitters
 from tests.brute_force import extracted_states, grouped
-from tests.support import read_records, records
+from tests.support import read_records, runs
 
 
-def test_distinct_buyers_are_close_to_the_exact_counts(spark, data_dir):
+@runs(approx_distinct_buyers)
+def test_distinct_buyers_are_close_to_the_exact_counts(result, data_dir):
     states = extracted_states(read_records(data_dir, "customer_feed"))
     buyers = defaultdict(set)
     for order in read_records(data_dir, "order_feed"):
         if order["customer_id"] is not None and order["delivered_on"]:
             buyers[states.get(order["customer_id"]), order["delivered_on"].date()].add(order["customer_id"])
 
-    rows = approx_distinct_buyers(spark, data_dir).collect()
-    assert Counter((row.state_id, row.deliver_date) for row in rows) == Counter(buyers.keys())
-    for row in rows:
-        for estimate, days in ((row.buyers_day, 1), (row.buyers_28d, 28)):
-            daily = (buyers.get((row.state_id, row.deliver_date - timedelta(back)), set()) for back in range(days))
+    assert Counter((row["state_id"], row["deliver_date"]) for row in result) == Counter(buyers.keys())
+    for state, last_day, *estimates in map(dict.values, result):
+        for estimate, days in zip(estimates, (1, 28), strict=True):
+            daily = (buyers.get((state, last_day - timedelta(back)), set()) for back in range(days))
             exact = len(set().union(*daily))
             assert abs(estimate - exact) <= max(2, 0.05 * exact)
 
 
 def test_buyer_sketches_stay_small_and_accurate_with_many_buyers(spark):
     orders = spark.range(300_000).selectExpr(
-        "id % 200000 AS customer_id", "TIMESTAMP_NTZ '2024-03-01' + make_dt_interval(int(id div 150000)) AS delivered_on"
+        "id % 200000 AS customer_id",
+        "TIMESTAMP_NTZ '2024-03-01' + make_dt_interval(int(id div 150000)) AS delivered_on",
     )
     sketches = daily_sketches(orders, spark.range(0).selectExpr("id AS customer_id", "'AA' AS state_id"))
     assert sketches.agg(F.max(F.length("buyers"))).first()[0] < 9000
@@ -45,16 +46,17 @@ def test_buyer_sketches_stay_small_and_accurate_with_many_buyers(spark):
     assert abs(second_day.buyers_28d / 200_000 - 1) < 0.04
 
 
-def assert_quantiles_are_near_their_rank(spark, data_dir):
+@runs(approx_lead_time_quantiles, on=("sample", "large", "messy", "empty"))
+def test_lead_time_quantiles_are_near_their_rank(result, data_dir):
     times = defaultdict(list)
     for order in read_records(data_dir, "order_feed"):
         placed, delivered = order["datetime_order_placed"], order["delivered_on"]
         if placed and delivered and delivered >= placed:
             times[order["item_name"]].append((delivered - placed) // timedelta(seconds=1))
 
-    rows = records(approx_lead_time_quantiles(spark, data_dir))
-    assert {row["item_name"]: row["row_count"] for row in rows} == {name: len(found) for name, found in times.items()}
-    for row in rows:
+    sizes = {name: len(found) for name, found in times.items()}
+    assert {row["item_name"]: row["row_count"] for row in result} == sizes
+    for row in result:
         ordered = sorted(times[row["item_name"]])
         slack = 0.005 * len(ordered) + 1
         assert row["p50_seconds"] <= row["p95_seconds"] <= row["p99_seconds"]
@@ -64,16 +66,9 @@ def assert_quantiles_are_near_their_rank(spark, data_dir):
             assert first - slack <= share * len(ordered) <= last + slack
 
 
-def test_lead_time_quantiles_are_near_their_rank(spark, data_dir):
-    assert_quantiles_are_near_their_rank(spark, data_dir)
-
-
-def test_lead_time_quantiles_are_near_their_rank_in_large_groups(spark, large_dir):
-    assert_quantiles_are_near_their_rank(spark, large_dir)
-
-
-def test_heavy_hitters_include_all_heavy_values_and_no_light_ones(spark, data_dir):
-    found = {tuple(row[:3]): row.estimated_rows for row in heavy_hitter_keys(spark, data_dir).collect()}
+@runs(heavy_hitter_keys, on=("sample", "large", "messy", "empty"))
+def test_heavy_hitters_include_all_heavy_values_and_no_light_ones(result, data_dir):
+    found = {(row["run_id"], row["column_name"], row["key_value"]): row["estimated_rows"] for row in result}
     runs = grouped(read_records(data_dir, "order_feed"), "run_id")
     exact = {
         (run_id, name, str(value)): len(copies)
@@ -95,13 +90,13 @@ def test_heavy_hitters_are_told_apart_among_far_more_values_than_counters(spark)
     assert abs(heavy.estimated_rows - 5000) <= 500
 
 
-def test_screen_marks_every_published_id_and_few_others(spark, data_dir):
+@runs(seen_order_screen)
+def test_screen_marks_every_published_id_and_few_others(result, data_dir):
     published = set(grouped(read_records(data_dir, "stored_fct_orders"), "order_id"))
     incoming = set(grouped(read_records(data_dir, "order_feed"), "order_id"))
-    rows = seen_order_screen(spark, data_dir).collect()
-    assert sorted(row.order_id for row in rows) == sorted(incoming)
-    assert all(row.maybe_published is not None for row in rows)
-    marked = {row.order_id for row in rows if row.maybe_published}
+    assert sorted(row["order_id"] for row in result) == sorted(incoming)
+    assert all(row["maybe_published"] is not None for row in result)
+    marked = {row["order_id"] for row in result if row["maybe_published"]}
     assert incoming & published <= marked
     assert len(marked - published) <= 0.01 * len(incoming - published) + 5
 

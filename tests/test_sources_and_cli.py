@@ -11,7 +11,8 @@ from stratamart.cli import main
 from stratamart.schemas import CUSTOMER_FEED, LONG, ORDER_FEED, TIME, schema
 from stratamart.sources.extracts import conform
 from stratamart.sources.synthetic import ITEM_NAMES, STATE_CODES, synthetic_customers, synthetic_orders
-from tests.support import assert_same_rows, at, records
+from tests.scenarios import customer, order, stored
+from tests.support import assert_same_rows, at, records, write_inputs
 
 DECLARED = schema(id=LONG, time=TIME)
 
@@ -61,11 +62,43 @@ def test_exit_status_tells_whether_a_gate_stopped_a_run(spark, tmp_path, messy_d
 
     assert main(["run", *options("gated"), "--run-id", "2024-03-13-14-20"]) == 1
     assert main(["backfill", *options("gated")]) == 1
-    assert main(["backfill", *options("ungated"), "--without-gates"]) == 0
+    assert main(["backfill", *options("ungated"), "--late-rows", "weave"]) == 0
     assert main(["catch-up", *options("quarantining")]) == 0
 
 
+def test_run_that_a_damaged_dimension_stops_passes_after_the_repair(tmp_path, capsys):
+    tables = {
+        "stored_dim_customer": [stored(1, 5), stored(1, 4)],
+        "customer_feed": [customer("r1", 2, 6)],
+        "order_feed": [order("r1", "a", 1)],
+        "etl_runs": [{"run_id": "r1", "is_pending": False}],
+    }
+    where = ["--storage-path", str(tmp_path / "tables"), "--database", "repaired"]
+    extracts = ["--data-dir", write_inputs(tmp_path, tables)]
+    assert main(["adopt", *where, *extracts]) == 0
+    assert main(["run", *where, *extracts, "--run-id", "r1"]) == 1
+    assert main(["repair", *where]) == 0
+    assert main(["run", *where, *extracts, "--run-id", "r1"]) == 0
+    assert main(["expire", *where, *extracts, "--runs-kept", "0"]) == 0
+    assert main(["superseded", *where]) == 0
+    assert capsys.readouterr().out.count("fct_orders/data") == 2
+
+
+def test_stream_catches_up_on_a_landing_folder(spark, tmp_path, capsys):
+    landing = str(tmp_path / "landing")
+    synthetic_orders(spark, at("2024-05-01 08:00"), count=4321, customers=1).write.parquet(landing)
+    assert main(["stream", "sessions", "--folder", str(tmp_path / "job"), "--landing", landing]) == 0
+    assert "4321" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="needs --data-dir"):
+        main(["stream", "overdue", "--folder", str(tmp_path / "other"), "--landing", landing])
+
+
+def test_queries_are_listed_with_their_purpose(capsys):
+    assert main(["queries"]) == 0
+    assert "sales_mart_etl: Load every extracted run" in capsys.readouterr().out
+
+
 def test_query_writes_its_whole_result(spark, tmp_path, small_dir):
     output = str(tmp_path / "result")
-    assert main(["query", "quality.orders.layer_reconciliation", "--data-dir", small_dir, "--output", output]) == 0
+    assert main(["query", "layer_reconciliation", "--data-dir", small_dir, "--output", output]) == 0
     assert "in_step" in spark.read.parquet(output).columns

@@ -2,26 +2,19 @@
 
 from __future__ import annotations
 
-import importlib
-import pkgutil
 from pathlib import Path
 
-import pytest
-
 import stratamart
-from stratamart.statements import Query, statement_of
-from tests.support import assert_matches_sql
+from stratamart.queries import all_queries, statement_of
+from tests.support import assert_matches_sql, runs
 
-STATEMENTS = sorted(Path(stratamart.__file__).parent.glob("*/*.sql"))
+STATED = {name: query for name, query in all_queries().items() if statement_of(query)}
 
 
-def query_beside(statement: Path) -> Query:
-    siblings = pkgutil.iter_modules([str(statement.parent)], prefix=f"stratamart.{statement.parent.name}.")
-    (query,) = {getattr(importlib.import_module(module.name), statement.stem, None) for module in siblings} - {None}
-    return query
+def test_every_statement_belongs_to_a_query():
+    assert sorted(file.stem for file in Path(stratamart.__file__).parent.glob("*/*.sql")) == sorted(STATED)
 
 
-@pytest.mark.parametrize("statement", STATEMENTS, ids=lambda path: path.stem)
-def test_query_returns_what_its_statement_does(spark, data_dir, statement):
-    query = query_beside(statement)
-    assert_matches_sql(query(spark, data_dir), data_dir, statement_of(query))
+@runs(*STATED.values())
+def test_query_returns_what_its_statement_does(query, result_table, data_dir):
+    assert_matches_sql(result_table, data_dir, statement_of(query))

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from stratamart.operators.frames import in_parallel, local_frame
 from stratamart.operators.upsert import MergeConflict
 from stratamart.schemas import LONG, TEXT, schema
-from stratamart.storage.folders import scratch_folder
-from stratamart.storage.tables import SnapshotTable
+from stratamart.storage.scratch import scratch_folder
+from stratamart.storage.snapshots import SnapshotTable
 from stratamart.storage.warehouse import SALES_MART, Partitioned, Snapshotted, Warehouse
 from tests.support import data_files
 
@@ -31,29 +31,45 @@ def content(rows):
     return sorted(map(tuple, rows.collect()), key=str)
 
 
-def test_replace_swaps_clears_and_spares_the_right_partitions(warehouse, frame):
+def test_replace_swaps_clears_and_spares_the_right_partitions(spark, warehouse, frame):
     table = warehouse.table(BY_RUN)
     table.write(frame((1, "kept"), (2, "replaced"), (3, "cleared")))
-    kept_files = data_files(table.location / "run_id=kept")
+    kept_files = data_files(table.folders()["kept"])
     table.replace(frame((4, "replaced"), (5, "added"), (6, "kept")), ["replaced", "cleared", "added", "absent"])
-    assert content(table.read()) == [(1, "kept"), (4, "replaced"), (5, "added")]
+    assert content(table.read()) == content(spark.table(table.name)) == [(1, "kept"), (4, "replaced"), (5, "added")]
     assert table.partitions() == ["added", "kept", "replaced"]
-    assert data_files(table.location / "run_id=kept") == kept_files
+    assert data_files(table.folders()["kept"]) == kept_files
 
 
-def test_partition_values_stay_text_whatever_they_look_like(warehouse, frame):
-    run_ids = ["007", "2024-01-01", "a/../b", "it's 50% \\ = é", "1e3"]
-    warehouse.table(BY_RUN).write(frame(*enumerate(run_ids)))
-    warehouse.table(BY_RUN).replace(frame(), run_ids[2:4])
+def test_partition_values_stay_text_whatever_they_look_like(spark, warehouse, frame):
+    run_ids = ["007", "2024-01-01", "a/../b", "it's 50% \\ = [*]", "1e3"]
+    table = warehouse.table(BY_RUN)
+    table.write(frame(*enumerate(run_ids)))
+    assert content(table.read()) == content(spark.table(table.name)) == list(enumerate(run_ids))
+    table.replace(frame(), run_ids[2:4])
     warehouse.drop()
-    assert content(warehouse.table(BY_RUN).read()) == [(0, "007"), (1, "2024-01-01"), (4, "1e3")]
+    table = warehouse.table(BY_RUN)
+    assert content(table.read()) == content(spark.table(table.name)) == [(0, "007"), (1, "2024-01-01"), (4, "1e3")]
+
+
+def test_staged_rows_stay_unseen_and_earlier_readers_keep_theirs(spark, warehouse, frame):
+    table = warehouse.table(BY_RUN)
+    table.write(frame((1, "run")))
+    earlier_reader, earlier_folder = table.read(), table.folders()["run"]
+    draft = table.stage(frame((2, "run"), (3, "refused")))
+    assert content(table.read()) == content(spark.table(table.name)) == [(1, "run")]
+    table.publish(draft, ["run"])
+    assert content(table.read()) == content(spark.table(table.name)) == [(2, "run")]
+    assert content(earlier_reader) == [(1, "run")]
+    assert set(table.superseded()) == {earlier_folder, draft.folder / "run_id=refused"}
 
 
 def test_failed_replace_leaves_the_partition_as_it_was(spark, warehouse, frame):
     table = warehouse.table(BY_RUN)
     table.write(frame((1, "run")))
+    failing = spark.range(9).selectExpr("if(id < 8, id, raise_error('lost')) AS key", "'run' AS run_id")
     with pytest.raises(PySparkException):
-        table.replace(spark.range(9).selectExpr("if(id < 8, id, raise_error('lost')) AS key", "'run' AS run_id"), ["run"])
+        table.replace(failing, ["run"])
     assert content(table.read()) == [(1, "run")]
 
 
@@ -88,6 +104,7 @@ def test_readers_keep_their_snapshot_and_nothing_shows_before_the_audit(spark, w
     assert content(spark.table(table.name)) == [(1, "new")]
     assert content(earlier_reader) == content(table.read(table.before(["second/2"]))) == [(1, "old")]
     assert [snapshot.label for snapshot in table.history()] == ["first", "second/2"]
+    assert [content(folder.read(COLUMNS)) for folder in table.superseded()] == [[(1, "old")]]
 
 
 def test_writer_that_is_overtaken_applies_its_change_again(folder, frame):
@@ -129,7 +146,8 @@ def test_set_up_and_tear_down_can_be_repeated_and_keep_all_rows(spark, tmp_path,
     warehouse.drop()
     warehouse.drop()
     assert not spark.catalog.databaseExists("twice") and not spark.catalog.databaseExists("twice_reports")
-    assert [content(spark.table(warehouse.table(table).name)) for table in (BY_RUN, BY_KEY)] == [[(1, "run")], [(2, "run")]]
+    assert content(spark.table(warehouse.table(BY_RUN).name)) == [(1, "run")]
+    assert content(spark.table(warehouse.table(BY_KEY).name)) == [(2, "run")]
 
 
 def test_tear_down_spares_what_belongs_to_others(spark, tmp_path, frame):

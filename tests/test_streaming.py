@@ -8,10 +8,10 @@ from pathlib import Path
 import pytest
 
 from stratamart.operators.frames import local_frame
+from stratamart.queries import statement_of
 from stratamart.schemas import LONG, ORDER_FEED, schema
 from stratamart.sources.extracts import read_input
 from stratamart.sources.landing import TableReplay, read_landing
-from stratamart.statements import statement_of
 from stratamart.streaming.customers import (
     LiveDimension,
     OrdersAfterChange,
@@ -34,45 +34,49 @@ from stratamart.streaming.orders import (
 from stratamart.streaming.sessions import LiveSessions, stream_order_sessions
 from stratamart.streaming.sinks import KeyedTable
 from tests.brute_force import message_windows
-from tests.support import assert_matches_sql, assert_same_rows, read_records
+from tests.support import assert_matches_sql, assert_same_rows, read_records, runs
 
 
 def replay_with_crashes(job, data_dir, *names):
     """Stream tables in two deliveries. After each, act as if the job had died between its writes and its commit."""
     replays = [TableReplay(read_input(job.spark, data_dir, name), job.folder / name, deliveries=2) for name in names]
+    streams = job.streams_from(*(replay.landing.path for replay in replays))
     for number in range(2):
         for replay in replays:
             replay.deliver(number)
-        job.catch_up(*(replay.stream for replay in replays))
+        job.catch_up(*streams)
         commits = Path(job.folder.path, "progress", "commits")
         (commits / str(number)).unlink()
         (commits / f".{number}.crc").unlink(missing_ok=True)
-        job.catch_up(*(replay.stream for replay in replays))
-    return job.read()
+        job.catch_up(*streams)
+    return job.read().toArrow()
 
 
 def assert_each_delivery_once(deliveries, data_dir):
     sent = {tuple(row[name] for name in DELIVERY.names) for row in read_records(data_dir, "order_feed")}
-    found = [tuple(row) for row in deliveries.collect()]
+    found = [tuple(row.values()) for row in deliveries.to_pylist()]
     assert sorted(row[:2] for row in found) == sorted({row[:2] for row in sent if None not in row[:2]})
     assert set(found) <= sent
 
 
 def assert_each_row_once(bronze, data_dir):
-    assert_same_rows(bronze.where("etl_inserted IS NOT NULL").drop("etl_inserted"), read_records(data_dir, "order_feed"))
+    assert bronze["etl_inserted"].null_count == 0
+    assert_same_rows(bronze.drop_columns("etl_inserted").to_pylist(), read_records(data_dir, "order_feed"))
 
 
-def test_bronze_ingest_lands_every_row_once(spark, data_dir):
-    assert_each_row_once(stream_bronze_ingest(spark, data_dir), data_dir)
+@runs(stream_bronze_ingest)
+def test_bronze_ingest_lands_every_row_once(result_table, data_dir):
+    assert_each_row_once(result_table, data_dir)
 
 
-def test_each_delivery_is_passed_on_once(spark, data_dir):
-    assert_each_delivery_once(stream_delivery_dedup(spark, data_dir), data_dir)
+@runs(stream_delivery_dedup)
+def test_each_delivery_is_passed_on_once(result_table, data_dir):
+    assert_each_delivery_once(result_table, data_dir)
 
 
-def test_message_windows_count_malformed_text_and_missing_ids(spark, data_dir):
-    assert_same_rows(stream_message_quality(spark, data_dir), message_windows(read_records(data_dir, "order_messages")))
-    assert [spark.conf.get(key, None) for key in STATE_SETTINGS] == [None] * len(STATE_SETTINGS)
+@runs(stream_message_quality)
+def test_message_windows_count_malformed_text_and_missing_ids(result, data_dir):
+    assert_same_rows(result, message_windows(read_records(data_dir, "order_messages")))
 
 
 def test_repeated_batches_double_no_bronze_row(folder, messy_dir):
@@ -83,9 +87,10 @@ def test_repeated_batches_double_no_delivery(folder, messy_dir):
     assert_each_delivery_once(replay_with_crashes(DeliveryDedup(folder), messy_dir, "order_feed"), messy_dir)
 
 
-def test_repeated_batches_double_no_message(folder, messy_dir):
+def test_repeated_batches_double_no_message(spark, folder, messy_dir):
     windows = replay_with_crashes(MessageQuality(folder), messy_dir, "order_messages")
-    assert_same_rows(windows, message_windows(read_records(messy_dir, "order_messages")))
+    assert_same_rows(windows.to_pylist(), message_windows(read_records(messy_dir, "order_messages")))
+    assert [spark.conf.get(key, None) for key in STATE_SETTINGS] == [None] * len(STATE_SETTINGS)
 
 
 @pytest.mark.parametrize(
@@ -105,7 +110,8 @@ def test_repeated_batches_leave_the_same_table(spark, folder, messy_dir, query,
 
 def test_repeated_batches_leave_the_same_dimension_and_quarantine(folder, messy_dir):
     job = LiveDimension(folder)
-    assert_matches_sql(replay_with_crashes(job, messy_dir, "customer_feed"), messy_dir, statement_of(stream_scd2_dimension))
+    dimension = replay_with_crashes(job, messy_dir, "customer_feed")
+    assert_matches_sql(dimension, messy_dir, statement_of(stream_scd2_dimension))
     unusable = [row for row in read_records(messy_dir, "customer_feed") if None in (row["id"], row["datetime_updated"])]
     assert_same_rows(job.quarantine.read().drop("batch_id"), unusable)
 
@@ -125,13 +131,13 @@ def test_running_job_picks_up_files_of_any_age_in_batches_of_bounded_size(spark,
     finally:
         query.stop()
     assert sum(progress.numInputRows > 0 for progress in query.recentProgress) == 3
-    assert_matches_sql(job.read(), messy_dir, statement_of(stream_order_upsert))
+    assert_matches_sql(job.read().toArrow(), messy_dir, statement_of(stream_order_upsert))
 
 
 def test_keyed_table_replaces_whole_keys_across_snapshots(spark, folder):
     columns = schema(key=LONG, value=LONG)
     table, expected = KeyedTable(folder, columns, ["key"], batches_per_snapshot=2), {}
-    for batch_id, batch in enumerate([{1: [1, 2], 2: [1]}, {1: [3]}, {}, {3: [4, 4], 2: [5]}, {1: [6, 7]}]):
+    for batch_id, batch in enumerate([{1: [1, 2], 2: [1]}, {1: [3]}, {}, {3: [4, 4], 2: [5]}, {3: [8]}, {1: [6, 7]}]):
         rows = local_frame(spark, [{"key": key, "value": value} for key in batch for value in batch[key]], columns)
         table.merge(rows, batch_id)
         table.merge(rows, batch_id)
