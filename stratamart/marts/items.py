@@ -10,6 +10,7 @@ from stratamart.functions.text import folded
 from stratamart.operators.pairs import frequent_pairs
 from stratamart.operators.skew import lookup
 from stratamart.sources.extracts import read_input, read_inputs
+from stratamart.storage.scratch import materialized
 
 
 def top_items(facts: DataFrame, dimension: DataFrame, places: int = 5) -> DataFrame:
@@ -28,9 +29,10 @@ def top_items(facts: DataFrame, dimension: DataFrame, places: int = 5) -> DataFr
 
 def item_affinities(orders: DataFrame, min_customers: int = 5) -> DataFrame:
     """Pairs of item names that at least `min_customers` have both ordered; `lift` compares their number with chance."""
-    baskets = orders.select(F.col("customer_id").alias("basket"), folded("item_name").alias("item")).dropna()
+    ordered = orders.select(F.col("customer_id").alias("basket"), folded("item_name").alias("item")).dropna()
+    baskets = materialized(ordered.distinct(), "baskets")
     customers = baskets.agg(F.count_distinct("basket")).scalar()
-    pairs = frequent_pairs(baskets.distinct(), min_customers)
+    pairs = frequent_pairs(baskets, min_customers)
     return pairs.withColumn("lift", F.expr("double(both_count)") * customers / F.expr("double(a_count) * b_count"))
 
 

@@ -29,12 +29,6 @@ def local_frame(spark: SparkSession, records: Sequence[Mapping[str, Any]], schem
     return spark.createDataFrame(pyarrow.Table.from_pylist(list(records), to_arrow_schema(schema)), schema)
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the optimizer estimates the rows to be within the session's broadcast threshold. Runs no job."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= max(threshold, 0)
-
-
 def collect_control_rows(rows: DataFrame, at_most: int = MAX_CONTROL_ROWS) -> list[Row]:
     """Collect rows that steer a job, such as run ids or rules. Fails rather than fetch something large."""
     fetched = rows.limit(at_most + 1).collect()

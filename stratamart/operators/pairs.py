@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratamart.operators.skew import lookup
-from stratamart.storage.scratch import materialized
+from stratamart.storage.scratch import materialized_if_large
 
-# Baskets are cut into chunks of about this many items, and a task pairs two chunks at a time.
+# Larger baskets are cut into chunks of about this many items, and a task pairs two chunks at a time.
 CHUNK_ITEMS = 256
 
 
@@ -16,19 +16,23 @@ def frequent_pairs(members: DataFrame, min_baskets: int, chunk_items: int = CHUN
     """From distinct `(basket, item)` rows: `item_a` < `item_b`, the baskets with both, and the baskets with each.
 
     Pairs that cannot qualify are never formed where it would cost most. An item in too few baskets is dropped. And
-    the `min_baskets - 1` largest baskets form no pairs at all: a qualifying pair must also lie in some other basket,
+    up to `min_baskets - 1` giant baskets form no pairs at all: a qualifying pair must also lie in some other basket,
     and gets their share added afterwards. What remains is spread over tasks in chunks and summed before the shuffle.
+
+    `members` is read several times, so it should be a stored table.
     """
-    members = materialized(members, "baskets")
-    by_size = members.groupBy("basket").count().orderBy(F.desc("count"), "basket")
-    is_giant = F.col("basket").isin([row.basket for row in by_size.take(min_baskets - 1)])
-    items = (
-        members.groupBy("item")
-        .agg(F.count("*").alias("baskets"), F.collect_list(F.when(is_giant, F.col("basket"))).alias("giants"))
-        .where(F.col("baskets") >= min_baskets)
+    sizes = members.groupBy("basket").agg(F.ceil(F.count("*") / chunk_items).alias("chunks"))
+    large = materialized_if_large(sizes.where("chunks > 1"), "large-baskets")
+    giants = [row.basket for row in large.orderBy(F.desc("chunks"), "basket").take(min_baskets - 1)]
+    is_giant = F.col("basket").isin(giants)
+    counted = members.groupBy("item").agg(
+        F.count("*").alias("baskets"), F.collect_list(F.when(is_giant, F.col("basket"))).alias("giants")
     )
+    items = materialized_if_large(counted.where(F.col("baskets") >= min_baskets), "frequent-items")
+
     ordinary = lookup(members.where(~is_giant), items, ["item"], "semi")
-    pairs = _count_pairs(ordinary, chunk_items, skewed_like=members)
+    sized = lookup(ordinary, large, ["basket"], skewed_like=members)
+    pairs = _count_pairs(_tiles(sized))
     return (
         pairs.join(items.toDF("item_a", "a_count", "a_giants"), "item_a")
         .join(items.toDF("item_b", "b_count", "b_giants"), "item_b")
@@ -38,19 +42,24 @@ def frequent_pairs(members: DataFrame, min_baskets: int, chunk_items: int = CHUN
     )
 
 
-def _count_pairs(members: DataFrame, chunk_items: int, skewed_like: DataFrame) -> DataFrame:
-    sizes = members.groupBy("basket").agg(F.ceil(F.count("*") / chunk_items).alias("chunks"))
-    chunks = (
-        lookup(members, sizes, ["basket"], "inner", skewed_like=skewed_like)
+def _tiles(members: DataFrame) -> DataFrame:
+    """Pieces of work of bounded size. Their `sides` are one list of items, to be paired with itself, or two.
+
+    `chunks` says into how many a basket is cut, and is null for one that is a tile by itself.
+    """
+    whole = members.where("chunks IS NULL").groupBy("basket").agg(F.array(F.collect_list("item")).alias("sides"))
+    cut = (
+        members.where("chunks IS NOT NULL")
         .groupBy("basket", "chunks", F.expr("pmod(xxhash64(item), chunks) AS chunk"))
         .agg(F.collect_list("item").alias("items"))
-    )
-    # A tile holds one chunk, to be paired with itself, or two.
-    tiles = (
-        chunks.selectExpr("*", "explode(sequence(0, chunks - 1)) AS other")
+        .selectExpr("*", "explode(sequence(0, chunks - 1)) AS other")
         .groupBy("basket", F.least("chunk", "other"), F.greatest("chunk", "other"))
         .agg(F.collect_list("items").alias("sides"))
     )
+    return whole.select("sides").union(cut.select("sides"))
+
+
+def _count_pairs(tiles: DataFrame) -> DataFrame:
     return (
         tiles.selectExpr("size(sides) = 2 AS across", "element_at(sides, -1) AS others", "explode(sides[0]) AS one")
         .selectExpr("across", "one", "explode(others) AS other")

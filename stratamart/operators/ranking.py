@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stratamart.storage.scratch import materialized_if_large
+
 RankFilter = Callable[[Column, Column, Column], Column]
 
 
@@ -24,10 +26,11 @@ def select_ranks(
     `wanted(first, last, group_size)` says whether any rank of a range is of interest.
 
     `band` cuts the sort order into stretches and must never decrease along it. Counting rows per band tells which
-    ranks each band covers; only the wanted bands are then sorted, each on its own.
+    ranks each band covers; only the wanted bands are then shuffled and sorted, each on its own.
     """
     copies = F.lit(1) if copies is None else copies
-    banded = rows.withColumn("_band", F.struct(F.struct(*groups).alias("group"), band.alias("number")))
+    stored = materialized_if_large(rows, "ranked")
+    banded = stored.withColumn("_band", F.struct(F.struct(*groups).alias("group"), band.alias("number")))
     group = Window.partitionBy("_band.group")
     before, size = F.col("_before"), F.col("_size")
     bands = (
@@ -39,7 +42,7 @@ def select_ranks(
     )
     inside_band = Window.partitionBy("_band").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        banded.join(bands, "_band")
+        banded.join(materialized_if_large(bands, "bands"), "_band")
         .withColumn("last_rank", before + F.sum(copies).over(inside_band))
         .withColumn("first_rank", F.col("last_rank") - copies + 1)
         .where(wanted(F.col("first_rank"), F.col("last_rank"), F.col("group_size")))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratamart.functions.arrays import long_array
-from stratamart.operators.frames import is_small
+from stratamart.operators.sizes import fits_broadcast, has_small_input
 
 MIN_HOT_ROWS_SETTING = "spark.stratamart.minHotKeyRows"
 DEFAULT_MIN_HOT_ROWS = 10_000
@@ -58,7 +58,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
 
     The sizes are estimates. They decide only where rows are processed, never which rows are.
     """
-    if is_small(rows):
+    if has_small_input(rows):
         return {}
     sample, min_count = sizing_sample(rows.select(*keys))
     # The rollup adds the size of the whole sample, under a null key.
@@ -91,7 +91,7 @@ def lookup(
     """
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
-    hot = {} if is_small(table) else hot_keys(rows if skewed_like is None else skewed_like, keys)
+    hot = {} if fits_broadcast(table) else hot_keys(rows if skewed_like is None else skewed_like, keys)
     if not hot:
         return _join(rows, table, keys, how, condition)
     parts = F.coalesce(per_hot_key(keys, {key: F.lit(count) for key, count in hot.items()}), F.lit(1))

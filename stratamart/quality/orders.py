@@ -17,7 +17,7 @@ from stratamart.schemas import ORDER, ORDER_FEED, TEXT, schema
 from stratamart.sources.extracts import read_inputs
 from stratamart.sources.schedule import Schedule
 from stratamart.storage.partitioned import stage_apart
-from stratamart.storage.scratch import materialized, materialized_if_large, scratch_folder
+from stratamart.storage.scratch import materialized_if_large, scratch_folder
 from stratamart.storage.warehouse import Partitioned, Warehouse
 
 ACCEPTED_ORDERS = Partitioned("accepted_orders", ORDER_FEED)
@@ -60,7 +60,7 @@ def with_reasons(orders: DataFrame, customers: DataFrame, dimension: DataFrame)
     """
     copies = orders.where("order_id IS NOT NULL").groupBy("run_id", "order_id").agg(F.count("*").alias("copies"))
     repeats = materialized_if_large(copies.where("copies > 1"), "repeated-ids")
-    early = materialized(early_orders(orders, customers, dimension), "unknown-customers")
+    early = materialized_if_large(early_orders(orders, customers, dimension), "unknown-customers")
     judged = lookup(orders, repeats, ["run_id", "order_id"])
     judged = lookup(judged, early, ["run_id", "customer_id"], skewed_like=orders)
     reasons = {

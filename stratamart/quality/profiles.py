@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratamart.operators.frames import union_all
+from stratamart.operators.skew import lookup
 from stratamart.schemas import TEXT
-from stratamart.sources.extracts import read_input
+from stratamart.sources.extracts import read_feeds, read_input
+from stratamart.storage.scratch import materialized_if_large
 
 # A value is heavy from 0.5% of a run's rows. Estimates are compared with a little less, to allow for their error.
 HEAVY_SHARE = 0.0045
@@ -58,24 +60,25 @@ def drift(orders: DataFrame) -> DataFrame:
 
     `item_distance` is the total variation distance of the two runs' item names: 0 for the same mix, 1 for no overlap.
     """
-    runs = orders.groupBy("run_id").agg(
-        F.count("*").alias("row_count"), F.avg(F.isnull("delivered_on").cast("int")).alias("undelivered_share")
+    counted = orders.groupBy("run_id", "item_name").agg(
+        F.count("*").alias("rows"), F.count_if(F.isnull("delivered_on")).alias("undelivered")
+    )
+    items = materialized_if_large(counted, "item-counts")
+    totals = items.groupBy("run_id").agg(
+        F.sum("rows").alias("row_count"), (F.sum("undelivered") / F.sum("rows")).alias("undelivered_share")
     )
     # One row per run, so this window needs no partitioning.
     in_order = Window.orderBy("run_id")
-    runs = runs.withColumns(
-        {
-            "previous_run_id": F.lag("run_id").over(in_order),
-            "row_ratio": F.col("row_count") / F.lag("row_count").over(in_order),
-            "next_run_id": F.lead("run_id").over(in_order),
-        }
-    )
+    neighbours = {
+        "previous_run_id": F.lag("run_id").over(in_order),
+        "row_ratio": F.col("row_count") / F.lag("row_count").over(in_order),
+        "next_run_id": F.lead("run_id").over(in_order),
+    }
+    runs = materialized_if_large(totals.withColumns(neighbours), "runs")
     # A name's share counts for its own run and against the next.
-    shares = "stack(2, run_id, count / row_count, next_run_id, -count / row_count) AS (run_id, share)"
+    shares = "stack(2, run_id, rows / row_count, next_run_id, -rows / row_count) AS (run_id, share)"
     distances = (
-        orders.groupBy("run_id", "item_name")
-        .count()
-        .join(runs, "run_id")
+        lookup(items, runs, ["run_id"], "inner")
         .selectExpr("item_name", shares)
         .groupBy("run_id", "item_name")
         .agg(F.sum("share").alias("shift"))
@@ -118,10 +121,8 @@ def heavy_hitters(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of both feeds per run, as a basis for choosing quality rules."""
-    return union_all(
-        profile(read_input(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*")
-        for name in ("customer_feed", "order_feed")
-    )
+    feeds = zip(("customer_feed", "order_feed"), read_feeds(spark, data_dir))
+    return union_all(profile(rows).select(F.lit(name).alias("table_name"), "*") for name, rows in feeds)
 
 
 def run_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stratamart.functions.json_members import as_text, as_type, json_type, member, with_members
 from stratamart.functions.times import time_literal, utc_now
 from stratamart.operators.frames import union_all
+from stratamart.operators.sizes import spread_over_cores
 from stratamart.schemas import AUDIT, LONG, ORDER, ORDER_MESSAGE, TEXT, TIME, schema
 from stratamart.sources.extracts import read_input, run_id_at
 from stratamart.storage.partitioned import stage_apart
@@ -68,10 +69,14 @@ def member_census(messages: DataFrame) -> DataFrame:
     )
 
 
+def _read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread_over_cores(read_input(spark, data_dir, "order_messages"), "message_id")
+
+
 def order_messages_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the messages that fit the order schema, quarantine the rest, and return both with their status."""
     warehouse = Warehouse.scratch(spark)
-    load_messages(warehouse, read_input(spark, data_dir, "order_messages"), run_id_at())
+    load_messages(warehouse, _read_messages(spark, data_dir), run_id_at())
     loaded = warehouse.table(TYPED_ORDERS).read().withColumn("status", F.lit(OK))
     quarantined = warehouse.table(QUARANTINED_MESSAGES).read()
     return union_all([loaded, quarantined]).select("message_id", "status", *ORDER.names)
@@ -79,4 +84,4 @@ def order_messages_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members and types that landed orders really have, to compare with the declared schema."""
-    return member_census(read_input(spark, data_dir, "order_messages"))
+    return member_census(_read_messages(spark, data_dir))

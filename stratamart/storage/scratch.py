@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratamart.operators.frames import is_small
+from stratamart.operators.sizes import has_small_input
 from stratamart.storage.folders import Folder
 
 
@@ -36,4 +36,4 @@ def materialized(rows: DataFrame, purpose: str) -> DataFrame:
 
 def materialized_if_large(rows: DataFrame, purpose: str) -> DataFrame:
     """Like `materialized`, except that rows from a small input are left to be computed again, which is cheaper."""
-    return rows if is_small(rows) else materialized(rows, purpose)
+    return rows if has_small_input(rows) else materialized(rows, purpose)

@@ -118,8 +118,8 @@ class OrderUpsert(StreamJob):
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the order feed into an empty bronze table, and return the table."""
-    return BronzeIngest(scratch_folder(spark, "bronze")).replay(read_input(spark, data_dir, "order_feed"))
+    """Stream the order feed into an empty bronze table, in several batches and across stops, and return the table."""
+    return BronzeIngest(scratch_folder(spark, "bronze")).replay(read_input(spark, data_dir, "order_feed"), deliveries=3)
 
 
 def stream_sales_mart(spark: SparkSession, data_dir: str) -> DataFrame:
