@@ -46,6 +46,13 @@ def member(members: str, name: str) -> Column:
     return F.try_element_at(members, F.lit(_MARK + name))
 
 
+def without_repeats(members: str) -> Column:
+    """The members with each name once. Of a repeated name the first value counts, as it does for `member`."""
+    names = F.array_distinct(F.map_keys(members))
+    first_values = F.transform(names, lambda name: F.try_element_at(members, name))
+    return F.when(F.size(names) < F.size(members), F.map_from_arrays(names, first_values)).otherwise(F.col(members))
+
+
 def json_type(value: Column) -> Column:
     """'string', 'number', 'boolean', 'null', 'array' or 'object'."""
     first = F.substring(value, 1, 1)

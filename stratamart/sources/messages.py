@@ -8,7 +8,7 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratamart.functions.json_members import as_text, as_type, json_type, member, with_members
+from stratamart.functions.json_members import as_text, as_type, json_type, member, with_members, without_repeats
 from stratamart.functions.times import time_literal, utc_now
 from stratamart.operators.frames import union_all
 from stratamart.operators.sizes import spread_over_cores
@@ -56,9 +56,9 @@ def load_messages(warehouse: Warehouse, messages: DataFrame, run_id: str) -> Non
 
 def member_census(messages: DataFrame) -> DataFrame:
     """Each top-level member and JSON type in the well-formed messages: how often, since when, and if it is declared."""
-    members = with_members(messages, "payload", "members").select("received_at", F.explode_outer("members"))
     return (
-        members.where("key IS NOT NULL")
+        with_members(messages, "payload", "members")
+        .select("received_at", F.explode(without_repeats("members")))
         .groupBy(as_text(F.col("key")).alias("member_name"), json_type(F.col("value")).alias("json_type"))
         .agg(
             F.count("*").alias("message_count"),

@@ -7,7 +7,7 @@ from random import Random
 
 from stratamart.operators.frames import local_frame
 from stratamart.schemas import ORDER, ORDER_MESSAGE
-from stratamart.sources.messages import message_schema_drift, order_messages_typed_load, parse_orders
+from stratamart.sources.messages import member_census, message_schema_drift, order_messages_typed_load, parse_orders
 from tests.brute_force import json_object, typed_order
 from tests.messy import messy_tables
 from tests.support import assert_same_rows, read_records, runs
@@ -42,6 +42,11 @@ def test_schema_drift_lists_every_member_and_type(result, data_dir):
     assert_same_rows(result, expected)
 
 
+def test_member_that_an_object_repeats_counts_once(spark):
+    messages = local_frame(spark, [{"payload": '{"a": 1, "a": 2, "b": null, "a": "x"}'}], ORDER_MESSAGE)
+    assert sorted(member_census(messages).select("member_name", "message_count").collect()) == [("a", 1), ("b", 1)]
+
+
 def test_randomly_damaged_payloads(spark):
     dice = Random(3)
     payloads = [message["payload"] for message in messy_tables(seed=3)["order_messages"] if message["payload"]]
