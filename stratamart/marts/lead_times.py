@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from stratamart.facts.orders import read_located_orders
 from stratamart.functions.times import seconds_between, week_of
 from stratamart.operators.ranking import select_ranks
+from stratamart.operators.skew import merge_group
 from stratamart.sources.extracts import read_input
 
 EXACT_PERCENTILES = {"p50_seconds": 50, "p90_seconds": 90, "p99_seconds": 99, "max_seconds": 100}
 ESTIMATED_QUANTILES = {"p50_seconds": 0.5, "p95_seconds": 0.95, "p99_seconds": 0.99}
 
-# An estimate's rank is off by about one part in this many at most.
-SKETCH_ACCURACY = 2000
+# With KLL sketches of this size, an estimate's rank is off by less than 0.15% of its group in 99 cases of 100.
+SKETCH_SIZE = 2048
 
 
 def exact_percentiles(orders: DataFrame) -> DataFrame:
@@ -45,12 +46,16 @@ def exact_percentiles(orders: DataFrame) -> DataFrame:
 
 def estimated_quantiles(orders: DataFrame) -> DataFrame:
     """The median and tail of the lead time per `item_name`, from mergeable sketches in one pass."""
-    sketch = F.percentile_approx("seconds", list(ESTIMATED_QUANTILES.values()), SKETCH_ACCURACY)
+    merged = F.kll_merge_agg_bigint("sketch", SKETCH_SIZE)
+    quantiles = F.kll_sketch_get_quantile_bigint(merged, F.lit(list(ESTIMATED_QUANTILES.values())))
     estimates = [F.col("estimates")[place].alias(name) for place, name in enumerate(ESTIMATED_QUANTILES)]
     return (
         _with_lead_time(orders)
+        .select("item_name", "seconds", merge_group().alias("merge_group"))
+        .groupBy("item_name", "merge_group")
+        .agg(F.count("*").alias("row_count"), F.kll_sketch_agg_bigint("seconds", SKETCH_SIZE).alias("sketch"))
         .groupBy("item_name")
-        .agg(F.count("*").alias("row_count"), sketch.alias("estimates"))
+        .agg(F.sum("row_count").alias("row_count"), quantiles.alias("estimates"))
         .select("item_name", "row_count", *estimates)
     )
 

@@ -21,7 +21,7 @@ from stratamart.operators.frames import union_all
 from stratamart.operators.ranking import select_ranks
 from stratamart.operators.skew import lookup
 from stratamart.sources.extracts import read_input
-from stratamart.storage.scratch import materialized
+from stratamart.storage.scratch import materialized, materialized_if_large
 
 TRAINING_END = date(2024, 3, 18)
 
@@ -37,7 +37,9 @@ def recommend(orders: DataFrame, count: int = 10) -> DataFrame:
     bought = materialized(named.groupBy("customer_id", "item_id").agg(F.max("kind").alias("kind")), "purchases")
     shelves = materialized(_shelves(bought), "shelves")
     owned = lookup(bought.drop("kind"), shelves.select("item_id", "shelf", "place"), ["item_id"], "inner")
-    candidates = _free_places(materialized(owned.drop("item_id"), "owned"), count).join(shelves, ["shelf", "place"])
+    free = _free_places(materialized(owned.drop("item_id"), "owned"), count)
+    # Nearly every customer has the first places among their free ones, which makes those hot keys.
+    candidates = lookup(free, shelves, ["shelf", "place"], "inner")
 
     # Found on the shelf of all items, an item lacks the customer's own taste, so its greater score is the true one.
     score = F.max(F.expr(f"if(shelf = '{_ALL_ITEMS}', 0, owned * kind_share) + {SHARED_TASTE} * overall_share"))
@@ -52,14 +54,15 @@ def recommend(orders: DataFrame, count: int = 10) -> DataFrame:
 
 def _shelves(bought: DataFrame) -> DataFrame:
     """Each item on the shelf of its usual kind and on that of all items, with its `place` by buyers and its shares."""
-    items = (
+    counted = (
         bought.groupBy("item_id", "kind")
         .count()
         .groupBy("item_id")
         .agg(F.sum("count").alias("buyers"), F.expr("max(struct(count, kind)).kind AS kind"))
     )
+    items = materialized_if_large(counted, "items")
     kinds = items.groupBy("kind").agg(F.sum("buyers").alias("kind_buyers"))
-    shelved = items.join(kinds, "kind").select(
+    shelved = lookup(items, kinds, ["kind"], "inner").select(
         "item_id",
         "buyers",
         F.expr("buyers / kind_buyers AS kind_share"),

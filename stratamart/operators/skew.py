@@ -25,6 +25,8 @@ _PARTS_PER_PARTITION = 4
 _MAX_PARTS = 4096
 # A key outside the largest 256 holds under 0.4% of the rows, and takes the ordinary path.
 _MAX_HOT_KEYS = 256
+# About the square root of the number of tasks that read a very large table.
+_MERGE_GROUPS = 512
 
 
 def key_hash(keys: Sequence[str]) -> Column:
@@ -45,6 +47,11 @@ def row_salt(rows: DataFrame) -> Column:
     return F.hash(F.spark_partition_id(), *rows.columns)
 
 
+def merge_group() -> Column:
+    """A further grouping key for merging in two steps, so that no task gets a row or sketch from all others."""
+    return F.spark_partition_id() % _MERGE_GROUPS
+
+
 def sizing_sample(rows: DataFrame) -> tuple[DataFrame, int]:
     """A sample to estimate key sizes from, and the count in it below which a key is never hot."""
     min_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
@@ -92,6 +99,18 @@ def lookup(
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
     hot = {} if fits_broadcast(table) else hot_keys(rows if skewed_like is None else skewed_like, keys)
+    return salted_join(rows, table, keys, hot, how, condition)
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    hot: Mapping[int, int],
+    how: str,
+    condition: Column | None = None,
+) -> DataFrame:
+    """A `lookup` for which the `hot_keys` are known already. It works on streams too."""
     if not hot:
         return _join(rows, table, keys, how, condition)
     parts = F.coalesce(per_hot_key(keys, {key: F.lit(count) for key, count in hot.items()}), F.lit(1))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratamart.operators.frames import union_all
-from stratamart.operators.skew import lookup
+from stratamart.operators.skew import lookup, merge_group
 from stratamart.schemas import TEXT
 from stratamart.sources.extracts import read_feeds, read_input
 from stratamart.storage.scratch import materialized_if_large
@@ -19,9 +19,6 @@ HEAVY_SHARE = 0.0045
 # With this many counters, an estimate is off by less than 0.05% of the run's rows.
 SKETCH_COUNTERS = 6000
 
-# A run's sketches are merged in this many groups first, so that no task has to merge those of all the others.
-MERGE_GROUPS = 512
-
 
 def profile(rows: DataFrame) -> DataFrame:
     """Per run and column: nulls, exact distinct values, rows of the commonest one, and for text, blanks and length."""
@@ -107,7 +104,7 @@ def heavy_hitters(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         for name in columns
     ]
     return (
-        rows.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
+        rows.select("run_id", *columns, merge_group().alias("merge_group"))
         .groupBy("run_id", "merge_group")
         .agg(F.count("*").alias("row_count"), *sketches)
         .groupBy("run_id")
