@@ -41,7 +41,7 @@ RECORD_TABLES = (RUN_LOG, DQ_RESULTS, QUARANTINED_CUSTOMERS, QUARANTINED_ORDERS,
 # The load job for each way of treating late customer rows.
 LOAD_JOBS = {"keep": SalesMartJob, "ignore": ForwardOnlyJob, "weave": HistoryJob}
 
-# Each streaming job, and the input tables that it takes as fixed.
+# Each streaming job, and the input tables that it needs besides its streams.
 STREAM_JOBS = {
     "bronze": (BronzeIngest, ()),
     "sales-mart": (LiveSalesMart, ("stored_dim_customer",)),
@@ -49,7 +49,7 @@ STREAM_JOBS = {
     "orders": (OrderUpsert, ()),
     "dimension": (LiveDimension, ()),
     "message-quality": (MessageQuality, ()),
-    "orders-after-change": (OrdersAfterChange, ()),
+    "orders-after-change": (OrdersAfterChange, ("order_feed",)),
     "sessions": (LiveSessions, ()),
     "overdue": (OverdueOrders, ("etl_runs",)),
 }
@@ -236,7 +236,7 @@ def _parser() -> ArgumentParser:
     live.add_argument("job", choices=STREAM_JOBS)
     live.add_argument("--folder", required=True, help="folder of the job's progress and tables")
     live.add_argument("--landing", required=True, nargs="+", help="folder of each input stream, orders first")
-    live.add_argument("--data-dir", help="folder of the fixed input tables, for sales-mart and overdue")
+    live.add_argument("--data-dir", help="folder of the input tables that some jobs need besides their streams")
     live.add_argument("--every", help="keep running, with a batch this often, such as '1 minute' (default: catch up)")
 
     add(repair, warehouse)

@@ -9,16 +9,21 @@ from pyspark.sql.streaming import DataStreamWriter
 from stratamart.dimension.history import HISTORY_COLUMNS, rebuild
 from stratamart.dimension.versions import timed_customers
 from stratamart.functions.times import date_of
-from stratamart.schemas import CUSTOMER_FEED, DIM_CUSTOMER, LONG, TEXT, TIME, schema
+from stratamart.operators.frames import collect_control_rows, local_frame
+from stratamart.operators.skew import hot_keys, key_hash, merge_group, salted_join
+from stratamart.schemas import CUSTOMER_FEED, DIM_CUSTOMER, INT, LONG, TEXT, TIME, schema
 from stratamart.sources.extracts import read_input, read_inputs
 from stratamart.storage.folders import Folder
 from stratamart.storage.scratch import materialized_if_large, scratch_folder
+from stratamart.storage.snapshots import SnapshotTable
 from stratamart.streaming.job import StreamJob
 from stratamart.streaming.sinks import BatchLog, KeyedTable
 
 PLACED_ORDER = schema(order_id=TEXT, customer_id=LONG, datetime_order_placed=TIME)
 MATCH = schema(PLACED_ORDER, datetime_updated=TIME)
 
+_HOT_KEY = schema(key_hash=LONG, parts=INT)
+
 
 class LiveDimension(StreamJob):
     """Keeps the type 2 dimension from a stream of customer rows in any order.
@@ -49,30 +54,49 @@ class OrdersAfterChange(StreamJob):
     """Appends each order that was placed within 24 hours after an update of its customer, once per such update.
 
     It takes a stream of orders and one of customers; either side may come first. The day is part of the join key, so
-    a busy customer's rows spread over tasks and an order meets only the updates of its own day and the day before.
+    an order meets only the updates of its own day and the day before. The customers who stand out in `typical_orders`
+    are salted as well. Spark's state is laid out by that choice, so it is made before the first start and then kept.
     """
 
     inputs = (PLACED_ORDER, schema(id=LONG, datetime_updated=TIME))
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, typical_orders: DataFrame):
         super().__init__(folder)
         self.matches = (folder / "matches").create()
+        stored = SnapshotTable(folder / "hot_customers", _HOT_KEY)
+        if not self.progress.exists() and (found := hot_keys(typical_orders, ["customer_id"])):
+            stored.write(local_frame(self.spark, [dict(zip(_HOT_KEY.names, key)) for key in found.items()], _HOT_KEY))
+        self.hot_customers = dict(collect_control_rows(stored.read()))
 
     def writer(self, orders: DataFrame, customers: DataFrame) -> DataStreamWriter:
-        placed = orders.select(*PLACED_ORDER.names).dropna().distinct()
+        placed = self._distinct(orders.select(*PLACED_ORDER.names).dropna())
         updated = customers.selectExpr("id AS customer_id", "datetime_updated").dropna().distinct()
         days_in_reach = F.array(date_of("datetime_updated"), date_of("datetime_updated") + 1)
-        matches = (
-            placed.withColumn("day", date_of("datetime_order_placed"))
-            .join(updated.withColumn("day", F.explode(days_in_reach)), ["customer_id", "day"])
-            .where("datetime_order_placed >= datetime_updated")
-            .where("datetime_order_placed < datetime_updated + INTERVAL 24 HOURS")
+        is_soon_after = F.expr(
+            "placed_day = reached_day AND datetime_order_placed >= datetime_updated "
+            "AND datetime_order_placed < datetime_updated + INTERVAL 24 HOURS"
+        )
+        matches = salted_join(
+            placed.withColumn("placed_day", date_of("datetime_order_placed")),
+            updated.withColumn("reached_day", F.explode(days_in_reach)),
+            ["customer_id"],
+            self.hot_customers,
+            "inner",
+            is_soon_after,
         )
         return matches.select(*MATCH.names).writeStream.format("parquet").option("path", self.matches.path)
 
     def read(self) -> DataFrame:
         return self.matches.read(MATCH)
 
+    def _distinct(self, orders: DataFrame) -> DataFrame:
+        """A stream folds no copies before the shuffle, so those of hot customers are first dropped in many groups."""
+        if not self.hot_customers:
+            return orders.distinct()
+        is_hot = key_hash(["customer_id"]).isin(*self.hot_customers)
+        thinned = orders.where(is_hot).withColumn("merge_group", merge_group()).distinct().drop("merge_group")
+        return thinned.union(orders.where(~is_hot)).distinct()
+
 
 def stream_scd2_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the customer feed into an empty dimension, and return its history."""
@@ -81,5 +105,5 @@ def stream_scd2_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_orders_after_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both feeds, and return the orders placed within a day after their customer's record was updated."""
-    feeds = read_inputs(spark, data_dir, "order_feed", "customer_feed")
-    return OrdersAfterChange(scratch_folder(spark, "matches")).replay(*feeds)
+    orders, customers = read_inputs(spark, data_dir, "order_feed", "customer_feed")
+    return OrdersAfterChange(scratch_folder(spark, "matches"), typical_orders=orders).replay(orders, customers)

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from stratamart.operators.frames import in_parallel
+from stratamart.operators.sizes import input_bytes
 from stratamart.sources.extracts import conform
 from stratamart.sources.landing import TableReplay, read_landing
 from stratamart.storage.folders import Folder
@@ -30,6 +31,10 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A replay gets one state partition for this much input, at least one per core and at most what the session sets.
+_INPUT_PER_STATE_PARTITION = 32 * 2**20
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class StreamJob(ABC):
     """A streaming query whose progress and tables lie in `folder`. It can stop anywhere and be started again.
@@ -43,6 +48,7 @@ class StreamJob(ABC):
     def __init__(self, folder: Folder):
         self.spark = folder.spark
         self.folder = folder
+        self.progress = folder / "progress"
 
     @abstractmethod
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
@@ -57,39 +63,51 @@ class StreamJob(ABC):
         folders = zip(landing_paths, self.inputs, strict=True)
         return [read_landing(self.spark, path, declared) for path, declared in folders]
 
-    def start(self, *streams: DataFrame, **trigger: Any) -> StreamingQuery:
-        """Start, or resume from the saved progress. `trigger` is as for Spark, such as `processingTime="1 minute"`."""
-        writer = self.writer(*streams).option("checkpointLocation", (self.folder / "progress").path)
-        with _unless_set(self.spark, STATE_SETTINGS):
+    def start(self, *streams: DataFrame, state_partitions: int | None = None, **trigger: Any) -> StreamingQuery:
+        """Start, or resume from the saved progress. `trigger` is as for Spark, such as `processingTime="1 minute"`.
+
+        `state_partitions`, by default the session's shuffle partitions, is fixed for good at the first start.
+        """
+        settings = {key: value for key, value in STATE_SETTINGS.items() if self.spark.conf.get(key, None) is None}
+        if state_partitions:
+            settings[_PARTITIONS] = str(state_partitions)
+        writer = self.writer(*streams).option("checkpointLocation", self.progress.path)
+        with _temporarily(self.spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self, *streams: DataFrame) -> None:
+    def catch_up(self, *streams: DataFrame, state_partitions: int | None = None) -> None:
         """Process what has landed since the last time, and stop."""
-        self.start(*streams, availableNow=True).awaitTermination()
+        self.start(*streams, state_partitions=state_partitions, availableNow=True).awaitTermination()
 
     def replay(self, *tables: DataFrame, deliveries: int = 2) -> DataFrame:
         """Stream whole tables through the job, which stops after each delivery and resumes for the next."""
+        needed = sum(map(input_bytes, tables)) // _INPUT_PER_STATE_PARTITION
+        partitions = min(max(needed, self.spark.sparkContext.defaultParallelism), int(self.spark.conf.get(_PARTITIONS)))
         with shared_folder(self.spark).temporary_child("landing") as landing:
             staging = [
                 partial(TableReplay, conform(rows, declared), landing / f"table-{place}", deliveries)
                 for place, (rows, declared) in enumerate(zip(tables, self.inputs, strict=True))
             ]
             replays = in_parallel(self.spark, staging)
+            streams = self.streams_from(*(replay.landing.path for replay in replays))
             for number in range(deliveries):
                 for replay in replays:
                     replay.deliver(number)
-                self.catch_up(*self.streams_from(*(replay.landing.path for replay in replays)))
+                self.catch_up(*streams, state_partitions=partitions)
         return self.read()
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, for the moment in which a starting query copies them."""
-    added = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in added:
-        spark.conf.set(key, settings[key])
+def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the moment in which a starting query copies them from the session."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in added:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -10,7 +10,7 @@ import pytest
 from stratamart.operators.frames import local_frame
 from stratamart.queries import statement_of
 from stratamart.schemas import LONG, ORDER_FEED, schema
-from stratamart.sources.extracts import read_input
+from stratamart.sources.extracts import read_input, read_inputs
 from stratamart.sources.landing import TableReplay, read_landing
 from stratamart.streaming.customers import (
     LiveDimension,
@@ -100,7 +100,7 @@ def test_repeated_batches_double_no_message(spark, folder, messy_dir):
         (stream_order_upsert, OrderUpsert, [], ["order_feed"]),
         (stream_order_sessions, LiveSessions, [], ["order_feed"]),
         (stream_overdue_orders, OverdueOrders, ["etl_runs"], ["order_feed"]),
-        (stream_orders_after_change, OrdersAfterChange, [], ["order_feed", "customer_feed"]),
+        (stream_orders_after_change, OrdersAfterChange, ["order_feed"], ["order_feed", "customer_feed"]),
     ],
 )
 def test_repeated_batches_leave_the_same_table(spark, folder, messy_dir, query, kind, fixed, streamed):
@@ -116,6 +116,18 @@ def test_repeated_batches_leave_the_same_dimension_and_quarantine(folder, messy_
     assert_same_rows(job.quarantine.read().drop("batch_id"), unusable)
 
 
+def test_join_keeps_its_hot_customers_when_it_is_started_again(spark, folder, messy_dir, as_if_large):
+    orders, customers = read_inputs(spark, messy_dir, "order_feed", "customer_feed")
+    order_landing, customer_landing = (folder / "orders").create(), (folder / "customers").create()
+    for rows, landing, typical in [(orders, order_landing, orders), (customers, customer_landing, orders.limit(0))]:
+        (landing / "all").write(rows)
+        job = OrdersAfterChange(folder / "job", typical)
+        assert job.hot_customers
+        job.catch_up(*job.streams_from(order_landing.path, customer_landing.path), state_partitions=3)
+    assert_matches_sql(job.read().toArrow(), messy_dir, statement_of(stream_orders_after_change))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_running_job_picks_up_files_of_any_age_in_batches_of_bounded_size(spark, folder, messy_dir):
     landing, job = (folder / "landing").create(), OrderUpsert(folder / "job")
     read_input(spark, messy_dir, "order_feed").repartition(3).write.parquet((folder / "extracts").path)
