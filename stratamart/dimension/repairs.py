@@ -14,8 +14,8 @@ from stratamart.sources.extracts import read_input, read_inputs, run_ids_of
 from stratamart.storage.scratch import materialized
 from stratamart.storage.warehouse import DIM_CUSTOMER, FCT_ORDERS, Warehouse
 
-# The offsets from UTC that a time zone can have, in minutes.
-ZONE_OFFSETS = range(-12 * 60, 14 * 60 + 1, 15)
+# The offsets from UTC that time zones have, in minutes: all whole hours, and the few that lie between.
+ZONE_OFFSETS = [*range(-720, 841, 60), -570, -210, -150, 210, 270, 330, 345, 390, 525, 570, 630, 765, 825]
 
 
 def close_surplus_versions(dimension: DataFrame) -> DataFrame:
@@ -43,13 +43,12 @@ def keys_from_other_zones(dimension: DataFrame) -> DataFrame:
 
     version = F.struct("id", "valid_from")
     owners = dimension.groupBy("customer_sur_id").agg(F.min(version).alias("owner"), F.max(version).alias("last_owner"))
-    offsets = F.sequence(*map(F.lit, (ZONE_OFFSETS[0], ZONE_OFFSETS[-1], ZONE_OFFSETS.step)))
     return (
         owners.where("owner = last_owner")
         .select("customer_sur_id", "owner.*")
         .withColumn("new_sur_id", version_key("id", "valid_from"))
         .where("customer_sur_id != new_sur_id")
-        .withColumn("zone_offset_minutes", F.explode(F.filter(offsets, gives_key)))
+        .withColumn("zone_offset_minutes", F.explode(F.filter(F.lit(ZONE_OFFSETS), gives_key)))
         .join(owners.selectExpr("customer_sur_id AS new_sur_id"), "new_sur_id", "anti")
     )
 
