@@ -49,7 +49,7 @@ STREAM_JOBS = {
     "orders": (OrderUpsert, ()),
     "dimension": (LiveDimension, ()),
     "message-quality": (MessageQuality, ()),
-    "orders-after-change": (OrdersAfterChange, ("order_feed",)),
+    "orders-after-change": (OrdersAfterChange, ("order_feed", "customer_feed")),
     "sessions": (LiveSessions, ()),
     "overdue": (OverdueOrders, ("etl_runs",)),
 }

@@ -10,7 +10,7 @@ from stratamart.functions.keys import version_key
 from stratamart.operators.frames import union_all
 from stratamart.operators.skew import lookup
 from stratamart.operators.timeline import Timeline
-from stratamart.operators.upsert import MergeConflict
+from stratamart.operators.upsert import MergeConflict, refuse_conflicts, repeated_keys
 from stratamart.schemas import DIM_CUSTOMER
 from stratamart.sources.extracts import read_inputs
 from stratamart.storage.scratch import materialized_if_large
@@ -35,10 +35,10 @@ def change_set(customers: DataFrame, dimension: DataFrame) -> DataFrame:
     return close_where(changes, F.expr("change_kind = 'closed'"))
 
 
-def refuse_double_closing(customers: DataFrame, dimension: DataFrame) -> None:
-    """Raise `MergeConflict` if two customer rows would close the same open version.
+def refuse_conflicting_rows(customers: DataFrame, dimension: DataFrame) -> None:
+    """Raise `MergeConflict` if two customer rows would close, or overwrite, the same stored version.
 
-    Merging their change set would fail too, but that set can be as large as a customer's rows times their open
+    Merging their change set would fail too, but building it can take as long as a customer's rows times their open
     versions. Here each row is compared with the customer's oldest open version only.
     """
     keyed = open_versions(dimension).where("customer_sur_id IS NOT NULL")
@@ -48,6 +48,7 @@ def refuse_double_closing(customers: DataFrame, dimension: DataFrame) -> None:
     example = closing.groupBy("id").agg(F.count("*").alias("closings")).where("closings > 1").first()
     if example is not None:
         raise MergeConflict(f"{example.closings} rows would close the same version of customer {example.id}")
+    refuse_conflicts(dimension, repeated_keys(as_open_versions(customers), ["customer_sur_id"]))
 
 
 def repeated_change_keys(customers: DataFrame, dimension: DataFrame) -> DataFrame:

@@ -14,15 +14,14 @@ class MergeConflict(Exception):
     """Two source rows match one target row, so the outcome of the merge would be arbitrary."""
 
 
-def refuse_conflicts(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> None:
-    """Raise `MergeConflict` if the source repeats a key that the target has. Other repeats are allowed.
+def repeated_keys(source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys without a null that the source has more than once."""
+    return source.dropna(subset=list(keys)).groupBy(*keys).count().where("count > 1").drop("count")
 
-    The target is read only if the source repeats any key at all.
-    """
-    repeated = source.dropna(subset=list(keys)).groupBy(*keys).count().where("count > 1").drop("count")
-    if repeated.isEmpty():
-        return
-    example = lookup(target.select(*keys), repeated, keys, "semi").first()
+
+def refuse_conflicts(target: DataFrame, repeated: DataFrame) -> None:
+    """Raise `MergeConflict` if the target has one of a source's `repeated_keys`. Other repeats are allowed."""
+    example = lookup(target.select(*repeated.columns), repeated, repeated.columns, "semi").first()
     if example is not None:
         raise MergeConflict(f"Several source rows match the target row with {example.asDict()}")
 
@@ -33,19 +32,24 @@ def upsert(
     keys: Sequence[str],
     action_column: str | None = None,
     *,
+    has_repeats: bool = False,
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Overwrite every target row that has a source row's key with that row, and add the other source rows.
 
-    A key with a null in it matches nothing. Source columns that the target lacks are dropped. The source is read
-    twice and must be free of conflicts, see `refuse_conflicts`. `action_column`, if given, is set to 'updated',
-    'inserted' or 'kept'. If the target is costly to compute, pass a stored table with the same keys as `keys_like`.
+    A key with a null in it matches nothing. Source columns that the target lacks are dropped. `action_column`, if
+    given, is set to 'updated', 'inserted' or 'kept'.
+
+    The source is read twice and must be free of conflicts. If it `has_repeats` of other keys, they are folded on
+    their way to the target's rows. If the target is costly to compute, pass a stored table with the same keys as
+    `keys_like`.
     """
     columns = [name for name in target.columns if name != action_column]
     row = F.struct(*columns)
     incoming = source.select(*keys, row.alias("_incoming"))
     target_keys = (target if keys_like is None else keys_like).select(*keys)
-    existing = lookup(target, incoming, keys, skewed_like=target_keys).select(
+    updates = incoming.dropDuplicates(list(keys)) if has_repeats else incoming
+    existing = lookup(target, updates, keys, skewed_like=target_keys).select(
         F.coalesce("_incoming", row).alias("_row"), F.expr("if(_incoming IS NULL, 'kept', 'updated') AS _action")
     )
     added = lookup(incoming, target_keys.distinct(), keys, "anti").select("_incoming", F.lit("inserted"))

@@ -102,6 +102,10 @@ class Load:
             return PUBLISHED
         return failure.dataset if isinstance(failure, InvalidData) else "merge"
 
+    def check(self, layer: Layer) -> None:
+        """Run the suites of all datasets on the rows of each live run, and end the runs that fail any."""
+        self.failures.update(self.gate.check(layer, self.live_runs))
+
     def admit(self, datasets: Sequence[Dataset]) -> Layer:
         """Validate stored rows where they lie, and copy those of the runs that pass all suites. Returns the copies."""
         self._validate(datasets, drafts={})
@@ -176,7 +180,7 @@ class Load:
     def _validate(self, datasets: Sequence[Dataset], drafts: Mapping[str, Draft]) -> None:
         waiting = {dataset.table.name: dataset.rows for dataset in datasets if not dataset.published}
         written = {name: draft.read() for name, draft in drafts.items() if self.gate.guards(name)}
-        self.failures.update(self.gate.check(waiting | written, self.live_runs))
+        self.check(waiting | written)
 
     def _publish(self, datasets: Sequence[Dataset], drafts: Mapping[str, Draft]) -> Layer:
         layer = {dataset.table.name: dataset.rows for dataset in datasets if dataset.published}

@@ -5,18 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratamart.dimension.changes import change_set, refuse_double_closing
+from stratamart.dimension.changes import change_set, refuse_conflicting_rows
 from stratamart.dimension.merges import merge_ignoring_late
+from stratamart.dimension.versions import open_versions
 from stratamart.facts.keys import key_to_open_versions
 from stratamart.marts.sales import count_by_version_state
+from stratamart.operators.skew import lookup
 from stratamart.plans.load import RUN_LOG, Dataset, Layer, Load, of_run, require
 from stratamart.plans.template import LayeredJob
 from stratamart.quality.gate import LAYER_RULES
+from stratamart.quality.rules import COPIES
 from stratamart.schemas import CUSTOMER_FEED, ORDER_FEED, SALES
 from stratamart.sources.extracts import conform, read_feeds, read_inputs, run_ids_of
 from stratamart.storage.snapshots import Audit, SnapshotTable
 from stratamart.storage.warehouse import CUSTOMER, DIM_CUSTOMER, FCT_ORDERS, ORDERS, SALES_MART, Warehouse
 
+# With up to this many open versions per customer, facts are simply written and then validated.
+FEW_OPEN_VERSIONS = 4
+
 
 class SalesMartJob(LayeredJob):
     """Loads extracts whose rows carry the id of their run.
@@ -42,6 +48,7 @@ class SalesMartJob(LayeredJob):
     def build_silver(self, load: Load, bronze: Layer) -> list[Dataset]:
         customers, orders = require(bronze, CUSTOMER, ORDERS)
         dimension = self.build_dimension(load, customers, orders)
+        _check_facts_before_multiplying(load, orders, dimension.rows)
         return [dimension, Dataset(FCT_ORDERS, key_to_open_versions(orders, dimension.rows, within=["run_id"]))]
 
     def build_dimension(self, load: Load, customers: DataFrame, orders: DataFrame) -> Dataset:
@@ -51,7 +58,7 @@ class SalesMartJob(LayeredJob):
         def merge_run(table: SnapshotTable, run_id: str, audit: Audit) -> DataFrame:
             batch = of_run(customers, run_id)
             if run_id in runs_with_repeats:
-                refuse_double_closing(batch, table.read())
+                refuse_conflicting_rows(batch, table.read())
             return table.merge(lambda dimension: change_set(batch, dimension), ["customer_sur_id"], run_id, audit)
 
         return load.advance(DIM_CUSTOMER, merge_run)
@@ -76,6 +83,14 @@ class ForwardOnlyJob(SalesMartJob):
         return load.advance(DIM_CUSTOMER, merge_run)
 
 
+def _check_facts_before_multiplying(load: Load, orders: DataFrame, dimension: DataFrame) -> None:
+    """If a customer has many open versions, validate the facts by counting first, so that no flood is written."""
+    versions = open_versions(dimension).groupBy("run_id", F.col("id").alias("customer_id"))
+    counted = versions.agg(F.count("*").alias(COPIES), F.max("customer_sur_id").alias("customer_sur_id"))
+    if load.gate.guards(FCT_ORDERS.name) and not counted.where(F.col(COPIES) > FEW_OPEN_VERSIONS).isEmpty():
+        load.check({FCT_ORDERS.name: lookup(orders, counted, ["run_id", "customer_id"]).fillna(1, [COPIES])})
+
+
 def load_run(spark: SparkSession, data_dir: str, storage_path: str, database: str, run_id: str) -> None:
     """What a scheduler calls: load one run of a folder's extracts, and raise if a gate or the merge stops it."""
     SalesMartJob(Warehouse(spark, storage_path, database), *read_feeds(spark, data_dir)).run(run_id)

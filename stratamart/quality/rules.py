@@ -30,6 +30,9 @@ RESULT = schema(
 # The run id under which a table is reported when it is checked whole.
 WHOLE_TABLE = "all"
 
+# In a table that has this column, each row stands for that many equal ones.
+COPIES = "_copies"
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -82,7 +85,7 @@ def batch_of(suite: str, checked_whole: Collection[str]) -> Column:
 
 def value_counts(rows: DataFrame, batch: Column, column: str) -> DataFrame:
     """The number of `copies` of each `value` of a column, null included, per batch."""
-    return rows.groupBy(batch, F.col(sql_name(column)).alias("value")).agg(F.expr("count(*) AS copies"))
+    return rows.groupBy(batch, F.col(sql_name(column)).alias("value")).agg(F.sum(_weight(rows)).alias("copies"))
 
 
 def _evaluate_suite(rows: DataFrame, batch: Column, rules: Sequence[Rule]) -> Iterator[DataFrame]:
@@ -97,9 +100,14 @@ def _evaluate_suite(rows: DataFrame, batch: Column, rules: Sequence[Rule]) -> It
 
     other_rules = [rule for rule in rules if rule.checked_column not in unique_columns]
     if other_rules:
-        nulls = [F.count_if(F.isnull(sql_name(rule.checked_column))) for rule in other_rules]
+        weight = _weight(rows)
+        nulls = [F.sum(F.when(F.isnull(sql_name(rule.checked_column)), weight).otherwise(0)) for rule in other_rules]
         results = [_result(rule, missing, missing) for rule, missing in zip(other_rules, nulls)]
-        yield _per_batch(rows.groupBy(batch), F.count("*"), results)
+        yield _per_batch(rows.groupBy(batch), F.sum(weight), results)
+
+
+def _weight(rows: DataFrame) -> Column:
+    return F.col(COPIES) if COPIES in rows.columns else F.lit(1)
 
 
 def _result(rule: Rule, missing: Column, unexpected: Column) -> Column:

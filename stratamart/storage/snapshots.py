@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from stratamart.functions.quoting import sql_text
 from stratamart.operators.frames import local_frame
-from stratamart.operators.upsert import refuse_conflicts, upsert
+from stratamart.operators.upsert import refuse_conflicts, repeated_keys, upsert
 from stratamart.storage.folders import Folder
 
 logger = logging.getLogger(__name__)
@@ -113,11 +113,13 @@ class SnapshotTable:
 
             def merged(current: DataFrame) -> DataFrame:
                 rows = source(current) if callable(source) else source
-                # A first load has nothing to match, and so reads its source only once.
-                if self.latest() != _EMPTY:
-                    cached.callback(rows.persist().unpersist)
-                    refuse_conflicts(current, rows, keys)
-                return upsert(current, rows, keys, action_column)
+                if self.latest() == _EMPTY:
+                    return upsert(current, rows, keys, action_column)
+                cached.callback(rows.persist().unpersist)
+                repeated = repeated_keys(rows, keys)
+                if has_repeats := not repeated.isEmpty():
+                    refuse_conflicts(current, repeated)
+                return upsert(current, rows, keys, action_column, has_repeats=has_repeats)
 
             return self.update(merged, label, audit)
 

@@ -54,23 +54,24 @@ class OrdersAfterChange(StreamJob):
     """Appends each order that was placed within 24 hours after an update of its customer, once per such update.
 
     It takes a stream of orders and one of customers; either side may come first. The day is part of the join key, so
-    an order meets only the updates of its own day and the day before. The customers who stand out in `typical_orders`
+    an order meets only the updates of its own day and the day before. The customers who stand out in typical extracts
     are salted as well. Spark's state is laid out by that choice, so it is made before the first start and then kept.
     """
 
     inputs = (PLACED_ORDER, schema(id=LONG, datetime_updated=TIME))
 
-    def __init__(self, folder: Folder, typical_orders: DataFrame):
+    def __init__(self, folder: Folder, typical_orders: DataFrame, typical_customers: DataFrame):
         super().__init__(folder)
         self.matches = (folder / "matches").create()
         stored = SnapshotTable(folder / "hot_customers", _HOT_KEY)
-        if not self.progress.exists() and (found := hot_keys(typical_orders, ["customer_id"])):
+        typical = typical_orders.select("customer_id").union(typical_customers.select("id")).dropna()
+        if not self.progress.exists() and (found := hot_keys(typical, ["customer_id"])):
             stored.write(local_frame(self.spark, [dict(zip(_HOT_KEY.names, key)) for key in found.items()], _HOT_KEY))
         self.hot_customers = dict(collect_control_rows(stored.read()))
 
     def writer(self, orders: DataFrame, customers: DataFrame) -> DataStreamWriter:
         placed = self._distinct(orders.select(*PLACED_ORDER.names).dropna())
-        updated = customers.selectExpr("id AS customer_id", "datetime_updated").dropna().distinct()
+        updated = self._distinct(customers.selectExpr("id AS customer_id", "datetime_updated").dropna())
         days_in_reach = F.array(date_of("datetime_updated"), date_of("datetime_updated") + 1)
         is_soon_after = F.expr(
             "placed_day = reached_day AND datetime_order_placed >= datetime_updated "
@@ -89,13 +90,13 @@ class OrdersAfterChange(StreamJob):
     def read(self) -> DataFrame:
         return self.matches.read(MATCH)
 
-    def _distinct(self, orders: DataFrame) -> DataFrame:
+    def _distinct(self, rows: DataFrame) -> DataFrame:
         """A stream folds no copies before the shuffle, so those of hot customers are first dropped in many groups."""
         if not self.hot_customers:
-            return orders.distinct()
+            return rows.distinct()
         is_hot = key_hash(["customer_id"]).isin(*self.hot_customers)
-        thinned = orders.where(is_hot).withColumn("merge_group", merge_group()).distinct().drop("merge_group")
-        return thinned.union(orders.where(~is_hot)).distinct()
+        thinned = rows.where(is_hot).withColumn("merge_group", merge_group()).distinct().drop("merge_group")
+        return thinned.union(rows.where(~is_hot)).distinct()
 
 
 def stream_scd2_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,5 +106,5 @@ def stream_scd2_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_orders_after_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both feeds, and return the orders placed within a day after their customer's record was updated."""
-    orders, customers = read_inputs(spark, data_dir, "order_feed", "customer_feed")
-    return OrdersAfterChange(scratch_folder(spark, "matches"), typical_orders=orders).replay(orders, customers)
+    feeds = read_inputs(spark, data_dir, "order_feed", "customer_feed")
+    return OrdersAfterChange(scratch_folder(spark, "matches"), *feeds).replay(*feeds)

@@ -154,6 +154,17 @@ def test_facts_that_fail_their_suite_never_replace_the_published_ones(spark, war
     assert [row.order_id for row in spark.table(warehouse.table(FCT_ORDERS).name).collect()] == ["a"]
 
 
+def test_flood_of_copies_stops_its_runs_without_being_multiplied(spark, warehouse):
+    def flood(rows, columns):
+        copy = F.explode(F.sequence(F.lit(1), F.lit(100_000))).alias("copy")
+        return local_frame(spark, rows, columns).select("*", copy)
+
+    customers = flood([customer("r1", 1, 1), customer("r2", 1, 1)], CUSTOMER_FEED)
+    orders = flood([order("r1", None, 1)], ORDER_FEED).withColumn("order_id", F.col("copy").cast("string"))
+    assert SalesMartJob(warehouse, customers, orders).backfill(["r1", "r2"]) == {"r1": "fct_orders", "r2": "merge"}
+    assert latest_results(warehouse).select("suite", "unexpected_count").collect() == [("fct_orders", 10**10)]
+
+
 def test_entry_point_for_one_run_needs_only_path_database_and_run_id(spark, tmp_path, every_outcome_dir):
     with pytest.raises(InvalidData, match="sales_mart"):
         load_run(spark, every_outcome_dir, str(tmp_path), "one_run", "r01")

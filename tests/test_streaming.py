@@ -36,6 +36,8 @@ from stratamart.streaming.sinks import KeyedTable
 from tests.brute_force import message_windows
 from tests.support import assert_matches_sql, assert_same_rows, read_records, runs
 
+FEEDS = ["order_feed", "customer_feed"]
+
 
 def replay_with_crashes(job, data_dir, *names):
     """Stream tables in two deliveries. After each, act as if the job had died between its writes and its commit."""
@@ -100,7 +102,7 @@ def test_repeated_batches_double_no_message(spark, folder, messy_dir):
         (stream_order_upsert, OrderUpsert, [], ["order_feed"]),
         (stream_order_sessions, LiveSessions, [], ["order_feed"]),
         (stream_overdue_orders, OverdueOrders, ["etl_runs"], ["order_feed"]),
-        (stream_orders_after_change, OrdersAfterChange, ["order_feed"], ["order_feed", "customer_feed"]),
+        (stream_orders_after_change, OrdersAfterChange, FEEDS, FEEDS),
     ],
 )
 def test_repeated_batches_leave_the_same_table(spark, folder, messy_dir, query, kind, fixed, streamed):
@@ -117,11 +119,11 @@ def test_repeated_batches_leave_the_same_dimension_and_quarantine(folder, messy_
 
 
 def test_join_keeps_its_hot_customers_when_it_is_started_again(spark, folder, messy_dir, as_if_large):
-    orders, customers = read_inputs(spark, messy_dir, "order_feed", "customer_feed")
+    orders, customers = read_inputs(spark, messy_dir, *FEEDS)
     order_landing, customer_landing = (folder / "orders").create(), (folder / "customers").create()
     for rows, landing, typical in [(orders, order_landing, orders), (customers, customer_landing, orders.limit(0))]:
         (landing / "all").write(rows)
-        job = OrdersAfterChange(folder / "job", typical)
+        job = OrdersAfterChange(folder / "job", typical, customers.limit(0))
         assert job.hot_customers
         job.catch_up(*job.streams_from(order_landing.path, customer_landing.path), state_partitions=3)
     assert_matches_sql(job.read().toArrow(), messy_dir, statement_of(stream_orders_after_change))
