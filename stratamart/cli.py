@@ -18,7 +18,7 @@ from stratamart.plans.catch_up import QUARANTINED_CUSTOMERS, QUARANTINED_ORDERS,
 from stratamart.plans.history import HistoryJob
 from stratamart.plans.housekeeping import row_counts
 from stratamart.plans.load import PUBLISHED, RUN_LOG
-from stratamart.plans.sales_mart import ForwardOnlyJob, SalesMartJob
+from stratamart.plans.sales_mart import ForwardOnlyJob, SalesMartJob, roll_back
 from stratamart.quality.gate import InvalidData
 from stratamart.quality.results import DQ_RESULTS, latest_results
 from stratamart.queries import all_queries
@@ -88,6 +88,11 @@ def backfill(options: Namespace) -> int:
     return int(any(outcome != PUBLISHED for outcome in outcomes.values()))
 
 
+def rollback(options: Namespace) -> None:
+    """Take the last gated run out of all layers again, with its changes to the dimension."""
+    roll_back(_warehouse(options), options.run_id)
+
+
 def catch_up(options: Namespace) -> None:
     """Load all extracts as one run, setting bad rows aside."""
     CatchUpJob(_warehouse(options), *read_feeds(_session(), options.data_dir)).run(options.run_id)
@@ -226,6 +231,7 @@ def _parser() -> ArgumentParser:
     add(adopt, warehouse, extracts)
     add(run, warehouse, extracts, loading).add_argument("--run-id", required=True, help="the run whose rows to load")
     add(backfill, warehouse, extracts, loading)
+    add(rollback, warehouse).add_argument("--run-id", required=True, help="the run to take out")
     add(catch_up, warehouse, extracts, timed)
 
     sizes = add(demo, warehouse, timed)

@@ -58,7 +58,7 @@ def change_log(customers: DataFrame) -> DataFrame:
 
 
 def customer_version_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A table with one raw row per customer and update time, as the last run to send it had it."""
+    """Keep one raw row per customer and update time, as the last run had it, to rebuild histories from."""
     table = Warehouse.scratch(spark).table(CUSTOMER_VERSIONS)
     return upsert_runs(table, read_input(spark, data_dir, "customer_feed"), ["id", "datetime_updated"])
 

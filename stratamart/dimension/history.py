@@ -107,16 +107,19 @@ def fold_unchanged(dimension: DataFrame) -> DataFrame:
 
 
 def scd2_history_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild and publish the whole history from the stored dimension and the feed, which wins at equal times."""
+    """Rebuild the whole history from stored and extracted versions, which mends gaps and places late rows.
+
+    At equal times the feed wins. Returns the published dimension.
+    """
     rebuilt = rebuild(*read_inputs(spark, data_dir, "stored_dim_customer", "customer_feed"), ["from_feed", "run_id"])
     return Warehouse.scratch(spark).table(DIM_CUSTOMER).write(rebuilt).select(*HISTORY_COLUMNS)
 
 
 def dim_customer_run_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the dimension as merging the feed's runs one by one into an empty one would have left it."""
+    """Restore the dimension from the extracts alone, exactly as merging them run by run would have left it."""
     return Warehouse.scratch(spark).table(DIM_CUSTOMER).write(replay(read_input(spark, data_dir, "customer_feed")))
 
 
 def scd2_compact_unchanged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored dimension with the versions that changed nothing folded into their predecessors."""
+    """Shrink the stored dimension by folding the versions that changed nothing into their predecessors."""
     return fold_unchanged(read_input(spark, data_dir, "stored_dim_customer"))

@@ -39,5 +39,5 @@ def identity_clusters(*tables: DataFrame) -> DataFrame:
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster the ids of the feed and the stored dimension by shared name and state."""
+    """Group the ids that seem to be one person, by the names and states that they have ever shared."""
     return identity_clusters(*read_inputs(spark, data_dir, "customer_feed", "stored_dim_customer"))

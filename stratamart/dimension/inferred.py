@@ -52,6 +52,6 @@ def inferred_members(orders: DataFrame, customers: DataFrame, dimension: DataFra
 
 
 def dim_inferred_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish placeholder members for the feed's early orders, and return them."""
+    """Publish placeholders for the customers whose orders came before they did, so that no order lacks one."""
     members = inferred_members(*read_inputs(spark, data_dir, "order_feed", "customer_feed", "stored_dim_customer"))
     return Warehouse.scratch(spark).table(INFERRED_MEMBERS).write(members)

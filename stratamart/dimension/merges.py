@@ -77,6 +77,33 @@ def located_versions(dimension: DataFrame) -> DataFrame:
     return greatest_per_key(usable, ["id"])
 
 
+def effects(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The versions that differ between two states of the dimension in more than their run id, and how.
+
+    `effect` is 'inserted', 'removed', 'closed', 'reopened' or, if none of these applies, 'rewritten'.
+    """
+    sides = [before.withColumn("is_before", F.lit(True)), after.withColumn("is_before", F.lit(False))]
+    effect = """
+        CASE WHEN rows_before = 0 THEN 'inserted' WHEN rows_after = 0 THEN 'removed'
+             WHEN opened < 0 THEN 'closed' WHEN opened > 0 THEN 'reopened' ELSE 'rewritten'
+        END AS effect
+    """
+    return (
+        union_all(sides)
+        .groupBy(*before.drop("run_id").columns)
+        .agg(F.expr("count_if(is_before) AS old"), F.expr("count_if(NOT is_before) AS new"))
+        .groupBy("id", "customer_sur_id")
+        .agg(
+            F.expr("sum(old) AS rows_before"),
+            F.expr("sum(new) AS rows_after"),
+            F.expr("sum(if(is_current, new - old, 0)) AS opened"),
+            F.expr("bool_or(old != new) AS differs"),
+        )
+        .where("differs")
+        .selectExpr("id", "customer_sur_id", effect, "rows_before", "rows_after")
+    )
+
+
 def publish_merge(warehouse: Warehouse, merge: Merge, customers: DataFrame, run_id: str) -> DataFrame:
     """Merge rows into the warehouse's dimension and return it as read back.
 
@@ -109,10 +136,16 @@ def _merge_feed(spark: SparkSession, data_dir: str, merge: Merge) -> DataFrame:
 
 
 def dim_customer_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored dimension after merging the newest extracted row of each customer into it."""
+    """Bring the stored dimension up to date with each customer's newest extracted row, and return it."""
     return _merge_feed(spark, data_dir, merge_newest)
 
 
+def dim_merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What merging the newest extracted rows would do to each stored version, to look at before it is published."""
+    dimension, customers = read_inputs(spark, data_dir, "stored_dim_customer", "customer_feed")
+    return effects(dimension, merge_newest(dimension, customers))
+
+
 def scd2_merge_ignore_late(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored dimension after chaining all newer extracted versions onto it."""
+    """Chain all newer extracted versions onto the stored dimension, so that none is skipped, and return it."""
     return _merge_feed(spark, data_dir, merge_ignoring_late)

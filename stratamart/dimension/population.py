@@ -122,7 +122,7 @@ def _flows(dimension: DataFrame, states: DataFrame, start: date, end: date) -> D
 
 
 def _in_known_states(rows: DataFrame, states: DataFrame) -> DataFrame:
-    return lookup(rows, states.select("state_id"), ["state_id"], "semi")
+    return lookup(rows, states, ["state_id"], "semi")
 
 
 def customers_by_state_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,12 +131,12 @@ def customers_by_state_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_state_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Moves from state to state over all stored and extracted versions."""
+    """How often customers moved from one state to another, over all stored and extracted versions."""
     return state_moves(*read_inputs(spark, data_dir, "stored_dim_customer", "customer_feed", "state_codes"))
 
 
 def state_population_projection(
     spark: SparkSession, data_dir: str, start: date = QUARTER_START, end: date = QUARTER_END
 ) -> DataFrame:
-    """Customers per state for eight quarters from `end`, going by the moves since `start`."""
+    """Customers per state for the next eight quarters, if they keep moving as they did in the last one."""
     return project_population(*read_inputs(spark, data_dir, "stored_dim_customer", "state_codes"), start, end)

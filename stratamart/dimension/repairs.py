@@ -77,7 +77,7 @@ def migrate_keys(warehouse: Warehouse) -> DataFrame:
 
 
 def dim_open_version_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the stored dimension with its surplus open versions closed, and return it."""
+    """Close the stored dimension's surplus open versions, which would double orders, and return it."""
     table = Warehouse.scratch(spark).table(DIM_CUSTOMER)
     table.write(read_input(spark, data_dir, "stored_dim_customer"))
     return table.update(close_surplus_versions, "open version repair")

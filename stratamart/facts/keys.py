@@ -61,19 +61,19 @@ def repair_keys(facts: PartitionedTable, dimension: DataFrame) -> DataFrame:
 
 
 def fct_orders_current_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order feed, keyed to the open versions of the stored dimension."""
+    """The order feed keyed to the stored dimension's open versions, as the main job keys its facts."""
     return key_to_open_versions(*read_inputs(spark, data_dir, "order_feed", "stored_dim_customer"))
 
 
 def fct_orders_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order feed, keyed to the stored or extracted version that was in force when each order was placed."""
+    """The order feed keyed to the version in force when each order was placed, for reports on how things were."""
     orders, dimension, customers = read_inputs(spark, data_dir, "order_feed", "stored_dim_customer", "customer_feed")
     placed = orders.select("order_id", "customer_id", "datetime_order_placed", "run_id")
     return key_as_placed(placed, pooled_versions(dimension, customers))
 
 
 def fact_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair the stored fact against the stored dimension, and list the broken rows with their old and new key."""
+    """Give stored facts with a missing or dangling key the right one, and list them with both keys."""
     facts, dimension = read_inputs(spark, data_dir, "stored_fct_orders", "stored_dim_customer")
     table = Warehouse.scratch(spark).table(FCT_ORDERS)
     table.write(facts)

@@ -67,7 +67,7 @@ def store_by_delivery_day(orders: DataFrame, folder: Folder) -> DataFrame:
 
 
 def fact_partition_replace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload the pending runs into the stored fact, and return the whole table."""
+    """Reload the pending runs into the stored fact, replacing what broken loads left, and return the table."""
     names = ("stored_fct_orders", "order_feed", "stored_dim_customer", "etl_runs")
     facts, orders, dimension, runs = read_inputs(spark, data_dir, *names)
     table = Warehouse.scratch(spark).table(FCT_ORDERS)
@@ -77,7 +77,10 @@ def fact_partition_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the order feed by key into a table of the stored orders, and return it with what happened to each row."""
+    """Merge the order feed into the stored orders by key, so that a resend updates its order.
+
+    Returns the table, with `merge_action` telling what happened to each row.
+    """
     facts, orders = read_inputs(spark, data_dir, "stored_fct_orders", "order_feed")
     table = Warehouse.scratch(spark).table(ORDERS_BY_KEY)
     table.write(facts.withColumn("merge_action", F.lit("inserted")))
@@ -87,6 +90,6 @@ def orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_lifecycle_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the feed and the facts of finished runs into one row per order, stored by delivery day."""
     facts, orders, runs = read_inputs(spark, data_dir, "stored_fct_orders", "order_feed", "etl_runs")
-    finished = lookup(facts.to(ORDER_FEED), runs.where("NOT is_pending").select("run_id"), ["run_id"], "semi")
+    finished = lookup(facts.to(ORDER_FEED), runs.where("NOT is_pending"), ["run_id"], "semi")
     lifecycles = order_lifecycles(union_all([finished, orders]))
     return store_by_delivery_day(lifecycles, scratch_folder(spark, "lifecycle") / "orders")

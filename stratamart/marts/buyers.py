@@ -41,7 +41,7 @@ def trailing_buyers(sketches: DataFrame, days: int = 28) -> DataFrame:
 
 
 def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the feed's daily sketches, and estimate daily and 28-day buyers per state from them alone."""
+    """Estimate daily and 28-day buyers per state from stored daily sketches, without going back to the orders."""
     orders, customers = read_inputs(spark, data_dir, "order_feed", "customer_feed")
     table = Warehouse.scratch(spark).table(BUYER_SKETCHES)
     return trailing_buyers(table.write(daily_sketches(orders, extracted_states(customers))))

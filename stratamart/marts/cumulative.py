@@ -70,7 +70,7 @@ class CumulativeMart:
 
 
 def mart_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all runs of the order feed to an empty cumulative mart, and return the additions and retractions."""
+    """Keep one mart in which each order counts once, however often it is sent; returns each run's changes to it."""
     orders, customers = read_inputs(spark, data_dir, "order_feed", "customer_feed")
     mart = CumulativeMart(Warehouse.scratch(spark))
     mart.apply(orders, extracted_states(customers))

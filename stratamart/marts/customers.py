@@ -71,11 +71,11 @@ def cohort_activity(customers: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def customer_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per customer of the order feed, each order counted once."""
+    """Per customer: orders, first and last of them, longest pause and favourite item, each order counted once."""
     return order_summaries(latest_orders(read_input(spark, data_dir, "order_feed")))
 
 
 def signup_cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly activity of sign-up cohorts, over both the feeds and the stored tables."""
+    """Which share of each month's sign-ups orders in each later month, to see how long customers stay."""
     customers = union_all(read_inputs(spark, data_dir, "customer_feed", "stored_dim_customer"))
     return cohort_activity(customers, union_all(read_inputs(spark, data_dir, "order_feed", "stored_fct_orders")))

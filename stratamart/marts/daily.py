@@ -87,7 +87,7 @@ def mart_rolling_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_volume_anomalies(spark: SparkSession, data_dir: str, first_day: date = FIRST_JUDGED_DAY) -> DataFrame:
-    """The days on which a state's deliveries spiked or dropped."""
+    """The days on which a state's deliveries spiked or dropped against the same weekday of earlier weeks."""
     return volume_anomalies(_read_days(spark, data_dir), first_day)
 
 

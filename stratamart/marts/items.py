@@ -37,7 +37,7 @@ def item_affinities(orders: DataFrame, min_customers: int = 5) -> DataFrame:
 
 
 def top_items_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five most ordered items of each state in the stored fact."""
+    """Each state's five best-selling items, by the state that the customer had when the order was loaded."""
     return top_items(*read_inputs(spark, data_dir, "stored_fct_orders", "stored_dim_customer"))
 
 

@@ -76,5 +76,5 @@ def delivery_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_lead_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of the lead time for every item name in the order feed."""
+    """The estimated median and tail of the lead time for every item name, to find slow items in one pass."""
     return estimated_quantiles(read_input(spark, data_dir, "order_feed"))

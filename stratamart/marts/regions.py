@@ -49,7 +49,10 @@ def rollup_deliveries(orders: DataFrame, customer_states: DataFrame, states: Dat
 
 
 def mart_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll the feed's delivered orders up to regions; customers without a valid state count as 'unknown'."""
+    """Delivered orders and distinct buyers, from state and week up to region and total.
+
+    Customers without a valid state count as 'unknown'.
+    """
     orders, customers, states = read_inputs(spark, data_dir, "order_feed", "customer_feed", "state_codes")
     latest = latest_orders(orders, "customer_id", "delivered_on")
     return rollup_deliveries(latest, extracted_states(customers), states)

@@ -58,7 +58,7 @@ def _count_per_open_version(orders: DataFrame, dimension: DataFrame, keys: Seque
 
 
 def latest_run_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish a mart partition for every run of the order feed, and return what the analysts' view then shows."""
+    """Publish a mart partition for every run, and return what analysts then see: the newest run alone."""
     orders, dimension = read_inputs(spark, data_dir, "order_feed", "stored_dim_customer")
     sales = _count_per_open_version(orders, dimension.withColumnRenamed("id", "customer_id"), ["customer_id"])
     warehouse = Warehouse.scratch(spark, in_catalog=True)

@@ -65,7 +65,10 @@ def _with_factors(orders: DataFrame) -> DataFrame:
 
 
 def delivery_time_model(spark: SparkSession, data_dir: str, first_day: date = FIRST_SCORED_DAY) -> DataFrame:
-    """Learn from the deliveries before `first_day`, and predict the lead time of each order placed since."""
+    """Predict how long each new order will take to arrive, by a saved model of the earlier deliveries.
+
+    It learns from the deliveries before `first_day`, and scores the orders placed since.
+    """
     columns = ("order_id", "item_name", "delivered_on", "datetime_order_placed")
     orders = with_lead_hours(read_located_orders(spark, data_dir, *columns))
     model_path = (scratch_folder(spark, "delivery-time") / "model").path

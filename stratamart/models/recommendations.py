@@ -94,6 +94,9 @@ def _free_places(owned: DataFrame, count: int) -> DataFrame:
 
 
 def item_recommendations(spark: SparkSession, data_dir: str, training_end: date = TRAINING_END) -> DataFrame:
-    """Ten new items for each customer, learned from the orders placed before `training_end`."""
+    """Recommend to each customer ten items that they haven't ordered yet.
+
+    It learns from the orders placed before `training_end`.
+    """
     orders = read_input(spark, data_dir, "order_feed")
     return recommend(orders.where(F.col("datetime_order_placed") < time_literal(training_end)))

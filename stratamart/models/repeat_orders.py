@@ -63,7 +63,10 @@ def score(features: DataFrame, model_path: str) -> DataFrame:
 
 
 def repeat_order_model(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
-    """Each customer's chance of ordering in the two weeks from `cutoff`, beside whether they did."""
+    """Each customer's chance of ordering within two weeks, to find those who are drifting away.
+
+    The two weeks begin at `cutoff`, and `ordered_again` shows what then happened.
+    """
     orders = read_input(spark, data_dir, "order_feed")
     model_path = (scratch_folder(spark, "repeat-orders") / "model").path
     train(orders, cutoff, model_path)

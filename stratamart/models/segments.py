@@ -55,5 +55,5 @@ def with_segments(measures: DataFrame, segments: int = 5) -> DataFrame:
 
 
 def customer_segments(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """The feed's customers with their measures, in five segments."""
+    """Sort customers into five segments by how recently, how often and how widely they order."""
     return with_segments(customer_measures(read_input(spark, data_dir, "order_feed"), as_of))

@@ -98,7 +98,14 @@ def lookup(
     """
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
-    hot = {} if fits_broadcast(table) else hot_keys(rows if skewed_like is None else skewed_like, keys)
+    only_keys_matter = how in ("semi", "anti") and condition is None
+    if only_keys_matter:
+        table = table.select(*keys)
+    if fits_broadcast(table):
+        return _join(rows, table, keys, how, condition)
+    if only_keys_matter:
+        table = table.distinct()
+    hot = hot_keys(rows if skewed_like is None else skewed_like, keys)
     return salted_join(rows, table, keys, hot, how, condition)
 
 

@@ -52,6 +52,6 @@ def upsert(
     existing = lookup(target, updates, keys, skewed_like=target_keys).select(
         F.coalesce("_incoming", row).alias("_row"), F.expr("if(_incoming IS NULL, 'kept', 'updated') AS _action")
     )
-    added = lookup(incoming, target_keys.distinct(), keys, "anti").select("_incoming", F.lit("inserted"))
+    added = lookup(incoming, target_keys, keys, "anti").select("_incoming", F.lit("inserted"))
     actions = [F.col("_action").alias(action_column)] if action_column else []
     return existing.union(added).select("_row.*", *actions)

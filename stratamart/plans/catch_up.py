@@ -93,7 +93,10 @@ def _as_extracted(rows: DataFrame) -> DataFrame:
 
 
 def sales_mart_etl_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catch up on both feeds on top of the stored dimension, setting bad rows aside, and return the published mart."""
+    """Catch up on all extracts in one load, setting bad rows aside so that there is a mart in any case.
+
+    Returns the published orders per delivery day and state.
+    """
     dimension, customers, orders = read_inputs(spark, data_dir, "stored_dim_customer", "customer_feed", "order_feed")
     warehouse = Warehouse.scratch(spark)
     warehouse.adopt({DIM_CUSTOMER: dimension})

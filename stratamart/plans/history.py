@@ -47,7 +47,7 @@ class HistoryJob(SalesMartJob):
 
     def build_dimension(self, load: Load, customers: DataFrame, orders: DataFrame) -> Dataset:
         """Weave the customers of all runs into the dimension in one write."""
-        table, label = self.warehouse.table(DIM_CUSTOMER), load.run_ids[0]
+        table, label = self.warehouse.table(DIM_CUSTOMER), f"history from {load.run_ids[0]}"
         table.update(lambda dimension: weave(dimension, customers, ["run_id", "state_id"]), label)
         if self.should_stop():
             raise StopRequested(f"Stopped before the facts of runs {', '.join(load.run_ids)}")
@@ -101,7 +101,10 @@ def completeness(job: SalesMartJob, run_ids: Sequence[str]) -> DataFrame:
 
 
 def etl_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse a restart: backfill all runs, stop in the middle of the last, start anew, and return the mart."""
+    """Rehearse a restart: backfill all runs, stop in the middle of the last, and start anew from storage alone.
+
+    Returns the mart of all runs, which counts every extracted order row once, as an unbroken backfill would.
+    """
     feeds = read_feeds(spark, data_dir)
     run_ids = run_ids_of(*feeds)
     warehouse = Warehouse.scratch(spark)

@@ -90,10 +90,10 @@ def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which runs both feeds and both stored tables hold, with rows per run and in all."""
+    """Rows per run and in all of both feeds and both stored tables, as a quick check after a load."""
     return row_counts(dict(zip(_RUN_TABLES, read_inputs(spark, data_dir, *_RUN_TABLES))))
 
 
 def run_input_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which pending runs have both extracts, and which would overwrite stored facts."""
+    """For the scheduler: which pending runs have both extracts, and which would overwrite stored facts."""
     return readiness(*read_inputs(spark, data_dir, "etl_runs", "customer_feed", "order_feed", "stored_fct_orders"))

@@ -96,6 +96,17 @@ def load_run(spark: SparkSession, data_dir: str, storage_path: str, database: st
     SalesMartJob(Warehouse(spark, storage_path, database), *read_feeds(spark, data_dir)).run(run_id)
 
 
+def roll_back(warehouse: Warehouse, run_id: str) -> None:
+    """Take a run out of all layers and the run log, so that the next backfill loads it anew.
+
+    A run that stops at the fact's or the mart's gate has changed the dimension already, and this undoes that too.
+    Raises `ValueError`, before anything is changed, if a later run has built on it.
+    """
+    warehouse.table(DIM_CUSTOMER).undo(run_id)
+    for declared in (SALES_MART, FCT_ORDERS, ORDERS, CUSTOMER, RUN_LOG):
+        warehouse.table(declared).clear([run_id])
+
+
 def published_sales(warehouse: Warehouse) -> DataFrame:
     """The mart's rows of all runs."""
     return warehouse.table(SALES_MART).read().select("run_id", *SALES.names)
@@ -118,15 +129,23 @@ def _load_all_runs(spark: SparkSession, data_dir: str, kind: type[SalesMartJob])
 
 
 def sales_mart_etl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every extracted run on top of the stored dimension, and return the mart rows of those that got through."""
+    """The main job: load every extracted run through the gated layers, on top of the stored dimension.
+
+    Runs count in ascending order, and a failure ends only its own. Returns the orders per delivery day and state of
+    each run that got through. A scheduler that loads one run at a time calls `load_run` instead.
+    """
     return published_sales(_load_all_runs(spark, data_dir, SalesMartJob))
 
 
 def etl_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every extracted run, and report from the run log where each stopped and how large it left the dimension."""
+    """Load every extracted run, and report from the run log where each stopped, to see what needs mending.
+
+    `outcome` is 'published', 'merge' or the name of the dataset that failed its gate. `dim_rows` is the size of the
+    dimension after the run.
+    """
     return run_outcomes(_load_all_runs(spark, data_dir, SalesMartJob))
 
 
 def sales_mart_etl_ignore_late(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every extracted run through the same gates but without its late customer rows, and return the mart."""
+    """The main job with the same gates, but ignoring late customer rows so that they stop no run."""
     return published_sales(_load_all_runs(spark, data_dir, ForwardOnlyJob))

@@ -59,14 +59,14 @@ def load_gold(warehouse: Warehouse, silver: Layer) -> DataFrame:
 
 
 def bronze_layer_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate and publish the extracts of all runs, and return the bronze orders table."""
+    """Keep raw copies of the runs whose extracts both pass their gate, and return the bronze orders table."""
     job = SalesMartJob(Warehouse.scratch(spark), *read_feeds(spark, data_dir))
     load_bronze(job, job.extracted_runs())
     return job.warehouse.table(ORDERS).read()
 
 
 def silver_layer_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill an empty silver layer from both feeds, and return the fact table without its audit columns."""
+    """The first load of an empty silver layer: one version per customer, then one fact per order, keyed to it."""
     warehouse = Warehouse.scratch(spark)
     customers, orders = read_feeds(spark, data_dir)
     load_silver(warehouse, {CUSTOMER.name: customers, ORDERS.name: orders}, run_id_at())

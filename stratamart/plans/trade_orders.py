@@ -74,7 +74,7 @@ class TradeOrdersJob(LayeredJob):
 
 
 def second_source_etl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the trade system's tables through all three layers, and return the published mart."""
+    """Load a second source, the trade system, by the same template, and return its orders per day and nation."""
     warehouse = Warehouse.scratch(spark)
     TradeOrdersJob(warehouse, data_dir).run()
     return warehouse.table(TRADE_MART).read().to(SALES)

@@ -60,5 +60,5 @@ def _breaks(dimension: DataFrame) -> DataFrame:
 
 
 def dim_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit every customer of the stored dimension."""
+    """Check each customer's stored history for surplus open versions, bad keys, gaps and overlaps."""
     return audit_histories(read_input(spark, data_dir, "stored_dim_customer"))

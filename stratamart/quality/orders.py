@@ -146,12 +146,12 @@ def stratified_sample(orders: DataFrame, one_in: int = 100) -> DataFrame:
 
 
 def dq_duplicate_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order ids that repeat within or across the runs of the feed and the stored fact."""
+    """The order ids that repeat, both within a run, where the gate sees it, and across runs, where it doesn't."""
     return repeated_order_ids(*read_inputs(spark, data_dir, "order_feed", "stored_fct_orders"))
 
 
 def orders_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the order feed into a table of accepted rows and one of rejected rows, and return the latter."""
+    """Set bad order rows aside with their reasons instead of failing their run, and return them."""
     judged = with_reasons(*read_inputs(spark, data_dir, "order_feed", "customer_feed", "stored_dim_customer"))
     warehouse = Warehouse.scratch(spark)
     quarantine(warehouse, judged)
@@ -169,9 +169,10 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seen_order_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a Bloom filter of the published order ids, and mark the feed's ids that may be among them.
+    """Mark the incoming order ids that may be published already, so that only those need an exact check.
 
-    No published id goes unmarked, and about one in two hundred new ids is marked by mistake.
+    The marks come from a stored Bloom filter. No published id goes unmarked, and about one in two hundred new ids is
+    marked by mistake.
     """
     orders, facts = read_inputs(spark, data_dir, "order_feed", "stored_fct_orders")
     published = BloomTable(scratch_folder(spark, "published-ids"))
@@ -180,6 +181,6 @@ def seen_order_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_order_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable one percent sample of every state's orders, with weights."""
+    """A repeatable one percent sample of every state's orders, with weights, to check by hand."""
     orders = read_located_orders(spark, data_dir, "order_id")
     return stratified_sample(orders.select("order_id", "customer_id", "state_id"))

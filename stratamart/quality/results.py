@@ -77,12 +77,12 @@ def check_inputs(warehouse: Warehouse, data_dir: str, *names: str) -> DataFrame:
 
 
 def dq_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every batch of both feeds and both stored tables against the configured rules."""
+    """Check every batch of both feeds and both stored tables against the configured rules, and store the results."""
     return check_inputs(Warehouse.scratch(spark), data_dir, *CHECKED_INPUTS)
 
 
 def dq_result_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the results of every run of both feeds, and read each rule's record from the store."""
+    """Store every run's results, and read each rule's record from the store, to tell lapses from lasting faults."""
     warehouse = Warehouse.scratch(spark)
     check_inputs(warehouse, data_dir, "customer_feed", "order_feed")
     return rule_history(warehouse.table(DQ_RESULTS).read())

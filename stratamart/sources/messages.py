@@ -74,7 +74,10 @@ def _read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_messages_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the messages that fit the order schema, quarantine the rest, and return both with their status."""
+    """Load the messages that fit the order schema and quarantine the rest, so that bad text stops nothing.
+
+    Returns every message with its status, and the order columns of those that were loaded.
+    """
     warehouse = Warehouse.scratch(spark)
     load_messages(warehouse, _read_messages(spark, data_dir), run_id_at())
     loaded = warehouse.table(TYPED_ORDERS).read().withColumn("status", F.lit(OK))
@@ -83,5 +86,5 @@ def order_messages_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The members and types that landed orders really have, to compare with the declared schema."""
+    """The members and types that landed orders really have, to notice when the app departs from the schema."""
     return member_census(_read_messages(spark, data_dir))

@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Collection, Sequence
 from contextlib import ExitStack
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import takewhile
 from urllib.parse import quote, unquote
 from uuid import uuid4
@@ -37,6 +37,11 @@ class Snapshot:
     write_id: str
     label: str = ""
 
+    @property
+    def is_empty(self) -> bool:
+        """Whether this is the table as it was before its first write."""
+        return self.write_id == _EMPTY.write_id
+
 
 _EMPTY = Snapshot(0, "empty")
 
@@ -61,8 +66,12 @@ class SnapshotTable:
         self._update_catalog()
 
     def history(self) -> list[Snapshot]:
-        """The published snapshots, oldest first."""
-        return [self._snapshot(version) for version in self._markers.names()]
+        """The snapshots that led to the latest, oldest first. Those that were undone are left out."""
+        lineage, write_ids = [_EMPTY], [_EMPTY.write_id]
+        for snapshot in map(self._snapshot, self._markers.names()):
+            place = write_ids.index(snapshot.write_id) if snapshot.write_id in write_ids else len(lineage)
+            lineage[place:], write_ids[place:] = [snapshot], [snapshot.write_id]
+        return lineage[1:]
 
     def latest(self) -> Snapshot:
         versions = self._markers.names()
@@ -75,7 +84,7 @@ class SnapshotTable:
     def read(self, snapshot: Snapshot | None = None) -> DataFrame:
         """The rows of a snapshot, by default the latest. Later changes don't affect the DataFrame."""
         snapshot = snapshot or self.latest()
-        if snapshot == _EMPTY:
+        if snapshot.is_empty:
             return local_frame(self.spark, [], self.schema)
         return self._folder(snapshot).read(self.schema)
 
@@ -113,7 +122,7 @@ class SnapshotTable:
 
             def merged(current: DataFrame) -> DataFrame:
                 rows = source(current) if callable(source) else source
-                if self.latest() == _EMPTY:
+                if self.latest().is_empty:
                     return upsert(current, rows, keys, action_column)
                 cached.callback(rows.persist().unpersist)
                 repeated = repeated_keys(rows, keys)
@@ -123,6 +132,22 @@ class SnapshotTable:
 
             return self.update(merged, label, audit)
 
+    def undo(self, label: str) -> None:
+        """Go back to the snapshot before the changes with this label, if there were any. No rows are copied.
+
+        Raises `ValueError` if another change has been made since.
+        """
+        latest = self.latest()
+        earlier = self.before([label])
+        later_labels = {snapshot.label for snapshot in self.history() if snapshot.version > earlier.version}
+        if not later_labels:
+            return
+        if not earlier.is_empty and not self._folder(earlier).exists():
+            raise FileNotFoundError(f"The snapshot before {label} is gone from {self.location.path}")
+        if later_labels != {label} or not self._publish(replace(earlier, version=latest.version + 1)):
+            raise ValueError(f"Later changes to {self.location.path} build on {label}")
+        self._update_catalog()
+
     def superseded(self) -> list[Folder]:
         """The folders of earlier snapshots, and of changes that were never published."""
         needed = (self.latest().write_id, _EMPTY.write_id)

@@ -100,7 +100,7 @@ class OrdersAfterChange(StreamJob):
 
 
 def stream_scd2_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the customer feed into an empty dimension, and return its history."""
+    """Keep the customer dimension from a stream in which rows come in any order, and return its history."""
     return LiveDimension(scratch_folder(spark, "dimension")).replay(read_input(spark, data_dir, "customer_feed"))
 
 

@@ -118,21 +118,21 @@ class OrderUpsert(StreamJob):
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the order feed into an empty bronze table, in several batches and across stops, and return the table."""
+    """Land orders in the bronze table as their files arrive, exactly once across stops, and return the table."""
     return BronzeIngest(scratch_folder(spark, "bronze")).replay(read_input(spark, data_dir, "order_feed"), deliveries=3)
 
 
 def stream_sales_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the order feed into a mart, by the stored dimension's states, and return the mart."""
+    """Keep orders per delivery day and state up to date between runs, by the stored dimension's states."""
     orders, dimension = read_inputs(spark, data_dir, "order_feed", "stored_dim_customer")
     return LiveSalesMart(scratch_folder(spark, "sales"), dimension).replay(orders)
 
 
 def stream_delivery_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the order feed, and return each delivery once."""
+    """Pass each delivery on once, however often and however late the stream repeats it."""
     return DeliveryDedup(scratch_folder(spark, "deliveries")).replay(read_input(spark, data_dir, "order_feed"))
 
 
 def stream_order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the order feed into a table keyed by order id, and return the table."""
+    """Keep a table of each order's latest report from the stream, which no stale resend can set back."""
     return OrderUpsert(scratch_folder(spark, "orders")).replay(read_input(spark, data_dir, "order_feed"))

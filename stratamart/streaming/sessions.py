@@ -76,7 +76,7 @@ class LiveSessions(StreamJob):
 
     def add(self, placings: DataFrame, batch_id: int) -> None:
         earlier = self.placings.read(range(batch_id)).drop("batch_id")
-        touched = lookup(earlier, placings.select("customer_id").distinct(), ["customer_id"], "semi")
+        touched = lookup(earlier, placings, ["customer_id"], "semi")
         self.placings.append(placings, batch_id)
         self.sessions.merge(sessions_of(union_all([touched, placings])), batch_id)
 
@@ -85,5 +85,5 @@ class LiveSessions(StreamJob):
 
 
 def stream_order_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the order feed, and return every customer's shopping sessions."""
+    """Group each customer's streamed orders into shopping sessions, which end after 30 minutes without one."""
     return LiveSessions(scratch_folder(spark, "sessions")).replay(read_input(spark, data_dir, "order_feed"))

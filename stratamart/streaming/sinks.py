@@ -76,8 +76,7 @@ class KeyedTable:
         batch_ids = [batch_id for batch_id in self._recent.batch_ids() if batch_id > _batch_of(snapshot)]
         base, recent = self._base.read(snapshot), self._recent.read(batch_ids)
         if only is not None:
-            wanted = only.select(*self.keys).distinct()
-            base, recent = (lookup(rows, wanted, self.keys, "semi") for rows in (base, recent))
+            base, recent = (lookup(rows, only, self.keys, "semi") for rows in (base, recent))
         if not batch_ids:
             return base
 

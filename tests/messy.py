@@ -35,6 +35,7 @@ _SHIFTS = [
     *(timedelta(hours=hours, microseconds=off) for hours in (0, 0.5, 1, 24, -72) for off in (-1, 0, 1)),
 ]
 
+# Corrupted on purpose, and made up for the tests.
 _BROKEN_PAYLOADS = [
     *[None, "", " ", "null", "[]", "[{}]", "12", '"text"', "{", '{"order_id": "a"', '{"order_id": "a",}'],
     *["{} {}", "{},{}"],

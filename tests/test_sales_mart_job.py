@@ -13,6 +13,7 @@ from stratamart.plans.sales_mart import (
     etl_run_outcomes,
     load_run,
     published_sales,
+    roll_back,
     sales_mart_etl,
     sales_mart_etl_ignore_late,
 )
@@ -154,6 +155,24 @@ def test_facts_that_fail_their_suite_never_replace_the_published_ones(spark, war
     assert [row.order_id for row in spark.table(warehouse.table(FCT_ORDERS).name).collect()] == ["a"]
 
 
+def test_rolled_back_run_leaves_no_trace_and_is_loaded_anew(spark, warehouse):
+    first, orders = customer("r1", 1, 2), [order("r1", "a", 1), order("r2", "b", 1)]
+    with_late_row = job_for(warehouse, [first, customer("r2", 1, 1)], orders)
+    assert with_late_row.backfill(["r1", "r2"]) == {"r1": "published", "r2": "fct_orders"}
+    with pytest.raises(ValueError, match="build on r1"):
+        roll_back(warehouse, "r1")
+    roll_back(warehouse, "r2")
+    roll_back(warehouse, "r2")
+    assert sizes(warehouse) == [1, 1, 1, 1, 1]
+
+    corrected = [first, customer("r2", 1, 3, "BB")]
+    assert job_for(warehouse, corrected, orders).backfill(["r1", "r2"]) == {"r2": "published"}
+    assert_same_rows(spark.table(warehouse.table(DIM_CUSTOMER).name), Shop([], corrected, orders).dimension)
+    roll_back(warehouse, "r2")
+    roll_back(warehouse, "r1")
+    assert [spark.table(warehouse.table(table).name).count() for table in LAYER_TABLES] == [0, 0, 0, 0, 0]
+
+
 def test_flood_of_copies_stops_its_runs_without_being_multiplied(spark, warehouse):
     def flood(rows, columns):
         copy = F.explode(F.sequence(F.lit(1), F.lit(100_000))).alias("copy")
