@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stratamart.dimension.versions import as_open_versions, close_where, open_versions, timed_customers
 from stratamart.functions.keys import version_key
 from stratamart.operators.frames import union_all
-from stratamart.operators.skew import lookup
+from stratamart.operators.skew import lookup, lookup_all
 from stratamart.operators.timeline import Timeline
 from stratamart.operators.upsert import MergeConflict, refuse_conflicts, repeated_keys
 from stratamart.schemas import DIM_CUSTOMER
@@ -26,8 +26,9 @@ def change_set(customers: DataFrame, dimension: DataFrame) -> DataFrame:
     incoming = as_open_versions(customers).selectExpr("id", "struct(*) AS successor")
     stored = open_versions(dimension).to(DIM_CUSTOMER).selectExpr("id", "struct(*) AS stored")
     is_older = F.expr("stored.datetime_updated < successor.datetime_updated")
+    oldest = stored.groupBy("id").agg(F.min_by("stored", "stored.datetime_updated").alias("stored"))
     changes = (
-        lookup(incoming, stored, ["id"], condition=is_older)
+        lookup_all(incoming, stored, ["id"], condition=is_older, likeliest=oldest)
         .selectExpr("*", "explode(if(stored IS NULL, array('net_new'), array('new_version', 'closed'))) AS change_kind")
         .selectExpr("change_kind", "successor", "if(change_kind = 'closed', stored, successor) AS version")
         .select("change_kind", "version.*", "successor")

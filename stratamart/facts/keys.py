@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stratamart.dimension.versions import open_versions, pooled_versions
 from stratamart.functions.keys import version_key
 from stratamart.operators.frames import union_all
-from stratamart.operators.skew import lookup
+from stratamart.operators.skew import lookup, lookup_all
 from stratamart.operators.timeline import as_of_join
 from stratamart.sources.extracts import read_inputs, run_ids_of
 from stratamart.storage.partitioned import PartitionedTable
@@ -27,7 +27,7 @@ def key_to_open_versions(
     dimension shows at the fact's gate. Columns named in `within` must be equal on both sides too.
     """
     keys = open_versions(dimension).selectExpr(*within, "id AS customer_id", "customer_sur_id")
-    return lookup(orders, keys, [*within, "customer_id"], skewed_like=skewed_like)
+    return lookup_all(orders, keys, [*within, "customer_id"], skewed_like=skewed_like)
 
 
 def key_as_placed(orders: DataFrame, versions: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stratamart.facts.orders import read_located_orders
 from stratamart.marts.sales import count_by_day_and_state
+from stratamart.operators.frames import collect_control_rows
 from stratamart.sources.extracts import read_input
 
 # The first day with three full weeks of deliveries before it in the feed.
@@ -17,13 +18,14 @@ FIRST_JUDGED_DAY = date(2024, 2, 19)
 
 def fill_states(sales: DataFrame, states: DataFrame) -> DataFrame:
     """One row for every valid state on every day that `sales` has, with `num_orders` 0 where it had none."""
-    codes = states.agg(F.collect_list("state_id")).scalar()
-    dated = sales.where("deliver_date IS NOT NULL").withColumn("codes", codes)
-    counted = F.when(F.array_contains("codes", F.col("state_id")), F.struct("state_id", "num_orders"))
+    codes = [row.state_id for row in collect_control_rows(states.select("state_id"))]
+    # A day's counts make one map, with at most an entry for each code.
+    counted = F.when(F.col("state_id").isin(codes), F.struct("state_id", "num_orders"))
     return (
-        dated.groupBy("deliver_date")
+        sales.where("deliver_date IS NOT NULL")
+        .groupBy("deliver_date")
         .agg(F.map_from_entries(F.collect_list(counted)).alias("counts"))
-        .select("*", F.explode(codes).alias("state_id"))
+        .withColumn("state_id", F.explode(F.lit(codes).cast("array<string>")))
         .selectExpr("state_id", "deliver_date", "coalesce(try_element_at(counts, state_id), 0) AS num_orders")
     )
 

@@ -10,8 +10,11 @@ from typing import Any, TypeVar
 import pyarrow
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
+
+from stratamart.functions.times import as_utc
 
 T = TypeVar("T")
 
@@ -24,6 +27,19 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def conform(rows: DataFrame, declared: StructType) -> DataFrame:
+    """The declared columns of `rows`, in the declared order and types; times with a zone become UTC.
+
+    A missing column is an error, and so is one that would have to be parsed, such as text in place of a time.
+    """
+    found = {field.name: field.dataType for field in rows.schema}
+    missing = [name for name in declared.names if name not in found]
+    if missing:
+        raise ValueError(f"The dataset lacks the declared columns {', '.join(missing)}")
+    in_utc = {name: as_utc(F.col(name)) for name in declared.names if found[name] == TimestampType()}
+    return (rows.withColumns(in_utc) if in_utc else rows).to(declared)
+
+
 def local_frame(spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: StructType) -> DataFrame:
     """A few records as a local relation: Spark knows its size and needs no Python worker to read it."""
     return spark.createDataFrame(pyarrow.Table.from_pylist(list(records), to_arrow_schema(schema)), schema)

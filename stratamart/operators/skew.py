@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratamart.functions.arrays import long_array
+from stratamart.operators.frames import union_all
 from stratamart.operators.sizes import fits_broadcast, has_small_input
 
 MIN_HOT_ROWS_SETTING = "spark.stratamart.minHotKeyRows"
@@ -29,12 +30,12 @@ _MAX_HOT_KEYS = 256
 _MERGE_GROUPS = 512
 
 
-def key_hash(keys: Sequence[str]) -> Column:
+def key_hash(keys: Sequence[Column | str]) -> Column:
     """The 64-bit number by which hot keys are known, whatever their columns and types."""
     return F.xxhash64(*keys)
 
 
-def per_hot_key(keys: Sequence[str], values: Mapping[int, Column]) -> Column:
+def per_hot_key(keys: Sequence[Column | str], values: Mapping[int, Column]) -> Column:
     """The constant that `values` holds for the row's key hash, or null."""
     return F.try_element_at(F.map_from_arrays(long_array(values), F.array(*values.values())), key_hash(keys))
 
@@ -93,7 +94,7 @@ def lookup(
 
     `how` is 'left', 'inner', 'semi' or 'anti', and the result is that of the plain join. A small table is left to
     Spark to broadcast. Otherwise the rows of each hot key, null included, are salted over several tasks and the
-    table's rows for that key are copied to each. If `rows` is costly to compute, pass the raw input as
+    table's few rows for that key are copied to each. If `rows` is costly to compute, pass the raw input as
     `skewed_like` to look for hot keys there.
     """
     if how not in ("left", "inner", "semi", "anti"):
@@ -120,14 +121,43 @@ def salted_join(
     """A `lookup` for which the `hot_keys` are known already. It works on streams too."""
     if not hot:
         return _join(rows, table, keys, how, condition)
-    parts = F.coalesce(per_hot_key(keys, {key: F.lit(count) for key, count in hot.items()}), F.lit(1))
-    salted = rows.withColumn("_salt", F.when(parts > 1, F.pmod(row_salt(rows), parts)).otherwise(0))
-    # Equal keys of different types have different hashes.
-    same_types = table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
-    copied = same_types.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+    salted, copied = _salt_and_copy(rows, table, keys, hot, "_salt")
     return _join(salted, copied, [*keys, "_salt"], how, condition).drop("_salt")
 
 
+def lookup_all(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    *,
+    condition: Column | None = None,
+    likeliest: DataFrame | None = None,
+    skewed_like: DataFrame | None = None,
+) -> DataFrame:
+    """A left `lookup` in a table that may itself have a hot key, whose rows are then spread over tasks as well.
+
+    With a `condition`, pass as `likeliest` the one table row of each key that meets it whenever any of them does.
+    """
+    hot = {} if fits_broadcast(table) else hot_keys(table, keys)
+    if not hot:
+        return lookup(rows, table, keys, condition=condition, skewed_like=skewed_like)
+    salted, copied = _salt_and_copy(table, rows, keys, hot, "_part")
+    matched = lookup(copied, salted, [*keys, "_part"], "inner", condition=condition).drop("_part")
+    deciding = table if likeliest is None else likeliest
+    return union_all([matched, lookup(rows, deciding, keys, "anti", condition=condition, skewed_like=skewed_like)])
+
+
+def _salt_and_copy(
+    large: DataFrame, other: DataFrame, keys: Sequence[str], hot: Mapping[int, int], salt: str
+) -> tuple[DataFrame, DataFrame]:
+    """Add column `salt` to both sides: a row of `large` gets one of its key's parts, a row of `other` all."""
+    # Equal keys of different types would have different hashes.
+    typed = [F.col(key).try_cast(large.schema[key].dataType) for key in keys]
+    parts = F.coalesce(per_hot_key(typed, {key: F.lit(count) for key, count in hot.items()}), F.lit(1))
+    salted = large.withColumn(salt, F.when(parts > 1, F.pmod(row_salt(large), parts)).otherwise(0))
+    return salted, other.withColumn(salt, F.explode(F.sequence(F.lit(0), parts - 1)))
+
+
 def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, condition: Column | None) -> DataFrame:
     """An equi-join whose result has the columns of `rows` in their order, then the table's other columns."""
     renamed = {key: f"_table_key_{position}" for position, key in enumerate(keys)}

@@ -10,13 +10,13 @@ from stratamart.dimension.merges import located_versions, merge_current
 from stratamart.facts.orders import latest_orders
 from stratamart.functions.text import labels_that_apply
 from stratamart.marts.sales import count_by_customer_state
-from stratamart.operators.frames import union_all
+from stratamart.operators.frames import conform, union_all
 from stratamart.operators.skew import lookup
 from stratamart.plans.load import Dataset, Layer, Load, for_run, require
 from stratamart.plans.template import LayeredJob
 from stratamart.quality.gate import LAYER_RULES
 from stratamart.schemas import AUDIT, TEXT, schema
-from stratamart.sources.extracts import conform, read_inputs
+from stratamart.sources.extracts import read_inputs
 from stratamart.storage.scratch import materialized_if_large
 from stratamart.storage.warehouse import DIM_CUSTOMER, FCT_ORDERS, SALES_MART, Partitioned, Warehouse
 

@@ -128,14 +128,23 @@ class Load:
         """
         table = self.warehouse.table(declared)
         applied = {snapshot.label: snapshot for snapshot in table.history()} if self.resuming else {}
+
+        def take_turn(run_id: str) -> DataFrame:
+            audit = self.gate.audit(declared.name, run_id)
+            if run_id not in applied:
+                return step(table, run_id, audit)
+            # The broken attempt may not have got as far as storing the results of its checks.
+            reused = table.read(applied[run_id])
+            audit(reused)
+            return reused
+
         rows = table.read(table.before(self.run_ids) if self.resuming else None)
         states, size = [rows.limit(0)], None
         for run_id in self.run_ids:
             has_turn = run_id not in self.failures
             if has_turn:
-                audit = self.gate.audit(declared.name, run_id)
                 try:
-                    rows = table.read(applied[run_id]) if run_id in applied else step(table, run_id, audit)
+                    rows = take_turn(run_id)
                 except (InvalidData, MergeConflict) as failure:
                     self.failures[run_id] = failure
                 else:

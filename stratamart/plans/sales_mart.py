@@ -10,13 +10,14 @@ from stratamart.dimension.merges import merge_ignoring_late
 from stratamart.dimension.versions import open_versions
 from stratamart.facts.keys import key_to_open_versions
 from stratamart.marts.sales import count_by_version_state
+from stratamart.operators.frames import conform
 from stratamart.operators.skew import lookup
 from stratamart.plans.load import RUN_LOG, Dataset, Layer, Load, of_run, require
 from stratamart.plans.template import LayeredJob
 from stratamart.quality.gate import LAYER_RULES
 from stratamart.quality.rules import COPIES
 from stratamart.schemas import CUSTOMER_FEED, ORDER_FEED, SALES
-from stratamart.sources.extracts import conform, read_feeds, read_inputs, run_ids_of
+from stratamart.sources.extracts import read_feeds, read_inputs, run_ids_of
 from stratamart.storage.snapshots import Audit, SnapshotTable
 from stratamart.storage.warehouse import CUSTOMER, DIM_CUSTOMER, FCT_ORDERS, ORDERS, SALES_MART, Warehouse
 

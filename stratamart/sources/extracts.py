@@ -6,12 +6,10 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampType
 
 from stratamart import schemas
-from stratamart.functions.times import as_utc, utc_now
-from stratamart.operators.frames import collect_control_rows, in_parallel, union_all
+from stratamart.functions.times import utc_now
+from stratamart.operators.frames import collect_control_rows, conform, in_parallel, union_all
 from stratamart.schemas import BOOLEAN, LONG, TEXT, TIME, schema
 
 # A run is named after its start, so that text order is time order.
@@ -34,19 +32,6 @@ INPUTS = {
 }
 
 
-def conform(rows: DataFrame, declared: StructType) -> DataFrame:
-    """The declared columns of `rows`, in the declared order and types; times with a zone become UTC.
-
-    A missing column is an error, and so is one that would have to be parsed, such as text in place of a time.
-    """
-    found = {field.name: field.dataType for field in rows.schema}
-    missing = [name for name in declared.names if name not in found]
-    if missing:
-        raise ValueError(f"The input lacks the declared columns {', '.join(missing)}")
-    in_utc = {name: as_utc(F.col(name)) for name in declared.names if found[name] == TimestampType()}
-    return (rows.withColumns(in_utc) if in_utc else rows).to(declared)
-
-
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `<data_dir>/<name>.parquet`, a file or a folder, conformed to its declared schema."""
     return conform(spark.read.parquet(f"{data_dir}/{name}.parquet"), INPUTS[name])

@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stratamart.functions.quoting import sql_name, sql_text
-from stratamart.operators.frames import local_frame
+from stratamart.operators.frames import conform, local_frame
 from stratamart.schemas import BOOLEAN, TEXT, schema
 from stratamart.storage.folders import Folder
 
 # Stands in a marker, in place of a write id, for a partition that was emptied.
 _CLEARED = "cleared"
+# What Spark writes for a partition value that is null or empty.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -93,13 +95,15 @@ class PartitionedTable:
     def stage(self, rows: DataFrame) -> Draft:
         """Write rows without publishing them."""
         draft = Draft(self)
-        draft.folder.write(rows.to(self.schema), [self.partition_column])
+        draft.folder.write(conform(rows, self.schema), [self.partition_column])
         return draft
 
     def publish(self, draft: Draft, partitions: Collection[str] | None = None) -> None:
         """Replace the given partitions, by default all that the draft has. Those that it lacks end up empty."""
         markers = self._markers.names()
         writes = dict.fromkeys(draft.folder.names(), draft.write_id)
+        if _NO_VALUE in map(_value_of, writes):
+            raise ValueError(f"Rows for {self.location.path} have a null or empty {self.partition_column}")
         if partitions is not None:
             cleared = dict.fromkeys((marker.split("-", 2)[2] for marker in markers), _CLEARED)
             writes = {name: write for name, write in (cleared | writes).items() if _value_of(name) in partitions}
@@ -147,7 +151,7 @@ def stage_apart(
 ) -> list[Draft]:
     """Stage rows for two tables with the same partition column in a single pass, and return both drafts."""
     extra = StructType([column for column in rejected.schema if column.name not in accepted.schema.names])
-    flagged = rows.withColumn("is_rejected", is_rejected).to(schema(accepted.schema, extra, is_rejected=BOOLEAN))
+    flagged = conform(rows.withColumn("is_rejected", is_rejected), schema(accepted.schema, extra, is_rejected=BOOLEAN))
     drafts = {"is_rejected=false": Draft(accepted), "is_rejected=true": Draft(rejected)}
     with accepted.location.temporary_child("_staging") as staging:
         both = staging / "rows"

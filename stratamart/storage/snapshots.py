@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from stratamart.functions.quoting import sql_text
-from stratamart.operators.frames import local_frame
+from stratamart.operators.frames import conform, local_frame
 from stratamart.operators.upsert import refuse_conflicts, repeated_keys, upsert
 from stratamart.storage.folders import Folder
 
@@ -100,7 +100,7 @@ class SnapshotTable:
         while True:
             base = self.latest()
             draft = Snapshot(base.version + 1, uuid4().hex, label)
-            self._folder(draft).write(change(self.read(base)).to(self.schema))
+            self._folder(draft).write(conform(change(self.read(base)), self.schema))
             staged = self.read(draft)
             if audit:
                 audit(staged)

@@ -16,9 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from stratamart.operators.frames import in_parallel
+from stratamart.operators.frames import conform, in_parallel
 from stratamart.operators.sizes import input_bytes
-from stratamart.sources.extracts import conform
 from stratamart.sources.landing import TableReplay, read_landing
 from stratamart.storage.folders import Folder
 from stratamart.storage.scratch import shared_folder

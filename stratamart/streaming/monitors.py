@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from stratamart.functions.json_members import as_text, member, with_members
 from stratamart.operators.frames import union_all
+from stratamart.operators.sizes import spread_over_cores
 from stratamart.schemas import BOOLEAN, LONG, ORDER_MESSAGE, TEXT, TIME, schema
 from stratamart.sources.extracts import read_input, read_inputs
 from stratamart.storage.folders import Folder
@@ -118,7 +119,8 @@ def _still_waiting(before: DataFrame, changed: DataFrame) -> DataFrame:
 
 def stream_message_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed messages, and return each window's counts of malformed text and missing order ids."""
-    return MessageQuality(scratch_folder(spark, "windows")).replay(read_input(spark, data_dir, "order_messages"))
+    messages = spread_over_cores(read_input(spark, data_dir, "order_messages"), "message_id")
+    return MessageQuality(scratch_folder(spark, "windows")).replay(messages)
 
 
 def stream_overdue_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from stratamart.operators.frames import collect_control_rows, local_frame
 from stratamart.operators.latest import greatest_per_key
 from stratamart.operators.pairs import frequent_pairs
 from stratamart.operators.ranking import select_ranks
-from stratamart.operators.skew import hot_keys, lookup
+from stratamart.operators.skew import hot_keys, lookup, lookup_all
 from stratamart.operators.timeline import Timeline, as_of_join
 from stratamart.schemas import LONG, schema
 from tests import brute_force
@@ -59,12 +59,22 @@ def test_lookup_equals_the_plain_join(spark, as_if_large, how, condition):
     assert_same_rows(lookup(rows, table, ["key"], how, condition=F.expr(condition)), plain)
 
 
+@pytest.mark.parametrize("condition", [None, "value < bound"])
+def test_lookup_in_a_skewed_table_equals_the_plain_join(spark, as_if_large, condition):
+    rows, table = skewed_rows(spark, 300), skewed_rows(spark, 150).selectExpr("int(key) AS key", "value AS bound")
+    plain = rows.join(table.toDF("other", "bound"), F.expr(f"key = other AND {condition or 'true'}"), "left")
+    likeliest = table.groupBy("key").agg(F.max("bound").alias("bound"))
+    found = lookup_all(rows, table, ["key"], condition=condition and F.expr(condition), likeliest=likeliest)
+    assert_same_rows(found, plain.drop("other"))
+
+
 def test_lookup_and_timeline_spread_a_hot_key_over_tasks(spark):
     rows = skewed_rows(spark, 200_000)
     totals = rows.groupBy("key").agg(F.sum("value").alias("total"))
     with settings(spark, UNCOALESCED | {"spark.sql.shuffle.partitions": "32"}):
         assert largest_task_share(rows.join(totals, "key", "left")) > 1 / 3
         assert largest_task_share(lookup(rows, totals, ["key"])) < 1 / 8
+        assert largest_task_share(lookup_all(totals, rows, ["key"])) < 1 / 8
         timeline = Timeline.of(rows, ["key"], "time")
         assert largest_task_share(timeline.with_next(rows, "next", F.col("value"))) < 1 / 8
 

@@ -65,11 +65,18 @@ def test_sketches_take_one_narrow_scan(spark, messy_dir, plan_of, query, columns
 
 
 @pytest.mark.parametrize("query", [scd2_change_set, fct_orders_current_lookup])
-def test_joins_with_a_large_dimension_shuffle_each_side_once(spark, messy_dir, plan_of, as_if_large, query):
-    plan = plan_of(query(spark, messy_dir))
+def test_joins_with_few_open_versions_per_id_shuffle_each_side_once(spark, sample_dir, plan_of, as_if_large, query):
+    plan = plan_of(query(spark, sample_dir))
     assert shuffles(plan) == 2 and "Broadcast" not in plan
 
 
+@pytest.mark.parametrize("query", [scd2_change_set, fct_orders_current_lookup])
+def test_joins_split_a_customer_with_very_many_open_versions(spark, messy_dir, plan_of, as_if_large, query):
+    plan = plan_of(query(spark, messy_dir))
+    # Matched and unmatched rows take a join each, and for the latter the dimension is reduced to a row per id.
+    assert "_part#" in plan and shuffles(plan) == 5 and "Broadcast" not in plan
+
+
 def test_joins_with_a_small_dimension_shuffle_nothing(spark, messy_dir, plan_of):
     assert shuffles(plan_of(fct_orders_current_lookup(spark, messy_dir))) == 0
 

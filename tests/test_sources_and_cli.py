@@ -8,8 +8,8 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from stratamart.cli import main
+from stratamart.operators.frames import conform
 from stratamart.schemas import CUSTOMER_FEED, LONG, ORDER_FEED, TIME, schema
-from stratamart.sources.extracts import conform
 from stratamart.sources.synthetic import ITEM_NAMES, STATE_CODES, synthetic_customers, synthetic_orders
 from tests.scenarios import customer, order, stored
 from tests.support import assert_same_rows, at, records, write_inputs
@@ -95,7 +95,7 @@ def test_stream_catches_up_on_a_landing_folder(spark, tmp_path, capsys):
 
 def test_queries_are_listed_with_their_purpose(capsys):
     assert main(["queries"]) == 0
-    assert "sales_mart_etl: Load every extracted run" in capsys.readouterr().out
+    assert "sales_mart_etl: The main job: load every extracted run" in capsys.readouterr().out
 
 
 def test_query_writes_its_whole_result(spark, tmp_path, small_dir):

@@ -42,7 +42,7 @@ def test_replace_swaps_clears_and_spares_the_right_partitions(spark, warehouse,
 
 
 def test_partition_values_stay_text_whatever_they_look_like(spark, warehouse, frame):
-    run_ids = ["007", "2024-01-01", "a/../b", "it's 50% \\ = [*]", "1e3"]
+    run_ids = ["007", "2024-01-01", "a/../b", "it's 50% \\ = [*] é", "1e3"]
     table = warehouse.table(BY_RUN)
     table.write(frame(*enumerate(run_ids)))
     assert content(table.read()) == content(spark.table(table.name)) == list(enumerate(run_ids))
@@ -73,6 +73,15 @@ def test_failed_replace_leaves_the_partition_as_it_was(spark, warehouse, frame):
     assert content(table.read()) == [(1, "run")]
 
 
+def test_rows_that_lack_a_column_or_a_partition_value_are_refused(warehouse, frame):
+    for table in (BY_RUN, BY_KEY):
+        with pytest.raises(ValueError, match="lacks the declared columns key"):
+            warehouse.table(table).write(frame((1, "run")).drop("key"))
+    with pytest.raises(ValueError, match="null or empty run_id"):
+        warehouse.table(BY_RUN).write(frame((1, "run"), (2, "")))
+    assert warehouse.table(BY_RUN).partitions() == []
+
+
 def test_merge_updates_every_copy_and_inserts_unmatched_and_null_keys(warehouse, frame):
     table = warehouse.table(BY_KEY)
     table.write(frame((1, "old"), (1, "older"), (2, "old"), (None, "old")))
