@@ -16,7 +16,7 @@ from stratamart.facts.retention import ORDER_ARCHIVE, expire_runs
 from stratamart.operators.upsert import MergeConflict
 from stratamart.plans.catch_up import QUARANTINED_CUSTOMERS, QUARANTINED_ORDERS, CatchUpJob
 from stratamart.plans.history import HistoryJob
-from stratamart.plans.housekeeping import row_counts
+from stratamart.plans.housekeeping import row_counts, set_up, tear_down
 from stratamart.plans.load import PUBLISHED, RUN_LOG
 from stratamart.plans.sales_mart import ForwardOnlyJob, SalesMartJob, roll_back
 from stratamart.quality.gate import InvalidData
@@ -57,15 +57,14 @@ STREAM_JOBS = {
 
 def setup(options: Namespace) -> None:
     """Create the databases, the layer tables, the analysts' view and the tables of record, where they are missing."""
-    warehouse = _warehouse(options)
-    warehouse.create()
+    warehouse = set_up(_session(), options.storage_path, options.database, options.business_database)
     for table in RECORD_TABLES:
         warehouse.table(table)
 
 
 def teardown(options: Namespace) -> None:
     """Drop the view, the tables and the databases from the catalog. The tables' files stay."""
-    _warehouse(options).drop()
+    tear_down(_session(), options.storage_path, options.database, options.business_database)
 
 
 def adopt(options: Namespace) -> None:

@@ -12,11 +12,24 @@ from stratamart.functions.times import time_literal, utc_now
 from stratamart.operators.frames import union_all
 from stratamart.quality.rules import WHOLE_TABLE
 from stratamart.sources.extracts import read_inputs
+from stratamart.storage.scratch import scratch_database, scratch_folder
 from stratamart.storage.warehouse import CUSTOMER, DIM_CUSTOMER, FCT_ORDERS, LAYER_TABLES, ORDERS, Warehouse
 
 _RUN_TABLES = ("customer_feed", "order_feed", "stored_dim_customer", "stored_fct_orders")
 
 
+def set_up(spark: SparkSession, storage_path: str, database: str, business_database: str | None = None) -> Warehouse:
+    """Create what is missing of both databases and the five layer tables, then the view. It can be run again."""
+    warehouse = Warehouse(spark, storage_path, database, business_database)
+    warehouse.create()
+    return warehouse
+
+
+def tear_down(spark: SparkSession, storage_path: str, database: str, business_database: str | None = None) -> None:
+    """Drop what exists of the view, the tables and both databases. The files stay, for `set_up` to find again."""
+    Warehouse(spark, storage_path, database, business_database).drop()
+
+
 def inventory(warehouse: Warehouse) -> DataFrame:
     """One row per layer table and for the view, as the catalog shows them: columns, partitioning and rows."""
     spark = warehouse.spark
@@ -74,8 +87,8 @@ def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a warehouse, fill it, drop it and create it again; the inventory shows that no rows were lost."""
     customers, orders, dimension, facts = read_inputs(spark, data_dir, *_RUN_TABLES)
     stamp = {"etl_inserted": time_literal(utc_now())}
-    warehouse = Warehouse.scratch(spark, in_catalog=True)
-    warehouse.create()
+    place = scratch_folder(spark, "warehouse").path, scratch_database(), scratch_database()
+    warehouse = set_up(spark, *place)
     warehouse.adopt(
         {
             CUSTOMER: customers.withColumns(stamp),
@@ -84,9 +97,8 @@ def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
             FCT_ORDERS: facts,
         }
     )
-    warehouse.drop()
-    warehouse.create()
-    return inventory(warehouse)
+    tear_down(spark, *place)
+    return inventory(set_up(spark, *place))
 
 
 def warehouse_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

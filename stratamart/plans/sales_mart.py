@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,18 +14,22 @@ from stratamart.facts.keys import key_to_open_versions
 from stratamart.marts.sales import count_by_version_state
 from stratamart.operators.frames import conform
 from stratamart.operators.skew import lookup
+from stratamart.operators.upsert import MergeConflict
 from stratamart.plans.load import RUN_LOG, Dataset, Layer, Load, of_run, require
 from stratamart.plans.template import LayeredJob
-from stratamart.quality.gate import LAYER_RULES
+from stratamart.quality.gate import LAYER_RULES, InvalidData
 from stratamart.quality.rules import COPIES
 from stratamart.schemas import CUSTOMER_FEED, ORDER_FEED, SALES
 from stratamart.sources.extracts import read_feeds, read_inputs, run_ids_of
+from stratamart.storage.scratch import scratch_database
 from stratamart.storage.snapshots import Audit, SnapshotTable
 from stratamart.storage.warehouse import CUSTOMER, DIM_CUSTOMER, FCT_ORDERS, ORDERS, SALES_MART, Warehouse
 
 # With up to this many open versions per customer, facts are simply written and then validated.
 FEW_OPEN_VERSIONS = 4
 
+_INPUTS = ("stored_dim_customer", "customer_feed", "order_feed")
+
 
 class SalesMartJob(LayeredJob):
     """Loads extracts whose rows carry the id of their run.
@@ -92,9 +98,12 @@ def _check_facts_before_multiplying(load: Load, orders: DataFrame, dimension: Da
         load.check({FCT_ORDERS.name: lookup(orders, counted, ["run_id", "customer_id"]).fillna(1, [COPIES])})
 
 
-def load_run(spark: SparkSession, data_dir: str, storage_path: str, database: str, run_id: str) -> None:
-    """What a scheduler calls: load one run of a folder's extracts, and raise if a gate or the merge stops it."""
-    SalesMartJob(Warehouse(spark, storage_path, database), *read_feeds(spark, data_dir)).run(run_id)
+def load_run(spark: SparkSession, data_dir: str, storage_path: str, database: str, run_id: str, *further: str) -> None:
+    """What a scheduler calls: load a run of a folder's extracts into a warehouse, and any `further` that have piled up.
+
+    Raises `InvalidData` or `MergeConflict` if a gate or the merge stopped one, after loading the others.
+    """
+    SalesMartJob(Warehouse(spark, storage_path, database), *read_feeds(spark, data_dir)).run(run_id, *further)
 
 
 def roll_back(warehouse: Warehouse, run_id: str) -> None:
@@ -120,12 +129,11 @@ def run_outcomes(warehouse: Warehouse) -> DataFrame:
     return warehouse.table(RUN_LOG).read().select("run_id", "outcome", *sizes)
 
 
-def _load_all_runs(spark: SparkSession, data_dir: str, kind: type[SalesMartJob]) -> Warehouse:
-    dimension, customers, orders = read_inputs(spark, data_dir, "stored_dim_customer", "customer_feed", "order_feed")
-    warehouse = Warehouse.scratch(spark, in_catalog=True)
+def _backfilled(spark: SparkSession, data_dir: str, kind: type[SalesMartJob]) -> Warehouse:
+    dimension, *feeds = read_inputs(spark, data_dir, *_INPUTS)
+    warehouse = Warehouse.scratch(spark)
     warehouse.adopt({DIM_CUSTOMER: dimension})
-    job = kind(warehouse, customers, orders)
-    job.backfill(job.extracted_runs())
+    kind(warehouse, *feeds).backfill(run_ids_of(*feeds))
     return warehouse
 
 
@@ -133,9 +141,16 @@ def sales_mart_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job: load every extracted run through the gated layers, on top of the stored dimension.
 
     Runs count in ascending order, and a failure ends only its own. Returns the orders per delivery day and state of
-    each run that got through. A scheduler that loads one run at a time calls `load_run` instead.
+    each run that got through.
     """
-    return published_sales(_load_all_runs(spark, data_dir, SalesMartJob))
+    dimension, *feeds = read_inputs(spark, data_dir, *_INPUTS)
+    warehouse = Warehouse.scratch(spark)
+    warehouse.adopt({DIM_CUSTOMER: dimension})
+    if run_ids := run_ids_of(*feeds):
+        # Each failure has been logged, and is on record in the warehouse.
+        with suppress(InvalidData, MergeConflict):
+            load_run(spark, data_dir, warehouse.root.path, scratch_database(), *run_ids)
+    return published_sales(warehouse)
 
 
 def etl_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,9 +159,9 @@ def etl_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     `outcome` is 'published', 'merge' or the name of the dataset that failed its gate. `dim_rows` is the size of the
     dimension after the run.
     """
-    return run_outcomes(_load_all_runs(spark, data_dir, SalesMartJob))
+    return run_outcomes(_backfilled(spark, data_dir, SalesMartJob))
 
 
 def sales_mart_etl_ignore_late(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job with the same gates, but ignoring late customer rows so that they stop no run."""
-    return published_sales(_load_all_runs(spark, data_dir, ForwardOnlyJob))
+    return published_sales(_backfilled(spark, data_dir, ForwardOnlyJob))

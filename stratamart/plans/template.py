@@ -38,26 +38,27 @@ class LayeredJob(ABC):
     def build_gold(self, load: Load, silver: Layer) -> list[Dataset]:
         """Marts."""
 
-    def run(self, run_id: str | None = None) -> None:
-        """Load one run, by default under the present minute, replacing what it published before.
+    def run(self, *run_ids: str) -> None:
+        """Load a run, by default under the present minute, or several, replacing what they published before.
 
-        Raises `InvalidData`, which names the first dataset that failed, or `MergeConflict`.
+        A failure ends only its own run. That of the earliest is raised in the end: `InvalidData`, which names the
+        first dataset that failed, or `MergeConflict`.
         """
-        run_id = run_id or run_id_at()
-        failure = self.load([run_id]).failures.get(run_id)
-        if failure:
-            raise failure
+        failures = {}
+        for group in _in_groups(run_ids or [run_id_at()], RUNS_PER_LOAD):
+            failures.update(self.load(group).failures)
+        if failures:
+            raise failures[min(failures)]
 
     def backfill(self, run_ids: Iterable[str], runs_per_load: int = RUNS_PER_LOAD) -> dict[str, str]:
         """Load the runs that the run log doesn't list yet, ascending, and return their outcomes.
 
         After a crash, calling it again picks up from what is in storage.
         """
-        pending = sorted(set(run_ids).difference(self.warehouse.table(RUN_LOG).partitions()))
         outcomes = {}
-        for start in range(0, len(pending), runs_per_load):
-            load = self.load(pending[start : start + runs_per_load], resuming=True)
-            outcomes.update({run_id: load.outcome(run_id) for run_id in load.run_ids})
+        for group in _in_groups(set(run_ids).difference(self.warehouse.table(RUN_LOG).partitions()), runs_per_load):
+            load = self.load(group, resuming=True)
+            outcomes.update({run_id: load.outcome(run_id) for run_id in group})
         return outcomes
 
     def load(self, run_ids: Iterable[str], resuming: bool = False) -> Load:
@@ -71,3 +72,8 @@ class LayeredJob(ABC):
         for run_id, failure in sorted(load.failures.items()):
             logger.warning("Run %s stopped: %s", run_id, failure)
         return load
+
+
+def _in_groups(run_ids: Iterable[str], size: int) -> list[list[str]]:
+    ascending = sorted(set(run_ids))
+    return [ascending[start : start + size] for start in range(0, len(ascending), size)]

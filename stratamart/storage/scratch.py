@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +28,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     return shared_folder(spark).child_until_exit(purpose)
 
 
+def scratch_database() -> str:
+    """A new name for a database of tables in scratch space."""
+    return f"scratch_{uuid4().hex}"
+
+
 def materialized(rows: DataFrame, purpose: str) -> DataFrame:
     """The rows, written to scratch space and read back. That cuts their lineage and tells Spark their true size."""
     folder = scratch_folder(rows.sparkSession, purpose) / "rows"

@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from functools import partial
 from threading import Lock
 from typing import overload
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -18,7 +17,7 @@ from stratamart.schemas import AUDIT, schema
 from stratamart.storage.databases import Database
 from stratamart.storage.folders import Folder
 from stratamart.storage.partitioned import PartitionedTable
-from stratamart.storage.scratch import scratch_folder
+from stratamart.storage.scratch import scratch_database, scratch_folder
 from stratamart.storage.snapshots import SnapshotTable
 
 
@@ -67,7 +66,7 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession, in_catalog: bool = False) -> Warehouse:
         """An empty warehouse whose files last as long as the application. In the catalog it gets names of its own."""
-        return cls(spark, scratch_folder(spark, "warehouse").path, f"scratch_{uuid4().hex}" if in_catalog else None)
+        return cls(spark, scratch_folder(spark, "warehouse").path, scratch_database() if in_catalog else None)
 
     @property
     def view_name(self) -> str:

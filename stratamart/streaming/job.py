@@ -7,17 +7,17 @@ state therefore grows with the keys seen, and is kept on disk, in RocksDB or in
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from stratamart.operators.frames import conform, in_parallel
 from stratamart.operators.sizes import input_bytes
+from stratamart.session import temporary_settings
 from stratamart.sources.landing import TableReplay, read_landing
 from stratamart.storage.folders import Folder
 from stratamart.storage.scratch import shared_folder
@@ -71,7 +71,8 @@ class StreamJob(ABC):
         if state_partitions:
             settings[_PARTITIONS] = str(state_partitions)
         writer = self.writer(*streams).option("checkpointLocation", self.progress.path)
-        with _temporarily(self.spark, settings):
+        # A query copies the session's settings as it starts.
+        with temporary_settings(self.spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, *streams: DataFrame, state_partitions: int | None = None) -> None:
@@ -94,19 +95,3 @@ class StreamJob(ABC):
                     replay.deliver(number)
                 self.catch_up(*streams, state_partitions=partitions)
         return self.read()
-
-
-@contextmanager
-def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for the moment in which a starting query copies them from the session."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -15,12 +15,12 @@ import pytest
 from pyspark.sql import SparkSession
 
 from stratamart.queries import Query
-from stratamart.session import build_session
+from stratamart.session import build_session, temporary_settings
 from stratamart.storage.folders import Folder
 from stratamart.storage.warehouse import Warehouse
 from tests.messy import messy_tables
 from tests.scenarios import every_outcome_tables
-from tests.support import AS_IF_LARGE, Record, settings, write_inputs
+from tests.support import AS_IF_LARGE, Record, write_inputs
 
 QUERIES_AT_A_TIME = 4
 
@@ -86,7 +86,7 @@ def started_queries(
     def run(query: Query, inputs: str) -> pyarrow.Table:
         # The messy input runs with the hot-key paths switched on.
         session = spark.newSession()
-        with settings(session, AS_IF_LARGE if inputs == "messy" else {}):
+        with temporary_settings(session, AS_IF_LARGE if inputs == "messy" else {}):
             return query(session, input_dirs[inputs]).toArrow()
 
     asked = (item.callspec.params for item in request.session.items if "result_table" in item.fixturenames)
@@ -112,7 +112,7 @@ def result(result_table: pyarrow.Table) -> list[Record]:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    with settings(spark, AS_IF_LARGE):
+    with temporary_settings(spark, AS_IF_LARGE):
         yield
 
 

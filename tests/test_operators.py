@@ -18,8 +18,9 @@ from stratamart.operators.ranking import select_ranks
 from stratamart.operators.skew import hot_keys, lookup, lookup_all
 from stratamart.operators.timeline import Timeline, as_of_join
 from stratamart.schemas import LONG, schema
+from stratamart.session import temporary_settings
 from tests import brute_force
-from tests.support import assert_same_rows, records, settings
+from tests.support import assert_same_rows, records
 
 UNCOALESCED = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -44,7 +45,7 @@ def test_greatest_per_key_ranks_nulls_lowest_and_text_by_code_point(spark):
 
 
 def test_only_keys_beyond_an_average_partition_are_hot(spark):
-    with settings(spark, UNCOALESCED):
+    with temporary_settings(spark, UNCOALESCED):
         assert len(hot_keys(skewed_rows(spark, 200_000), ["key"])) == 2
         assert hot_keys(skewed_rows(spark, 200_000), ["value"]) == {}
         assert hot_keys(skewed_rows(spark, 3_000), ["key"]) == {}
@@ -71,7 +72,7 @@ def test_lookup_in_a_skewed_table_equals_the_plain_join(spark, as_if_large, cond
 def test_lookup_and_timeline_spread_a_hot_key_over_tasks(spark):
     rows = skewed_rows(spark, 200_000)
     totals = rows.groupBy("key").agg(F.sum("value").alias("total"))
-    with settings(spark, UNCOALESCED | {"spark.sql.shuffle.partitions": "32"}):
+    with temporary_settings(spark, UNCOALESCED | {"spark.sql.shuffle.partitions": "32"}):
         assert largest_task_share(rows.join(totals, "key", "left")) > 1 / 3
         assert largest_task_share(lookup(rows, totals, ["key"])) < 1 / 8
         assert largest_task_share(lookup_all(totals, rows, ["key"])) < 1 / 8
@@ -114,7 +115,7 @@ def test_as_of_join_spreads_a_hot_key_whose_rows_all_share_one_time(spark):
     moment = "TIMESTAMP_NTZ '2024-03-10 02:00:00.5'"
     rows = skewed_rows(spark, 200_000).withColumn("time", F.expr(f"if(key = 7, {moment}, time)"))
     greatest = rows.where("key = 7").agg(F.max("value")).first()[0]
-    with settings(spark, UNCOALESCED | {"spark.sql.shuffle.partitions": "32"}):
+    with temporary_settings(spark, UNCOALESCED | {"spark.sql.shuffle.partitions": "32"}):
         events, versions = rows.toDF("key", "time", "own"), rows.toDF("key", "since", "value")
         matched = as_of_join(events, versions, "key", "time", "since")
         assert largest_task_share(matched) < 1 / 8

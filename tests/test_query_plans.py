@@ -14,8 +14,8 @@ from stratamart.marts.sales import count_by_version_state
 from stratamart.operators.sizes import spread_over_cores
 from stratamart.plans.load import of_run
 from stratamart.quality.profiles import heavy_hitter_keys
+from stratamart.session import temporary_settings
 from stratamart.sources.extracts import read_input, read_inputs
-from tests.support import settings
 
 
 @pytest.fixture
@@ -87,6 +87,6 @@ def test_as_of_join_is_one_shuffle_and_no_join(spark, messy_dir, plan_of):
 
 
 def test_only_input_of_middling_size_is_spread_over_the_cores(spark, plan_of):
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8m"}):
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "8m"}):
         plans = [plan_of(spread_over_cores(spark.range(rows), "id")) for rows in (10**3, 10**6, 10**12)]
     assert [shuffles(plan) for plan in plans] == [0, spark.sparkContext.defaultParallelism > 1, 0]
