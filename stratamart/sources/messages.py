@@ -29,14 +29,15 @@ def parse_orders(messages: DataFrame) -> DataFrame:
     A message is 'malformed' unless it is exactly one JSON object, and 'bad_type' if one of the order's members doesn't
     have its declared type. Missing and null members give nulls; other members are ignored.
     """
-    typed = {field.name: as_type(member("members", field.name), field.dataType) for field in ORDER}
-    mistyped = reduce(or_, (member("members", name).isNotNull() & F.isnull(name) for name in ORDER.names))
+    sent = {name: f"sent_{name}" for name in ORDER.names}
+    mistyped = reduce(or_, (F.isnotnull(sent[name]) & F.isnull(name) for name in ORDER.names))
     return (
         with_members(messages, "payload", "members")
-        .withColumns(typed)
+        .withColumns({sent[name]: member("members", name) for name in ORDER.names})
+        .withColumns({field.name: as_type(F.col(sent[field.name]), field.dataType) for field in ORDER})
         .withColumn("status", F.when(F.isnull("members"), "malformed").when(mistyped, "bad_type").otherwise(OK))
-        .withColumns({name: F.expr(f"if(status = '{OK}', {name}, NULL)") for name in ORDER.names})
-        .drop("members")
+        .withColumns({name: F.when(F.col("status") == OK, F.col(name)) for name in ORDER.names})
+        .drop("members", *sent.values())
     )
 
 
