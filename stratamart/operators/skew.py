@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratamart.functions.arrays import long_array
+from stratamart.functions.quoting import sql_name
 from stratamart.operators.frames import union_all
 from stratamart.operators.sizes import fits_broadcast, has_small_input
 
@@ -160,7 +161,8 @@ def _salt_and_copy(
 
 def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, condition: Column | None) -> DataFrame:
     """An equi-join whose result has the columns of `rows` in their order, then the table's other columns."""
-    renamed = {key: f"_table_key_{position}" for position, key in enumerate(keys)}
-    equal = F.expr(" AND ".join(f"`{key}` = {other}" for key, other in renamed.items()))
-    joined = rows.join(table.withColumnsRenamed(renamed), equal if condition is None else equal & condition, how)
-    return joined.drop(*renamed.values())
+    equal = F.expr(" AND ".join(f"{sql_name('_rows', key)} = {sql_name('_table', key)}" for key in keys))
+    joined = rows.alias("_rows").join(table.alias("_table"), equal if condition is None else equal & condition, how)
+    if how in ("semi", "anti"):
+        return joined
+    return joined.drop(*(F.col(sql_name("_table", key)) for key in keys))

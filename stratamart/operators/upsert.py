@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,18 +42,23 @@ def upsert(
     A key with a null in it matches nothing. Source columns that the target lacks are dropped. `action_column`, if
     given, is set to 'updated', 'inserted' or 'kept'.
 
-    The source is read twice and must be free of conflicts. If it `has_repeats` of other keys, they are folded on
-    their way to the target's rows. If the target is costly to compute, pass a stored table with the same keys as
+    The source is read more than once and must be free of conflicts. If it `has_repeats` of other keys, they are folded
+    on their way to the target's rows. If the target is costly to compute, pass a stored table with the same keys as
     `keys_like`.
     """
-    columns = [name for name in target.columns if name != action_column]
-    row = F.struct(*columns)
-    incoming = source.select(*keys, row.alias("_incoming"))
+    details = [name for name in target.columns if name not in (*keys, action_column)]
+    has_key = reduce(and_, map(F.isnotnull, keys))
+    incoming = source.select(*keys, F.struct(*details).alias("_row"))
+    # Both joins take the very same rows, so Spark shuffles them once.
+    keyed = incoming.where(has_key)
     target_keys = (target if keys_like is None else keys_like).select(*keys)
-    updates = incoming.dropDuplicates(list(keys)) if has_repeats else incoming
+
+    updates = keyed.dropDuplicates(list(keys)) if has_repeats else keyed
     existing = lookup(target, updates, keys, skewed_like=target_keys).select(
-        F.coalesce("_incoming", row).alias("_row"), F.expr("if(_incoming IS NULL, 'kept', 'updated') AS _action")
+        *keys,
+        F.coalesce("_row", F.struct(*details)).alias("_row"),
+        F.expr("if(_row IS NULL, 'kept', 'updated') AS _action"),
     )
-    added = lookup(incoming, target_keys, keys, "anti").select("_incoming", F.lit("inserted"))
+    added = lookup(keyed, target_keys, keys, "anti").union(incoming.where(~has_key))
     actions = [F.col("_action").alias(action_column)] if action_column else []
-    return existing.union(added).select("_row.*", *actions)
+    return existing.union(added.withColumn("_action", F.lit("inserted"))).select(*keys, "_row.*", *actions)

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Collection, Sequence
-from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from itertools import takewhile
 from urllib.parse import quote, unquote
@@ -22,6 +21,7 @@ from stratamart.functions.quoting import sql_text
 from stratamart.operators.frames import conform, local_frame
 from stratamart.operators.upsert import refuse_conflicts, repeated_keys, upsert
 from stratamart.storage.folders import Folder
+from stratamart.storage.scratch import materialized
 
 logger = logging.getLogger(__name__)
 
@@ -118,19 +118,19 @@ class SnapshotTable:
         action_column: str | None = None,
     ) -> DataFrame:
         """Upsert `source`, which may be a function of the current rows. Raises `MergeConflict` if it is ambiguous."""
-        with ExitStack() as cached:
-
-            def merged(current: DataFrame) -> DataFrame:
-                rows = source(current) if callable(source) else source
-                if self.latest().is_empty:
-                    return upsert(current, rows, keys, action_column)
-                cached.callback(rows.persist().unpersist)
-                repeated = repeated_keys(rows, keys)
-                if has_repeats := not repeated.isEmpty():
-                    refuse_conflicts(current, repeated)
-                return upsert(current, rows, keys, action_column, has_repeats=has_repeats)
-
-            return self.update(merged, label, audit)
+
+        def merged(current: DataFrame) -> DataFrame:
+            rows = source(current) if callable(source) else source
+            if self.latest().is_empty:
+                return upsert(current, rows, keys, action_column)
+            # With its true size known, a small source is broadcast and the table's rows aren't shuffled.
+            rows = materialized(rows, "merge-source")
+            repeated = repeated_keys(rows, keys)
+            if has_repeats := not repeated.isEmpty():
+                refuse_conflicts(current, repeated)
+            return upsert(current, rows, keys, action_column, has_repeats=has_repeats)
+
+        return self.update(merged, label, audit)
 
     def undo(self, label: str) -> None:
         """Go back to the snapshot before the changes with this label, if there were any. No rows are copied.

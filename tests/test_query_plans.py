@@ -12,10 +12,12 @@ from stratamart.facts.orders import latest_orders
 from stratamart.marts.lead_times import approx_lead_time_quantiles
 from stratamart.marts.sales import count_by_version_state
 from stratamart.operators.sizes import spread_over_cores
+from stratamart.operators.upsert import upsert
 from stratamart.plans.load import of_run
 from stratamart.quality.profiles import heavy_hitter_keys
 from stratamart.session import temporary_settings
 from stratamart.sources.extracts import read_input, read_inputs
+from stratamart.sources.messages import member_census, parse_orders
 
 
 @pytest.fixture
@@ -81,6 +83,17 @@ def test_joins_with_a_small_dimension_shuffle_nothing(spark, messy_dir, plan_of)
     assert shuffles(plan_of(fct_orders_current_lookup(spark, messy_dir))) == 0
 
 
+def test_upsert_shuffles_its_source_once(spark, sample_dir, plan_of, as_if_large):
+    facts, orders = read_inputs(spark, sample_dir, "stored_fct_orders", "order_feed")
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert "ReusedExchange" in plan_of(upsert(facts.select(*orders.columns), orders, ["order_id"]))
+
+
+@pytest.mark.parametrize("read", [parse_orders, member_census])
+def test_each_message_is_parsed_once(spark, messy_dir, plan_of, read):
+    assert plan_of(read(read_input(spark, messy_dir, "order_messages"))).count("from_json") == 1
+
+
 def test_as_of_join_is_one_shuffle_and_no_join(spark, messy_dir, plan_of):
     plan = plan_of(fct_orders_as_of(spark, messy_dir))
     assert shuffles(plan) == 1 and "Join" not in plan
