@@ -61,6 +61,8 @@ def test_exit_status_tells_whether_a_gate_stopped_a_run(spark, tmp_path, messy_d
         return ["--storage-path", str(tmp_path / database), "--database", database, "--data-dir", messy_dir]
 
     assert main(["run", *options("gated"), "--run-id", "2024-03-13-14-20"]) == 1
+    assert main(["rollback", *options("gated")[:4], "--run-id", "2024-03-13-14-20"]) == 0
+    assert spark.table("gated.run_log").isEmpty()
     assert main(["backfill", *options("gated")]) == 1
     assert main(["backfill", *options("ungated"), "--late-rows", "weave"]) == 0
     assert main(["catch-up", *options("quarantining")]) == 0
