@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from stratamart.operators.sizes import has_small_input
 from stratamart.storage.folders import Folder
 
+Stage = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that `spark.checkpoint.dir` names. Only a local session may leave the setting out."""
@@ -35,11 +39,21 @@ def scratch_database() -> str:
 
 def materialized(rows: DataFrame, purpose: str) -> DataFrame:
     """The rows, written to scratch space and read back. That cuts their lineage and tells Spark their true size."""
-    folder = scratch_folder(rows.sparkSession, purpose) / "rows"
-    folder.write(rows)
-    return folder.read(rows.schema.toNullable())
+    return _written(rows, scratch_folder(rows.sparkSession, purpose) / "rows")
 
 
 def materialized_if_large(rows: DataFrame, purpose: str) -> DataFrame:
     """Like `materialized`, except that rows from a small input are left to be computed again, which is cheaper."""
     return rows if has_small_input(rows) else materialized(rows, purpose)
+
+
+@contextmanager
+def staging(spark: SparkSession, purpose: str) -> Iterator[Stage]:
+    """A function that works like `materialized`, but whose tables are removed at the end of the `with` block."""
+    with shared_folder(spark).temporary_child(purpose) as folder:
+        yield lambda rows: _written(rows, folder / uuid4().hex)
+
+
+def _written(rows: DataFrame, folder: Folder) -> DataFrame:
+    folder.write(rows)
+    return folder.read(rows.schema.toNullable())
