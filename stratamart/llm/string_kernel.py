@@ -17,9 +17,11 @@ import numpy as np
 
 from stratamart.llm.arrays import SparseRows, mix, offsets_of, row_numbers
 
-ORDERS = (3, 4, 5)
+ORDERS = (3, 4)
 MAX_SKIPPED = 2
-DECAY = 0.6
+DECAY = 0.8
+# The margin of a word that has nothing in common with any landmark, as nearly all words haven't.
+BIAS = -1.0
 
 _FEATURE_BITS = 23
 _SKIP_BITS = 2
@@ -76,11 +78,10 @@ def kernel_matrix(words: Sequence[str], landmarks: Sequence[str]) -> np.ndarray:
 
 @dataclass(frozen=True)
 class KernelMachine:
-    """The margin of a word is `bias` plus the sum of `weights[i] * kernel(word, landmarks[i])`."""
+    """The margin of a word is `BIAS` plus the sum of `weights[i] * kernel(word, landmarks[i])`."""
 
     landmarks: Sequence[str]
     weights: np.ndarray
-    bias: float
 
     @classmethod
     def fit(cls, words: Sequence[str], signs: np.ndarray, costs: np.ndarray, landmarks: Sequence[str]) -> KernelMachine:
@@ -88,21 +89,20 @@ class KernelMachine:
         values, vectors = np.linalg.eigh(kernel_matrix(landmarks, landmarks).astype(np.float64))
         real = values > 1e-4
         whitening = vectors[:, real] / np.sqrt(values[real])
-        points = np.column_stack([kernel_matrix(words, landmarks) @ whitening, np.ones(len(words))])
-        inside = np.ones(len(words), bool)
+        points, inside = kernel_matrix(words, landmarks) @ whitening, np.ones(len(words), bool)
         for _ in range(_NEWTON_STEPS):
             roots = np.sqrt(costs[inside])
-            scaled = points[inside] * roots[:, None]
-            plane = np.linalg.solve(np.eye(points.shape[1]) + scaled.T @ scaled, scaled.T @ (signs[inside] * roots))
-            before, inside = inside, signs * (points @ plane) < 1
+            scaled, targets = points[inside] * roots[:, None], (signs[inside] - BIAS) * roots
+            plane = np.linalg.solve(np.eye(points.shape[1]) + scaled.T @ scaled, scaled.T @ targets)
+            before, inside = inside, signs * (points @ plane + BIAS) < 1
             if (before == inside).all() or not inside.any():
                 break
-        return cls(landmarks, whitening @ plane[:-1], float(plane[-1]))
+        return cls(landmarks, whitening @ plane)
 
     def margins(self, words: Sequence[str]) -> np.ndarray:
         margins = np.empty(len(words), np.float32)
         for places, rows in embed(words):
-            margins[places] = rows @ self._feature_weights + self.bias
+            margins[places] = rows @ self._feature_weights + BIAS
         return margins
 
     @cached_property
@@ -114,4 +114,4 @@ class KernelMachine:
 
     def __reduce__(self) -> tuple:
         """Tasks get the landmarks, and work out the much larger table for themselves."""
-        return type(self), (self.landmarks, self.weights, self.bias)
+        return type(self), (self.landmarks, self.weights)

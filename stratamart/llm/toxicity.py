@@ -14,7 +14,7 @@ import re
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
-from random import Random
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ from stratamart.llm.arrays import offsets_of, reduce_rows, row_numbers, run_offs
 from stratamart.llm.batches import Memo, cut_bytes, once_per_worker, per_text, text_slices, valid_text
 from stratamart.llm.boosting import sigmoid
 from stratamart.llm.corpus import known_labels
-from stratamart.llm.string_kernel import KernelMachine
+from stratamart.llm.string_kernel import BIAS, KernelMachine
 from stratamart.llm.words import Words, folding
 from stratamart.operators.frames import local_frame
 from stratamart.schemas import LONG, schema
@@ -38,15 +38,15 @@ _LETTERS = re.compile(r"[^\W\d_]+")
 _SENTENCE_END = re.compile(r"[.!?] |\n")
 # Longer runs of letters are scored in windows of this length that overlap by half.
 _MAX_LETTERS = 32
-_CLEAN_MARGIN = -1.0
 _SCORING_BATCH_BYTES = 2**22
 
 _STEM_LENGTHS = range(3, 10)
-_MIN_STEM_PRECISION = 0.8
+_MIN_STEM_PRECISION = 0.7
 _MAX_WITNESSES = 1024
-_TOXIC_LANDMARKS, _CLEAN_LANDMARKS = 384, 384
+_TOXIC_LANDMARKS, _CLEAN_LANDMARKS = 256, 640
 _MINING_ROUNDS, _MINED_PER_ROUND, _MINING_POOL = 4, 750, 30_000
-_COST, _MISSPELLING_COST = 30.0, 1.0
+_MISSPELT_WITNESSES, _MIN_LETTERS_TO_SKIP = 64, 6
+_COST, _MISSPELLING_COST = 30.0, 10.0
 
 
 @dataclass(frozen=True)
@@ -66,8 +66,10 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 8000, max
     """
     texts, toxic = _sample(docs, known_labels(labels, "toxic"), max_docs, max_bytes)
     machine = fit_sentences(*label_sentences(texts, toxic))
-    margins = _Scorer(machine).margins(pa.array(texts, pa.string()))
-    return ToxicityModel(machine, *_platt_scaling(margins, toxic))
+    # The scale must also fit insults that are less plainly spelt than those in the sample.
+    misspelt = _misspellings(list(compress(machine.landmarks, machine.margins(machine.landmarks) > 0)))[: toxic.sum()]
+    margins = _Scorer(machine).margins(pa.array([*texts, *misspelt], pa.string()))
+    return ToxicityModel(machine, *_platt_scaling(margins, np.pad(toxic, (0, len(misspelt)), constant_values=True)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -98,17 +100,17 @@ def label_sentences(texts: Sequence[str], toxic: np.ndarray) -> tuple[list[str],
     """
     documents, labels, seen = [], [], set()
     for text, label in zip(texts, toxic):
-        fresh = [sentence for sentence in dict.fromkeys(_SENTENCE_END.split(text)) if (sentence, label) not in seen]
-        seen.update((sentence, label) for sentence in fresh)
-        if 2 * sum(map(len, fresh)) > sum(map(len, set(_SENTENCE_END.split(text)))):
-            documents.append(fresh)
+        own = list(dict.fromkeys(_SENTENCE_END.split(text)))
+        if 2 * sum(len(sentence) for sentence in own if (sentence, label) not in seen) > sum(map(len, own)):
+            documents.append(own)
             labels.append(label)
+        seen.update((sentence, label) for sentence in own)
     sentences = [sentence for document in documents for sentence in document]
     owners = row_numbers(offsets_of(np.array([len(document) for document in documents], np.int64)))
     in_toxic = np.array(labels, bool)[owners]
 
     bags = _Bags.of(sentences)
-    telling = _evidence(bags.words, bags.codes, owners[row_numbers(bags.offsets)], np.array(labels, bool)) > 0
+    telling = _evidence(bags, owners[row_numbers(bags.offsets)], np.array(labels, bool)) > 0
     usable = np.flatnonzero(~in_toxic | reduce_rows(np.logical_or, telling[bags.codes], bags.offsets))
     return [sentences[place] for place in usable], in_toxic[usable]
 
@@ -117,21 +119,21 @@ def fit_sentences(sentences: Sequence[str], toxic: np.ndarray) -> KernelMachine:
     """Alternate between fitting the machine, and choosing the witnesses and the hardest clean words by it."""
     bags = _Bags.of(sentences)
     owners, words = row_numbers(bags.offsets), np.array(bags.words.to_pylist(), object)
-    evidence = _evidence(bags.words, bags.codes, owners, toxic)
+    evidence = _evidence(bags, owners, toxic)
     witnesses = _witnesses(bags, toxic, evidence)
     clean_counts = np.bincount(bags.codes[~toxic[owners]], minlength=len(words))
     if not witnesses or not clean_counts.any():
-        return KernelMachine([], np.zeros(0), _CLEAN_MARGIN)
+        return KernelMachine([], np.zeros(0))
 
-    # Clean words that have next to nothing in common with any witness cannot matter.
-    machine = KernelMachine(list(words[list(witnesses)]), np.ones(len(witnesses)), 0.0)
+    # The first machine finds the clean words that are like any witness. The others cannot matter.
+    toxic_words, ones = list(words[list(witnesses)]), np.ones(len(witnesses))
+    machine = KernelMachine.fit(toxic_words, ones, _COST * ones, toxic_words[:_TOXIC_LANDMARKS])
     pool = np.flatnonzero(clean_counts)
     pool = pool[np.argsort(-machine.margins(words[pool]), kind="stable")[:_MINING_POOL]]
     suspects, mined = np.flatnonzero(evidence), np.zeros(0, np.intp)
     for _ in range(_MINING_ROUNDS):
         hardest = pool[np.argsort(-machine.margins(words[pool]), kind="stable")]
-        fresh = hardest[~np.isin(hardest, mined)][:_MINED_PER_ROUND]
-        mined = np.concatenate([mined, fresh])
+        mined = np.concatenate([mined, hardest[~np.isin(hardest, mined)][:_MINED_PER_ROUND]])
         toxic_words = list(words[list(witnesses)])
         misspelt = _misspellings(toxic_words)
         counts = np.concatenate([list(witnesses.values()), clean_counts[mined]])
@@ -142,7 +144,7 @@ def fit_sentences(sentences: Sequence[str], toxic: np.ndarray) -> KernelMachine:
             np.concatenate([np.full(len(misspelt), _MISSPELLING_COST), _COST * np.sqrt(counts)]),
             [*toxic_words[:_TOXIC_LANDMARKS], *words[clean_landmarks]],
         )
-        evidence[suspects] = np.maximum(machine.margins(words[suspects]) - _CLEAN_MARGIN, 0)
+        evidence[suspects] = np.maximum(machine.margins(words[suspects]) - BIAS, 0)
         witnesses = _witnesses(bags, toxic, evidence) or witnesses
     return machine
 
@@ -184,14 +186,14 @@ class _Scorer:
         margins = np.empty(len(texts))
         for part in text_slices(texts, _SCORING_BATCH_BYTES):
             tokens, offsets = _tokens(texts[part])
-            margins[part] = reduce_rows(np.maximum, self._memo(tokens).to_numpy(), offsets, self._machine.bias)
+            margins[part] = reduce_rows(np.maximum, self._memo(tokens).to_numpy(), offsets, BIAS)
         return margins
 
     def _token_margins(self, tokens: list[str]) -> pa.Array:
         readings = _all_readings(tokens)
         coded = readings.flatten().dictionary_encode()
         margins = self._machine.margins(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
-        return pa.array(reduce_rows(np.maximum, margins, readings.offsets.to_numpy(), self._machine.bias))
+        return pa.array(reduce_rows(np.maximum, margins, readings.offsets.to_numpy(), BIAS))
 
 
 @dataclass(frozen=True)
@@ -210,29 +212,35 @@ class _Bags:
         return cls(coded.dictionary, coded.indices.to_numpy(), offsets_of(readings.value_lengths().to_numpy())[offsets])
 
 
-def _evidence(words: pa.Array, codes: np.ndarray, owners: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+def _evidence(bags: _Bags, owners: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """For each word, how surely one of its stems belongs to toxic texts: a log-likelihood ratio, or 0 if none does.
 
-    A stem tells if it is nearly confined to toxic texts, occurs in several, and chance would hardly explain that.
+    A stem tells if it is mostly found in toxic texts, in several, and chance would hardly explain that. Uses between
+    the same neighbours count once, since they may come from one passage that was copied.
     """
-    pairs = np.sort(codes.astype(np.int64) << 32 | owners)
-    pairs = pairs[run_offsets(pairs)[:-1]]
-    codes, owners = pairs >> 32, pairs & 2**32 - 1
-    in_toxic, evidence = toxic[owners], np.zeros(len(words))
+    in_toxic, evidence = toxic[owners], np.zeros(len(bags.words))
     if in_toxic.all() or not in_toxic.any():
         return evidence
-    base_rate, ended = in_toxic.mean(), pc.binary_join_element_wise(words, "$", "")
+
+    def distinct(values: np.ndarray, per: np.ndarray, among: np.ndarray) -> np.ndarray:
+        pairs = np.sort(per[among].astype(np.int64) << 32 | values[among])
+        return np.bincount(pairs[run_offsets(pairs)[:-1]] >> 32, minlength=len(bags.words))
+
+    toxic_uses, clean_uses = (distinct(owners, bags.codes, among) for among in (in_toxic, ~in_toxic))
+    neighbours = (distinct(np.roll(bags.codes, side), bags.codes, in_toxic) for side in (-1, 1))
+    independent_uses = np.minimum.reduce([toxic_uses, *neighbours])
+    base_rate = toxic_uses.sum() / (toxic_uses + clean_uses).sum()
+    ended = pc.binary_join_element_wise(bags.words, "$", "")
     for length in _STEM_LENGTHS:
         stems = pc.utf8_slice_codeunits(ended, 0, length).dictionary_encode().indices.to_numpy()
-        hits, totals = np.bincount(stems[codes], in_toxic), np.bincount(stems[codes])
-        rates = np.clip(hits / totals, 1e-9, 1 - 1e-9)
-        ratios = hits * np.log(rates / base_rate) + (totals - hits) * np.log((1 - rates) / (1 - base_rate))
-        in_texts = np.unique(stems[codes[in_toxic]].astype(np.int64) << 32 | owners[in_toxic])
-        texts = np.bincount(in_texts >> 32, minlength=len(hits))
-        rivals = len(totals) - np.searchsorted(np.sort(totals), totals)
-        telling = (rates >= _MIN_STEM_PRECISION) & (texts > 1) & (ratios > np.log(rivals))
+        hits, misses = np.bincount(stems, independent_uses), np.bincount(stems, clean_uses)
+        rates = np.clip(hits / (hits + misses), 1e-9, 1 - 1e-9)
+        ratios = hits * np.log(rates / base_rate) + misses * np.log((1 - rates) / (1 - base_rate))
+        rivals = len(hits) - np.searchsorted(np.sort(hits + misses), hits + misses)
+        in_several = distinct(owners, stems[bags.codes], in_toxic)[: len(hits)] > 1
+        telling = (rates >= _MIN_STEM_PRECISION) & in_several & (ratios > np.log(rivals * len(_STEM_LENGTHS)))
         evidence = np.maximum(evidence, np.where(telling, ratios, 0)[stems])
-    return evidence
+    return np.where(toxic_uses > clean_uses, evidence, 0)
 
 
 def _witnesses(bags: _Bags, toxic: np.ndarray, merit: np.ndarray) -> dict[int, int]:
@@ -243,10 +251,11 @@ def _witnesses(bags: _Bags, toxic: np.ndarray, merit: np.ndarray) -> dict[int, i
 
 
 def _misspellings(words: Sequence[str]) -> list[str]:
-    """Each word with one of its letters put in again at two random places, to widen the margin in that direction."""
-    random = Random(0)
-    places = ((word, random.randint(1, len(word))) for word in words for _ in range(2))
-    return [word[:place] + random.choice(word) + word[place:] for word, place in places]
+    """The first words with a foreign letter put in and, if they are long, with one left out, at each inner place."""
+    words = words[:_MISSPELT_WITNESSES]
+    longer = [f"{word[:place]}?{word[place:]}" for word in words for place in range(1, len(word))]
+    long_words = [word for word in words if len(word) >= _MIN_LETTERS_TO_SKIP]
+    return longer + [word[:place] + word[place + 1 :] for word in long_words for place in range(1, len(word) - 1)]
 
 
 def _platt_scaling(margins: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
