@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratamart.llm.arrays import balanced_slices, offsets_of, ranges, run_offsets
+from stratamart.llm.arrays import balanced_slices, offsets_of, ranges, row_numbers, run_offsets
 from stratamart.llm.batches import byte_view, struct_array, text_slices
 from stratamart.llm.corpus import whole_text
 from stratamart.llm.groups import summaries
@@ -223,16 +223,16 @@ def _unique_runs_of_buckets(buckets: pa.ListArray, width: int) -> pa.RecordBatch
     symbols[ranges(firsts, left_bytes)] = left.astype(np.uint16) + _FIRST_BYTE
     symbols[ranges(cores + 1, right_bytes)] = right.astype(np.uint16) + _FIRST_BYTE
 
-    # At the start of each window, the distance to its core; elsewhere -1.
+    # Windows can be equal only if they have the same mark, for their bucket and the distance to their core.
     counts = left_bytes + right_bytes + 2 - width
-    windows, leads = ranges(firsts, counts), np.full(len(symbols), -1, np.int32)
-    leads[windows] = cores.repeat(counts) - windows
+    windows, marks = ranges(firsts, counts), np.full(len(symbols), -1, np.int32)
+    marks[windows] = (row_numbers(bucket_offsets) * width + cores).repeat(counts) - windows
     unique = np.zeros(len(symbols), bool)
     unique[windows] = (pieces.field("copies").to_numpy() == 1).repeat(counts)
 
     order = suffix_arrays(symbols, offsets[bucket_offsets])
-    order = order[leads[order] >= 0]
-    alike = np.flatnonzero(np.diff(leads[order]) == 0)
+    order = order[marks[order] >= 0]
+    alike = np.flatnonzero(np.diff(marks[order]) == 0)
     earlier, later = order[alike], order[alike + 1]
     prefixes = np.lib.stride_tricks.sliding_window_view(symbols, width)
     for part in balanced_slices(np.full(len(alike), width), _SORTING_SYMBOLS):
