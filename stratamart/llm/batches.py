@@ -125,4 +125,6 @@ class Memo:
         while self._strings.nbytes + self._results.nbytes > _MEMO_BYTES:
             half = len(self._strings) // 2
             self._strings, self._results = self._strings[:half], self._results[:half]
+        # The arrays just replaced were a little smaller than the next will be, so their memory is of no further use.
+        pa.default_memory_pool().release_unused()
         return results

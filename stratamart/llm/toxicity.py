@@ -207,9 +207,11 @@ class _Bags:
     @classmethod
     def of(cls, sentences: Sequence[str]) -> _Bags:
         tokens, offsets = _tokens(pa.array(sentences, pa.string()))
-        readings = Memo(_all_readings)(tokens)
-        coded = readings.flatten().dictionary_encode()
-        return cls(coded.dictionary, coded.indices.to_numpy(), offsets_of(readings.value_lengths().to_numpy())[offsets])
+        tokens = tokens.dictionary_encode()
+        readings = Memo(_all_readings)(tokens.dictionary)
+        words = readings.flatten().dictionary_encode()
+        codes = pa.ListArray.from_arrays(readings.offsets, words.indices).take(tokens.indices)
+        return cls(words.dictionary, codes.flatten().to_numpy(), codes.offsets.to_numpy()[offsets])
 
 
 def _evidence(bags: _Bags, owners: np.ndarray, toxic: np.ndarray) -> np.ndarray:
