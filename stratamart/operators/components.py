@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stratamart.operators.sizes import in_few_files
 from stratamart.operators.skew import lookup
 from stratamart.storage.scratch import materialized
 
@@ -18,15 +19,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     passes: list[DataFrame] = []
     while not passes or not edges.isEmpty():
-        groups = materialized(_choose_groups(edges, len(passes)), "groups")
-        edges = materialized(_between_groups(edges, groups), "edges")
+        groups = materialized(in_few_files(_choose_groups(edges, len(passes))), "groups")
+        edges = materialized(in_few_files(_between_groups(edges, groups)), "edges")
         passes.append(groups)
 
     # Going back through the passes, each node takes the label that its group ended up with.
     labels = passes.pop()
     while passes:
         merged = lookup(passes.pop(), labels.toDF("component", "later"), ["component"])
-        labels = materialized(merged.selectExpr("node", "coalesce(later, component) AS component"), "labels")
+        labels = materialized(in_few_files(merged.selectExpr("node", "nvl(later, component) AS component")), "labels")
     return labels
 
 

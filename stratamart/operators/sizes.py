@@ -31,9 +31,22 @@ def spread_over_cores(rows: DataFrame, unique_column: str) -> DataFrame:
     """
     spark, size = rows.sparkSession, input_bytes(rows)
     cores = spark.sparkContext.defaultParallelism
-    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     tasks = min(cores, size // _MIN_TASK_BYTES)
-    return rows.repartition(tasks, unique_column) if tasks > 1 and size < cores * split_bytes else rows
+    return rows.repartition(tasks, unique_column) if tasks > 1 and size < cores * _split_bytes(spark) else rows
+
+
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Shuffled rows in no more partitions than there are cores, or than half splits in their input if that is more.
+
+    A job whose shuffle partitions suit its largest table would else write each small one as that many tiny files.
+    """
+    spark = rows.sparkSession
+    half_splits = min(2 * input_bytes(rows) // _split_bytes(spark), 2**31 - 1)
+    return rows.coalesce(max(half_splits, spark.sparkContext.defaultParallelism))
+
+
+def _split_bytes(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
 
 
 def _broadcast_threshold(spark: SparkSession) -> int:

@@ -9,7 +9,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratamart.operators.sizes import has_small_input
+from stratamart.operators.sizes import has_small_input, in_few_files
 from stratamart.storage.folders import Folder
 
 Stage = Callable[[DataFrame], DataFrame]
@@ -54,6 +54,11 @@ def staging(spark: SparkSession, purpose: str) -> Iterator[Stage]:
         yield lambda rows: _written(rows, folder / uuid4().hex)
 
 
+def with_few_files(stage: Stage) -> Stage:
+    """The function for rows that come out of a shuffle: it writes them `in_few_files`."""
+    return lambda rows: stage(in_few_files(rows))
+
+
 def _written(rows: DataFrame, folder: Folder) -> DataFrame:
     folder.write(rows)
     return folder.read(rows.schema.toNullable())
