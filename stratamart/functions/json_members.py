@@ -16,8 +16,18 @@ from stratamart.schemas import LONG, TEXT, TIME
 
 _MARK = "s"
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+"?)'
-_ENVELOPE = "sealed array<map<string, string>>, unreadable string"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unreadable"}
+_BRACKET_OR_REST = r'[\[\]{}]|(?:"(?:[^"\\]++|\\.)*+"?|[^\[\]{}"]++)++'
+_ENVELOPE = "whole array<struct<end: string>>, sealed array<map<string, string>>, unreadable string"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unreadable",
+    **dict.fromkeys(["maxNestingDepth", "maxStringLen"], str(2**31 - 1)),
+}
+# The reader turns no value into text that has over 1,000 digits or levels. A text of fewer bytes than this has none.
+_PLAIN_BYTES = 1000
+# More digits than any 64-bit integer has.
+_DIGITS_KEPT = 20
 
 _INTEGER = r"\A-?\d+\z"
 _TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?\z"
@@ -29,10 +39,17 @@ def with_members(rows: DataFrame, text: str, name: str) -> DataFrame:
     The column is a map of marked names to marked values. Read it with the other functions of this module.
     """
     marked = F.regexp_replace(text, _STRING_TOKEN, f'"{_MARK}$1')
+    # A long text is only checked as a whole, and its members are read from its outline.
+    is_long = F.octet_length(text) >= _PLAIN_BYTES
+    whole, outline = F.when(is_long, _with_short_numbers(marked)), _outline(_with_short_numbers(marked))
     # The seal is the only member name without the mark, so no text can bring its own.
-    envelope = F.concat(F.lit('{"sealed":['), marked, F.lit(',{"end":""}]}'))
+    envelope = F.concat(
+        *(F.lit('{"whole":['), whole.otherwise("{}"), F.lit(',{"end":""}],')),
+        *(F.lit('"sealed":['), F.when(is_long, outline).otherwise(marked), F.lit(',{"end":""}]}')),
+    )
     is_one_object = F.expr(
-        "_parsed.unreadable IS NULL AND size(_parsed.sealed) = 2 AND map_contains_key(get(_parsed.sealed, 1), 'end')"
+        "_parsed.unreadable IS NULL AND size(_parsed.whole) = 2 AND get(_parsed.whole, 1).end IS NOT NULL "
+        "AND size(_parsed.sealed) = 2 AND map_contains_key(get(_parsed.sealed, 1), 'end')"
     )
     return (
         rows.withColumn("_parsed", F.from_json(envelope, _ENVELOPE, _STRICT))
@@ -80,3 +97,20 @@ def as_type(value: Column, data_type: DataType) -> Column:
     if data_type == TIME:
         return F.when(as_text(value).rlike(_TIME), as_text(value).try_cast(TIME))
     raise ValueError(f"Cannot read JSON values as {data_type.simpleString()}")
+
+
+def _with_short_numbers(text: Column) -> Column:
+    """Long runs of digits outside strings cut short. A number stays well formed, and too large if it was."""
+    return F.regexp_replace(text, rf"({_STRING_TOKEN})|(\d{{{_DIGITS_KEPT}}})\d++", "$1$3")
+
+
+def _outline(text: Column) -> Column:
+    """The text with nothing inside the arrays and objects that are its members' values."""
+
+    def advance(so_far: Column, token: Column) -> Column:
+        depth = so_far["depth"] + F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
+        kept = F.when(F.least(so_far["depth"], depth) <= 1, F.concat(so_far["kept"], token)).otherwise(so_far["kept"])
+        return F.struct(depth.alias("depth"), kept.alias("kept"))
+
+    tokens = F.regexp_extract_all(text, F.lit(_BRACKET_OR_REST), 0)
+    return F.aggregate(tokens, F.expr("named_struct('depth', 0, 'kept', '')"), advance)["kept"]

@@ -58,9 +58,30 @@ def test_randomly_damaged_payloads(spark):
         return payload[:place] + dice.choice(["", *'"\\{}[],:0-.eE+ \n\0/']) + payload[place + dice.randrange(3) :]
 
     assert_parsed_strictly(spark, [damaged(dice.choice(payloads)) for _ in range(20_000)])
+    assert_parsed_strictly(spark, [" " * 1000 + damaged(dice.choice(payloads)) for _ in range(5_000)])
 
 
 def test_long_notes_and_repeated_names_are_well_formed(spark):
     long_note = '{"note": "' + 'a \\"quoted\\" word ' * 100_000 + '", "customer_id": 7}'
     repeats = ['{"order_id": "a", "order_id": "a"}', '{"gift": {"wrap": 1, "wrap": 2}, "order_id": "b"}']
     assert_parsed_strictly(spark, [long_note, long_note[:-30], *repeats, '{"\\u006frder_id": "c"}', '{"n": 1e999}'])
+
+
+def test_very_long_numbers_and_very_deep_members_are_well_formed(spark):
+    digits, deep = "1" * 1100, '[{"a": ' * 1100 + '"]"' + "}]" * 1100
+    expected = {
+        f'{{"customer_id": {digits}}}': ("bad_type", None),
+        f'{{"n": -{digits}.{digits}e{digits}, "order_id": "{digits}"}}': ("ok", digits),
+        f'{{"n": 0{digits}}}': ("malformed", None),
+        f'{{"gift": {deep}, "order_id": "[a"}}': ("ok", "[a"),
+        f'{{"order_id": {deep}}}': ("bad_type", None),
+        f'{{"gift": {deep.replace(":", ",", 900).replace(",", ":", 899)}}}': ("malformed", None),
+        f'{{"gift": {deep[:-1]}}}': ("malformed", None),
+        f'{{"gift": {deep}}}, {{}}': ("malformed", None),
+    }
+    messages = local_frame(spark, [{"payload": payload} for payload in expected], ORDER_MESSAGE)
+    assert {row.payload: (row.status, row.order_id) for row in parse_orders(messages).collect()} == expected
+    assert sorted(member_census(messages).select("member_name", "json_type", "message_count").collect()) == [
+        *[("customer_id", "number", 1), ("gift", "array", 1), ("n", "number", 1)],
+        *[("order_id", "array", 1), ("order_id", "string", 2)],
+    ]
