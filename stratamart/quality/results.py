@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from itertools import groupby
+from operator import attrgetter
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratamart.functions.times import time_literal, utc_now
+from stratamart.operators.frames import collect_control_rows, local_frame
 from stratamart.operators.latest import greatest_per_key
 from stratamart.quality.rules import RESULT, Rule, configured_rules, evaluate
 from stratamart.schemas import TEXT, TIME, schema
@@ -33,6 +36,30 @@ def append_results(warehouse: Warehouse, results: DataFrame) -> DataFrame:
     return store.read([validation_id]).to(RESULT)
 
 
+def append_run_by_run(warehouse: Warehouse, results: DataFrame) -> None:
+    """Add the results of several runs, which were checked in one pass, as each run would have added its own."""
+    by_run = sorted(collect_control_rows(results), key=attrgetter("run_id"))
+    for _, own in groupby(by_run, attrgetter("run_id")):
+        append_results(warehouse, local_frame(warehouse.spark, [row.asDict() for row in own], RESULT).coalesce(1))
+
+
+def suite_results(stored: DataFrame) -> DataFrame:
+    """Per run and suite: its rows, the unexpected ones, its `success`, and whether it `is_latest` of the suite's runs.
+
+    A run that was checked several times counts once, with its last results.
+    """
+    suites = (
+        greatest_per_key(stored, ["rule_id", "run_id"], by=["checked_at"])
+        .groupBy("run_id", "suite")
+        .agg(
+            F.max("element_count").alias("element_count"),
+            F.sum("unexpected_count").alias("unexpected_count"),
+            F.every("success").alias("success"),
+        )
+    )
+    return suites.withColumn("is_latest", F.col("run_id") == F.max("run_id").over(Window.partitionBy("suite")))
+
+
 def latest_results(warehouse: Warehouse, count: int = 1) -> DataFrame:
     """The most recently stored results; of those stored together, failures first."""
     stored = warehouse.table(DQ_RESULTS).read()
@@ -84,5 +111,5 @@ def dq_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_result_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every run's results, and read each rule's record from the store, to tell lapses from lasting faults."""
     warehouse = Warehouse.scratch(spark)
-    check_inputs(warehouse, data_dir, "customer_feed", "order_feed")
+    append_run_by_run(warehouse, evaluate(spark, *read_suites(spark, data_dir, "customer_feed", "order_feed")))
     return rule_history(warehouse.table(DQ_RESULTS).read())

@@ -67,14 +67,15 @@ def evaluate(
 ) -> DataFrame:
     """One `RESULT` row per rule and batch of its table. A failed rule doesn't keep others from running.
 
-    A batch is the rows of one run_id, or all rows for the tables named in `checked_whole`.
+    A batch is the rows of one run_id, or all rows for the tables named in `checked_whole`, even if they have none.
     """
     if not rules:
         return local_frame(spark, [], RESULT)
     results = []
     for suite in dict.fromkeys(rule.suite for rule in rules):
         own_rules = [rule for rule in rules if rule.suite == suite]
-        results += _evaluate_suite(tables[suite], batch_of(suite, checked_whole), own_rules)
+        rows = _never_empty(tables[suite]) if suite in checked_whole else tables[suite]
+        results += _evaluate_suite(rows, batch_of(suite, checked_whole), own_rules)
     return union_all(results).withColumn("success", F.expr("unexpected_count = 0")).to(RESULT)
 
 
@@ -106,6 +107,11 @@ def _evaluate_suite(rows: DataFrame, batch: Column, rules: Sequence[Rule]) -> It
         yield _per_batch(rows.groupBy(batch), F.sum(weight), results)
 
 
+def _never_empty(rows: DataFrame) -> DataFrame:
+    """The rows and one more that counts for nothing, so that an empty table still forms a group."""
+    return union_all([rows.withColumn(COPIES, _weight(rows)), rows.sparkSession.sql(f"SELECT 0 AS {COPIES}")])
+
+
 def _weight(rows: DataFrame) -> Column:
     return F.col(COPIES) if COPIES in rows.columns else F.lit(1)
 
