@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratamart import schemas
@@ -78,17 +78,34 @@ def replay(customers: DataFrame) -> DataFrame:
     """The dimension that applying `merge_newest` run by run would leave, without a pass per run.
 
     Only two runs decide a version's fate: the last one that sent it, which left it open, and the first one after that
-    to send something newer, which closed it.
+    to send something newer, which closed it. That is the customer's next run, unless that one brought a late row; only
+    then are the later runs searched.
     """
     sent = greatest_per_key(timed_customers(customers), ["id", "run_id"], by=["datetime_updated"])
-    last_sent = greatest_per_key(sent, ["id", "datetime_updated"], by=["run_id"])
-    # One entry per run, however many rows the customer has.
-    arrivals = sent.groupBy("id").agg(F.expr("collect_list(struct(run_id, datetime_updated)) AS arrivals"))
-    successor = F.expr(
-        "array_min(filter(arrivals, later -> later.run_id > run_id AND later.datetime_updated > datetime_updated))"
+    # A customer has one row per run here, however many were sent.
+    backwards = Window.partitionBy("id").orderBy(F.desc("run_id"))
+    arrival = F.struct("run_id", "datetime_updated")
+    arrivals = sent.withColumns(
+        {
+            "next": F.lag(arrival).over(backwards),
+            "is_closed": F.max("datetime_updated").over(backwards) > F.col("datetime_updated"),
+            "is_step_forward": F.lead("datetime_updated").over(backwards) < F.col("datetime_updated"),
+        }
+    ).withColumn("last_run", F.max("run_id").over(Window.partitionBy("id", "datetime_updated")))
+    last_sent = arrivals.where("run_id = last_run")
+
+    overtaken = last_sent.where("is_closed AND next.datetime_updated < datetime_updated")
+    steps = arrivals.where("is_step_forward").select("id", arrival.alias("later"))
+    closers = (
+        overtaken.join(steps, "id")
+        .where("later.run_id > run_id AND later.datetime_updated > datetime_updated")
+        .groupBy("id", "run_id")
+        .agg(F.min("later").alias("closer"))
     )
-    versions = as_open_versions(last_sent).join(arrivals, "id").withColumn("successor", successor).drop("arrivals")
-    return close_where(versions, F.isnotnull("successor"))
+    fates = last_sent.join(closers, ["id", "run_id"], "left").withColumn(
+        "successor", F.when(F.col("is_closed"), F.coalesce("closer", "next"))
+    )
+    return close_where(as_open_versions(fates, "successor"), F.isnotnull("successor"))
 
 
 def fold_unchanged(dimension: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from stratamart.functions.keys import version_key
 from stratamart.functions.times import time_literal
 from stratamart.operators.frames import union_all
 from stratamart.operators.latest import greatest_per_key
-from stratamart.schemas import CUSTOMER_FEED, DIM_CUSTOMER
+from stratamart.schemas import CUSTOMER_FEED, DIM_CUSTOMER, schema
 
 # The `valid_to` of a version that has no successor yet.
 OPEN_END = datetime(2099, 1, 1, 12)
@@ -25,8 +25,8 @@ def open_versions(dimension: DataFrame) -> DataFrame:
     return dimension.where("is_current")
 
 
-def as_open_versions(customers: DataFrame) -> DataFrame:
-    """Each extracted row as an open dimension row, in force from its update time."""
+def as_open_versions(customers: DataFrame, *carried: str) -> DataFrame:
+    """Each extracted row as an open dimension row, in force from its update time, and its `carried` columns."""
     return customers.withColumns(
         {
             "customer_sur_id": version_key("id", "datetime_updated"),
@@ -34,7 +34,7 @@ def as_open_versions(customers: DataFrame) -> DataFrame:
             "valid_from": F.col("datetime_updated"),
             "valid_to": time_literal(OPEN_END),
         }
-    ).to(DIM_CUSTOMER)
+    ).to(schema(DIM_CUSTOMER, **{name: customers.schema[name].dataType for name in carried}))
 
 
 def close_where(versions: DataFrame, condition: Column) -> DataFrame:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from datetime import timedelta
 from itertools import pairwise
 
 import pytest
 
 from stratamart.dimension.extract_log import CUSTOMER_VERSIONS, customer_version_upsert, upsert_runs
-from stratamart.dimension.history import dim_customer_run_replay, rebuild, weave
+from stratamart.dimension.history import dim_customer_run_replay, rebuild, replay, weave
 from stratamart.dimension.identity import customer_identity_clusters
 from stratamart.dimension.merges import merge_current, merge_ignoring_late, merge_newest, publish_merge
 from stratamart.dimension.repairs import close_surplus_versions, migrate_keys
@@ -110,6 +111,24 @@ def test_replay_equals_applying_run_after_run(result, data_dir):
     assert_same_rows(result, expected)
 
 
+def test_replay_of_a_thousand_runs_searches_only_behind_late_rows(spark):
+    # Every customer changes in every run, except that run 500 brings a late row.
+    minutes = "if(id div 100 = 500, -1, id div 100)"
+    customers = spark.range(100_000).selectExpr(
+        "id % 100 AS id",
+        *(f"string(NULL) AS {name}" for name in ATTRIBUTES),
+        "cast(NULL AS timestamp_ntz) AS datetime_created",
+        f"TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(0, 0, {minutes}) AS datetime_updated",
+        "lpad(id div 100, 3, '0') AS run_id",
+    )
+    dimension = replay(customers)
+    start = at("2024-01-01")
+    closers = {minute: minute + 1 for minute in range(999) if minute != 500} | {-1: 501, 499: 501, 999: 999}
+    expected = [(start + timedelta(minutes=minute), f"{run:03}", minute == 999, 100) for minute, run in closers.items()]
+    assert sorted(dimension.groupBy("valid_from", "run_id", "is_current").count().collect()) == sorted(expected)
+    assert "collect_list" not in dimension._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_upserting_runs_one_by_one_equals_upserting_them_together(spark, warehouse, messy_dir):
     customers, table = read_input(spark, messy_dir, "customer_feed"), warehouse.table(CUSTOMER_VERSIONS)
     for run_id in run_ids_of(customers):
