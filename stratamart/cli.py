@@ -6,7 +6,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,10 +15,14 @@ from stratamart.facts.keys import repair_keys
 from stratamart.facts.retention import ORDER_ARCHIVE, expire_runs
 from stratamart.operators.upsert import MergeConflict
 from stratamart.plans.catch_up import QUARANTINED_CUSTOMERS, QUARANTINED_ORDERS, CatchUpJob
+from stratamart.plans.compaction import TARGET_FILE_BYTES, compact
+from stratamart.plans.erasure import erase_names
 from stratamart.plans.history import HistoryJob
 from stratamart.plans.housekeeping import row_counts, set_up, tear_down
 from stratamart.plans.load import PUBLISHED, RUN_LOG
-from stratamart.plans.sales_mart import ForwardOnlyJob, SalesMartJob, roll_back
+from stratamart.plans.release import HELD_ORDERS, RELEASED_ORDERS, ReleasingJob, waiting_orders
+from stratamart.plans.rollback import roll_back
+from stratamart.plans.sales_mart import ForwardOnlyJob, SalesMartJob
 from stratamart.quality.gate import InvalidData
 from stratamart.quality.results import DQ_RESULTS, latest_results
 from stratamart.queries import all_queries
@@ -26,7 +30,7 @@ from stratamart.session import build_session
 from stratamart.sources.extracts import RUN_ID_FORMAT, read_feeds, read_input, read_inputs, run_id_at
 from stratamart.sources.synthetic import synthetic_customers, synthetic_orders
 from stratamart.storage.folders import Folder
-from stratamart.storage.warehouse import DIM_CUSTOMER, FCT_ORDERS, LAYER_TABLES, Warehouse
+from stratamart.storage.warehouse import CUSTOMER, DIM_CUSTOMER, FCT_ORDERS, LAYER_TABLES, ORDERS, Warehouse
 from stratamart.streaming.customers import LiveDimension, OrdersAfterChange
 from stratamart.streaming.monitors import MessageQuality, OverdueOrders
 from stratamart.streaming.orders import BronzeIngest, DeliveryDedup, LiveSalesMart, OrderUpsert
@@ -36,7 +40,8 @@ logger = logging.getLogger(__name__)
 
 Command = Callable[[Namespace], int | None]
 
-RECORD_TABLES = (RUN_LOG, DQ_RESULTS, QUARANTINED_CUSTOMERS, QUARANTINED_ORDERS, ORDER_ARCHIVE)
+QUARANTINE_TABLES = (QUARANTINED_CUSTOMERS, QUARANTINED_ORDERS, HELD_ORDERS, RELEASED_ORDERS)
+RECORD_TABLES = (RUN_LOG, DQ_RESULTS, *QUARANTINE_TABLES, ORDER_ARCHIVE)
 
 # The load job for each way of treating late customer rows.
 LOAD_JOBS = {"keep": SalesMartJob, "ignore": ForwardOnlyJob, "weave": HistoryJob}
@@ -49,7 +54,7 @@ STREAM_JOBS = {
     "orders": (OrderUpsert, ()),
     "dimension": (LiveDimension, ()),
     "message-quality": (MessageQuality, ()),
-    "orders-after-change": (OrdersAfterChange, ("order_feed", "customer_feed")),
+    "orders-after-change": (OrdersAfterChange, ()),
     "sessions": (LiveSessions, ()),
     "overdue": (OverdueOrders, ("etl_runs",)),
 }
@@ -97,6 +102,13 @@ def catch_up(options: Namespace) -> None:
     CatchUpJob(_warehouse(options), *read_feeds(_session(), options.data_dir)).run(options.run_id)
 
 
+def release(options: Namespace) -> None:
+    """Load all unfinished runs without gates, holding each order back until its customer has a state."""
+    job = ReleasingJob(_warehouse(options), *read_feeds(_session(), options.data_dir))
+    job.backfill(job.extracted_runs())
+    print(f"Orders still waiting: {waiting_orders(job.warehouse).count()}")
+
+
 def demo(options: Namespace) -> None:
     """Load one run of made-up extracts through the gated layers."""
     started_at = datetime.strptime(options.run_id, RUN_ID_FORMAT)
@@ -134,6 +146,22 @@ def expire(options: Namespace) -> None:
         print(run_id, "expired")
 
 
+def erase(options: Namespace) -> int:
+    """Remove the names of customers who asked for it. Exits with 1, and lists them, while old copies are left."""
+    left_over = erase_names(_warehouse(options), read_input(_session(), options.data_dir, "erasure_requests"))
+    for folder in left_over:
+        print(folder.path)
+    return int(bool(left_over))
+
+
+def compact_bronze(options: Namespace) -> None:
+    """Join small files in the bronze tables, and list the old copies whose retention is over."""
+    warehouse, retention = _warehouse(options), timedelta(hours=options.retention_hours)
+    for table in (CUSTOMER, ORDERS):
+        for folder in compact(warehouse.table(table), retention, options.target_bytes):
+            print(folder.path)
+
+
 def superseded(options: Namespace) -> None:
     """List the folders that no table uses any more. Ask while no load runs; nothing is removed."""
     warehouse = _warehouse(options)
@@ -232,6 +260,7 @@ def _parser() -> ArgumentParser:
     add(backfill, warehouse, extracts, loading)
     add(rollback, warehouse).add_argument("--run-id", required=True, help="the run to take out")
     add(catch_up, warehouse, extracts, timed)
+    add(release, warehouse, extracts)
 
     sizes = add(demo, warehouse, timed)
     sizes.add_argument("--customers", type=int, default=1_000, help="customers to make up (default: %(default)s)")
@@ -246,6 +275,10 @@ def _parser() -> ArgumentParser:
 
     add(repair, warehouse)
     add(expire, warehouse, extracts).add_argument("--runs-kept", type=int, required=True, help="finished runs to keep")
+    add(erase, warehouse, extracts)
+    files = add(compact_bronze, warehouse)
+    files.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES, help="file size (default: %(default)s)")
+    files.add_argument("--retention-hours", type=float, required=True, help="how long readers may need old files")
     add(superseded, warehouse)
     add(status, warehouse, display)
     add(sql, warehouse, display).add_argument("statement")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stratamart.dimension.versions import as_open_versions, close_where, open_versions, timed_customers
 from stratamart.functions.keys import version_key
 from stratamart.operators.frames import union_all
-from stratamart.operators.skew import lookup, lookup_all
+from stratamart.operators.skew import HotKeys, lookup, lookup_all
 from stratamart.operators.timeline import Timeline
 from stratamart.operators.upsert import MergeConflict, refuse_conflicts, repeated_keys
 from stratamart.schemas import DIM_CUSTOMER
@@ -16,19 +16,19 @@ from stratamart.sources.extracts import read_inputs
 from stratamart.storage.scratch import materialized_if_large
 
 
-def change_set(customers: DataFrame, dimension: DataFrame) -> DataFrame:
+def change_set(customers: DataFrame, dimension: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Dimension rows to upsert by surrogate key, each with a `change_kind`.
 
     A customer row gives a 'new_version' and a 'closed' row for each open version of its id that is strictly older.
     Without one it is 'net_new': a new customer, an unchanged one, whose row then overwrites itself, or a late row.
-    One join finds all three kinds.
+    One join finds all three kinds. `hot` are the ids that are hot on either side, if they are known.
     """
     incoming = as_open_versions(customers).selectExpr("id", "struct(*) AS successor")
     stored = open_versions(dimension).to(DIM_CUSTOMER).selectExpr("id", "struct(*) AS stored")
     is_older = F.expr("stored.datetime_updated < successor.datetime_updated")
     oldest = stored.groupBy("id").agg(F.min_by("stored", "stored.datetime_updated").alias("stored"))
     changes = (
-        lookup_all(incoming, stored, ["id"], condition=is_older, likeliest=oldest)
+        lookup_all(incoming, stored, ["id"], condition=is_older, likeliest=oldest, hot=hot, hot_in_table=hot)
         .selectExpr("*", "explode(if(stored IS NULL, array('net_new'), array('new_version', 'closed'))) AS change_kind")
         .selectExpr("change_kind", "successor", "if(change_kind = 'closed', stored, successor) AS version")
         .select("change_kind", "version.*", "successor")
@@ -36,7 +36,7 @@ def change_set(customers: DataFrame, dimension: DataFrame) -> DataFrame:
     return close_where(changes, F.expr("change_kind = 'closed'"))
 
 
-def refuse_conflicting_rows(customers: DataFrame, dimension: DataFrame) -> None:
+def refuse_conflicting_rows(customers: DataFrame, dimension: DataFrame, hot: HotKeys | None = None) -> None:
     """Raise `MergeConflict` if two customer rows would close, or overwrite, the same stored version.
 
     Merging their change set would fail too, but building it can take as long as a customer's rows times their open
@@ -45,11 +45,11 @@ def refuse_conflicting_rows(customers: DataFrame, dimension: DataFrame) -> None:
     keyed = open_versions(dimension).where("customer_sur_id IS NOT NULL")
     oldest = keyed.groupBy("id").agg(F.min("datetime_updated").alias("oldest_open"))
     sent = customers.select("id", "datetime_updated")
-    closing = lookup(sent, oldest, ["id"], "semi", condition=F.expr("oldest_open < datetime_updated"))
+    closing = lookup(sent, oldest, ["id"], "semi", condition=F.expr("oldest_open < datetime_updated"), hot=hot)
     example = closing.groupBy("id").agg(F.count("*").alias("closings")).where("closings > 1").first()
     if example is not None:
         raise MergeConflict(f"{example.closings} rows would close the same version of customer {example.id}")
-    refuse_conflicts(dimension, repeated_keys(as_open_versions(customers), ["customer_sur_id"]))
+    refuse_conflicts(dimension, repeated_keys(as_open_versions(customers), ["customer_sur_id"]), hot)
 
 
 def repeated_change_keys(customers: DataFrame, dimension: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from stratamart.dimension.versions import (
 )
 from stratamart.operators.frames import union_all
 from stratamart.operators.latest import greatest_per_key
-from stratamart.operators.skew import lookup
+from stratamart.operators.skew import HotKeys, lookup
 from stratamart.operators.timeline import Timeline
 from stratamart.operators.upsert import upsert
 from stratamart.quality.gate import Gate
@@ -36,7 +36,7 @@ def merge_newest(dimension: DataFrame, customers: DataFrame) -> DataFrame:
     It does so even if it is late, which opens a second version, or a replay, which reopens a closed one.
     """
     versions = as_open_versions(materialized_if_large(newest_customers(customers), "newest"))
-    closed = _close_open(dimension, versions, F.expr("datetime_updated < successor.datetime_updated"))
+    closed = _close_open(dimension, versions, F.expr("datetime_updated < successor.datetime_updated"), None)
     return upsert(closed, versions, ["customer_sur_id"], keys_like=dimension)
 
 
@@ -44,10 +44,12 @@ def merge_current(dimension: DataFrame, customers: DataFrame) -> DataFrame:
     """Each customer's newest row becomes their version in `located_versions`, unless that one is newer still.
 
     It closes the open versions that aren't newer, and takes the place of the customer's stored rows with its key.
+    Of rows with the same time, that of the latest run counts, and then that with the greatest state.
     """
+    newest = greatest_per_key(timed_customers(customers), ["id"], by=["datetime_updated", "run_id", "state_id"])
     stored = _with_state(dimension).groupBy("id").agg(F.max("datetime_updated").alias("stored_time"))
     is_late = F.expr("id = stored_id AND datetime_updated < stored_time")
-    in_time = newest_customers(customers).join(stored.withColumnRenamed("id", "stored_id"), is_late, "anti")
+    in_time = newest.join(stored.withColumnRenamed("id", "stored_id"), is_late, "anti")
     versions = as_open_versions(materialized_if_large(in_time, "newest"))
     successors = versions.selectExpr("id", "struct(datetime_updated, run_id, customer_sur_id) AS successor")
     others = lookup(dimension, successors, ["id"]).where("(customer_sur_id = successor.customer_sur_id) IS NOT TRUE")
@@ -55,20 +57,23 @@ def merge_current(dimension: DataFrame, customers: DataFrame) -> DataFrame:
     return union_all([closed, versions])
 
 
-def merge_ignoring_late(dimension: DataFrame, customers: DataFrame) -> DataFrame:
+def merge_ignoring_late(
+    dimension: DataFrame, customers: DataFrame, closed: DataFrame | None = None, hot: HotKeys | None = None
+) -> DataFrame:
     """Every row that is newer than all that is stored for its customer adds a version, each closing the one before.
 
-    Late and replayed rows are ignored. Of rows with the same time, that of the latest run counts.
+    Late and replayed rows are ignored. Of rows with the same time, that of the latest run counts. Versions that are
+    passed apart as `closed` count as stored, but aren't returned. `hot` are the hot ids, if they are known.
     """
-    timed = timed_customers(customers)
-    stored = dimension.groupBy("id").agg(F.max("datetime_updated").alias("stored_time"))
-    newer = lookup(timed, stored, ["id"], "anti", condition=F.expr("datetime_updated <= stored_time"))
+    timed, known = timed_customers(customers), dimension if closed is None else dimension.union(closed)
+    stored = known.groupBy("id").agg(F.max("datetime_updated").alias("stored_time"))
+    newer = lookup(timed, stored, ["id"], "anti", condition=F.expr("datetime_updated <= stored_time"), hot=hot)
     kept = greatest_per_key(newer, ["id", "datetime_updated"], by=["run_id"])
     versions = as_open_versions(materialized_if_large(kept, "versions"))
     successor = F.struct("datetime_updated", "run_id")
-    chained = Timeline.of(versions, ["id"], "datetime_updated").with_next(versions, "successor", successor)
+    chained = Timeline.of(versions, ["id"], "datetime_updated", hot=hot).with_next(versions, "successor", successor)
     first = versions.groupBy("id").agg(F.min(successor).alias("first")).select("id", "first.*")
-    return union_all([_close_open(dimension, first, F.lit(True)), close_where(chained, F.isnotnull("successor"))])
+    return union_all([_close_open(dimension, first, F.lit(True), hot), close_where(chained, F.isnotnull("successor"))])
 
 
 def located_versions(dimension: DataFrame) -> DataFrame:
@@ -118,13 +123,14 @@ def _with_state(dimension: DataFrame) -> DataFrame:
     return open_versions(dimension).where("state_id IS NOT NULL AND datetime_updated IS NOT NULL")
 
 
-def _close_open(dimension: DataFrame, successors: DataFrame, condition: Column) -> DataFrame:
+def _close_open(dimension: DataFrame, successors: DataFrame, condition: Column, hot: HotKeys | None) -> DataFrame:
     """Close the open versions that meet `condition` by their customer's one row in `successors`.
 
     Closed versions, the bulk of an old dimension, don't go through the join.
     """
     closers = successors.selectExpr("id", "struct(datetime_updated, run_id) AS successor")
-    closed_now = close_where(lookup(open_versions(dimension), closers, ["id"]), F.isnotnull("successor") & condition)
+    followed = lookup(open_versions(dimension), closers, ["id"], hot=hot)
+    closed_now = close_where(followed, F.isnotnull("successor") & condition)
     return union_all([closed_now, dimension.where("is_current IS NOT TRUE")])
 
 

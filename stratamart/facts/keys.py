@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stratamart.dimension.versions import open_versions, pooled_versions
 from stratamart.functions.keys import version_key
 from stratamart.operators.frames import union_all
-from stratamart.operators.skew import lookup, lookup_all
+from stratamart.operators.skew import HotKeys, lookup, lookup_all
 from stratamart.operators.timeline import as_of_join
 from stratamart.sources.extracts import read_inputs, run_ids_of
 from stratamart.storage.partitioned import PartitionedTable
@@ -19,15 +19,16 @@ from stratamart.storage.warehouse import FCT_ORDERS, Warehouse
 
 
 def key_to_open_versions(
-    orders: DataFrame, dimension: DataFrame, within: Sequence[str] = (), skewed_like: DataFrame | None = None
+    orders: DataFrame, dimension: DataFrame, within: Sequence[str] = (), **skew: DataFrame | HotKeys
 ) -> DataFrame:
     """Add the `customer_sur_id` of the version that is open now, whenever the order was placed.
 
     An order without one keeps a null key. An order with several comes out once for each, which is how a damaged
-    dimension shows at the fact's gate. Columns named in `within` must be equal on both sides too.
+    dimension shows at the fact's gate. Columns named in `within` must be equal on both sides too. `skew` is what
+    `lookup_all` may be told about hot keys.
     """
     keys = open_versions(dimension).selectExpr(*within, "id AS customer_id", "customer_sur_id")
-    return lookup_all(orders, keys, [*within, "customer_id"], skewed_like=skewed_like)
+    return lookup_all(orders, keys, [*within, "customer_id"], **skew)
 
 
 def key_as_placed(orders: DataFrame, versions: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from stratamart.facts.orders import latest_orders
 from stratamart.functions.times import date_of, time_literal, utc_now
 from stratamart.operators.frames import union_all
 from stratamart.operators.skew import lookup
-from stratamart.schemas import ORDER, ORDER_FEED, TEXT, schema
+from stratamart.schemas import ORDER, ORDER_FEED, TEXT, TIME, schema
 from stratamart.sources.extracts import read_inputs, run_ids_of
 from stratamart.storage.folders import Folder
 from stratamart.storage.partitioned import PartitionedTable
@@ -20,8 +20,8 @@ from stratamart.storage.scratch import scratch_folder
 from stratamart.storage.snapshots import SnapshotTable
 from stratamart.storage.warehouse import FCT_ORDERS, Snapshotted, Warehouse
 
-# `merge_action` says what the last merge did to the row.
-ORDERS_BY_KEY = Snapshotted("orders_by_key", schema(ORDER_FEED, merge_action=TEXT))
+# Resends concern recent orders as a rule, so a merge leaves the files of most runs alone.
+ORDERS_BY_KEY = Snapshotted("orders_by_key", schema(ORDER_FEED, merged_at=TIME, merge_action=TEXT), parted_by="run_id")
 
 
 def reload_runs(facts: PartitionedTable, orders: DataFrame, dimension: DataFrame, run_ids: Sequence[str]) -> None:
@@ -33,9 +33,15 @@ def reload_runs(facts: PartitionedTable, orders: DataFrame, dimension: DataFrame
 
 
 def upsert_orders(table: SnapshotTable, orders: DataFrame) -> DataFrame:
-    """Merge each order's latest report into an `ORDERS_BY_KEY` table. Rows without an order id are all added."""
-    source = union_all([latest_orders(orders), orders.where("order_id IS NULL")])
-    return table.merge(source, ["order_id"], action_column="merge_action")
+    """Merge each order's latest report into an `ORDERS_BY_KEY` table. Rows without an order id are all added.
+
+    Returns the table, with `merge_action` saying what this merge did to each row.
+    """
+    now = time_literal(utc_now())
+    source = union_all([latest_orders(orders), orders.where("order_id IS NULL")]).withColumn("merged_at", now)
+    merged = table.merge(source, ["order_id"], action_column="merge_action")
+    action = F.when(F.col("merged_at") == now, F.col("merge_action")).otherwise("kept")
+    return merged.withColumn("merge_action", action).drop("merged_at")
 
 
 def order_lifecycles(reports: DataFrame) -> DataFrame:
@@ -83,7 +89,7 @@ def orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     facts, orders = read_inputs(spark, data_dir, "stored_fct_orders", "order_feed")
     table = Warehouse.scratch(spark).table(ORDERS_BY_KEY)
-    table.write(facts.withColumn("merge_action", F.lit("inserted")))
+    table.write(facts.withColumns({"merged_at": F.col("etl_inserted"), "merge_action": F.lit("inserted")}))
     return upsert_orders(table, orders)
 
 

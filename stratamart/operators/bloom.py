@@ -11,12 +11,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stratamart.operators.skew import lookup
 from stratamart.schemas import LONG, schema
 from stratamart.storage.folders import Folder
 
 # Four keys to a word, with five bits each, give about 0.5% false positives.
 KEYS_PER_WORD = 4
 BITS_PER_KEY = 5
+# The filter of `with_key_in` has at most so many rows, which is enough for some ten million keys.
+_SIEVE_WORDS = 2**21
 
 _WORDS = schema(word_number=LONG, word=LONG)
 _SIZE = schema(word_count=LONG)
@@ -47,6 +50,18 @@ class BloomTable:
         return F.pmod(F.xxhash64(key), F.lit((self.folder / "size").read(_SIZE).first().word_count))
 
 
+def with_key_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` occurs in `wanted`, without shuffling the others even if `wanted` is too large to broadcast.
+
+    A filter of bounded size is broadcast in its place, and only the rows that pass it go into the exact join.
+    """
+    keys = wanted.select(F.col(key).cast(rows.schema[key].dataType))
+    word_number = F.pmod(F.xxhash64(key), F.lit(_SIEVE_WORDS))
+    words = keys.groupBy(word_number.alias("_word_number")).agg(F.bit_or(_bits(key)).alias("_word"))
+    passes = (word_number == F.col("_word_number")) & (F.col("_word").bitwiseAND(_bits(key)) == _bits(key))
+    return lookup(rows.join(F.broadcast(words), passes, "semi"), keys, [key], "semi")
+
+
 def _bits(key: str) -> Column:
     """A word with the key's bits set. Each is placed by six bits of a second hash."""
     positions = (f"cast(shiftright(xxhash64(`{key}`, 1), {6 * bit}) & 63 AS int)" for bit in range(BITS_PER_KEY))

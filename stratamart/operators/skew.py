@@ -7,7 +7,8 @@ was just aggregated by the join key, which is how most lookup tables here are ma
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ from stratamart.functions.quoting import sql_name
 from stratamart.operators.frames import union_all
 from stratamart.operators.sizes import fits_broadcast, has_small_input
 
+# By the hash of each key that is too large for one task: how many parts to split it into.
+HotKeys = Mapping[int, int]
+
 MIN_HOT_ROWS_SETTING = "spark.stratamart.minHotKeyRows"
 DEFAULT_MIN_HOT_ROWS = 10_000
 
@@ -25,8 +29,6 @@ _SAMPLED_PER_HOT_KEY = 100
 # Parts are a fraction of a partition, so that a few of them hashing to the same task do no harm.
 _PARTS_PER_PARTITION = 4
 _MAX_PARTS = 4096
-# A key outside the largest 256 holds under 0.4% of the rows, and takes the ordinary path.
-_MAX_HOT_KEYS = 256
 # About the square root of the number of tasks that read a very large table.
 _MERGE_GROUPS = 512
 
@@ -36,9 +38,11 @@ def key_hash(keys: Sequence[Column | str]) -> Column:
     return F.xxhash64(*keys)
 
 
-def per_hot_key(keys: Sequence[Column | str], values: Mapping[int, Column]) -> Column:
-    """The constant that `values` holds for the row's key hash, or null."""
-    return F.try_element_at(F.map_from_arrays(long_array(values), F.array(*values.values())), key_hash(keys))
+def per_hot_key(keys: Sequence[Column | str], hashes: Collection[int], values: Column) -> Column:
+    """The element of the constant array `values` at the place of the row's key among the `hashes`, or null."""
+    # A map is searched entry by entry, so only the rows that a hash set shows to be hot go through it.
+    value = F.try_element_at(F.map_from_arrays(long_array(hashes), values), key_hash(keys))
+    return F.when(key_hash(keys).isin(*hashes), value)
 
 
 def row_salt(rows: DataFrame) -> Column:
@@ -62,18 +66,28 @@ def sizing_sample(rows: DataFrame) -> tuple[DataFrame, int]:
     return rows.sample(_SAMPLED_PER_HOT_KEY / min_rows, seed=0), _SAMPLED_PER_HOT_KEY
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """For each key with more rows than an average shuffle partition, by hash: how many parts to split it into.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """The keys with more rows than an average shuffle partition, of which there are fewer than partitions.
 
     The sizes are estimates. They decide only where rows are processed, never which rows are.
     """
+    return _hot_in_one_pass(rows, [keys])
+
+
+def hot_values(rows: DataFrame, *columns: str) -> HotKeys:
+    """The `hot_keys` of each column by itself, all found in one pass, for any number of joins to take as `hot`."""
+    return _hot_in_one_pass(rows, [[column] for column in columns])
+
+
+def _hot_in_one_pass(rows: DataFrame, key_lists: Sequence[Sequence[str]]) -> HotKeys:
     if has_small_input(rows):
         return {}
-    sample, min_count = sizing_sample(rows.select(*keys))
+    sample, min_count = sizing_sample(rows.select(*(key for keys in key_lists for key in keys)))
+    hashes = sample.select(F.explode(F.array(*map(key_hash, key_lists))).alias("key"))
     # The rollup adds the size of the whole sample, under a null key.
-    sizes = sample.select(key_hash(keys).alias("key")).rollup("key").count().where(F.col("count") >= min_count)
-    largest = dict(sizes.orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1))
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = hashes.rollup("key").count().where(F.col("count") >= min_count)
+    partitions = len(key_lists) * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    largest = dict(sizes.orderBy(F.desc("count")).take(partitions + 1))
     average_partition = largest.pop(None, 0) / partitions
     return {
         key: min(_MAX_PARTS, math.ceil(_PARTS_PER_PARTITION * count / average_partition))
@@ -90,13 +104,14 @@ def lookup(
     *,
     condition: Column | None = None,
     skewed_like: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join `rows` to `table` on equally named keys and `condition`, however unevenly the rows are spread.
 
     `how` is 'left', 'inner', 'semi' or 'anti', and the result is that of the plain join. A small table is left to
     Spark to broadcast. Otherwise the rows of each hot key, null included, are salted over several tasks and the
     table's few rows for that key are copied to each. If `rows` is costly to compute, pass the raw input as
-    `skewed_like` to look for hot keys there.
+    `skewed_like` to look for hot keys there. Nothing is looked for if the `hot` values of the last key are given.
     """
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
@@ -107,22 +122,11 @@ def lookup(
         return _join(rows, table, keys, how, condition)
     if only_keys_matter:
         table = table.distinct()
-    hot = hot_keys(rows if skewed_like is None else skewed_like, keys)
-    return salted_join(rows, table, keys, hot, how, condition)
-
-
-def salted_join(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    hot: Mapping[int, int],
-    how: str,
-    condition: Column | None = None,
-) -> DataFrame:
-    """A `lookup` for which the `hot_keys` are known already. It works on streams too."""
+    salted_keys = keys if hot is None else keys[-1:]
+    hot = hot_keys(rows if skewed_like is None else skewed_like, keys) if hot is None else hot
     if not hot:
         return _join(rows, table, keys, how, condition)
-    salted, copied = _salt_and_copy(rows, table, keys, hot, "_salt")
+    salted, copied = _salt_and_copy(rows, table, salted_keys, hot, "_salt")
     return _join(salted, copied, [*keys, "_salt"], how, condition).drop("_salt")
 
 
@@ -134,27 +138,31 @@ def lookup_all(
     condition: Column | None = None,
     likeliest: DataFrame | None = None,
     skewed_like: DataFrame | None = None,
+    hot: HotKeys | None = None,
+    hot_in_table: HotKeys | None = None,
 ) -> DataFrame:
     """A left `lookup` in a table that may itself have a hot key, whose rows are then spread over tasks as well.
 
     With a `condition`, pass as `likeliest` the one table row of each key that meets it whenever any of them does.
     """
-    hot = {} if fits_broadcast(table) else hot_keys(table, keys)
-    if not hot:
-        return lookup(rows, table, keys, condition=condition, skewed_like=skewed_like)
-    salted, copied = _salt_and_copy(table, rows, keys, hot, "_part")
-    matched = lookup(copied, salted, [*keys, "_part"], "inner", condition=condition).drop("_part")
+    join = partial(lookup, condition=condition, hot=hot)
+    if hot_in_table is None:
+        hot_in_table = {} if fits_broadcast(table) else hot_values(table, keys[-1])
+    if not hot_in_table:
+        return join(rows, table, keys, skewed_like=skewed_like)
+    salted, copied = _salt_and_copy(table, rows, keys[-1:], hot_in_table, "_part")
+    matched = join(copied, salted, ["_part", *keys], "inner").drop("_part")
     deciding = table if likeliest is None else likeliest
-    return union_all([matched, lookup(rows, deciding, keys, "anti", condition=condition, skewed_like=skewed_like)])
+    return union_all([matched, join(rows, deciding, keys, "anti", skewed_like=skewed_like)])
 
 
 def _salt_and_copy(
-    large: DataFrame, other: DataFrame, keys: Sequence[str], hot: Mapping[int, int], salt: str
+    large: DataFrame, other: DataFrame, keys: Sequence[str], hot: HotKeys, salt: str
 ) -> tuple[DataFrame, DataFrame]:
     """Add column `salt` to both sides: a row of `large` gets one of its key's parts, a row of `other` all."""
     # Equal keys of different types would have different hashes.
     typed = [F.col(key).try_cast(large.schema[key].dataType) for key in keys]
-    parts = F.coalesce(per_hot_key(typed, {key: F.lit(count) for key, count in hot.items()}), F.lit(1))
+    parts = F.coalesce(per_hot_key(typed, hot, long_array(hot.values())), F.lit(1))
     salted = large.withColumn(salt, F.when(parts > 1, F.pmod(row_salt(large), parts)).otherwise(0))
     return salted, other.withColumn(salt, F.explode(F.sequence(F.lit(0), parts - 1)))
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stratamart.functions.arrays import count_below, long_array
 from stratamart.functions.times import epoch_micros
 from stratamart.operators.frames import union_all
-from stratamart.operators.skew import hot_keys, key_hash, per_hot_key, row_salt, sizing_sample
+from stratamart.operators.skew import HotKeys, hot_keys, key_hash, per_hot_key, row_salt, sizing_sample
 
 
 @dataclass(frozen=True)
@@ -32,10 +32,12 @@ class Timeline:
     cuts: Mapping[int, list[int]] = field(default_factory=dict)
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], time: str, ties: Sequence[str] = ()) -> Timeline:
-        """A timeline that cuts the hot keys of `rows` into slices of about equal size."""
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], time: str, ties: Sequence[str] = (), hot: HotKeys | None = None
+    ) -> Timeline:
+        """A timeline that cuts the hot keys of `rows`, which it finds unless given, into slices of about equal size."""
         timed = rows.where(F.isnotnull(time))
-        hot = hot_keys(timed, keys)
+        hot = hot_keys(timed, keys) if hot is None else hot
         if not hot:
             return cls(keys, time, ties)
         most_parts = max(hot.values())
@@ -57,7 +59,7 @@ class Timeline:
     @property
     def own_cuts(self) -> Column:
         """The cuts of the row's key; null if it isn't hot."""
-        return per_hot_key(self.keys, {key: long_array(times) for key, times in self.cuts.items()})
+        return per_hot_key(self.keys, self.cuts, F.array(*map(long_array, self.cuts.values())))
 
     @property
     def slice_number(self) -> Column:

@@ -9,7 +9,7 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratamart.operators.skew import lookup
+from stratamart.operators.skew import HotKeys, lookup
 
 
 class MergeConflict(Exception):
@@ -21,9 +21,9 @@ def repeated_keys(source: DataFrame, keys: Sequence[str]) -> DataFrame:
     return source.dropna(subset=list(keys)).groupBy(*keys).count().where("count > 1").drop("count")
 
 
-def refuse_conflicts(target: DataFrame, repeated: DataFrame) -> None:
+def refuse_conflicts(target: DataFrame, repeated: DataFrame, hot: HotKeys | None = None) -> None:
     """Raise `MergeConflict` if the target has one of a source's `repeated_keys`. Other repeats are allowed."""
-    example = lookup(target.select(*repeated.columns), repeated, repeated.columns, "semi").first()
+    example = lookup(target.select(*repeated.columns), repeated, repeated.columns, "semi", hot=hot).first()
     if example is not None:
         raise MergeConflict(f"Several source rows match the target row with {example.asDict()}")
 
@@ -36,6 +36,7 @@ def upsert(
     *,
     has_repeats: bool = False,
     keys_like: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Overwrite every target row that has a source row's key with that row, and add the other source rows.
 
@@ -44,7 +45,7 @@ def upsert(
 
     The source is read more than once and must be free of conflicts. If it `has_repeats` of other keys, they are folded
     on their way to the target's rows. If the target is costly to compute, pass a stored table with the same keys as
-    `keys_like`.
+    `keys_like`. `hot` are the hot keys of both sides, if they are known.
     """
     details = [name for name in target.columns if name not in (*keys, action_column)]
     has_key = reduce(and_, map(F.isnotnull, keys))
@@ -54,11 +55,11 @@ def upsert(
     target_keys = (target if keys_like is None else keys_like).select(*keys)
 
     updates = keyed.dropDuplicates(list(keys)) if has_repeats else keyed
-    existing = lookup(target, updates, keys, skewed_like=target_keys).select(
+    existing = lookup(target, updates, keys, skewed_like=target_keys, hot=hot).select(
         *keys,
         F.coalesce("_row", F.struct(*details)).alias("_row"),
         F.expr("if(_row IS NULL, 'kept', 'updated') AS _action"),
     )
-    added = lookup(keyed, target_keys, keys, "anti").union(incoming.where(~has_key))
+    added = lookup(keyed, target_keys, keys, "anti", hot=hot).union(incoming.where(~has_key))
     actions = [F.col("_action").alias(action_column)] if action_column else []
     return existing.union(added.withColumn("_action", F.lit("inserted"))).select(*keys, "_row.*", *actions)

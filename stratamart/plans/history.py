@@ -2,22 +2,44 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 from contextlib import suppress
+from dataclasses import dataclass
 from functools import partial
+from itertools import dropwhile
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratamart.dimension.history import weave
 from stratamart.dimension.versions import timed_customers
+from stratamart.facts.keys import key_to_open_versions
 from stratamart.functions.keys import version_key
 from stratamart.operators.frames import in_parallel, union_all
-from stratamart.plans.load import Dataset, Load
+from stratamart.plans.load import Dataset, Layer, Load, require
 from stratamart.plans.sales_mart import SalesMartJob, published_sales
 from stratamart.sources.extracts import read_feeds, read_inputs, run_ids_of
 from stratamart.storage.scratch import materialized
-from stratamart.storage.warehouse import DIM_CUSTOMER, FCT_ORDERS, Warehouse
+from stratamart.storage.snapshots import Snapshot, SnapshotTable
+from stratamart.storage.warehouse import CUSTOMER, DIM_CUSTOMER, FCT_ORDERS, ORDERS, SALES_MART, Warehouse
+
+_WOVEN = re.compile("history from (.*) to (.*)")
+
+
+@dataclass(frozen=True)
+class RunSpan:
+    """The runs of one load, as the label of the dimension's snapshot names them."""
+
+    first: str
+    last: str
+
+    @property
+    def label(self) -> str:
+        return f"history from {self.first} to {self.last}"
+
+    def __contains__(self, run_id: str) -> bool:
+        return self.first <= run_id <= self.last
 
 
 class StopRequested(Exception):
@@ -27,8 +49,8 @@ class StopRequested(Exception):
 class HistoryJob(SalesMartJob):
     """Loads every row, and puts each customer row at its place in time.
 
-    Every order gives exactly one fact, keyed to its customer's newest version as of its run. The dimension that results
-    doesn't depend on the order of the runs or on how often one is loaded.
+    Every order gives exactly one fact, keyed to its customer's newest version as of its run. Neither the dimension nor
+    the facts depend on the order of the runs or on how often one is loaded.
 
     `should_stop` is asked once the dimension is published, before the facts, which are the long part of a load.
     """
@@ -45,15 +67,57 @@ class HistoryJob(SalesMartJob):
         super().__init__(warehouse, customers, orders)
         self.should_stop = should_stop
 
-    def build_dimension(self, load: Load, customers: DataFrame, orders: DataFrame) -> Dataset:
-        """Weave the customers of all runs into the dimension in one write."""
-        table, label = self.warehouse.table(DIM_CUSTOMER), f"history from {load.run_ids[0]}"
-        table.update(lambda dimension: weave(dimension, customers, ["run_id", "state_id"]), label)
+    def build_silver(self, load: Load, bronze: Layer) -> list[Dataset]:
+        """Weave the customers of all runs into the dimension in one write, then key the orders."""
+        customers, _ = require(bronze, CUSTOMER, ORDERS)
+        label = RunSpan(load.run_ids[0], load.run_ids[-1]).label
+        self.warehouse.table(DIM_CUSTOMER).update(lambda rows: weave(rows, customers, ["run_id", "state_id"]), label)
         if self.should_stop():
             raise StopRequested(f"Stopped before the facts of runs {', '.join(load.run_ids)}")
-        # Going by the snapshot before the first attempt makes a repeated load give the same facts.
-        versions = newest_at_each_run(table.read(table.before([label])), customers, orders)
-        return Dataset(DIM_CUSTOMER, materialized(versions, "newest-versions"), published=True)
+        return self._keyed_orders(load.run_ids)
+
+    def finish(self, load: Load) -> None:
+        """Key those runs anew that were woven in ahead of earlier ones, by this load or beside it.
+
+        Every load looks again after each of its publishes, so whichever publishes a run last has seen all its versions.
+        """
+        handled = None
+        while handled != (spans := self._woven_since(load.run_ids[0])[1]):
+            handled = spans
+            early = [run for run in self._runs_in(spans) if run >= load.run_ids[0] and _came_early(run, spans)]
+            if early:
+                again = Load(load.gate, early)
+                again.promote(self.build_gold(again, again.promote(self._keyed_orders(early))))
+
+    def _keyed_orders(self, run_ids: Sequence[str]) -> list[Dataset]:
+        start, spans = self._woven_since(run_ids[0])
+        dimension, orders = self.warehouse.table(DIM_CUSTOMER).read(start), self.warehouse.table(ORDERS).read(run_ids)
+        customers = self.warehouse.table(CUSTOMER).read(self._runs_in(spans))
+        versions = materialized(newest_at_each_run(dimension, customers, orders), "newest-versions")
+        facts = key_to_open_versions(orders, versions, ["run_id"], hot_in_table={})
+        return [Dataset(DIM_CUSTOMER, versions, published=True), Dataset(FCT_ORDERS, facts)]
+
+    def _woven_since(self, run_id: str) -> tuple[Snapshot, list[RunSpan]]:
+        """The last dimension without versions of this run or later ones, and what has been woven in since, in order."""
+        table = self.warehouse.table(DIM_CUSTOMER)
+        spans = list(dropwhile(lambda span: span.last < run_id, woven_spans(table)))
+        return table.before([spans[0].label]), spans
+
+    def _runs_in(self, spans: Sequence[RunSpan]) -> list[str]:
+        loaded = {run_id for raw in (CUSTOMER, ORDERS) for run_id in self.warehouse.table(raw).partitions()}
+        return sorted(run_id for run_id in loaded if any(run_id in span for span in spans))
+
+
+def woven_spans(dimension: SnapshotTable) -> list[RunSpan]:
+    """The runs that were woven into the dimension, in the order in which that happened."""
+    labels = (_WOVEN.fullmatch(snapshot.label) for snapshot in dimension.history())
+    return [RunSpan(*label.groups()) for label in labels if label]
+
+
+def _came_early(run_id: str, spans: Sequence[RunSpan]) -> bool:
+    """Whether an earlier run has been woven in by another load since this one was."""
+    own, *since = dropwhile(lambda span: run_id not in span, spans)
+    return any(span.first < run_id for span in since if span != own)
 
 
 def newest_at_each_run(dimension: DataFrame, customers: DataFrame, orders: DataFrame) -> DataFrame:
@@ -88,16 +152,21 @@ def load_side_by_side(job: HistoryJob, *run_groups: Sequence[str]) -> None:
 
 
 def completeness(job: SalesMartJob, run_ids: Sequence[str]) -> DataFrame:
-    """Per extracted run: its customer versions and orders, beside how many of each the warehouse now holds."""
+    """Per extracted run: its customer versions and orders, beside how many of each the warehouse now holds.
+
+    `key_checksum` sums a hash of each fact's surrogate key, and `mart_rows` counts the days and states in the mart.
+    """
     sent = timed_customers(job.customers).selectExpr("run_id", "id", "datetime_updated AS valid_from").distinct()
     stored = job.warehouse.table(DIM_CUSTOMER).read().selectExpr("id", "valid_from", "1 AS versions_stored").distinct()
+    key_hash = "cast(conv(left(md5(customer_sur_id), 6), 16, 10) AS long) AS key_checksum"
     measures = [
         sent.join(stored, ["id", "valid_from"], "left").selectExpr("run_id", "1 AS versions_sent", "versions_stored"),
         job.orders.selectExpr("run_id", "1 AS orders_sent"),
-        job.warehouse.table(FCT_ORDERS).read(run_ids).selectExpr("run_id", "1 AS facts_stored"),
+        job.warehouse.table(FCT_ORDERS).read(run_ids).selectExpr("run_id", "1 AS facts_stored", key_hash),
+        job.warehouse.table(SALES_MART).read(run_ids).selectExpr("run_id", "1 AS mart_rows"),
     ]
     pooled = union_all(measures)
-    return pooled.groupBy("run_id").agg(*(F.count(name).alias(name) for name in pooled.columns[1:]))
+    return pooled.groupBy("run_id").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in pooled.columns[1:]))
 
 
 def etl_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +190,7 @@ def etl_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 def overlapping_runs_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the older runs while the newest is being loaded, and show that the warehouse ends up with all of both.
 
-    Returns, per run, `versions_sent`, `versions_stored`, `orders_sent` and `facts_stored`.
+    Returns the `completeness` of each run, which is the same whichever load publishes first.
     """
     names = ("stored_dim_customer", "stored_fct_orders", "customer_feed", "order_feed")
     dimension, facts, customers, orders = read_inputs(spark, data_dir, *names)

@@ -21,7 +21,7 @@ from stratamart.operators.upsert import MergeConflict
 from stratamart.quality.gate import Gate, InvalidData
 from stratamart.schemas import AUDIT, LONG, TEXT, schema
 from stratamart.storage.partitioned import Draft, stage_apart
-from stratamart.storage.snapshots import Audit, SnapshotTable
+from stratamart.storage.snapshots import Audit, Change, SnapshotTable
 from stratamart.storage.warehouse import Partitioned, Snapshotted, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -41,7 +41,8 @@ class Dataset:
 
     A partitioned table has the runs' partitions replaced. If it has a `quarantine`, the rows with a `reason` go to that
     table instead. A snapshotted table is merged into on `merge_keys`. A dataset that the job has `published` itself is
-    only handed on to the next layer.
+    only handed on to the next layer. One whose rows could be a flood is `checked_as` rows that each stand for many, and
+    is written only for the runs that pass.
     """
 
     table: Partitioned | Snapshotted
@@ -49,6 +50,7 @@ class Dataset:
     quarantine: Partitioned | None = None
     merge_keys: Sequence[str] = ()
     published: bool = False
+    checked_as: DataFrame | None = None
 
 
 def require(layer: Layer, *tables: Partitioned | Snapshotted) -> list[DataFrame]:
@@ -81,6 +83,8 @@ class Load:
         self.run_ids = sorted(set(run_ids))
         self.resuming = resuming
         self.failures: dict[str, InvalidData | MergeConflict] = {}
+        # Runs that an audit has ended in the present layer, whose other suites are still to be run.
+        self._refused: list[str] = []
         self._loaded_at = time_literal(utc_now())
         self._table_sizes: dict[str, dict[str, int]] = {run_id: {} for run_id in self.run_ids}
 
@@ -104,7 +108,8 @@ class Load:
 
     def check(self, layer: Layer) -> None:
         """Run the suites of all datasets on the rows of each live run, and end the runs that fail any."""
-        self.failures.update(self.gate.check(layer, self.live_runs))
+        self.failures = self.gate.check(layer, sorted([*self.live_runs, *self._refused])) | self.failures
+        self._refused = []
 
     def admit(self, datasets: Sequence[Dataset]) -> Layer:
         """Validate stored rows where they lie, and copy those of the runs that pass all suites. Returns the copies."""
@@ -116,12 +121,13 @@ class Load:
 
         The layer is thus computed once, and the rows that were validated are the very rows that are published.
         """
-        drafts = self._stage(datasets)
+        drafts = self._stage([dataset for dataset in datasets if dataset.checked_as is None])
         self._validate(datasets, drafts)
+        drafts |= self._stage([dataset for dataset in datasets if dataset.checked_as is not None])
         return self._publish(datasets, drafts)
 
-    def advance(self, declared: Snapshotted, step: Step) -> Dataset:
-        """Let each live run in turn change a table, and return the table as each left it, under that run's id.
+    def advance(self, declared: Snapshotted, step: Step, view: Change = lambda rows: rows) -> Dataset:
+        """Let each live run in turn change a table, and return a `view` of it as each left it, under that run's id.
 
         Later runs build on what earlier ones did, so none may have a second turn after a restart: a published change
         is reused, and a refused one is logged at once.
@@ -130,7 +136,14 @@ class Load:
         applied = {snapshot.label: snapshot for snapshot in table.history()} if self.resuming else {}
 
         def take_turn(run_id: str) -> DataFrame:
-            audit = self.gate.audit(declared.name, run_id)
+            def audit(staged: DataFrame) -> None:
+                try:
+                    self.gate.audit(declared.name, run_id)(staged)
+                except InvalidData:
+                    self._refused.append(run_id)
+                    states.append(for_run(view(staged), run_id))
+                    raise
+
             if run_id not in applied:
                 return step(table, run_id, audit)
             # The broken attempt may not have got as far as storing the results of its checks.
@@ -139,7 +152,7 @@ class Load:
             return reused
 
         rows = table.read(table.before(self.run_ids) if self.resuming else None)
-        states, size = [rows.limit(0)], None
+        states, size = [view(rows).limit(0)], None
         for run_id in self.run_ids:
             has_turn = run_id not in self.failures
             if has_turn:
@@ -148,7 +161,7 @@ class Load:
                 except (InvalidData, MergeConflict) as failure:
                     self.failures[run_id] = failure
                 else:
-                    states.append(for_run(rows, run_id))
+                    states.append(for_run(view(rows), run_id))
                     size = self.gate.row_counts(run_id).get(declared.name)
             size = rows.count() if size is None else size
             self._table_sizes[run_id][declared.name] = size
@@ -189,7 +202,8 @@ class Load:
     def _validate(self, datasets: Sequence[Dataset], drafts: Mapping[str, Draft]) -> None:
         waiting = {dataset.table.name: dataset.rows for dataset in datasets if not dataset.published}
         written = {name: draft.read() for name, draft in drafts.items() if self.gate.guards(name)}
-        self.check(waiting | written)
+        counted = {dataset.table.name: dataset.checked_as for dataset in datasets if dataset.checked_as is not None}
+        self.check(waiting | written | counted)
 
     def _publish(self, datasets: Sequence[Dataset], drafts: Mapping[str, Draft]) -> Layer:
         layer = {dataset.table.name: dataset.rows for dataset in datasets if dataset.published}

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from contextlib import suppress
+from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +13,15 @@ from stratamart.dimension.changes import change_set, refuse_conflicting_rows
 from stratamart.dimension.merges import merge_ignoring_late
 from stratamart.dimension.versions import open_versions
 from stratamart.facts.keys import key_to_open_versions
+from stratamart.functions.keys import version_key
 from stratamart.marts.sales import count_by_version_state
-from stratamart.operators.frames import conform
-from stratamart.operators.skew import lookup
+from stratamart.operators.frames import conform, in_parallel
+from stratamart.operators.skew import HotKeys, hot_values, lookup
 from stratamart.operators.upsert import MergeConflict
 from stratamart.plans.load import RUN_LOG, Dataset, Layer, Load, of_run, require
 from stratamart.plans.template import LayeredJob
 from stratamart.quality.gate import LAYER_RULES, InvalidData
+from stratamart.quality.results import DQ_RESULTS, suite_results
 from stratamart.quality.rules import COPIES
 from stratamart.schemas import CUSTOMER_FEED, ORDER_FEED, SALES
 from stratamart.sources.extracts import read_feeds, read_inputs, run_ids_of
@@ -25,10 +29,7 @@ from stratamart.storage.scratch import scratch_database
 from stratamart.storage.snapshots import Audit, SnapshotTable
 from stratamart.storage.warehouse import CUSTOMER, DIM_CUSTOMER, FCT_ORDERS, ORDERS, SALES_MART, Warehouse
 
-# With up to this many open versions per customer, facts are simply written and then validated.
-FEW_OPEN_VERSIONS = 4
-
-_INPUTS = ("stored_dim_customer", "customer_feed", "order_feed")
+Job = TypeVar("Job", bound="SalesMartJob")
 
 
 class SalesMartJob(LayeredJob):
@@ -54,19 +55,24 @@ class SalesMartJob(LayeredJob):
 
     def build_silver(self, load: Load, bronze: Layer) -> list[Dataset]:
         customers, orders = require(bronze, CUSTOMER, ORDERS)
-        dimension = self.build_dimension(load, customers, orders)
-        _check_facts_before_multiplying(load, orders, dimension.rows)
-        return [dimension, Dataset(FCT_ORDERS, key_to_open_versions(orders, dimension.rows, within=["run_id"]))]
+        # Hot keys are looked for once here, and then serve the joins of all runs.
+        sent = customers.select("id", version_key("id", "datetime_updated").alias("customer_sur_id"))
+        stored = self.warehouse.table(DIM_CUSTOMER).read().select(*sent.columns)
+        hot_versions, hot_buyers = hot_values(sent.union(stored), *sent.columns), hot_values(orders, "customer_id")
+
+        dimension = self.build_dimension(load, customers, hot_versions)
+        facts = key_to_open_versions(orders, dimension.rows, ["run_id"], hot=hot_buyers, hot_in_table=hot_versions)
+        return [dimension, Dataset(FCT_ORDERS, facts, checked_as=_counted_facts(orders, dimension.rows, hot_buyers))]
 
-    def build_dimension(self, load: Load, customers: DataFrame, orders: DataFrame) -> Dataset:
-        """Merge each run's change set into the dimension, and return the versions to key each run's `orders` to."""
+    def build_dimension(self, load: Load, customers: DataFrame, hot: HotKeys) -> Dataset:
+        """Merge each run's change set into the dimension, and return the versions to key each run's orders to."""
         runs_with_repeats = run_ids_of(customers.groupBy("run_id", "id").count().where("count > 1"))
 
         def merge_run(table: SnapshotTable, run_id: str, audit: Audit) -> DataFrame:
             batch = of_run(customers, run_id)
             if run_id in runs_with_repeats:
-                refuse_conflicting_rows(batch, table.read())
-            return table.merge(lambda dimension: change_set(batch, dimension), ["customer_sur_id"], run_id, audit)
+                refuse_conflicting_rows(batch, table.read(), hot)
+            return table.merge(partial(change_set, batch, hot=hot), ["customer_sur_id"], run_id, audit, hot=hot)
 
         return load.advance(DIM_CUSTOMER, merge_run)
 
@@ -82,20 +88,21 @@ class ForwardOnlyJob(SalesMartJob):
     ambiguous and no customer gets a second open version. The gates are the same.
     """
 
-    def build_dimension(self, load: Load, customers: DataFrame, orders: DataFrame) -> Dataset:
+    def build_dimension(self, load: Load, customers: DataFrame, hot: HotKeys) -> Dataset:
         def merge_run(table: SnapshotTable, run_id: str, audit: Audit) -> DataFrame:
-            batch = of_run(customers, run_id)
-            return table.update(lambda dimension: merge_ignoring_late(dimension, batch), run_id, audit)
+            def merged(still_open: DataFrame, closed: DataFrame) -> DataFrame:
+                return merge_ignoring_late(still_open, of_run(customers, run_id), closed, hot)
+
+            return table.update_parts(open_versions, merged, run_id, audit)
 
         return load.advance(DIM_CUSTOMER, merge_run)
 
 
-def _check_facts_before_multiplying(load: Load, orders: DataFrame, dimension: DataFrame) -> None:
-    """If a customer has many open versions, validate the facts by counting first, so that no flood is written."""
+def _counted_facts(orders: DataFrame, dimension: DataFrame, hot: HotKeys) -> DataFrame:
+    """Each order once, with the number of facts that its customer's open versions would make of it."""
     versions = open_versions(dimension).groupBy("run_id", F.col("id").alias("customer_id"))
     counted = versions.agg(F.count("*").alias(COPIES), F.max("customer_sur_id").alias("customer_sur_id"))
-    if load.gate.guards(FCT_ORDERS.name) and not counted.where(F.col(COPIES) > FEW_OPEN_VERSIONS).isEmpty():
-        load.check({FCT_ORDERS.name: lookup(orders, counted, ["run_id", "customer_id"]).fillna(1, [COPIES])})
+    return lookup(orders, counted, ["run_id", "customer_id"], hot=hot).fillna(1, [COPIES])
 
 
 def load_run(spark: SparkSession, data_dir: str, storage_path: str, database: str, run_id: str, *further: str) -> None:
@@ -106,17 +113,6 @@ def load_run(spark: SparkSession, data_dir: str, storage_path: str, database: st
     SalesMartJob(Warehouse(spark, storage_path, database), *read_feeds(spark, data_dir)).run(run_id, *further)
 
 
-def roll_back(warehouse: Warehouse, run_id: str) -> None:
-    """Take a run out of all layers and the run log, so that the next backfill loads it anew.
-
-    A run that stops at the fact's or the mart's gate has changed the dimension already, and this undoes that too.
-    Raises `ValueError`, before anything is changed, if a later run has built on it.
-    """
-    warehouse.table(DIM_CUSTOMER).undo(run_id)
-    for declared in (SALES_MART, FCT_ORDERS, ORDERS, CUSTOMER, RUN_LOG):
-        warehouse.table(declared).clear([run_id])
-
-
 def published_sales(warehouse: Warehouse) -> DataFrame:
     """The mart's rows of all runs."""
     return warehouse.table(SALES_MART).read().select("run_id", *SALES.names)
@@ -129,12 +125,18 @@ def run_outcomes(warehouse: Warehouse) -> DataFrame:
     return warehouse.table(RUN_LOG).read().select("run_id", "outcome", *sizes)
 
 
+def on_stored_dimension(spark: SparkSession, data_dir: str, kind: type[Job]) -> tuple[Job, list[str]]:
+    """A job for a folder's extracts, in a scratch warehouse that holds its stored dimension, and the extracted runs."""
+    dimension, *feeds = read_inputs(spark, data_dir, "stored_dim_customer", "customer_feed", "order_feed")
+    job = kind(Warehouse.scratch(spark), *feeds)
+    _, run_ids = in_parallel(spark, [partial(job.warehouse.adopt, {DIM_CUSTOMER: dimension}), job.extracted_runs])
+    return job, run_ids
+
+
 def _backfilled(spark: SparkSession, data_dir: str, kind: type[SalesMartJob]) -> Warehouse:
-    dimension, *feeds = read_inputs(spark, data_dir, *_INPUTS)
-    warehouse = Warehouse.scratch(spark)
-    warehouse.adopt({DIM_CUSTOMER: dimension})
-    kind(warehouse, *feeds).backfill(run_ids_of(*feeds))
-    return warehouse
+    job, run_ids = on_stored_dimension(spark, data_dir, kind)
+    job.backfill(run_ids)
+    return job.warehouse
 
 
 def sales_mart_etl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,14 +145,12 @@ def sales_mart_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     Runs count in ascending order, and a failure ends only its own. Returns the orders per delivery day and state of
     each run that got through.
     """
-    dimension, *feeds = read_inputs(spark, data_dir, *_INPUTS)
-    warehouse = Warehouse.scratch(spark)
-    warehouse.adopt({DIM_CUSTOMER: dimension})
-    if run_ids := run_ids_of(*feeds):
+    job, run_ids = on_stored_dimension(spark, data_dir, SalesMartJob)
+    if run_ids:
         # Each failure has been logged, and is on record in the warehouse.
         with suppress(InvalidData, MergeConflict):
-            load_run(spark, data_dir, warehouse.root.path, scratch_database(), *run_ids)
-    return published_sales(warehouse)
+            load_run(spark, data_dir, job.warehouse.root.path, scratch_database(), *run_ids)
+    return published_sales(job.warehouse)
 
 
 def etl_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,6 +162,11 @@ def etl_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_outcomes(_backfilled(spark, data_dir, SalesMartJob))
 
 
+def etl_validation_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every extracted run, and read from the stored results why a run failed and how each suite last did."""
+    return suite_results(_backfilled(spark, data_dir, SalesMartJob).table(DQ_RESULTS).read())
+
+
 def sales_mart_etl_ignore_late(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job with the same gates, but ignoring late customer rows so that they stop no run."""
     return published_sales(_backfilled(spark, data_dir, ForwardOnlyJob))

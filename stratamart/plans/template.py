@@ -38,6 +38,9 @@ class LayeredJob(ABC):
     def build_gold(self, load: Load, silver: Layer) -> list[Dataset]:
         """Marts."""
 
+    def finish(self, load: Load) -> None:
+        """Whatever else a job has to do before its runs count as finished. Most have nothing."""
+
     def run(self, *run_ids: str) -> None:
         """Load a run, by default under the present minute, or several, replacing what they published before.
 
@@ -68,6 +71,7 @@ class LayeredJob(ABC):
             bronze = load.admit(self.build_bronze(load))
             silver = load.promote(self.build_silver(load, bronze))
             load.promote(self.build_gold(load, silver))
+            self.finish(load)
         load.log_outcomes(load.run_ids)
         for run_id, failure in sorted(load.failures.items()):
             logger.warning("Run %s stopped: %s", run_id, failure)

@@ -24,6 +24,7 @@ INPUTS = {
     "etl_runs": schema(run_id=TEXT, started_at=TIME, is_pending=BOOLEAN),
     "quality_rules": schema(rule_id=LONG, suite=TEXT, rule_kind=TEXT, checked_column=TEXT),
     "state_codes": schema(state_id=TEXT, state_name=TEXT, region_name=TEXT),
+    "erasure_requests": schema(request_id=LONG, customer_id=LONG, requested_at=TIME),
     # The trade system, a second source of orders.
     "customer": schema(c_custkey=LONG, c_name=TEXT, c_nationkey=LONG),
     "nation": schema(n_nationkey=LONG, n_name=TEXT),

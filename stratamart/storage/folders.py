@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
+from datetime import timedelta
 from functools import cached_property
 from uuid import uuid4
 
@@ -51,6 +53,26 @@ class Folder:
         names = (status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def file_sizes(self) -> list[int]:
+        """The size in bytes of each data file in the folder."""
+        listed = self._file_system.listStatus(self._hadoop_path)
+        return [status.getLen() for status in listed if not status.getPath().getName().startswith(("_", "."))]
+
+    def age(self) -> timedelta:
+        """The time since the folder was last changed."""
+        changed = self._file_system.getFileStatus(self._hadoop_path).getModificationTime() / 1000
+        return timedelta(seconds=max(time.time() - changed, 0))
+
+    def read_lines(self, name: str) -> list[str]:
+        """The lines of a small text file in the folder."""
+        with closing(self._file_system.open((self / name)._hadoop_path)) as stream:
+            return bytes(stream.readAllBytes()).decode().splitlines()
+
+    def write_lines(self, name: str, lines: Sequence[str]) -> None:
+        """Write a new small text file in the folder."""
+        with closing(self._file_system.create((self / name)._hadoop_path, False)) as stream:
+            stream.write("".join(f"{line}\n" for line in lines).encode())
+
     def move_to(self, target: Folder) -> None:
         """Rename the folder. If the target exists, the folder ends up inside it or, on some file systems, stays."""
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path) and not target.exists():
@@ -81,3 +103,25 @@ class Folder:
 
     def _new_child(self, purpose: str) -> Folder:
         return (self / f"{purpose}-{uuid4().hex}").create()
+
+
+class OwnFolders:
+    """The folders that one object has had written in this run. Those, and no others, it may remove again."""
+
+    def __init__(self) -> None:
+        self._paths: set[str] = set()
+
+    def add(self, folder: Folder) -> Folder:
+        """Note a folder with a newly made-up name, before it is written."""
+        self._paths.add(folder.path)
+        return folder
+
+    def remove(self, folders: Sequence[Folder]) -> list[Folder]:
+        """Remove the noted folders among these, and those directly inside one. Returns the rest, which stay."""
+        others = []
+        for folder in folders:
+            if self._paths.isdisjoint({folder.path, folder.path.rpartition("/")[0]}):
+                others.append(folder)
+            else:
+                folder._file_system.delete(folder._hadoop_path, True)
+        return others

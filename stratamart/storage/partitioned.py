@@ -3,12 +3,14 @@
 Rows are first written to a new folder under `data/`, where they can be validated and where they never change.
 Publishing a partition adds an empty marker under `published/` and points the catalog at the folder. A reader thus sees
 a partition's old rows or its new ones, and a load that fails, or fails its checks, leaves the table as it was.
+The markers of one publish count only once a last one seals them, so `read` sees all of its partitions or none.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection
 from dataclasses import dataclass, field
+from datetime import timedelta
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -19,7 +21,7 @@ from pyspark.sql.types import StructType
 from stratamart.functions.quoting import sql_name, sql_text
 from stratamart.operators.frames import conform, local_frame
 from stratamart.schemas import BOOLEAN, TEXT, schema
-from stratamart.storage.folders import Folder
+from stratamart.storage.folders import Folder, OwnFolders
 
 # Stands in a marker, in place of a write id, for a partition that was emptied.
 _CLEARED = "cleared"
@@ -60,6 +62,7 @@ class PartitionedTable:
         self.partition_column = columns.names[-1]
         self.data = location / "data"
         self._markers = location / "published"
+        self._own = OwnFolders()
 
     def register(self) -> None:
         """Enter the table in the catalog, with the partitions that are published at its location."""
@@ -71,12 +74,9 @@ class PartitionedTable:
 
     def folders(self) -> dict[str, Folder]:
         """The published folder of each partition value."""
-        # A partition's markers are in the order of their numbers, so its last one is kept.
-        markers = (marker.split("-", 2) for marker in self._markers.names())
-        writes = {partition: write_id for _, write_id, partition in markers}
         return {
             _value_of(partition): Draft(self, write_id).folder / partition
-            for partition, write_id in writes.items()
+            for partition, (_, write_id) in _last_publishes(self._markers.names()).items()
             if write_id != _CLEARED
         }
 
@@ -92,9 +92,14 @@ class PartitionedTable:
         reader = self.spark.read.schema(schema(self.schema, write_id=TEXT)).option("basePath", self.data.path)
         return reader.parquet(*paths).to(self.schema)
 
+    def new_draft(self) -> Draft:
+        draft = Draft(self)
+        self._own.add(draft.folder)
+        return draft
+
     def stage(self, rows: DataFrame) -> Draft:
         """Write rows without publishing them."""
-        draft = Draft(self)
+        draft = self.new_draft()
         draft.folder.write(conform(rows, self.schema), [self.partition_column])
         return draft
 
@@ -105,10 +110,13 @@ class PartitionedTable:
         if _NO_VALUE in map(_value_of, writes):
             raise ValueError(f"Rows for {self.location.path} have a null or empty {self.partition_column}")
         if partitions is not None:
-            cleared = dict.fromkeys((marker.split("-", 2)[2] for marker in markers), _CLEARED)
+            cleared = dict.fromkeys(_last_publishes(markers), _CLEARED)
             writes = {name: write for name, write in (cleared | writes).items() if _value_of(name) in partitions}
+        seal = f"{len(markers):010d}.{draft.write_id[:8]}"
         for partition, write_id in writes.items():
-            (self._markers / f"{len(markers):010d}-{write_id}-{partition}").create()
+            (self._markers / f"{seal}-{write_id}-{partition}").create()
+        if writes:
+            (self._markers / seal).create()
         if self.name:
             self._update_catalog(replaced={_value_of(partition) for partition in writes})
 
@@ -120,15 +128,32 @@ class PartitionedTable:
         """Replace exactly the given partitions: those without rows end up empty, and other rows are ignored."""
         self.publish(self.stage(rows.where(F.col(self.partition_column).isin(*partitions))), partitions)
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows as further files of their partitions. Readers see each file whole, but not all of them at once."""
+        draft, published = self.stage(rows), self.folders()
+        self.publish(draft, set(draft.partitions()) - published.keys())
+        for name in draft.folder.names():
+            for file in (draft.folder / name).names() if _value_of(name) in published else ():
+                (draft.folder / name / file).move_to(published[_value_of(name)] / file)
+
     def clear(self, partitions: Collection[str]) -> None:
         """Take partitions out of the table. Their files stay."""
         self.publish(Draft(self), partitions)
 
-    def superseded(self) -> list[Folder]:
-        """The folders of rows that were replaced, cleared or never published."""
+    def superseded(self, retention: timedelta = timedelta(0)) -> list[Folder]:
+        """The folders of rows that were replaced, cleared or left unpublished at least `retention` ago."""
+        written = [(self.data / write, name) for write in self.data.names() for name in (self.data / write).names()]
         published = set(self.folders().values())
-        writes = [self.data / name for name in self.data.names()]
-        return [write / name for write in writes for name in write.names() if write / name not in published]
+        seals = {name: self._markers / seal for name, (seal, _) in _last_publishes(self._markers.names()).items()}
+        return [
+            write / name
+            for write, name in written
+            if write / name not in published and min((write / name).age(), seals.get(name, write).age()) >= retention
+        ]
+
+    def free_superseded(self, retention: timedelta) -> list[Folder]:
+        """Remove the `superseded` folders that this object wrote. Returns those of earlier runs, which it leaves."""
+        return self._own.remove(self.superseded(retention))
 
     def _update_catalog(self, replaced: Collection[str] = ()) -> None:
         # The catalog is asked first, so a partition that another job publishes meanwhile isn't taken for a stale one.
@@ -152,7 +177,7 @@ def stage_apart(
     """Stage rows for two tables with the same partition column in a single pass, and return both drafts."""
     extra = StructType([column for column in rejected.schema if column.name not in accepted.schema.names])
     flagged = conform(rows.withColumn("is_rejected", is_rejected), schema(accepted.schema, extra, is_rejected=BOOLEAN))
-    drafts = {"is_rejected=false": Draft(accepted), "is_rejected=true": Draft(rejected)}
+    drafts = {"is_rejected=false": accepted.new_draft(), "is_rejected=true": rejected.new_draft()}
     with accepted.location.temporary_child("_staging") as staging:
         both = staging / "rows"
         both.write(flagged.fillna(False, ["is_rejected"]), ["is_rejected", accepted.partition_column])
@@ -165,6 +190,12 @@ def stage_apart(
     return list(drafts.values())
 
 
+def _last_publishes(markers: list[str]) -> dict[str, tuple[str, str]]:
+    """Per partition name, the seal and write id of its last sealed marker. Markers sort by the time of publishing."""
+    seals, entries = set(markers), (marker.split("-", 2) for marker in markers if "-" in marker)
+    return {partition: (seal, write_id) for seal, write_id, partition in entries if seal in seals}
+
+
 def _value_of(partition: str) -> str:
     """The value in a partition's name, `column=value`, in which Spark escapes special characters."""
     return unquote(partition.partition("=")[2])

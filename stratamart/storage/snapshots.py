@@ -3,6 +3,9 @@
 Snapshot n is published by renaming a marker to `published/n`. Only one writer can do so; a writer that finds the number
 taken applies its change again to the winner's snapshot. That needs an atomic folder rename, as Spark's own commits do.
 Without one, use a single writer.
+
+A large table is written in parts, which are plain Parquet folders. A merge rewrites only the parts that hold one of its
+keys, and the new snapshot lists the others beside its own.
 """
 
 from __future__ import annotations
@@ -10,24 +13,30 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
+from datetime import timedelta
 from itertools import takewhile
 from urllib.parse import quote, unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stratamart.functions.quoting import sql_text
-from stratamart.operators.frames import conform, local_frame
-from stratamart.operators.upsert import refuse_conflicts, repeated_keys, upsert
-from stratamart.storage.folders import Folder
-from stratamart.storage.scratch import materialized
+from stratamart.functions.quoting import sql_name, sql_text
+from stratamart.operators.frames import conform, local_frame, union_all
+from stratamart.operators.skew import HotKeys, lookup
+from stratamart.operators.upsert import MergeConflict, upsert
+from stratamart.storage.folders import Folder, OwnFolders
+from stratamart.storage.scratch import staging
 
 logger = logging.getLogger(__name__)
 
 Change = Callable[[DataFrame], DataFrame]
 Audit = Callable[[DataFrame], None]
 
+_PART = "part"
+_PART_LIST = "_parts"
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -37,31 +46,33 @@ class Snapshot:
     write_id: str
     label: str = ""
 
-    @property
-    def is_empty(self) -> bool:
-        """Whether this is the table as it was before its first write."""
-        return self.write_id == _EMPTY.write_id
-
 
+# The table as it is before its first write.
 _EMPTY = Snapshot(0, "empty")
 
 
 class SnapshotTable:
-    """An unpartitioned Parquet table that, if it has a `name`, is listed in the catalog."""
+    """An unpartitioned Parquet table that, if it has a `name`, is listed in the catalog.
 
-    def __init__(self, location: Folder, columns: StructType, name: str | None = None):
+    With `parted_by`, an SQL expression with few values, each write stores the rows of each value in a part of its own.
+    """
+
+    def __init__(self, location: Folder, columns: StructType, name: str | None = None, parted_by: str | None = None):
         self.spark = location.spark
         self.location = location
         self.schema = columns
         self.name = name
+        self.parted_by = parted_by
         self.data = location / "data"
         self._markers = location / "published"
+        self._own = OwnFolders()
+        self._part_lists = {_EMPTY.write_id: []}
 
     def register(self) -> None:
         """Enter the table in the catalog, and point it at the latest snapshot."""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toDDL()}) USING parquet "
-            f"LOCATION {sql_text(self._folder(_EMPTY).create().path)}"
+            f"LOCATION {sql_text((self.data / _EMPTY.write_id).create().path)}"
         )
         self._update_catalog()
 
@@ -83,31 +94,37 @@ class SnapshotTable:
 
     def read(self, snapshot: Snapshot | None = None) -> DataFrame:
         """The rows of a snapshot, by default the latest. Later changes don't affect the DataFrame."""
-        snapshot = snapshot or self.latest()
-        if snapshot.is_empty:
-            return local_frame(self.spark, [], self.schema)
-        return self._folder(snapshot).read(self.schema)
+        return self._read(self._parts(snapshot or self.latest()))
 
     def write(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Publish `rows` as the whole table, and return it as read back."""
-        return self.update(lambda _: rows, label)
+        return self._commit(lambda _: (rows, []), label)
 
     def update(self, change: Change, label: str = "", audit: Audit | None = None) -> DataFrame:
         """Publish `change(current rows)` and return it as read back.
 
         `audit` gets the written rows before anyone else can see them, and stops the publish by raising.
         """
-        while True:
-            base = self.latest()
-            draft = Snapshot(base.version + 1, uuid4().hex, label)
-            self._folder(draft).write(conform(change(self.read(base)), self.schema))
-            staged = self.read(draft)
-            if audit:
-                audit(staged)
-            if self._publish(draft):
-                self._update_catalog()
-                return staged
-            logger.info("Another job has changed %s meanwhile; applying the change again", self.location.path)
+        return self._commit(lambda parts: (change(self._read(parts)), []), label, audit)
+
+    def update_parts(
+        self,
+        affected: Change,
+        change: Callable[[DataFrame, DataFrame], DataFrame],
+        label: str = "",
+        audit: Audit | None = None,
+    ) -> DataFrame:
+        """An `update` of only those parts that hold any of the rows which the filter `affected` lets through.
+
+        They are replaced by `change(their rows, the other rows)`.
+        """
+
+        def rewritten(parts: list[str]) -> tuple[DataFrame, list[str]]:
+            found = affected(self._read(parts, with_part=True)).select(_PART).distinct().collect()
+            touched, kept = self._divided(parts, [row[0] for row in found])
+            return change(self._read(touched), self._read(kept)), kept
+
+        return self._commit(rewritten, label, audit)
 
     def merge(
         self,
@@ -116,21 +133,26 @@ class SnapshotTable:
         label: str = "",
         audit: Audit | None = None,
         action_column: str | None = None,
+        hot: HotKeys | None = None,
     ) -> DataFrame:
-        """Upsert `source`, which may be a function of the current rows. Raises `MergeConflict` if it is ambiguous."""
+        """Upsert `source`, which may be a function of the current rows. Raises `MergeConflict` if it is ambiguous.
 
-        def merged(current: DataFrame) -> DataFrame:
-            rows = source(current) if callable(source) else source
-            if self.latest().is_empty:
-                return upsert(current, rows, keys, action_column)
+        `hot` are the hot keys of the table and the source, if they are known.
+        """
+
+        def merged(parts: list[str]) -> tuple[DataFrame, list[str]]:
+            current = self._read(parts, with_part=True)
+            rows = source(current.drop(_PART)) if callable(source) else source
+            if not parts:
+                return upsert(current.drop(_PART), rows, keys, action_column), []
             # With its true size known, a small source is broadcast and the table's rows aren't shuffled.
-            rows = materialized(rows, "merge-source")
-            repeated = repeated_keys(rows, keys)
-            if has_repeats := not repeated.isEmpty():
-                refuse_conflicts(current, repeated)
-            return upsert(current, rows, keys, action_column, has_repeats=has_repeats)
+            rows = stage(rows)
+            found, has_repeats = _matches(current, rows, keys, hot)
+            touched, kept = self._divided(parts, found)
+            return upsert(self._read(touched), rows, keys, action_column, has_repeats=has_repeats, hot=hot), kept
 
-        return self.update(merged, label, audit)
+        with staging(self.spark, "merge-source") as stage:
+            return self._commit(merged, label, audit)
 
     def undo(self, label: str) -> None:
         """Go back to the snapshot before the changes with this label, if there were any. No rows are copied.
@@ -142,19 +164,71 @@ class SnapshotTable:
         later_labels = {snapshot.label for snapshot in self.history() if snapshot.version > earlier.version}
         if not later_labels:
             return
-        if not earlier.is_empty and not self._folder(earlier).exists():
+        if not all((self.data / part).exists() for part in self._parts(earlier)):
             raise FileNotFoundError(f"The snapshot before {label} is gone from {self.location.path}")
         if later_labels != {label} or not self._publish(replace(earlier, version=latest.version + 1)):
             raise ValueError(f"Later changes to {self.location.path} build on {label}")
         self._update_catalog()
 
-    def superseded(self) -> list[Folder]:
-        """The folders of earlier snapshots, and of changes that were never published."""
-        needed = (self.latest().write_id, _EMPTY.write_id)
-        return [self.data / write_id for write_id in self.data.names() if write_id not in needed]
+    def superseded(self, retention: timedelta = timedelta(0)) -> list[Folder]:
+        """The folders of earlier snapshots and unpublished changes, if nothing has been published for `retention`."""
+        written = [part for write in self.data.names() if write != _EMPTY.write_id for part in self._parts_in(write)]
+        latest = self.latest()
+        if latest.version and (self._markers / f"{latest.version:010d}").age() < retention:
+            return []
+        unused = [self.data / part for part in written if part not in self._parts(latest)]
+        return [folder for folder in unused if folder.age() >= retention]
 
-    def _folder(self, snapshot: Snapshot) -> Folder:
-        return self.data / snapshot.write_id
+    def free_superseded(self, retention: timedelta) -> list[Folder]:
+        """Remove the `superseded` folders that this object wrote. Returns those of earlier runs, which it leaves."""
+        return self._own.remove(self.superseded(retention))
+
+    def _commit(
+        self, plan: Callable[[list[str]], tuple[DataFrame, list[str]]], label: str, audit: Audit | None = None
+    ) -> DataFrame:
+        """Publish a snapshot. Given the current parts, `plan` returns the rows to write and the parts to keep."""
+        while True:
+            base = self.latest()
+            draft = Snapshot(base.version + 1, uuid4().hex[:16], label)
+            rows, kept = plan(self._parts(base))
+            rows, folder = conform(rows, self.schema), self._own.add(self.data / draft.write_id)
+            if self.parted_by:
+                name = F.expr(f"regexp_replace(concat_ws('', '_', {self.parted_by}), '[^A-Za-z0-9-]', '_')")
+                folder.write(rows.withColumn(_PART, name), partition_by=[_PART])
+                folder.write_lines(_PART_LIST, [*kept, *self._parts_in(draft.write_id)])
+            else:
+                folder.write(rows)
+            staged = self.read(draft)
+            if audit:
+                audit(staged)
+            if self._publish(draft):
+                self._update_catalog()
+                return staged
+            logger.info("Another job has changed %s meanwhile; applying the change again", self.location.path)
+
+    def _divided(self, parts: list[str], affected: list[str]) -> tuple[list[str], list[str]]:
+        """The parts to rewrite and those to keep. A table that isn't parted is always written whole."""
+        kept = [part for part in parts if self.parted_by and part not in affected]
+        return [part for part in parts if part not in kept], kept
+
+    def _parts_in(self, write_id: str) -> list[str]:
+        """The folders of one write, relative to `data`."""
+        return [f"{write_id}/{name}" for name in (self.data / write_id).names()] if self.parted_by else [write_id]
+
+    def _parts(self, snapshot: Snapshot) -> list[str]:
+        write_id = snapshot.write_id
+        if write_id not in self._part_lists:
+            self._part_lists[write_id] = (self.data / write_id).read_lines(_PART_LIST) if self.parted_by else [write_id]
+        return self._part_lists[write_id]
+
+    def _read(self, parts: Sequence[str], with_part: bool = False) -> DataFrame:
+        if not parts:
+            rows, part = local_frame(self.spark, [], self.schema), "''"
+        else:
+            rows = self.spark.read.schema(self.schema).parquet(*((self.data / part).path for part in parts))
+            depth = parts[0].count("/") + 1
+            part = f"substring_index(substring_index(_metadata.file_path, '/', {-depth - 1}), '/', {depth})"
+        return rows.selectExpr("*", f"{part} AS {_PART}") if with_part else rows
 
     def _snapshot(self, version: str) -> Snapshot:
         (marker,) = (self._markers / version).names()
@@ -173,5 +247,25 @@ class SnapshotTable:
         """Repeats if another writer published meanwhile, so that the catalog never stays on an older snapshot."""
         shown = _EMPTY
         while self.name and (latest := self.latest()) != shown:
-            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(self._folder(latest).path)}")
+            # Spark reads a location as a pattern, so one switch covers all parts.
+            parts = self._parts(latest) or [_EMPTY.write_id]
+            location = self.data / (parts[0] if len(parts) == 1 else f"{{{','.join(parts)}}}")
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(location.path)}")
             shown = latest
+
+
+def _matches(target: DataFrame, source: DataFrame, keys: Sequence[str], hot: HotKeys | None) -> tuple[list[str], bool]:
+    """The parts of the target that hold a key of the source, and whether the source repeats any other key.
+
+    Raises `MergeConflict` if it repeats one that the target holds. Only keys are read.
+    """
+    sent = source.select(*keys).dropna()
+    pooled = union_all([sent, lookup(target.select(*keys, _PART), sent, keys, "semi", hot=hot)])
+    repeated = f"if(count_if({_PART} IS NULL) > 1, struct({', '.join(map(sql_name, keys))}), NULL) AS repeated"
+    per_key = pooled.groupBy(*keys).agg(F.expr(repeated), F.collect_set(_PART).alias("parts"))
+    per_part = per_key.withColumn(_PART, F.explode_outer("parts")).groupBy(_PART).agg(F.max("repeated"))
+    examples = dict(per_part.collect())
+    has_repeats = examples.pop(None, None) is not None
+    if example := next(filter(None, examples.values()), None):
+        raise MergeConflict(f"Several source rows match the target row with {example.asDict()}")
+    return sorted(examples), has_repeats

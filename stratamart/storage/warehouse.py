@@ -31,15 +31,17 @@ class Partitioned:
 
 @dataclass(frozen=True)
 class Snapshotted:
-    """Declares a table that is published by merging into it."""
+    """Declares a table that is published by merging into it. `parted_by` is as for `SnapshotTable`."""
 
     name: str
     schema: StructType
+    parted_by: str | None = None
 
 
 CUSTOMER = Partitioned("customer", schema(schemas.CUSTOMER, AUDIT))
 ORDERS = Partitioned("orders", schema(schemas.ORDER, AUDIT))
-DIM_CUSTOMER = Snapshotted("dim_customer", schemas.DIM_CUSTOMER)
+# Closed versions, the bulk of an old dimension, lie apart and are rewritten only if a replay hits one.
+DIM_CUSTOMER = Snapshotted("dim_customer", schemas.DIM_CUSTOMER, parted_by="if(is_current, 'open', 'closed')")
 FCT_ORDERS = Partitioned("fct_orders", schemas.FCT_ORDERS)
 SALES_MART = Partitioned("sales_mart", schema(schemas.SALES, AUDIT))
 
@@ -85,6 +87,10 @@ class Warehouse:
                 self._tables[declared.name] = self._open(declared)
             return self._tables[declared.name]
 
+    def has(self, declared: Partitioned | Snapshotted) -> bool:
+        """Whether the table exists in storage."""
+        return (self.root / declared.name).exists()
+
     def create(self) -> None:
         """Create whatever is missing of the databases and the bronze, silver and gold tables, then the view."""
         for declared in LAYER_TABLES:
@@ -128,7 +134,8 @@ class Warehouse:
         return Database(self.root, self._business_database or f"{self._main().name}_business")
 
     def _open(self, declared: Partitioned | Snapshotted) -> PartitionedTable | SnapshotTable:
-        kind = PartitionedTable if isinstance(declared, Partitioned) else SnapshotTable
+        is_partitioned = isinstance(declared, Partitioned)
+        kind = PartitionedTable if is_partitioned else partial(SnapshotTable, parted_by=declared.parted_by)
         location = self.root / declared.name
         if not self.database:
             return kind(location, declared.schema)

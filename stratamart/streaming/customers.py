@@ -9,20 +9,18 @@ from pyspark.sql.streaming import DataStreamWriter
 from stratamart.dimension.history import HISTORY_COLUMNS, rebuild
 from stratamart.dimension.versions import timed_customers
 from stratamart.functions.times import date_of
-from stratamart.operators.frames import collect_control_rows, local_frame
-from stratamart.operators.skew import hot_keys, key_hash, merge_group, salted_join
-from stratamart.schemas import CUSTOMER_FEED, DIM_CUSTOMER, INT, LONG, TEXT, TIME, schema
+from stratamart.operators.skew import merge_group
+from stratamart.schemas import CUSTOMER_FEED, DIM_CUSTOMER, LONG, TEXT, TIME, schema
 from stratamart.sources.extracts import read_input, read_inputs
 from stratamart.storage.folders import Folder
-from stratamart.storage.scratch import materialized_if_large, scratch_folder
-from stratamart.storage.snapshots import SnapshotTable
+from stratamart.storage.scratch import scratch_folder, staging
 from stratamart.streaming.job import StreamJob
 from stratamart.streaming.sinks import BatchLog, KeyedTable
 
 PLACED_ORDER = schema(order_id=TEXT, customer_id=LONG, datetime_order_placed=TIME)
 MATCH = schema(PLACED_ORDER, datetime_updated=TIME)
 
-_HOT_KEY = schema(key_hash=LONG, parts=INT)
+_LANES_FILE = "lanes"
 
 
 class LiveDimension(StreamJob):
@@ -43,8 +41,9 @@ class LiveDimension(StreamJob):
 
     def merge(self, customers: DataFrame, batch_id: int) -> None:
         self.quarantine.append(customers.where("id IS NULL OR datetime_updated IS NULL"), batch_id)
-        touched = materialized_if_large(self.dimension.read(only=timed_customers(customers)), "histories")
-        self.dimension.merge(rebuild(touched, customers, ["run_id"]), batch_id)
+        with staging(self.spark, "histories") as stage:
+            touched = stage(self.dimension.read(only=timed_customers(customers)))
+            self.dimension.merge(rebuild(touched, customers, ["run_id"]), batch_id)
 
     def read(self) -> DataFrame:
         return self.dimension.read().select(*HISTORY_COLUMNS)
@@ -54,49 +53,41 @@ class OrdersAfterChange(StreamJob):
     """Appends each order that was placed within 24 hours after an update of its customer, once per such update.
 
     It takes a stream of orders and one of customers; either side may come first. The day is part of the join key, so
-    an order meets only the updates of its own day and the day before. The customers who stand out in typical extracts
-    are salted as well. Spark's state is laid out by that choice, so it is made before the first start and then kept.
+    an order meets only the updates of its own day and the day before. Any customer may suddenly place a flood of
+    orders, so every customer's day is dealt over several `lanes`, and each update is copied to all of them. Spark's
+    state is laid out by that number, so the one of the first start is kept.
     """
 
     inputs = (PLACED_ORDER, schema(id=LONG, datetime_updated=TIME))
 
-    def __init__(self, folder: Folder, typical_orders: DataFrame, typical_customers: DataFrame):
+    def __init__(self, folder: Folder, lanes: int = 16):
         super().__init__(folder)
         self.matches = (folder / "matches").create()
-        stored = SnapshotTable(folder / "hot_customers", _HOT_KEY)
-        typical = typical_orders.select("customer_id").union(typical_customers.select("id")).dropna()
-        if not self.progress.exists() and (found := hot_keys(typical, ["customer_id"])):
-            stored.write(local_frame(self.spark, [dict(zip(_HOT_KEY.names, key)) for key in found.items()], _HOT_KEY))
-        self.hot_customers = dict(collect_control_rows(stored.read()))
+        if not (folder / _LANES_FILE).exists():
+            folder.write_lines(_LANES_FILE, [str(lanes)])
+        self.lanes = int(*folder.read_lines(_LANES_FILE))
 
     def writer(self, orders: DataFrame, customers: DataFrame) -> DataStreamWriter:
-        placed = self._distinct(orders.select(*PLACED_ORDER.names).dropna())
-        updated = self._distinct(customers.selectExpr("id AS customer_id", "datetime_updated").dropna())
-        days_in_reach = F.array(date_of("datetime_updated"), date_of("datetime_updated") + 1)
-        is_soon_after = F.expr(
-            "placed_day = reached_day AND datetime_order_placed >= datetime_updated "
-            "AND datetime_order_placed < datetime_updated + INTERVAL 24 HOURS"
+        lane = F.pmod(F.xxhash64("order_id", "datetime_order_placed"), F.lit(self.lanes)).cast("int")
+        placed = _distinct(orders.select(*PLACED_ORDER.names).dropna())
+        placed = placed.withColumns({"day": date_of("datetime_order_placed"), "lane": lane})
+        updated = (
+            _distinct(customers.selectExpr("id AS customer_id", "datetime_updated").dropna())
+            .withColumn("day", F.explode(F.array(date_of("datetime_updated"), date_of("datetime_updated") + 1)))
+            .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(self.lanes - 1))))
         )
-        matches = salted_join(
-            placed.withColumn("placed_day", date_of("datetime_order_placed")),
-            updated.withColumn("reached_day", F.explode(days_in_reach)),
-            ["customer_id"],
-            self.hot_customers,
-            "inner",
-            is_soon_after,
+        matches = placed.join(updated, ["customer_id", "day", "lane"]).where(
+            "datetime_order_placed >= datetime_updated AND datetime_order_placed < datetime_updated + INTERVAL 24 HOURS"
         )
         return matches.select(*MATCH.names).writeStream.format("parquet").option("path", self.matches.path)
 
     def read(self) -> DataFrame:
         return self.matches.read(MATCH)
 
-    def _distinct(self, rows: DataFrame) -> DataFrame:
-        """A stream folds no copies before the shuffle, so those of hot customers are first dropped in many groups."""
-        if not self.hot_customers:
-            return rows.distinct()
-        is_hot = key_hash(["customer_id"]).isin(*self.hot_customers)
-        thinned = rows.where(is_hot).withColumn("merge_group", merge_group()).distinct().drop("merge_group")
-        return thinned.union(rows.where(~is_hot)).distinct()
+
+def _distinct(rows: DataFrame) -> DataFrame:
+    """A stream folds no copies before the shuffle, so they are first dropped in many groups."""
+    return rows.withColumn("merge_group", merge_group()).distinct().drop("merge_group").distinct()
 
 
 def stream_scd2_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,4 +98,4 @@ def stream_scd2_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_orders_after_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both feeds, and return the orders placed within a day after their customer's record was updated."""
     feeds = read_inputs(spark, data_dir, "order_feed", "customer_feed")
-    return OrdersAfterChange(scratch_folder(spark, "matches"), *feeds).replay(*feeds)
+    return OrdersAfterChange(scratch_folder(spark, "matches")).replay(*feeds)

@@ -99,7 +99,10 @@ class DeliveryDedup(StreamJob):
 
 
 class OrderUpsert(StreamJob):
-    """Keeps a table of each order as its latest run reported it. A late row of an older run changes nothing."""
+    """Keeps a table of each order as its latest run reported it. A late row of an older run changes nothing.
+
+    Spark's state holds each order's latest report, so a batch writes the orders that it brings without reading any.
+    """
 
     inputs = (ORDER_FEED,)
 
@@ -108,10 +111,7 @@ class OrderUpsert(StreamJob):
         self.orders = KeyedTable(folder / "orders", ORDER_FEED, ["order_id"])
 
     def writer(self, orders: DataFrame) -> DataStreamWriter:
-        return orders.where("order_id IS NOT NULL").writeStream.foreachBatch(self.merge)
-
-    def merge(self, orders: DataFrame, batch_id: int) -> None:
-        self.orders.merge(latest_orders(union_all([self.orders.read(only=orders), orders])), batch_id)
+        return latest_orders(orders).writeStream.outputMode("update").foreachBatch(self.orders.merge)
 
     def read(self) -> DataFrame:
         return self.orders.read()

@@ -4,25 +4,29 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from stratamart.functions.times import epoch_micros
-from stratamart.operators.frames import union_all
+from stratamart.functions.times import date_of, epoch_micros
+from stratamart.operators.bloom import with_key_in
+from stratamart.operators.frames import collect_control_rows, local_frame, union_all
+from stratamart.operators.latest import greatest_per_key
 from stratamart.operators.skew import lookup
 from stratamart.schemas import LONG, TEXT, TIME, schema
 from stratamart.sources.extracts import read_input
 from stratamart.storage.folders import Folder
-from stratamart.storage.scratch import scratch_folder
+from stratamart.storage.scratch import scratch_folder, staging
 from stratamart.streaming.job import StreamJob
-from stratamart.streaming.sinks import BatchLog, KeyedTable
+from stratamart.streaming.sinks import KeyedTable
 
 LONGEST_PAUSE = timedelta(minutes=30)
 
 PLACING = schema(customer_id=LONG, order_id=TEXT, datetime_order_placed=TIME)
 SESSION = schema(customer_id=LONG, session_start=TIME, session_end=TIME, num_orders=LONG)
 
+_SESSION_KEY = ["customer_id", "session_start"]
+
 
 def sessions_of(placings: DataFrame, pause: timedelta = LONGEST_PAUSE) -> DataFrame:
     """Each customer's sessions with their distinct orders. A pause longer than `pause` starts a new one.
@@ -61,27 +65,63 @@ class LiveSessions(StreamJob):
     """Keeps a table of sessions from a stream of orders.
 
     A late order can join two sessions of any age, and a resent one must not count twice, neither of which Spark's
-    session windows allow for. So the placings are kept, and each batch works out the sessions of its customers anew.
+    session windows allow for. So the placings are kept, in a folder per day. A batch works out anew only the sessions
+    within a pause of its own placings, and reads only the days of those sessions.
     """
 
     inputs = (PLACING,)
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
-        self.placings = BatchLog(folder / "placings", PLACING)
-        self.sessions = KeyedTable(folder / "sessions", SESSION, ["customer_id"])
+        self.placings = folder / "placings"
+        self.sessions = KeyedTable(folder / "sessions", SESSION, _SESSION_KEY)
 
     def writer(self, orders: DataFrame) -> DataStreamWriter:
         return orders.select(*PLACING.names).dropna().writeStream.foreachBatch(self.add)
 
     def add(self, placings: DataFrame, batch_id: int) -> None:
-        earlier = self.placings.read(range(batch_id)).drop("batch_id")
-        touched = lookup(earlier, placings, ["customer_id"], "semi")
-        self.placings.append(placings, batch_id)
-        self.sessions.merge(sessions_of(union_all([touched, placings])), batch_id)
+        if self.sessions.has_merged(batch_id):
+            return
+        # Copies don't count, so it does no harm if a broken attempt has added these rows before.
+        dated = placings.withColumn("day", date_of("datetime_order_placed"))
+        dated.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(self.placings.path)
+        with staging(self.spark, "sessions") as stage:
+            reached = stage(_within_reach(self.sessions.read(only=placings), placings))
+            renewed = sessions_of(union_all([self.placings_of(reached), placings]))
+            # A session that now starts earlier leaves its old start behind, without orders.
+            emptied = reached.withColumn("num_orders", F.lit(0))
+            self.sessions.merge(greatest_per_key(union_all([renewed, emptied]), _SESSION_KEY, ["num_orders"]), batch_id)
+
+    def placings_of(self, sessions: DataFrame) -> DataFrame:
+        """The stored placings that belong to the sessions."""
+        by_day = sessions.withColumn("day", _each_day("session_start", "session_end"))
+        days = collect_control_rows(by_day.select(F.col("day").cast("string")).distinct())
+        if not days:
+            return local_frame(self.spark, [], PLACING)
+        stored = self.spark.read.schema(PLACING).parquet(*((self.placings / f"day={row.day}").path for row in days))
+        own = with_key_in(stored, sessions, "customer_id").withColumn("day", date_of("datetime_order_placed"))
+        is_inside = F.expr("datetime_order_placed BETWEEN session_start AND session_end")
+        return lookup(own, by_day, ["customer_id", "day"], "semi", condition=is_inside).drop("day")
 
     def read(self) -> DataFrame:
-        return self.sessions.read()
+        return self.sessions.read().where("num_orders > 0")
+
+
+def _within_reach(sessions: DataFrame, placings: DataFrame) -> DataFrame:
+    """The sessions that are at most a pause away from the stretch that a customer's placings cover on some day."""
+    time = F.col("datetime_order_placed")
+    stretches = placings.groupBy("customer_id", date_of("datetime_order_placed").alias("day")).agg(
+        (F.min(time) - LONGEST_PAUSE).alias("reach_start"), (F.max(time) + LONGEST_PAUSE).alias("reach_end")
+    )
+    reaches = stretches.withColumn("day", _each_day("reach_start", "reach_end"))
+    by_day = sessions.withColumn("day", _each_day("session_start", "session_end"))
+    overlap = "session_start <= reach_end AND session_end >= reach_start"
+    return by_day.join(reaches, ["customer_id", "day"]).where(overlap).select(*SESSION.names).distinct()
+
+
+def _each_day(start: str, end: str) -> Column:
+    first = date_of(start)
+    return F.explode(F.transform(F.sequence(F.lit(0), F.datediff(date_of(end), first)), lambda days: first + days))
 
 
 def stream_order_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

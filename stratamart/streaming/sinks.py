@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stratamart.operators.bloom import with_key_in
 from stratamart.operators.frames import union_all
 from stratamart.operators.skew import lookup
 from stratamart.schemas import LONG, schema
@@ -48,9 +49,9 @@ class BatchLog:
 class KeyedTable:
     """A large table in which each batch replaces the rows of the keys that it brings.
 
-    A batch writes only those rows. Readers lay the recent batches over the last snapshot, and every
-    `batches_per_snapshot` batches the result becomes the next snapshot. The table is thus rewritten now and then
-    instead of for every batch.
+    A batch writes only those rows. Readers lay the recent batches over the last snapshot. The result becomes
+    the next snapshot once there are as many recent batches as went into the last, and at least `batches_per_snapshot`.
+    However long the stream runs, all rewriting together thus costs about twice what the batches brought.
     """
 
     def __init__(
@@ -67,16 +68,21 @@ class KeyedTable:
             self._base.write(rows, str(batch_id))
             return
         self._recent.append(rows, batch_id)
-        if batch_id - _batch_of(self._base.latest()) >= self.batches_per_snapshot:
+        settled = _batch_of(self._base.latest())
+        if batch_id - settled >= max(self.batches_per_snapshot, settled):
             self._base.write(self.read(), str(batch_id))
 
+    def has_merged(self, batch_id: int) -> bool:
+        """Whether the table already holds rows of this batch or a later one."""
+        return max([_batch_of(self._base.latest()), *self._recent.batch_ids()]) >= batch_id
+
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows: all, or those whose key occurs in `only`."""
+        """The current rows: all, or those whose first key occurs in `only`. The others are never shuffled."""
         snapshot = self._base.latest()
         batch_ids = [batch_id for batch_id in self._recent.batch_ids() if batch_id > _batch_of(snapshot)]
         base, recent = self._base.read(snapshot), self._recent.read(batch_ids)
         if only is not None:
-            base, recent = (lookup(rows, only, self.keys, "semi") for rows in (base, recent))
+            base, recent = (with_key_in(rows, only, self.keys[0]) for rows in (base, recent))
         if not batch_ids:
             return base
 

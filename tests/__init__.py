@@ -1,0 +1,4 @@
+import os
+
+# Spark keeps all cores busy during the tests, and NumPy's threads would spend their time waiting for each other.
+os.environ.setdefault("OMP_NUM_THREADS", "1")

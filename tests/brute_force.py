@@ -6,7 +6,7 @@ import hashlib
 import json
 import re
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sized
 from datetime import date, datetime, timedelta
 from typing import Any
 
@@ -85,19 +85,33 @@ def merge_forward(dimension: list[Record], customers: list[Record]) -> list[Reco
 class Shop:
     """The main job, one run after another."""
 
-    def __init__(self, dimension: list[Record], customers: list[Record], orders: list[Record], merge: Callable = merge):
-        self.dimension, self.mart, self.log, self._merge = dimension, [], [], merge
+    def __init__(
+        self,
+        dimension: list[Record],
+        customers: list[Record],
+        orders: list[Record],
+        merge: Callable = merge,
+        rolls_back: bool = False,
+    ):
+        self.dimension, self.mart, self.log, self.results, self._merge = dimension, [], [], [], merge
         customers_of, orders_of = grouped(customers, "run_id"), grouped(orders, "run_id")
         for run_id in sorted({*customers_of, *orders_of}):
+            before = self.dimension
             outcome = self._run(run_id, customers_of[run_id], orders_of[run_id])
+            if rolls_back and outcome != "published":
+                self.dimension = before
             sizes = {"customer_rows": len(customers_of[run_id]), "order_rows": len(orders_of[run_id])}
             self.log.append({"run_id": run_id, "outcome": outcome, **sizes, "dim_rows": len(self.dimension)})
 
     def _run(self, run_id: str, customers: list[Record], orders: list[Record]) -> str:
-        if any(row["id"] is None for row in customers):
-            return "customer"
-        if _repeats_an_order(orders):
-            return "orders"
+        def passes(suite: str, rows: Sized, unexpected: int) -> bool:
+            counts = {"element_count": len(rows), "unexpected_count": unexpected}
+            self.results.append({"run_id": run_id, "suite": suite, **counts, "success": not unexpected})
+            return not unexpected
+
+        customers_pass = passes("customer", customers, sum(row["id"] is None for row in customers))
+        if not passes("orders", orders, _repeated_orders(orders)) or not customers_pass:
+            return "orders" if customers_pass else "customer"
         merged = self._merge(self.dimension, customers)
         if merged is None:
             return "merge"
@@ -109,14 +123,15 @@ class Shop:
             for order in orders
             for version in by_id.get(order["customer_id"], [{}])
         ]
-        if _repeats_an_order(facts):
+        passes("dim_customer", merged, sum(row["id"] is None for row in merged))
+        if not passes("fct_orders", facts, _repeated_orders(facts)):
             return "fct_orders"
         cells = Counter(
             (day(fact["delivered_on"]), version.get("state_id"))
             for fact in facts
             for version in by_key.get(fact["key"], [{}])
         )
-        if any(state is None for _, state in cells):
+        if not passes("sales_mart", cells, sum(state is None for _, state in cells)):
             return "sales_mart"
         self.mart += [
             {"run_id": run_id, "deliver_date": delivered, "state_id": state, "num_orders": count}
@@ -125,8 +140,8 @@ class Shop:
         return "published"
 
 
-def _repeats_an_order(rows: list[Record]) -> bool:
-    return any(len(copies) > 1 for copies in grouped(rows, "order_id").values())
+def _repeated_orders(rows: list[Record]) -> int:
+    return sum(len(copies) for copies in grouped(rows, "order_id").values() if len(copies) > 1)
 
 
 def components(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, frozenset[int]]:

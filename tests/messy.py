@@ -101,6 +101,10 @@ def messy_tables(seed: int) -> dict[str, list[Record]]:
             for code, region in [("AA", "North"), ("BB", "North"), ("CC", "South"), ("DD", "West")]
         ],
         **_trade_tables(dice),
+        "erasure_requests": [
+            {"request_id": number, "customer_id": dice.skewed([*_IDS, 77], 0.2), "requested_at": dice.time(0)}
+            for number in range(15)
+        ],
     }
 
 

@@ -59,6 +59,22 @@ def records(rows: DataFrame) -> list[Record]:
     return rows.toArrow().to_pylist()
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """Compute the rows, and count those that all of the plan's shuffles wrote."""
+
+    def written(node: Any) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return written(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        metric, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = sum(written(children.apply(place)) for place in range(children.size()))
+        return below + (metric.get().value() if metric.isDefined() else 0)
+
+    rows.collect()
+    return written(rows._jdf.queryExecution().executedPlan())
+
+
 def run_sql(data_dir: str, statement: str) -> pyarrow.Table:
     """Run a statement in DuckDB, with the folder's input tables as views."""
     with duckdb.connect() as connection:

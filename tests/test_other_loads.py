@@ -8,20 +8,29 @@ import pytest
 from pyspark.sql import functions as F
 
 from stratamart.dimension.history import HISTORY_COLUMNS, rebuild
+from stratamart.operators.frames import local_frame
 from stratamart.plans.catch_up import QUARANTINED_CUSTOMERS, QUARANTINED_ORDERS, CatchUpJob
 from stratamart.plans.history import HistoryJob, StopRequested, load_side_by_side
 from stratamart.plans.load import RUN_LOG
+from stratamart.plans.release import ReleasingJob, waiting_orders
 from stratamart.plans.sales_mart import SalesMartJob, published_sales
 from stratamart.plans.single_layers import bronze_layer_load, load_bronze, load_gold, load_silver
 from stratamart.plans.trade_orders import DIM_TRADE_CUSTOMER, FCT_TRADE_ORDERS, QUARANTINED_TRADE_ORDERS, TradeOrdersJob
 from stratamart.quality.orders import ACCEPTED_ORDERS, REJECTED_ORDERS, quarantine, with_reasons
 from stratamart.quality.results import DQ_RESULTS
+from stratamart.schemas import CUSTOMER_FEED, ORDER_FEED
 from stratamart.sources.extracts import read_feeds, read_inputs
 from stratamart.storage.warehouse import CUSTOMER, DIM_CUSTOMER, FCT_ORDERS, ORDERS, SALES_MART, Warehouse
-from tests.brute_force import Shop, grouped
+from tests.brute_force import Shop, grouped, version_key
+from tests.scenarios import customer, order, stored
 from tests.support import assert_same_rows, data_files, read_records, runs
 
 
+def job_of(kind, warehouse, customers, orders):
+    spark = warehouse.spark
+    return kind(warehouse, local_frame(spark, customers, CUSTOMER_FEED), local_frame(spark, orders, ORDER_FEED))
+
+
 def runs_that_pass_bronze(data_dir):
     log = Shop([], read_records(data_dir, "customer_feed"), read_records(data_dir, "order_feed")).log
     return {row["run_id"] for row in log if row["outcome"] not in ("customer", "orders")}
@@ -110,6 +119,56 @@ def test_overlapping_loads_lose_nothing_and_readers_see_only_whole_writes(spark,
     assert set(warehouse.table(FCT_ORDERS).read().groupBy("run_id").count().collect()) == whole_runs
 
 
+@pytest.mark.parametrize("loads", [(["r1", "r2"], ["r3"]), (["r3"], ["r1", "r2"]), (["r2"], ["r3"], ["r1"])])
+def test_facts_do_not_depend_on_which_load_publishes_first(warehouse, loads):
+    customers = [customer("r1", 1, 1, "AA"), customer("r3", 1, 3, "CC"), customer("r2", 2, 2, "BB")]
+    orders = [order(run_id, f"{run_id}/{key}", key) for run_id in ("r1", "r2", "r3") for key in (1, 2)]
+    for run_ids in loads:
+        job_of(HistoryJob, warehouse, customers, orders).backfill(run_ids)
+    first, third, second = (version_key(row["id"], row["datetime_updated"]) for row in customers)
+    keys = dict(warehouse.table(FCT_ORDERS).read().select("order_id", "customer_sur_id").collect())
+    assert keys == {"r1/1": first, "r1/2": None, "r2/1": first, "r2/2": second, "r3/1": third, "r3/2": second}
+    cells = set(published_sales(warehouse).select("run_id", "state_id").collect())
+    assert cells == {("r1", "AA"), ("r1", None), ("r2", "AA"), ("r2", "BB"), ("r3", "CC"), ("r3", "BB")}
+
+
+def test_load_that_is_overtaken_before_it_publishes_keys_its_orders_anew(warehouse, monkeypatch):
+    extracts = [customer("r1", 1, 1), customer("r2", 2, 2)], [order("r2", "a", 1)]
+    newest = job_of(HistoryJob, warehouse, *extracts)
+
+    def after_the_backfill(load, silver):
+        job_of(HistoryJob, warehouse, *extracts).backfill(["r1"])
+        return HistoryJob.build_gold(newest, load, silver)
+
+    monkeypatch.setattr(newest, "build_gold", after_the_backfill)
+    newest.backfill(["r2"])
+    assert published_sales(warehouse).select("run_id", "state_id").collect() == [("r2", "AA")]
+
+
+def test_waiting_orders_are_published_once_by_the_run_that_brings_their_state(warehouse):
+    def contents():
+        facts = warehouse.table(FCT_ORDERS).read().select("order_id", "run_id").collect()
+        return sorted(facts), sorted(row.order_id for row in waiting_orders(warehouse).collect())
+
+    customers = [customer("r1", 2, 5, None), customer("r2", 2, 1, "BB"), customer("r3", 3, 1, "CC")]
+    orders = [order("r1", "a", 1), order("r1", "b", 2), order("r1", "c", None), *[order("r1", "d", 3)] * 2]
+    warehouse.adopt({DIM_CUSTOMER: local_frame(warehouse.spark, [stored(1, 1)], DIM_CUSTOMER.schema)})
+    job = job_of(ReleasingJob, warehouse, customers, orders)
+    job.run("r1", "r2")
+    assert contents() == ([("a", "r1"), ("b", "r2")], ["c", "d", "d"])
+    for _ in range(2):
+        job.run("r3")
+        assert contents() == ([("a", "r1"), ("b", "r2"), ("d", "r3"), ("d", "r3")], ["c"])
+        sales = published_sales(warehouse).drop("deliver_date")
+        assert sorted(sales.collect()) == [("r1", "AA", 1), ("r2", "BB", 1), ("r3", "CC", 2)]
+
+
+def test_catch_up_breaks_a_tie_by_state_and_not_by_name(warehouse):
+    tied = [customer("r1", 1, 1, "AA") | {"first_name": "Zoe"}, customer("r1", 1, 1, "ZZ") | {"first_name": "Ann"}]
+    job_of(CatchUpJob, warehouse, tied, [order("r1", "a", 1)]).run("catch-up")
+    assert [row.state_id for row in published_sales(warehouse).collect()] == ["ZZ"]
+
+
 def test_catch_up_accounts_for_every_order_and_gives_reasons(spark, warehouse, messy_dir):
     CatchUpJob(warehouse, *read_feeds(spark, messy_dir)).run("catch-up")
     orders = read_records(messy_dir, "order_feed")

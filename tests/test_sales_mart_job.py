@@ -5,15 +5,19 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from stratamart.operators import skew
 from stratamart.operators.frames import local_frame
 from stratamart.operators.upsert import MergeConflict
+from stratamart.plans.history import HistoryJob
 from stratamart.plans.load import RUN_LOG, require
+from stratamart.plans.rollback import etl_run_rollback, roll_back
 from stratamart.plans.sales_mart import (
+    ForwardOnlyJob,
     SalesMartJob,
     etl_run_outcomes,
+    etl_validation_results,
     load_run,
     published_sales,
-    roll_back,
     sales_mart_etl,
     sales_mart_etl_ignore_late,
 )
@@ -57,6 +61,84 @@ def test_mart_without_late_rows_equals_that_of_loading_row_by_row(result, data_d
     assert_same_rows(result, shop_of(data_dir, merge=merge_forward).mart)
 
 
+@runs(etl_validation_results, on=("sample", "every_outcome", "messy", "empty"))
+def test_stored_results_equal_those_of_checking_row_by_row(result, data_dir):
+    results = shop_of(data_dir).results
+    latest = {row["suite"]: row["run_id"] for row in results}
+    assert_same_rows(result, [row | {"is_latest": row["run_id"] == latest[row["suite"]]} for row in results])
+
+
+@runs(etl_run_rollback, on=("sample", "every_outcome", "empty"))
+def test_rolling_back_equals_forgetting_the_run(result, data_dir):
+    shop = shop_of(data_dir, rolls_back=True)
+    names = {"published": "published", "customer": "rejected", "orders": "rejected", "merge": "conflict"}
+    outcomes = {row["run_id"]: "stored" for row in read_records(data_dir, "stored_dim_customer")}
+    outcomes |= {row["run_id"]: names.get(row["outcome"], "rolled_back") for row in shop.log}
+    checked = {(row["run_id"], row["suite"]): row["element_count"] for row in shop.results}
+    expected = [
+        {
+            "run_id": run_id,
+            "outcome": outcome,
+            "bronze_orders": checked[run_id, "orders"] if outcome in ("published", "conflict") else 0,
+            "fact_rows": checked[run_id, "fct_orders"] if outcome == "published" else 0,
+            "dim_rows": sum(row["run_id"] == run_id for row in shop.dimension),
+            "open_rows": sum(row["run_id"] == run_id and row["is_current"] for row in shop.dimension),
+        }
+        for run_id, outcome in outcomes.items()
+    ]
+    assert_same_rows(result, expected)
+
+
+def test_skewed_runs_publish_without_broadcasts_and_sample_each_input_once(warehouse, as_if_large, monkeypatch):
+    samples, take_sample = [], skew.sizing_sample
+    monkeypatch.setattr(skew, "sizing_sample", lambda rows: samples.append(rows) or take_sample(rows))
+    dimension = [stored(key, 1) for key in range(20)] + [stored(0, day, is_current=False) for day in range(-60, 0)]
+    customers = [customer(f"r{day}", key, day, "AB"[key % 2] * 2) for day in (2, 3, 4) for key in range(0, 20, day)]
+    orders = [order(f"r{day}", f"{day}/{n}", n % 20 if n % 3 else 0) for day in (2, 3, 4) for n in range(150)]
+    warehouse.adopt({DIM_CUSTOMER: local_frame(warehouse.spark, dimension, DIM_CUSTOMER.schema)})
+    job_for(warehouse, customers, orders).run("r2", "r3", "r4")
+    mart = Shop(dimension, customers, orders).mart
+    assert sum(row["num_orders"] for row in mart) == len(orders)
+    assert_same_rows(published_sales(warehouse), mart)
+    sampled = [rows.columns for rows in samples if rows.sparkSession is warehouse.spark]
+    assert sampled == [["id", "customer_sur_id"], ["customer_id"], ["run_id", "customer_sur_id"]]
+
+
+@pytest.mark.parametrize("open_versions", [1, 4, 5, 100_000])
+def test_each_rule_has_one_result_however_many_versions_are_open(spark, warehouse, open_versions):
+    copies = F.explode(F.sequence(F.lit(1), F.when(F.col("id") == 2, open_versions).otherwise(1)))
+    dimension = local_frame(spark, [stored(1, 1), stored(2, 1)], DIM_CUSTOMER.schema).withColumn("copy", copies)
+    warehouse.adopt({DIM_CUSTOMER: dimension})
+    job_for(warehouse, [], [order("r1", "a", 1)]).run("r1")
+    assert sorted(row.rule_id for row in warehouse.table(DQ_RESULTS).read().collect()) == [101, 102, 103, 104, 105]
+
+
+@pytest.mark.parametrize("kind", [SalesMartJob, ForwardOnlyJob])
+def test_closed_versions_keep_their_files_unless_one_is_replayed(spark, warehouse, kind):
+    def closed_files():
+        return {file for file in warehouse.table(DIM_CUSTOMER).read().inputFiles() if "closed" in file}
+
+    customers = [customer(run_id, 1, day) for run_id, day in [("r1", 1), ("r2", 2), ("r3", 3), ("r4", 2)]]
+    job = kind(warehouse, local_frame(spark, customers, CUSTOMER_FEED), local_frame(spark, [], ORDER_FEED))
+    job.run("r1", "r2")
+    oldest = closed_files()
+    job.run("r3")
+    both = closed_files()
+    assert oldest and oldest < both
+    job.run("r4")
+    assert closed_files() == (oldest if kind is SalesMartJob else both)
+    expected = Shop([], customers, [], **({} if kind is SalesMartJob else {"merge": merge_forward})).dimension
+    assert_same_rows(spark.table(warehouse.table(DIM_CUSTOMER).name), expected)
+
+
+def test_woven_run_is_not_rolled_back(spark, warehouse):
+    extracts = job_for(warehouse, [customer("r1", 1, 1), customer("r2", 1, 2)], [order("r2", "a", 1)])
+    HistoryJob(warehouse, extracts.customers, extracts.orders).run("r1", "r2")
+    with pytest.raises(ValueError, match="woven"):
+        roll_back(warehouse, "r2")
+    assert sizes(warehouse) == [2, 1, 2, 1, 1]
+
+
 @runs(etl_run_outcomes, on=["every_outcome"])
 def test_each_kind_of_failure_ends_only_its_run(result, data_dir):
     log = sorted(result, key=lambda row: row["run_id"])
@@ -146,6 +228,7 @@ def test_dimension_that_fails_its_suite_is_not_published(warehouse):
     with pytest.raises(InvalidData, match="dim_customer"):
         job_for(warehouse, [customer("r1", 1, 2)], [order("r1", "a", 1)]).run("r1")
     assert sizes(warehouse) == [1, 1, 1, 0, 0]
+    assert sorted(row.rule_id for row in warehouse.table(DQ_RESULTS).read().collect()) == [101, 102, 103, 104]
 
 
 def test_facts_that_fail_their_suite_never_replace_the_published_ones(spark, warehouse):

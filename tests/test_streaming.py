@@ -6,12 +6,16 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from stratamart.operators.frames import local_frame
+from stratamart.plans.sales_mart import SalesMartJob
 from stratamart.queries import statement_of
-from stratamart.schemas import LONG, ORDER_FEED, schema
-from stratamart.sources.extracts import read_input, read_inputs
+from stratamart.schemas import CUSTOMER_FEED, LONG, ORDER_FEED, schema
+from stratamart.sources.extracts import read_input
 from stratamart.sources.landing import TableReplay, read_landing
+from stratamart.storage import scratch
+from stratamart.storage.warehouse import Warehouse
 from stratamart.streaming.customers import (
     LiveDimension,
     OrdersAfterChange,
@@ -31,10 +35,11 @@ from stratamart.streaming.orders import (
     stream_order_upsert,
     stream_sales_mart,
 )
-from stratamart.streaming.sessions import LiveSessions, stream_order_sessions
+from stratamart.streaming.sessions import PLACING, LiveSessions, sessions_of, stream_order_sessions
 from stratamart.streaming.sinks import KeyedTable
 from tests.brute_force import message_windows
-from tests.support import assert_matches_sql, assert_same_rows, read_records, runs
+from tests.scenarios import customer
+from tests.support import assert_matches_sql, assert_same_rows, at, read_records, runs, shuffled_rows
 
 FEEDS = ["order_feed", "customer_feed"]
 
@@ -102,7 +107,7 @@ def test_repeated_batches_double_no_message(spark, folder, messy_dir):
         (stream_order_upsert, OrderUpsert, [], ["order_feed"]),
         (stream_order_sessions, LiveSessions, [], ["order_feed"]),
         (stream_overdue_orders, OverdueOrders, ["etl_runs"], ["order_feed"]),
-        (stream_orders_after_change, OrdersAfterChange, FEEDS, FEEDS),
+        (stream_orders_after_change, OrdersAfterChange, [], FEEDS),
     ],
 )
 def test_repeated_batches_leave_the_same_table(spark, folder, messy_dir, query, kind, fixed, streamed):
@@ -118,18 +123,55 @@ def test_repeated_batches_leave_the_same_dimension_and_quarantine(folder, messy_
     assert_same_rows(job.quarantine.read().drop("batch_id"), unusable)
 
 
-def test_join_keeps_its_hot_customers_when_it_is_started_again(spark, folder, messy_dir, as_if_large):
-    orders, customers = read_inputs(spark, messy_dir, *FEEDS)
+def test_customer_who_turns_hot_after_the_start_is_spread_over_the_same_lanes(spark, folder):
     order_landing, customer_landing = (folder / "orders").create(), (folder / "customers").create()
-    for rows, landing, typical in [(orders, order_landing, orders), (customers, customer_landing, orders.limit(0))]:
+    noon = "TIMESTAMP_NTZ '2024-05-01 12:00:00'"
+    update = spark.sql(f"SELECT 7L AS id, {noon} AS datetime_updated")
+    flood = spark.range(2000).selectExpr("string(id) AS order_id", "7L customer_id", f"{noon} datetime_order_placed")
+    for rows, landing, lanes in [(update, customer_landing, 32), (flood, order_landing, 1)]:
         (landing / "all").write(rows)
-        job = OrdersAfterChange(folder / "job", typical, customers.limit(0))
-        assert job.hot_customers
-        job.catch_up(*job.streams_from(order_landing.path, customer_landing.path), state_partitions=3)
-    assert_matches_sql(job.read().toArrow(), messy_dir, statement_of(stream_orders_after_change))
+        job = OrdersAfterChange(folder / "job", lanes)
+        job.catch_up(*job.streams_from(order_landing.path, customer_landing.path), state_partitions=4)
+    matches_per_task = [row["count"] for row in job.read().groupBy(F.input_file_name()).count().collect()]
+    assert sum(matches_per_task) == 2000 and max(matches_per_task) < 1000
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+def test_late_placing_renews_only_the_sessions_that_it_joins(spark, folder, monkeypatch):
+    def placings(*times):
+        rows = [{"customer_id": 1, "order_id": time[-5:], "datetime_order_placed": at(time)} for time in times]
+        return local_frame(spark, rows, PLACING)
+
+    history = placings(*(f"2024-05-{day:02} {time}" for day in range(1, 9) for time in ("00:20", "12:00", "23:40")))
+    late, job, read_files = placings("2024-05-04 00:00"), LiveSessions(folder), []
+    job.add(history, 0)
+    fetch = job.placings_of
+    monkeypatch.setattr(job, "placings_of", lambda rows: read_files.extend(fetch(rows).inputFiles()) or fetch(rows))
+    job.add(late, 1)
+    assert {Path(file).parent.name for file in read_files if "day=" in file} == {"day=2024-05-03", "day=2024-05-04"}
+    written = spark.read.option("recursiveFileLookup", True).parquet((folder / "sessions/batches/data").path)
+    assert sorted(row.num_orders for row in written.collect()) == [0, 3]
+    assert_same_rows(job.read(), sessions_of(history.union(late)))
+
+
+def test_batch_that_is_not_broadcast_shuffles_only_the_rows_of_its_keys(spark, folder, as_if_large):
+    table = KeyedTable(folder, schema(key=LONG, value=LONG), ["key"])
+    table.merge(spark.range(100_000).selectExpr("id AS key", "id AS value"), 0)
+    assert shuffled_rows(table.read(only=spark.range(0, 100_000, 1000).toDF("key"))) < 1000
+
+
+def test_batches_and_merges_leave_nothing_in_scratch_space(spark, folder, monkeypatch):
+    shared, session, usual = (folder / "shared").create(), spark.newSession(), scratch.shared_folder
+    monkeypatch.setattr(scratch, "shared_folder", lambda asking: shared if asking is session else usual(asking))
+    warehouse = Warehouse(session, (folder / "warehouse").path)
+    job = LiveDimension(warehouse.root / "live")
+    for batch_id in range(20):
+        job.merge(local_frame(session, [customer("r1", batch_id % 3, batch_id + 1)], CUSTOMER_FEED), batch_id)
+    customers = local_frame(session, [customer("r1", 1, 1), customer("r2", 1, 2)], CUSTOMER_FEED)
+    SalesMartJob(warehouse, customers, local_frame(session, [], ORDER_FEED)).run("r1", "r2")
+    assert job.read().count() == 20 and shared.names() == []
+
+
 def test_running_job_picks_up_files_of_any_age_in_batches_of_bounded_size(spark, folder, messy_dir):
     landing, job = (folder / "landing").create(), OrderUpsert(folder / "job")
     read_input(spark, messy_dir, "order_feed").repartition(3).write.parquet((folder / "extracts").path)
