@@ -49,10 +49,11 @@ class SpanModel:
         """
         learning, calibrating = [], []
         for number, (text, true_spans) in enumerate(examples):
-            personal = {(start, end) for _, start, end in true_spans}
-            # A true value that is proposed under another kind as well teaches nothing about that kind.
-            telling = (span for span in proposed_spans(text) if span in true_spans or span[1:] not in personal)
-            (learning if number % 3 else calibrating).extend((text, span, span in true_spans) for span in telling)
+            # A part of a true value, or the value under another kind, is neither right nor wrong.
+            personal = _coverage(text, true_spans)
+            for span in proposed_spans(text):
+                if span in true_spans or not personal[span[1] : span[2]].all():
+                    (learning if number % 3 else calibrating).append((text, span, span in true_spans))
         if not learning or not calibrating:
             raise ValueError("The examples hold too few candidates to learn from")
 
@@ -76,17 +77,18 @@ class SpanModel:
         return [self._spans_of(text.as_py()) if hit else [] for text, hit in zip(texts, triggered)]
 
     def _spans_of(self, text: str) -> list[Span]:
-        certain, covered = certain_spans(text), np.zeros(len(text), bool)
-        for _, start, end in certain:
-            covered[start:end] = True
-        candidates = [span for span in proposed_spans(text) if not covered[span[1] : span[2]].any()]
+        certain = certain_spans(text)
+        # With the certain values blanked out, no candidate runs on into a number that happens to stand next to it.
+        covered, characters = _coverage(text, certain), np.frombuffer(text.encode("utf-32-le"), "<u4")
+        candidates = proposed_spans((characters * ~covered).tobytes().decode("utf-32-le"))
         scores: list[float] = []
         for first in range(0, len(candidates), _SCORED_AT_ONCE):
             points = [_features(text, span, self.cues) for span in candidates[first : first + _SCORED_AT_ONCE]]
             scores += self.trees.chances(np.array(points)).tolist()
 
         selected = []
-        for score, (kind, start, end) in sorted(zip(scores, candidates), key=lambda scored: -scored[0]):
+        by_length = sorted(zip(candidates, scores), key=lambda scored: (scored[0][1] - scored[0][2], -scored[1]))
+        for (kind, start, end), score in by_length:
             if score >= self.thresholds[kind] and not covered[start:end].any():
                 covered[start:end] = True
                 selected.append((kind, start, end))
@@ -96,9 +98,9 @@ class SpanModel:
 def find_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataFrame:
     """Add `personal_data`, the spans (kind, start, end) of each whole text, by kind and then by start.
 
-    Without a `model`, one is fitted on built-in examples. Of overlapping candidates the best scored is taken, and on a
-    tie the earlier kind. A null or empty text has no spans. Each row is scanned for itself, whatever its id, and keeps
-    its other columns; an earlier `personal_data` is replaced.
+    Without a `model`, one is fitted on built-in examples. Of overlapping candidates that reach their threshold the
+    longest is taken, then the best scored. A null or empty text has no spans. Each row is scanned for itself, whatever
+    its id, and keeps its other columns; an earlier `personal_data` is replaced.
     """
     model = model or SpanModel.fit(made_up_examples())
     return docs.withColumn("personal_data", per_text(lambda texts: span_array(model.spans(texts)), SPANS))
@@ -111,6 +113,13 @@ def redact_personal_data(docs: DataFrame, model: SpanModel | None = None) -> Dat
     return docs.withColumn("text", F.coalesce(changed, "text"))
 
 
+def _coverage(text: str, spans: Sequence[Span]) -> np.ndarray:
+    covered = np.zeros(len(text), bool)
+    for _, start, end in spans:
+        covered[start:end] = True
+    return covered
+
+
 def _context(text: str, span: Span) -> list[str]:
     _, start, end = span
     before = _WORD.findall(text[max(start - _CONTEXT_CHARACTERS, 0) : start].lower())
@@ -130,6 +139,7 @@ def _features(text: str, span: Span, cues: dict[str, float]) -> list[float]:
         len(groups),
         *(groups[0], groups[len(groups) // 2], groups[-1]),
         *(sum(map(value.count, marks)) for marks in (" ", "-", ".", "/", ":", "@", "([{<")),
+        text[max(start - 2, 0) : start].rstrip("./-").isdigit(),
         max(odds),
         min(odds),
     ]

@@ -28,12 +28,18 @@ _PERSONAL = {
     ),
     "other_card": (
         ["card", "credit card", "card number", "visa", "paid with card"],
-        ["37## ###### #####", "34#############", "4###.####.####.####", "5###/####/####/####", "36## ###### ####"],
+        [
+            *["37## ###### #####", "34#############", "36## ###### ####"],
+            *["4###############", "5###############", "4###.####.####.####", "5###/####/####/####"],
+        ],
         ["4### #### #### ####", "5###-####-####-####", "4###############"],
     ),
     "local_phone": (
         ["phone", "call", "call me on", "tel", "mobile", "fax", "phone number", "telefon"],
-        ["(N##) N##-####", "N##-N##-####", "N##.N##.####", "1-N##-N##-####", "0# ## ## ## ##", "0## #### ####"],
+        [
+            *["(N##) N##-####", "1 (N##) N##-####", "N##-N##-####", "1-N##-N##-####", "N##.N##.####"],
+            *["0# ## ## ## ##", "0## #### ####"],
+        ],
         ["N##N######", "N##-####", "0### #######", "N## ### ###", "0##########", "N## N## ####"],
     ),
     "ssn": (

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import ipaddress
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import regex
@@ -77,7 +77,7 @@ CERTAIN = (
     Format("phone", regex.compile(r"\+[0-9][ ().0-9-]+[0-9]"), lambda value: 8 <= len(digits_of(value)) <= 15),
 )
 
-_ALONE = r"(?a)(?<![\w]){}(?!\w)"
+_ALONE = r"(?a)(?<!\w){}(?!\w)"
 _AT = r"(?: ?[\[({<](?:at|@)[\])}>] ?| at | ?@ ?)"
 _DOT = r"(?: ?[\[({<](?:dot|\.)[\])}>] ?| dot |\.)"
 _SPELLED_EMAIL = rf"(?i:[\w.%+-]{{1,64}}+{_AT}[\w-]{{1,63}}+(?:{_DOT}[\w-]{{1,63}}+){{1,4}})"
@@ -96,13 +96,10 @@ LOOSE = tuple(
 
 def certain_spans(text: str) -> list[Span]:
     """Per certain format, its leftmost matches that don't overlap, less those that fail its test."""
-    return [(form.kind, *match.span()) for form, match in _matches(text, CERTAIN) if form.is_valid(match[0])]
+    matches = ((form, match) for form in CERTAIN for match in form.pattern.finditer(text))
+    return [(form.kind, *match.span()) for form, match in matches if form.is_valid(match[0])]
 
 
 def proposed_spans(text: str) -> list[Span]:
-    """All matches of the loose formats, valid or not. Those of different formats may overlap."""
-    return [(form.kind, *match.span()) for form, match in _matches(text, LOOSE)]
-
-
-def _matches(text: str, formats: Sequence[Format]) -> Iterator[tuple[Format, regex.Match]]:
-    return ((form, match) for form in formats for match in form.pattern.finditer(text))
+    """The matches of the loose formats from every start, valid or not. They may overlap."""
+    return [(form.kind, *match.span()) for form in LOOSE for match in form.pattern.finditer(text, overlapped=True)]

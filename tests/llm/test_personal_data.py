@@ -57,6 +57,8 @@ def test_layout_and_context_decide_what_is_redacted(spark, model):
         "SSN 078-05-1120, from 2001:db8::8a2e:370:7334": "SSN <SSN>, from <LONG_IP>",
         "IBAN DE89 3704 0044 0532 0130 00": "IBAN <IBAN>",
         "It was 3782 822463 10005 then +44 20 7946 0000": "It was <OTHER_CARD> then <PHONE>",
+        "4111111111111111 192.0.2.1": "<OTHER_CARD> <IP>",
+        "+1 (212) 555-0123 4111111111111111": "+<LOCAL_PHONE> <OTHER_CARD>",
     }
     untouched = ["Your order: 2125550123.", "Updated 2024-03-15 at 10:30:00.", "See more at example.com", "", None]
     texts = dict(enumerate([*redactions, *untouched]))
