@@ -18,8 +18,8 @@ T = TypeVar("T")
 
 BATCH_BYTES = 2**20
 _MEMO_BYTES = 48 * 2**20
-# The number of tasks among which `sum_over_texts` divides the adding up.
-_SUM_SECTIONS = 64
+# The most tasks among which `sum_over_texts` divides the adding up.
+_SUM_SECTIONS = 1024
 
 
 def valid_text() -> Column:
@@ -66,8 +66,8 @@ def sum_over_texts(docs: DataFrame, shape: tuple[int, ...], add: Callable[[np.nd
     """
 
     def as_rows(sections: Mapping[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
-        for number, values in sections.items():
-            yield pa.record_batch({"section": [number], "sums": [values.tobytes()]})
+        if sections:
+            yield pa.record_batch({"section": list(sections), "sums": [sums.tobytes() for sums in sections.values()]})
 
     def task_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)

@@ -1,4 +1,4 @@
-"""Aggregates and running totals over groups of any size."""
+"""Aggregates, samples and running totals over groups of any size."""
 
 from __future__ import annotations
 
@@ -18,6 +18,16 @@ def summaries(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     return grouped.withColumn(key, F.when(F.col("members") > 0, F.col(key)))
 
 
+def first_drawn(rows: DataFrame, count: int) -> DataFrame:
+    """A repeatable sample: at most `count` rows, those with the least value of `draw`, a 64-bit hash.
+
+    Only about twice as many rows have a chance, so the others are dropped before each task offers its own least.
+    """
+    total = max(rows.count(), 1)
+    highest = (2**64 - 1) * min(2 * count + 100, total) // total - 2**63
+    return rows.where(F.col("draw") <= highest).orderBy("draw").limit(count)
+
+
 def with_total_before(
     rows: DataFrame, name: str, weight: Column, keys: Sequence[str], drawn_by: Sequence[str], rank: Sequence[str] = ()
 ) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from stratamart.llm.arrays import mix, row_numbers, row_sums
 from stratamart.llm.batches import byte_view, per_text, struct_array
 from stratamart.llm.corpus import known_labels
+from stratamart.llm.groups import first_drawn
 from stratamart.llm.isolation_forest import POINTS_PER_TREE, IsolationForest
 from stratamart.llm.words import Words, folding, sequence_hashes
 from stratamart.storage.scratch import materialized
@@ -61,7 +62,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, trees: int = 200) -> DataF
     counted = counted.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repetitive)
 
     draws = counted.where("NOT base_failed").select(F.xxhash64("doc_id", *STATISTICS).alias("draw"), _rates())
-    sample = draws.orderBy("draw").limit(trees * POINTS_PER_TREE).toArrow()
+    sample = first_drawn(draws, trees * POINTS_PER_TREE).toArrow()
     forest = IsolationForest.fit(_points(sample["rates"].combine_chunks()), trees)
 
     @F.arrow_udf("double")

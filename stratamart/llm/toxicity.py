@@ -26,9 +26,11 @@ from stratamart.llm.arrays import offsets_of, reduce_rows, row_numbers, run_offs
 from stratamart.llm.batches import Memo, cut_bytes, once_per_worker, per_text, text_slices, valid_text
 from stratamart.llm.boosting import sigmoid
 from stratamart.llm.corpus import known_labels
+from stratamart.llm.groups import first_drawn
 from stratamart.llm.string_kernel import BIAS, KernelMachine
 from stratamart.llm.words import Words, folding
 from stratamart.operators.frames import local_frame
+from stratamart.operators.sizes import in_few_files
 from stratamart.schemas import LONG, schema
 from stratamart.storage.scratch import staging
 
@@ -279,11 +281,12 @@ def _sample(docs: DataFrame, labels: DataFrame, max_docs: int, max_bytes: int) -
     labelled = docs.select("doc_id", valid_text().alias("text"))
     sizes = labelled.select("doc_id", F.xxhash64("text").alias("draw"), F.octet_length("text").alias("size"))
     with staging(docs.sparkSession, "toxicity") as stage:
-        sizes = stage(sizes.join(labels, "doc_id").groupBy("draw", "size").agg(F.max("label").alias("label")))
+        distinct = sizes.join(labels, "doc_id").groupBy("draw", "size").agg(F.max("label").alias("label"))
+        sizes = stage(in_few_files(distinct))
         chosen = {}
         for label, share in ((True, 0.25), (False, 0.75)):
             room = share * max_bytes
-            for row in sizes.where(F.col("label") == label).orderBy("draw").limit(int(share * max_docs)).collect():
+            for row in first_drawn(sizes.where(F.col("label") == label), int(share * max_docs)).collect():
                 if row.size <= room:
                     chosen[row.draw], room = label, room - row.size
     draws = local_frame(docs.sparkSession, [{"draw": draw} for draw in chosen], schema(draw=LONG))
