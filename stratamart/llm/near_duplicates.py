@@ -26,9 +26,12 @@ from stratamart.llm.groups import summaries
 from stratamart.llm.words import Words, folding, sequence_hashes
 from stratamart.operators.components import connected_components
 from stratamart.operators.frames import union_all
-from stratamart.storage.scratch import Stage, materialized, staging
+from stratamart.operators.sizes import in_few_files
+from stratamart.storage.scratch import Stage, materialized, staging, with_few_files
 
 _MINHASHES_PER_HALF = 2
+# A smaller set counts as this many shingles, since a tile's time also grows with its number of sets.
+_LEAST_TILE_LOAD = 256
 _SKETCH = "struct<size: long, digest: binary, halves: array<long>>"
 
 
@@ -68,8 +71,9 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
     kept. Rows that share an id are one document with the links of all its texts. Other columns are ignored.
     """
     sketch = per_text(lambda texts: _sketches(texts, likeness), _SKETCH)
-    with staging(docs.sparkSession, "near-duplicates") as stage:
-        sketches = stage(docs.select("doc_id", sketch.alias("sketch")).select("doc_id", "sketch.*"))
+    with staging(docs.sparkSession, "near-duplicates") as write:
+        stage = with_few_files(write)
+        sketches = write(docs.select("doc_id", sketch.alias("sketch")).select("doc_id", "sketch.*"))
         linkable = sketches.where("doc_id IS NOT NULL AND size > 0")
         # Documents with equal sets go on as the first of them.
         firsts = stage(linkable.groupBy("digest", "halves").agg(F.min("doc_id").alias("doc_id")))
@@ -86,7 +90,7 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
             component.alias("component_id"),
             component.eqNullSafe(F.col("doc_id")).alias("kept"),
         )
-        return materialized(classes, "classes")
+        return materialized(in_few_files(classes), "classes")
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -95,7 +99,7 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("row.text")))
     named = docs.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("row"))
     kept = named.withColumn("place", place).where("place = 1").join(dropped, "doc_id", "anti")
-    return kept.select("row.*").union(docs.where("doc_id IS NULL"))
+    return in_few_files(kept.select("row.*").union(docs.where("doc_id IS NULL")))
 
 
 def _links_between_sets(docs: DataFrame, sketches: DataFrame, likeness: Likeness, stage: Stage) -> list[DataFrame]:
@@ -103,11 +107,12 @@ def _links_between_sets(docs: DataFrame, sketches: DataFrame, likeness: Likeness
     candidates = stage(_around_pivots(stage(_table_keys(sketches))))
     involved = candidates.select(F.explode(F.array("pivot", "doc_id")).alias("doc_id")).distinct()
     shingles = per_text(lambda texts: _shingle_sets(texts, likeness.shingle_words), "array<long>")
-    texts = docs.select("doc_id", "text").join(involved, "doc_id", "semi").distinct()
-    sets = stage(texts.select("doc_id", shingles.alias("shingles")))
+    # The candidates grow with the corpus. The hints keep Spark from broadcasting them while they happen to be few.
+    texts = docs.select("doc_id", "text").join(involved.hint("merge"), "doc_id", "semi").distinct()
+    sets = stage(in_few_files(texts).select("doc_id", shingles.alias("shingles"))).hint("merge")
 
     first = stage(_compare(candidates, sets, likeness))
-    doubtful = stage(sets.join(_unsettled(first).select("doc_id").distinct(), "doc_id", "semi"))
+    doubtful = stage(sets.join(_unsettled(first).select("doc_id").distinct(), "doc_id", "semi")).hint("merge")
     if doubtful.isEmpty():
         return [first.where("linked")]
     second = stage(_compare(_around_pivots(stage(_rarest_shingles(doubtful, likeness))), doubtful, likeness))
@@ -193,7 +198,8 @@ def _compare(pairs: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame
 def _unsettled(compared: DataFrame) -> DataFrame:
     """The members around those pivots that don't connect all of them, with the sizes of the open and linked ones."""
     sizes = {"open_size": ~F.col("linked"), "linked_size": F.col("linked")}
-    totals = (F.sum(F.when(counted, F.col("size")).otherwise(0)).alias(name) for name, counted in sizes.items())
+    load = F.greatest("size", F.lit(_LEAST_TILE_LOAD))
+    totals = (F.sum(F.when(counted, load).otherwise(0)).alias(name) for name, counted in sizes.items())
     return compared.join(summaries(compared, "pivot", *totals).where("members > 1 AND open_size > 0"), "pivot")
 
 
