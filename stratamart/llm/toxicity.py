@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import compress
 
@@ -21,6 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from stratamart.llm.arrays import offsets_of, reduce_rows, row_numbers, run_offsets
 from stratamart.llm.batches import Memo, cut_bytes, once_per_worker, per_text, text_slices, valid_text
@@ -31,7 +32,7 @@ from stratamart.llm.string_kernel import BIAS, KernelMachine
 from stratamart.llm.words import Words, folding
 from stratamart.operators.frames import local_frame
 from stratamart.operators.sizes import in_few_files
-from stratamart.schemas import LONG, schema
+from stratamart.schemas import BOOLEAN, LONG, schema
 from stratamart.storage.scratch import staging
 
 THRESHOLD = 0.3
@@ -50,6 +51,10 @@ _MINING_ROUNDS, _MINED_PER_ROUND, _MINING_POOL = 4, 750, 30_000
 _MISSPELT_WITNESSES, _MIN_LETTERS_TO_SKIP = 64, 6
 _COST, _MISSPELLING_COST = 30.0, 10.0
 
+_MODEL = pa.schema(
+    {"landmarks": pa.list_(pa.utf8()), "weights": pa.list_(pa.float64()), "slope": "float64", "intercept": "float64"}
+)
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -66,7 +71,23 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 8000, max
     Toxic documents get a quarter of both bounds. Null and contradicting labels are ignored. Without any word that sets
     toxic documents apart, the model gives every text the share of toxic ones as its score, or 0 without labels.
     """
-    texts, toxic = _sample(docs, known_labels(labels, "toxic"), max_docs, max_bytes)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted((row["draw"], row["text"], row["label"]) for batch in batches for row in batch.to_pylist())
+        model = fit_documents([text for _, text, _ in rows], np.array([label for _, _, label in rows], bool))
+        values = (model.machine.landmarks, model.machine.weights, model.slope, model.intercept)
+        yield pa.record_batch([[value] for value in values], schema=_MODEL)
+
+    sample = _sample(docs, known_labels(labels, "toxic"), max_docs, max_bytes)
+    fitted = sample.repartition(1).mapInArrow(fit, from_arrow_schema(_MODEL)).collect()
+    if not fitted:
+        return fit_documents([], np.zeros(0, bool))
+    ((landmarks, weights, slope, intercept),) = fitted
+    return ToxicityModel(KernelMachine(landmarks, np.array(weights)), slope, intercept)
+
+
+def fit_documents(texts: Sequence[str], toxic: np.ndarray) -> ToxicityModel:
+    """The model of labelled texts that fit in memory."""
     machine = fit_sentences(*label_sentences(texts, toxic))
     # The scale must also fit insults that are less plainly spelt than those in the sample.
     misspelt = _misspellings(list(compress(machine.landmarks, machine.margins(machine.landmarks) > 0)))[: toxic.sum()]
@@ -276,20 +297,19 @@ def _platt_scaling(margins: np.ndarray, toxic: np.ndarray) -> tuple[float, float
     return float(line[0]), float(line[1])
 
 
-def _sample(docs: DataFrame, labels: DataFrame, max_docs: int, max_bytes: int) -> tuple[list[str], np.ndarray]:
-    """Distinct labelled texts in the order of their hashes, as long as their class has room for them."""
+def _sample(docs: DataFrame, labels: DataFrame, max_docs: int, max_bytes: int) -> DataFrame:
+    """Distinct labelled texts, taken in the order of their hashes as long as their class has room for them."""
     labelled = docs.select("doc_id", valid_text().alias("text"))
     sizes = labelled.select("doc_id", F.xxhash64("text").alias("draw"), F.octet_length("text").alias("size"))
     with staging(docs.sparkSession, "toxicity") as stage:
         distinct = sizes.join(labels, "doc_id").groupBy("draw", "size").agg(F.max("label").alias("label"))
         sizes = stage(in_few_files(distinct))
-        chosen = {}
+        chosen = []
         for label, share in ((True, 0.25), (False, 0.75)):
             room = share * max_bytes
             for row in first_drawn(sizes.where(F.col("label") == label), int(share * max_docs)).collect():
                 if row.size <= room:
-                    chosen[row.draw], room = label, room - row.size
-    draws = local_frame(docs.sparkSession, [{"draw": draw} for draw in chosen], schema(draw=LONG))
-    texts = labelled.select(F.xxhash64("text").alias("draw"), "text").join(F.broadcast(draws), "draw", "semi")
-    rows = sorted(texts.distinct().collect())
-    return [row.text for row in rows], np.array([chosen[row.draw] for row in rows], bool)
+                    chosen.append(row.asDict())
+                    room -= row.size
+    draws = local_frame(docs.sparkSession, chosen, schema(draw=LONG, label=BOOLEAN))
+    return labelled.select(F.xxhash64("text").alias("draw"), "text").join(F.broadcast(draws), "draw").distinct()
