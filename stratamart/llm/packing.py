@@ -21,6 +21,7 @@ from stratamart.llm.batches import cut_bytes, text_slices, valid_text
 from stratamart.llm.groups import with_total_before
 from stratamart.llm.tokens import ENCODING_BATCH_BYTES, encoder_for_tasks
 from stratamart.operators.frames import local_frame
+from stratamart.operators.sizes import in_few_files
 from stratamart.schemas import LONG, schema
 from stratamart.storage.scratch import materialized
 
@@ -82,7 +83,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     mine = (ranked["length"] == places["length"]) & (rank >= places["first_rank"]) & (rank < places["end_rank"])
     number = rank - places["first_rank"]
     # The size of the plan depends on the capacity alone.
-    return ranked.join(F.broadcast(places), mine).select(
+    return in_few_files(ranked.join(F.broadcast(places), mine)).select(
         *(ranked[f"`{name}`"] for name in pieces.columns),
         (places["first_sequence"] + F.call_function("div", number, places["per_sequence"])).alias("sequence_id"),
         (places["offset"] + number % places["per_sequence"] * places["length"]).alias("offset"),

@@ -25,7 +25,8 @@ from stratamart.llm.corpus import whole_text
 from stratamart.llm.groups import summaries
 from stratamart.llm.suffix_array import suffix_arrays
 from stratamart.operators.frames import union_all
-from stratamart.storage.scratch import Stage, materialized, staging
+from stratamart.operators.sizes import in_few_files
+from stratamart.storage.scratch import Stage, materialized, staging, with_few_files
 
 # Long texts are handled in overlapping stretches of so many windows.
 _STRETCH_WINDOWS = 2**14
@@ -58,20 +59,20 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     root = math.isqrt(min_bytes // 2)
     widths = [root * root, root, 1]
 
-    with staging(docs.sparkSession, "repeats") as stage:
-        stretches = _stretches(texts, min_bytes)
+    with staging(docs.sparkSession, "repeats") as write:
+        stage, stretches = with_few_files(write), _stretches(texts, min_bytes)
         with staging(docs.sparkSession, "cores") as stage_briefly:
             located = stage_briefly(_locate_pieces(stretches, min_bytes, widths[0]))
             suspects = stage(located.join(summaries(located, "core").where("members > 1"), "core", "semi").drop("core"))
         unique = _unique_runs(_fetch_pieces(suspects, stretches, min_bytes, widths[0]), widths, stage)
-        edges = materialized(_edges_of_repeats(suspects, unique), "repeats")
+        edges = materialized(in_few_files(_edges_of_repeats(suspects, unique)), "repeats")
 
     @F.arrow_udf(_REMAINDER)
     def remainders(contents: pa.Array, edge_lists: pa.Array) -> pa.Array:
         return _remainders(contents, edge_lists, min_bytes)
 
     remainder = remainders(F.when(F.col("edges").isNotNull(), F.col("content")), "edges")
-    return texts.join(edges, _TEXT_KEY, "left").select(
+    return in_few_files(texts.join(edges, _TEXT_KEY, "left")).select(
         "doc_id",
         F.length("content").cast("long").alias("n_bytes"),
         remainder["removed"].alias("removed"),
