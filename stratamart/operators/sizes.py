@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Below this much input, starting a task costs more than the work that it takes over.
 _MIN_TASK_BYTES = 2**19
+_MIN_FILE_BYTES = 2**20
+_MAX_PARTITIONS = 2**31 - 1
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -41,10 +43,18 @@ def in_few_files(rows: DataFrame) -> DataFrame:
     A job whose shuffle partitions suit its largest table would else write each small one as that many tiny files.
     """
     spark = rows.sparkSession
-    half_splits = min(2 * input_bytes(rows) // _split_bytes(spark), 2**31 - 1)
+    half_splits = min(2 * input_bytes(rows) // _split_bytes(spark), _MAX_PARTITIONS)
     return rows.coalesce(max(half_splits, spark.sparkContext.defaultParallelism))
 
 
+def without_tiny_files(rows: DataFrame) -> DataFrame:
+    """Rows that are about as large as their input, in so few partitions that each is worth a file.
+
+    Each merge would else write a file for each that it reads, and more for what it adds.
+    """
+    return rows.coalesce(min(input_bytes(rows) // _MIN_FILE_BYTES + 1, _MAX_PARTITIONS))
+
+
 def _split_bytes(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
 

@@ -12,6 +12,7 @@ from stratamart.functions.times import time_literal, utc_now
 from stratamart.operators.frames import local_frame, union_all
 from stratamart.operators.skew import lookup
 from stratamart.schemas import INT, TEXT, schema
+from stratamart.session import temporary_settings
 from stratamart.sources.extracts import read_input
 from stratamart.storage.folders import Folder
 from stratamart.storage.partitioned import PartitionedTable
@@ -19,24 +20,31 @@ from stratamart.storage.warehouse import ORDERS, Warehouse
 
 TARGET_FILE_BYTES = 256 * 2**20
 
+# Spark would else give a union of single partitions to a single task.
+_SEPARATE_TASKS = {"spark.sql.unionOutputPartitioning": "false"}
 _LOADS = 3
 _FILE_COUNTS = schema(run_id=TEXT, files_before=INT, files_after=INT)
 
 
 def compact(table: PartitionedTable, retention: timedelta, target_bytes: int = TARGET_FILE_BYTES) -> list[Folder]:
-    """Rewrite each partition that has more files than its size calls for. Run it while nothing writes to the table.
+    """Rewrite each partition that has twice the files that its size calls for. Run it while nothing writes to the table.
 
     No value changes, no row is shuffled, and the other partitions keep their files. Copies that were superseded at
     least `retention` ago are removed if this `table` object wrote them, and are returned for the caller to delete if
     an earlier run did. The retention should outlast the longest query.
     """
+    # Joined files take less room than their parts did, so a second look may find more to join.
+    while scattered := _scattered(table, target_bytes):
+        with temporary_settings(table.spark, _SEPARATE_TASKS):
+            table.write(union_all(table.read([value]).coalesce(count) for value, count in scattered.items()))
+    return table.free_superseded(retention)
+
+
+def _scattered(table: PartitionedTable, target_bytes: int) -> dict[str, int]:
+    """The number of files that suits each partition which has at least twice as many."""
     sizes = {value: folder.file_sizes() for value, folder in table.folders().items()}
     wanted = {value: math.ceil(sum(files) / target_bytes) for value, files in sizes.items()}
-    # Joined files shrink a little. Leaving those of half the target size alone keeps them from being joined again.
-    scattered = [value for value, count in wanted.items() if len(sizes[value]) >= 2 * count]
-    if scattered:
-        table.write(union_all(table.read([value]).coalesce(wanted[value]) for value in scattered))
-    return table.free_superseded(retention)
+    return {value: count for value, count in wanted.items() if len(sizes[value]) >= 2 * count > 0}
 
 
 def file_counts(table: PartitionedTable) -> dict[str, int]:

@@ -50,6 +50,27 @@ def erase_names(warehouse: Warehouse, requests: DataFrame) -> list[Folder]:
     return left_over
 
 
+def names_sent_again(requests: DataFrame, customers: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per customer with a request: how many runs and rows have held their name since, and the last such run.
+
+    These are the customers whom the source should be told about, since every such run undoes a part of the erasure.
+    """
+    asked = _first_requests(requests)
+    named = customers.dropna(how="all", subset=NAMES).groupBy("id", "run_id").count()
+    dated = lookup(named, runs.select("run_id", "started_at"), ["run_id"], "inner")
+    later = asked.join(dated, [asked["id"] == dated["id"], F.expr("started_at > requested_at")], "left")
+    return later.groupBy(asked["id"], "requested_at").agg(
+        F.count("run_id").alias("named_runs"),
+        F.zeroifnull(F.sum("count")).alias("named_rows"),
+        F.max("run_id").alias("last_run_id"),
+    )
+
+
+def _first_requests(requests: DataFrame) -> DataFrame:
+    known = requests.where("customer_id IS NOT NULL")
+    return known.groupBy(F.col("customer_id").alias("id")).agg(F.min("requested_at").alias("requested_at"))
+
+
 def customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the erasure requests to the bronze customers and the dimension, and return both as read back.
 
@@ -63,5 +84,9 @@ def customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     erase_names(warehouse, requests)
 
     both = union_all(warehouse.table(table).read().withColumn("table_name", F.lit(table.name)) for table in contents)
-    first_asked = requests.groupBy(F.col("customer_id").alias("id")).agg(F.min("requested_at").alias("requested_at"))
-    return lookup(both.select("table_name", *DIM_CUSTOMER.schema.names), first_asked, ["id"])
+    return lookup(both.select("table_name", *DIM_CUSTOMER.schema.names), _first_requests(requests), ["id"])
+
+
+def erasure_resend_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer who asked for erasure, how often runs that started after the request brought their name again."""
+    return names_sent_again(*read_inputs(spark, data_dir, "erasure_requests", "customer_feed", "etl_runs"))

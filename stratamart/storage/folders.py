@@ -99,7 +99,9 @@ class Folder:
 
     def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Write a new Parquet table here. Fails if the folder exists."""
-        rows.write.parquet(self.path, partitionBy=list(partition_by) or None)
+        # Nothing reads a folder before its write has returned, so it needs no file that marks it as complete.
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        writer.parquet(self.path, partitionBy=list(partition_by) or None)
 
     def _new_child(self, purpose: str) -> Folder:
         return (self / f"{purpose}-{uuid4().hex}").create()

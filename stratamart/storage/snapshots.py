@@ -14,6 +14,7 @@ import logging
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
+from functools import partial
 from itertools import takewhile
 from urllib.parse import quote, unquote
 from uuid import uuid4
@@ -23,9 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stratamart.functions.quoting import sql_name, sql_text
-from stratamart.operators.frames import conform, local_frame, union_all
+from stratamart.operators.frames import conform, in_parallel, local_frame
+from stratamart.operators.sizes import without_tiny_files
 from stratamart.operators.skew import HotKeys, lookup
-from stratamart.operators.upsert import MergeConflict, upsert
+from stratamart.operators.upsert import refuse_conflicts, repeated_keys, upsert
 from stratamart.storage.folders import Folder, OwnFolders
 from stratamart.storage.scratch import staging
 
@@ -120,8 +122,7 @@ class SnapshotTable:
         """
 
         def rewritten(parts: list[str]) -> tuple[DataFrame, list[str]]:
-            found = affected(self._read(parts, with_part=True)).select(_PART).distinct().collect()
-            touched, kept = self._divided(parts, [row[0] for row in found])
+            touched, kept = self._divided(parts, _parts_of(affected(self._read(parts, with_part=True))))
             return change(self._read(touched), self._read(kept)), kept
 
         return self._commit(rewritten, label, audit)
@@ -149,7 +150,8 @@ class SnapshotTable:
             rows = stage(rows)
             found, has_repeats = _matches(current, rows, keys, hot)
             touched, kept = self._divided(parts, found)
-            return upsert(self._read(touched), rows, keys, action_column, has_repeats=has_repeats, hot=hot), kept
+            replaced = upsert(self._read(touched), rows, keys, action_column, has_repeats=has_repeats, hot=hot)
+            return without_tiny_files(replaced), kept
 
         with staging(self.spark, "merge-source") as stage:
             return self._commit(merged, label, audit)
@@ -255,17 +257,16 @@ class SnapshotTable:
 
 
 def _matches(target: DataFrame, source: DataFrame, keys: Sequence[str], hot: HotKeys | None) -> tuple[list[str], bool]:
-    """The parts of the target that hold a key of the source, and whether the source repeats any other key.
+    """The parts of the target that hold a key of the source, and whether the source repeats any key.
 
     Raises `MergeConflict` if it repeats one that the target holds. Only keys are read.
     """
-    sent = source.select(*keys).dropna()
-    pooled = union_all([sent, lookup(target.select(*keys, _PART), sent, keys, "semi", hot=hot)])
-    repeated = f"if(count_if({_PART} IS NULL) > 1, struct({', '.join(map(sql_name, keys))}), NULL) AS repeated"
-    per_key = pooled.groupBy(*keys).agg(F.expr(repeated), F.collect_set(_PART).alias("parts"))
-    per_part = per_key.withColumn(_PART, F.explode_outer("parts")).groupBy(_PART).agg(F.max("repeated"))
-    examples = dict(per_part.collect())
-    has_repeats = examples.pop(None, None) is not None
-    if example := next(filter(None, examples.values()), None):
-        raise MergeConflict(f"Several source rows match the target row with {example.asDict()}")
-    return sorted(examples), has_repeats
+    matched, repeated = lookup(target.select(*keys, _PART), source, keys, "semi", hot=hot), repeated_keys(source, keys)
+    parts, is_unique = in_parallel(target.sparkSession, [partial(_parts_of, matched), repeated.isEmpty])
+    if not is_unique:
+        refuse_conflicts(target, repeated, hot)
+    return parts, not is_unique
+
+
+def _parts_of(rows: DataFrame) -> list[str]:
+    return [row[0] for row in rows.select(_PART).distinct().collect()]
