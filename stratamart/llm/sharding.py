@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from stratamart.functions.arrays import long_array
 from stratamart.llm.corpus import whole_text
 from stratamart.llm.groups import summaries, with_total_before
-from stratamart.storage.scratch import Stage, materialized, staging
+from stratamart.operators.sizes import in_few_files
+from stratamart.storage.scratch import Stage, materialized, staging, with_few_files
 
 
 def equal_text_links(docs: DataFrame) -> DataFrame:
@@ -41,7 +42,8 @@ def assign_shards(
     rows = docs.select("doc_id", weight.cast("long").alias("weight"), F.struct("*").alias("row"))
     capacities = _even_shares(rows, shards)
 
-    with staging(docs.sparkSession, "sharding") as stage:
+    with staging(docs.sparkSession, "sharding") as write:
+        stage = with_few_files(write)
         both_ways = links.where("a != b").selectExpr("stack(2, a, b, b, a) AS (doc_id, neighbour)")
         edges = stage(both_ways.distinct())
         named = rows.groupBy("doc_id").agg(F.sum("weight").alias("weight"), F.count("*").alias("repeats"))
@@ -56,10 +58,10 @@ def assign_shards(
 
     linked = rows.join(placed.drop("weight"), "doc_id")
     others = _dealt(rows.join(placed, "doc_id", "anti"), _room(placed, capacities))
-    sharded = materialized(linked.unionByName(others), "sharded")
+    sharded = materialized(in_few_files(linked.unionByName(others)), "sharded")
     slotted = with_total_before(sharded, "slot", F.lit(1), ["shard"], ["doc_id", "weight"])
     complete = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
-    return slotted.select(complete.alias("row")).select("row.*")
+    return in_few_files(slotted.select(complete.alias("row")).select("row.*"))
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
