@@ -25,6 +25,7 @@ from stratamart.operators.upsert import upsert
 from stratamart.quality.gate import Gate
 from stratamart.sources.extracts import read_inputs, run_id_at
 from stratamart.storage.scratch import materialized_if_large
+from stratamart.storage.snapshots import Audit, SnapshotTable
 from stratamart.storage.warehouse import DIM_CUSTOMER, Warehouse
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
@@ -109,6 +110,29 @@ def effects(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def merge_into(table: SnapshotTable, merge: Merge, customers: DataFrame, label: str, audit: Audit) -> DataFrame:
+    """Publish one of this module's merges, and leave the files of closed versions alone unless it overwrites one."""
+    if merge is merge_ignoring_late:
+        return chain_into(table, customers, label, audit)
+
+    def within_reach(rows: DataFrame) -> DataFrame:
+        closed = rows.where("is_current IS NOT TRUE")
+        return open_versions(rows).union(lookup(closed, as_open_versions(customers), ["customer_sur_id"], "semi"))
+
+    return table.update_parts(within_reach, lambda rows, _: merge(rows, customers), label, audit)
+
+
+def chain_into(
+    table: SnapshotTable, customers: DataFrame, label: str, audit: Audit, hot: HotKeys | None = None
+) -> DataFrame:
+    """Publish `merge_ignoring_late`, which has to see the closed versions but never changes one."""
+
+    def merged(still_open: DataFrame, closed: DataFrame) -> DataFrame:
+        return merge_ignoring_late(still_open, customers, closed, hot)
+
+    return table.update_parts(open_versions, merged, label, audit)
+
+
 def publish_merge(warehouse: Warehouse, merge: Merge, customers: DataFrame, run_id: str) -> DataFrame:
     """Merge rows into the warehouse's dimension and return it as read back.
 
@@ -116,7 +140,7 @@ def publish_merge(warehouse: Warehouse, merge: Merge, customers: DataFrame, run_
     """
     with Gate(warehouse) as gate:
         audit = gate.audit(DIM_CUSTOMER.name, run_id)
-        return warehouse.table(DIM_CUSTOMER).update(lambda dimension: merge(dimension, customers), run_id, audit)
+        return merge_into(warehouse.table(DIM_CUSTOMER), merge, customers, run_id, audit)
 
 
 def _with_state(dimension: DataFrame) -> DataFrame:

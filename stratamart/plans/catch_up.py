@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratamart import schemas
-from stratamart.dimension.merges import located_versions, merge_current
+from stratamart.dimension.merges import located_versions, merge_current, merge_into
 from stratamart.facts.orders import latest_orders
 from stratamart.functions.text import labels_that_apply
 from stratamart.marts.sales import count_by_customer_state
@@ -56,8 +56,10 @@ class CatchUpJob(LayeredJob):
         customers, orders = map(_as_extracted, require(bronze, CUSTOMER_BACKLOG, ORDER_BACKLOG))
         gaps = labels_that_apply({f"null_{name}": F.isnull(name) for name in _NEEDED_OF_CUSTOMERS})
         bad_customers = customers.withColumn("reason", gaps).where("reason != ''")
-        dimension = self.warehouse.table(DIM_CUSTOMER).update(
-            lambda stored: merge_current(stored, customers.dropna(subset=_NEEDED_OF_CUSTOMERS)),
+        dimension = merge_into(
+            self.warehouse.table(DIM_CUSTOMER),
+            merge_current,
+            customers.dropna(subset=_NEEDED_OF_CUSTOMERS),
             load.only_run,
             load.gate.audit(DIM_CUSTOMER.name, load.only_run),
         )

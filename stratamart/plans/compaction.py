@@ -27,7 +27,7 @@ _FILE_COUNTS = schema(run_id=TEXT, files_before=INT, files_after=INT)
 
 
 def compact(table: PartitionedTable, retention: timedelta, target_bytes: int = TARGET_FILE_BYTES) -> list[Folder]:
-    """Rewrite each partition that has twice the files that its size calls for. Run it while nothing writes to the table.
+    """Rewrite each partition that has twice the files that its size calls for. Run it between loads.
 
     No value changes, no row is shuffled, and the other partitions keep their files. Copies that were superseded at
     least `retention` ago are removed if this `table` object wrote them, and are returned for the caller to delete if

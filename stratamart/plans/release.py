@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratamart.dimension.merges import located_versions, merge_current
-from stratamart.dimension.versions import as_open_versions, open_versions
+from stratamart.dimension.merges import located_versions, merge_current, merge_into
 from stratamart.marts.sales import count_by_day_and_state
 from stratamart.operators.frames import union_all
 from stratamart.operators.skew import hot_values, lookup
@@ -38,11 +37,7 @@ class ReleasingJob(SalesMartJob):
 
         def merge_run(table: SnapshotTable, run_id: str, audit: Audit) -> DataFrame:
             batch = of_run(customers, run_id).where("state_id IS NOT NULL")
-
-            def affected(rows: DataFrame) -> DataFrame:
-                return open_versions(rows).union(lookup(rows, as_open_versions(batch), ["customer_sur_id"], "semi"))
-
-            return table.update_parts(affected, lambda rows, _: merge_current(rows, batch), run_id, audit)
+            return merge_into(table, merge_current, batch, run_id, audit)
 
         located = load.advance(DIM_CUSTOMER, merge_run, view=located_versions).rows
         versions = materialized(located.withColumnRenamed("id", "customer_id"), "versions")

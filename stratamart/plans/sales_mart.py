@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratamart.dimension.changes import change_set, refuse_conflicting_rows
-from stratamart.dimension.merges import merge_ignoring_late
+from stratamart.dimension.merges import chain_into
 from stratamart.dimension.versions import open_versions
 from stratamart.facts.keys import key_to_open_versions
 from stratamart.functions.keys import version_key
@@ -90,10 +90,7 @@ class ForwardOnlyJob(SalesMartJob):
 
     def build_dimension(self, load: Load, customers: DataFrame, hot: HotKeys) -> Dataset:
         def merge_run(table: SnapshotTable, run_id: str, audit: Audit) -> DataFrame:
-            def merged(still_open: DataFrame, closed: DataFrame) -> DataFrame:
-                return merge_ignoring_late(still_open, of_run(customers, run_id), closed, hot)
-
-            return table.update_parts(open_versions, merged, run_id, audit)
+            return chain_into(table, of_run(customers, run_id), run_id, audit, hot)
 
         return load.advance(DIM_CUSTOMER, merge_run)
 

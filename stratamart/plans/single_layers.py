@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratamart.dimension.merges import merge_newest
+from stratamart.dimension.merges import merge_into, merge_newest
 from stratamart.facts.keys import key_to_open_versions
 from stratamart.facts.orders import latest_orders
 from stratamart.marts.sales import count_by_version_state
@@ -35,9 +35,8 @@ def load_silver(warehouse: Warehouse, bronze: Layer, run_id: str) -> None:
     """
     customers, orders = require(bronze, CUSTOMER, ORDERS)
     with Gate(warehouse) as gate:
-        dimension = warehouse.table(DIM_CUSTOMER).update(
-            lambda stored: merge_newest(stored, customers), run_id, gate.audit(DIM_CUSTOMER.name, run_id)
-        )
+        audit = gate.audit(DIM_CUSTOMER.name, run_id)
+        dimension = merge_into(warehouse.table(DIM_CUSTOMER), merge_newest, customers, run_id, audit)
         facts = key_to_open_versions(latest_orders(orders), dimension, skewed_like=orders)
         load = Load(gate, [run_id])
         load.promote([Dataset(FCT_ORDERS, for_run(facts, run_id))])

@@ -9,7 +9,6 @@ from pyspark.sql.types import (
     BooleanType,
     DataType,
     DateType,
-    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -20,7 +19,6 @@ from pyspark.sql.types import (
 
 BOOLEAN = BooleanType()
 DATE = DateType()
-DOUBLE = DoubleType()
 INT = IntegerType()
 LONG = LongType()
 TEXT = StringType()

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stratamart.functions.quoting import sql_name, sql_text
+from stratamart.functions.quoting import sql_text
 from stratamart.operators.frames import conform, in_parallel, local_frame
 from stratamart.operators.sizes import without_tiny_files
 from stratamart.operators.skew import HotKeys, lookup
@@ -122,7 +122,8 @@ class SnapshotTable:
         """
 
         def rewritten(parts: list[str]) -> tuple[DataFrame, list[str]]:
-            touched, kept = self._divided(parts, _parts_of(affected(self._read(parts, with_part=True))))
+            found = _parts_of(affected(self._read(parts, with_part=True))) if parts else []
+            touched, kept = self._divided(parts, found)
             return change(self._read(touched), self._read(kept)), kept
 
         return self._commit(rewritten, label, audit)

@@ -111,6 +111,17 @@ def test_replay_equals_applying_run_after_run(result, data_dir):
     assert_same_rows(result, expected)
 
 
+@pytest.mark.parametrize("merge", [merge_newest, merge_current, merge_ignoring_late])
+def test_published_merge_leaves_the_files_of_closed_versions_alone(spark, warehouse, merge):
+    table = warehouse.table(DIM_CUSTOMER)
+    versions = [stored(1, 1, is_current=False), stored(1, 2), stored(2, 9, is_current=False)]
+    before = table.write(local_frame(spark, versions, DIM_CUSTOMER.schema))
+    batch = local_frame(spark, [customer("r1", 1, 3), customer("r1", 2, 3)], CUSTOMER_FEED)
+    after = publish_merge(warehouse, merge, batch, "r1")
+    assert_same_rows(after, merge(before, batch))
+    assert set() < {file for file in before.inputFiles() if "=_closed/" in file} < set(after.inputFiles())
+
+
 def test_replay_of_a_thousand_runs_searches_only_behind_late_rows(spark):
     # Every customer changes in every run, except that run 500 brings a late row.
     minutes = "if(id div 100 = 500, -1, id div 100)"

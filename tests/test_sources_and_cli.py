@@ -83,7 +83,23 @@ def test_run_that_a_damaged_dimension_stops_passes_after_the_repair(tmp_path, ca
     assert main(["run", *where, *extracts, "--run-id", "r1"]) == 0
     assert main(["expire", *where, *extracts, "--runs-kept", "0"]) == 0
     assert main(["superseded", *where]) == 0
-    assert capsys.readouterr().out.count("fct_orders/data") == 2
+    # Only the expired facts are left over, since the refused ones were never written.
+    assert capsys.readouterr().out.count("fct_orders/data") == 1
+
+
+def test_erasure_reports_the_old_copies_that_still_hold_names(spark, tmp_path, capsys):
+    tables = {
+        "customer_feed": [customer("r1", 1, 1) | {"last_name": "Lee"}],
+        "order_feed": [order("r1", "a", 1), order("r1", "b", 2)],
+        "erasure_requests": [{"customer_id": 1}],
+    }
+    where = ["--storage-path", str(tmp_path / "tables"), "--database", "erased"]
+    extracts = ["--data-dir", write_inputs(tmp_path, tables)]
+    assert main(["release", *where, *extracts]) == main(["compact-bronze", *where, "--retention-hours", "0"]) == 0
+    assert capsys.readouterr().out == "Orders still waiting: 1\n"
+    assert main(["erase", *where, *extracts]) == 1
+    assert capsys.readouterr().out.count("customer/data") == 2
+    assert [spark.table(f"erased.{name}").first().last_name for name in ("customer", "dim_customer")] == [None, None]
 
 
 def test_stream_catches_up_on_a_landing_folder(spark, tmp_path, capsys):
