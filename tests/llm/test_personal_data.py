@@ -24,7 +24,8 @@ def model():
 
 
 def test_certain_spans_equal_those_of_the_plain_patterns():
-    parts = ["a", "_", "@", ".", "b.c", "1", "25", "256", "0", ".7", " ", "-", "+", "(", "4111 1111 1111 1111", "é", "٣"]
+    parts = ["a", "_", "@", ".", "b.c", "1", "25", "256", "0", ".7"]
+    parts += [" ", "-", "+", "(", "4111 1111 1111 1111", "é", "٣"]
     texts = [*jumbles(parts, 30_000), "a@b.c_d@e.f", "999.1.2.3.4", "0004111111111111111"]
     assert list(map(certain_spans, texts)) == list(map(brute_force.personal_data, texts))
 
