@@ -212,8 +212,8 @@ class Load:
         for dataset in waiting:
             if isinstance(dataset.table, Snapshotted):
                 layer[dataset.table.name] = self._merge(dataset)
-        for draft in drafts.values():
-            draft.table.publish(draft, self.live_runs)
+        publishes = [partial(draft.table.publish, draft, self.live_runs) for draft in drafts.values()]
+        in_parallel(self.warehouse.spark, publishes)
         for dataset in waiting:
             if isinstance(dataset.table, Partitioned):
                 layer[dataset.table.name] = self.warehouse.table(dataset.table).read(self.live_runs)

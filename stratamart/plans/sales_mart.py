@@ -27,7 +27,7 @@ from stratamart.schemas import CUSTOMER_FEED, ORDER_FEED, SALES
 from stratamart.sources.extracts import read_feeds, read_inputs, run_ids_of
 from stratamart.storage.scratch import scratch_database
 from stratamart.storage.snapshots import Audit, SnapshotTable
-from stratamart.storage.warehouse import CUSTOMER, DIM_CUSTOMER, FCT_ORDERS, ORDERS, SALES_MART, Warehouse
+from stratamart.storage.warehouse import CUSTOMER, DIM_CUSTOMER, FCT_ORDERS, LAYER_TABLES, ORDERS, SALES_MART, Warehouse
 
 Job = TypeVar("Job", bound="SalesMartJob")
 
@@ -107,7 +107,10 @@ def load_run(spark: SparkSession, data_dir: str, storage_path: str, database: st
 
     Raises `InvalidData` or `MergeConflict` if a gate or the merge stopped one, after loading the others.
     """
-    SalesMartJob(Warehouse(spark, storage_path, database), *read_feeds(spark, data_dir)).run(run_id, *further)
+    job = SalesMartJob(Warehouse(spark, storage_path, database), *read_feeds(spark, data_dir))
+    # The tables enter the catalog while the first gate runs.
+    opening = [partial(job.warehouse.table, declared) for declared in (*LAYER_TABLES, DQ_RESULTS, RUN_LOG)]
+    in_parallel(spark, [partial(job.run, run_id, *further), *opening])
 
 
 def published_sales(warehouse: Warehouse) -> DataFrame:

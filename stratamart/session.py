@@ -13,6 +13,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every column expression slows down jobs that plan many small steps.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load repeats the same steps for each run. They generate more classes than Spark keeps by default, and with a
+    # class loader for each session, each is slow to compile.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
