@@ -18,6 +18,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def text_digest() -> Column:
+    """A short value that equal texts share, and no others."""
+    return F.unhex(F.sha2(whole_text(), 256))
+
+
 def is_held_out() -> Column:
     """Whether a document is in the quarter whose labels are saved for measuring a model."""
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % _FOLDS

@@ -3,7 +3,8 @@
 Every passage of the corpus is compared with the items' passages in a latent semantic space. Around each close one, the
 words themselves decide: by their longest common subsequence with the item, and by whether its answer is there.
 
-Texts are never shuffled. The benchmark goes to them, in blocks of bounded size.
+The benchmark goes to the texts in blocks of bounded size, a few of them per pass over the corpus. If one pass takes it
+all, no text is shuffled. Otherwise each earlier pass stores its findings, and the last joins them to the texts.
 """
 
 from __future__ import annotations
@@ -14,14 +15,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratamart.llm.batches import per_text, valid_text
-from stratamart.llm.groups import with_total_before
+from stratamart.llm.corpus import text_digest
+from stratamart.llm.groups import summaries, with_total_before
 from stratamart.llm.latent import PASSAGE_WORDS, Passages, Weighting, inverse_frequencies, latent_basis, terms_of
 from stratamart.llm.words import sequence_hashes
-from stratamart.storage.scratch import staging
+from stratamart.operators.frames import union_all
+from stratamart.storage.scratch import materialized, staging
 
 _LEAKS = "array<struct<item_id: long, cosine: double, overlap: double, has_answer: boolean>>"
 _SCORES_AT_ONCE = 2**20
@@ -39,6 +42,8 @@ class LeakSearch:
     be if it held that passage word for word, which is the ratio of their lengths. The candidate leaks the item if they
     have a common subsequence of `min_overlap` of the item's words, or of `min_overlap_with_answer` while
     `min_answer_share` of the answer is there too, weighted by rarity, or if it quotes `quote_words` words in a row.
+
+    No process holds more of the benchmark at a time than `blocks_per_pass` indexes of about `block_bytes` of items.
     """
 
     rank: int = 128
@@ -49,6 +54,7 @@ class LeakSearch:
     quote_words: int = 13
     min_item_words: int = 5
     block_bytes: int = 2**20
+    blocks_per_pass: int = 4
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
@@ -58,11 +64,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
     prove nothing and are ignored, and repeated ones count once. Null and empty texts leak nothing. Each row is searched
     for itself, whatever its id, and keeps its other columns; an earlier `leaks` is replaced.
     """
-    found, idf = [F.array().cast(_LEAKS)], None
+    indexes, findings, idf = [], [], None
     for items in _blocks(benchmark, search):
+        if len(indexes) >= search.blocks_per_pass:
+            findings.append(_stored_findings(docs, indexes))
+            indexes = []
         idf = inverse_frequencies(docs) if idf is None else idf
-        found.append(per_text(_ItemIndex(docs, items, idf, search).leaks, _LEAKS))
-    return docs.withColumn("leaks", F.sort_array(F.concat(*found)))
+        indexes.append(_ItemIndex(docs, items, idf, search))
+    if not findings:
+        return docs.withColumn("leaks", F.sort_array(_leaks_in(indexes)))
+
+    earlier = summaries(union_all(findings), "digest", F.flatten(F.collect_list("leaks")).alias("earlier"))
+    rows = docs.select("text", text_digest().alias("digest"), F.struct("*").alias("row"))
+    leaks = F.sort_array(F.concat(F.coalesce("earlier", F.array()), _leaks_in(indexes)))
+    searched = rows.join(earlier, "digest", "left").select(F.col("row").withField("leaks", leaks).alias("row"))
+    return searched.select("row.*")
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
@@ -83,6 +99,16 @@ def common_subsequence_length(first: Sequence[int], second: Sequence[int]) -> in
     return len(first) - row.bit_count()
 
 
+def _leaks_in(indexes: Sequence[_ItemIndex]) -> Column:
+    return F.concat(F.array().cast(_LEAKS), *(per_text(index.leaks, _LEAKS) for index in indexes))
+
+
+def _stored_findings(docs: DataFrame, indexes: Sequence[_ItemIndex]) -> DataFrame:
+    """The `leaks` of each distinct text that has any, by its `digest`. Reading them no longer needs the indexes."""
+    searched = docs.select(text_digest().alias("digest"), _leaks_in(indexes).alias("leaks"))
+    return materialized(searched.where("size(leaks) > 0").groupBy("digest").agg(F.max("leaks").alias("leaks")), "leaks")
+
+
 def _blocks(benchmark: DataFrame, search: LeakSearch) -> Iterator[pa.RecordBatch]:
     """The usable items, in blocks that exceed `block_bytes` by less than one item."""
     answer = F.coalesce(F.col("answer").cast("string"), F.lit("")) if "answer" in benchmark.columns else F.lit("")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratamart.functions.arrays import long_array
-from stratamart.llm.corpus import whole_text
+from stratamart.llm.corpus import text_digest
 from stratamart.llm.groups import summaries, with_total_before
 from stratamart.operators.sizes import in_few_files
 from stratamart.storage.scratch import Stage, materialized, staging, with_few_files
@@ -23,7 +23,7 @@ from stratamart.storage.scratch import Stage, materialized, staging, with_few_fi
 
 def equal_text_links(docs: DataFrame) -> DataFrame:
     """Links (`a`, `b`) from each document to the first with the same text. A null text equals an empty one."""
-    digests = materialized(docs.select("doc_id", F.unhex(F.sha2(whole_text(), 256)).alias("digest")), "digests")
+    digests = materialized(docs.select("doc_id", text_digest().alias("digest")), "digests")
     firsts = summaries(digests, "digest", F.min("doc_id").alias("b")).where("members > 1")
     return digests.join(firsts, "digest").selectExpr("doc_id AS a", "b").where("a != b")
 

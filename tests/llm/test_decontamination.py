@@ -67,6 +67,20 @@ def test_blocks_common_items_long_texts_and_unusable_items(spark):
     assert found == [[0]] * 100 + [[4, 5]] + [[]] * (1 + len(ODD_TEXTS))
 
 
+def test_large_benchmark_is_searched_in_passes_that_each_hold_few_blocks(spark):
+    writer = Writer()
+    items = {item_id: writer.text(40) for item_id in range(9)}
+    texts = [*items.values(), " ".join(items.values()), *[items[0]] * 20, writer.text(200), *ODD_TEXTS]
+    expected = [*([item_id] for item_id in items), list(items), *[[0]] * 20, *[[]] * (1 + len(ODD_TEXTS))]
+    docs = frame(spark, enumerate(texts)).selectExpr("*", "1 AS leaks", "2 AS digest", "3 AS earlier", "4 AS row")
+    search = LeakSearch(block_bytes=800, blocks_per_pass=1)
+    found = find_leaks(docs, frame(spark, items).toDF("item_id", "text"), search)
+    assert found.columns == docs.columns
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("in_balanced_batches") == 1
+    rows = sorted(found.select("doc_id", "leaks.item_id", "digest", "earlier", "row").collect())
+    assert rows == [(doc_id, item_ids, 2, 3, 4) for doc_id, item_ids in enumerate(expected)]
+
+
 def test_loosely_reworded_question_is_a_leak_only_with_its_answer(spark):
     question = "which river flows through the old walled town that traders called the amber gate of the north"
     loose = "what river runs through the old walled city known to traders as the amber gate"
