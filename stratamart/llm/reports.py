@@ -24,6 +24,7 @@ from stratamart.llm.tokens import count_tokens, tokenizer_file
 from stratamart.llm.toxicity import THRESHOLD, score_toxicity, train_toxicity
 from stratamart.storage.scratch import materialized
 
+REPEAT_BYTES = 400
 COUNTING_VOCABULARY = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
 PACKING_VOCABULARY = "byte_bpe_50k.json"
@@ -40,7 +41,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how much goes with the 400-byte strings that occur twice, and a digest of what is left."""
-    return remove_repeats(read_table(spark, data_dir, "documents"), min_bytes=400).select(
+    return remove_repeats(read_table(spark, data_dir, "documents"), REPEAT_BYTES).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
