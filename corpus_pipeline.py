@@ -6,6 +6,9 @@ A stage takes the session, the documents that the stage before it kept, and the
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +18,10 @@ from stratamart.llm.near_duplicates import Likeness, drop_near_duplicates
 from stratamart.llm.packing import cut_into_pieces, pack_pieces
 from stratamart.llm.personal_data import redact_personal_data
 from stratamart.llm.reports import END_ID, PACKING_VOCABULARY, SEQUENCE_TOKENS
+from stratamart.llm.stages import run_stages
 from stratamart.llm.tokens import tokenizer_file
 from stratamart.llm.toxicity import drop_toxic, train_toxicity
+from stratamart.session import build_session
 from stratamart.storage.scratch import materialized, staging
 
 
@@ -69,3 +74,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, function in filters:
             docs = stage(function(spark, docs, sf_dir))
         return materialized(last_stage(spark, docs, sf_dir), "sequences")
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the stages, keep each result, and print its number of rows. Start it again to resume after a crash."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data-dir", required=True, help="the folder that holds documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="the folder for the stages' results; a new one for new input")
+    parser.add_argument("--master", help="where Spark runs, unless spark-submit says so")
+    options = parser.parse_args(arguments)
+    for name, rows in run_stages(build_session(options.master), STAGES, options.data_dir, options.output).items():
+        print(f"{name}: {rows.count()} rows")
+
+
+if __name__ == "__main__":
+    main()
