@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from stratamart.operators.latest import greatest_per_key
 from stratamart.operators.skew import lookup
 from stratamart.operators.timeline import Timeline
 from stratamart.sources.extracts import read_input, read_inputs
+from stratamart.storage.snapshots import SnapshotTable
 from stratamart.storage.warehouse import DIM_CUSTOMER, Warehouse
 
 # How a history is shown to its readers.
@@ -57,6 +59,13 @@ def weave(dimension: DataFrame, customers: DataFrame, precedence: Sequence[str])
     return union_all([others, _chain(pooled, precedence, timeline)])
 
 
+def weave_into(table: SnapshotTable, customers: DataFrame, precedence: Sequence[str], label: str) -> DataFrame:
+    """Publish a `weave`. The files of closed versions stay as they are, unless it splits, replaces or mends one."""
+    senders = timed_customers(customers)
+    histories = partial(lookup, table=senders, keys=["id"], how="semi")
+    return table.revise(histories, partial(weave, customers=customers, precedence=precedence), label)
+
+
 def _chain(pooled: DataFrame, precedence: Sequence[str], timeline: Timeline) -> DataFrame:
     """One dimension row per id and time of `pooled_versions`, each closed by the next."""
     details = dict.fromkeys([*precedence, *ATTRIBUTES, "datetime_created", "run_id"])

@@ -12,7 +12,7 @@ from itertools import dropwhile
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stratamart.dimension.history import weave
+from stratamart.dimension.history import weave_into
 from stratamart.dimension.versions import timed_customers
 from stratamart.facts.keys import key_to_open_versions
 from stratamart.functions.keys import version_key
@@ -71,7 +71,7 @@ class HistoryJob(SalesMartJob):
         """Weave the customers of all runs into the dimension in one write, then key the orders."""
         customers, _ = require(bronze, CUSTOMER, ORDERS)
         label = RunSpan(load.run_ids[0], load.run_ids[-1]).label
-        self.warehouse.table(DIM_CUSTOMER).update(lambda rows: weave(rows, customers, ["run_id", "state_id"]), label)
+        weave_into(self.warehouse.table(DIM_CUSTOMER), customers, ["run_id", "state_id"], label)
         if self.should_stop():
             raise StopRequested(f"Stopped before the facts of runs {', '.join(load.run_ids)}")
         return self._keyed_orders(load.run_ids)

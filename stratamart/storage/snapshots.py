@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stratamart.functions.quoting import sql_text
-from stratamart.operators.frames import conform, in_parallel, local_frame
+from stratamart.operators.frames import conform, in_parallel, local_frame, union_all
 from stratamart.operators.sizes import without_tiny_files
 from stratamart.operators.skew import HotKeys, lookup
 from stratamart.operators.upsert import refuse_conflicts, repeated_keys, upsert
@@ -128,6 +128,28 @@ class SnapshotTable:
 
         return self._commit(rewritten, label, audit)
 
+    def revise(self, selected: Change, change: Change, label: str = "") -> DataFrame:
+        """Replace the rows that the filter `selected` lets through by `change(those rows)`, and return the table.
+
+        It suits a change that gives most rows back as they were: only the parts with a row that differs are rewritten.
+        """
+        row = F.struct(*self.schema.names)
+
+        def revised(parts: list[str]) -> tuple[DataFrame, list[str]]:
+            old = selected(self._read(parts, with_part=True))
+            new = conform(change(old.drop(_PART)), self.schema)
+            if not parts:
+                return new, []
+            new = stage(new)
+            differing = stage(_differing(old.select(row.alias("_row"), _PART), new.select(row.alias("_row"))))
+            touched, kept = self._divided(parts, _parts_of(differing.select(F.explode("_parts").alias(_PART))))
+            differs = row == F.col("_row")
+            rows = self._read(touched).join(differing, differs, "anti").union(new.join(differing, differs, "semi"))
+            return without_tiny_files(rows), kept
+
+        with staging(self.spark, "revision") as stage:
+            return self._commit(revised, label)
+
     def merge(
         self,
         source: DataFrame | Change,
@@ -269,5 +291,12 @@ def _matches(target: DataFrame, source: DataFrame, keys: Sequence[str], hot: Hot
     return parts, not is_unique
 
 
+def _differing(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each `_row` that the two don't have equally often, and the `_parts` that hold its old copies."""
+    gain = (F.count("*") - 2 * F.count(_PART)).alias("gain")
+    counted = union_all([old, new]).groupBy("_row").agg(F.collect_set(_PART).alias("_parts"), gain)
+    return counted.where("gain != 0").drop("gain")
+
+
 def _parts_of(rows: DataFrame) -> list[str]:
     return [row[0] for row in rows.select(_PART).distinct().collect()]

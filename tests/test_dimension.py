@@ -9,7 +9,7 @@ from itertools import pairwise
 import pytest
 
 from stratamart.dimension.extract_log import CUSTOMER_VERSIONS, customer_version_upsert, upsert_runs
-from stratamart.dimension.history import dim_customer_run_replay, rebuild, replay, weave
+from stratamart.dimension.history import dim_customer_run_replay, rebuild, replay, weave, weave_into
 from stratamart.dimension.identity import customer_identity_clusters
 from stratamart.dimension.merges import merge_current, merge_ignoring_late, merge_newest, publish_merge
 from stratamart.dimension.repairs import close_surplus_versions, migrate_keys
@@ -122,6 +122,25 @@ def test_published_merge_leaves_the_files_of_closed_versions_alone(spark, wareho
     assert set() < {file for file in before.inputFiles() if "=_closed/" in file} < set(after.inputFiles())
 
 
+def test_published_weave_rewrites_closed_versions_only_for_a_late_row(spark, warehouse):
+    table, precedence, closed_files = warehouse.table(DIM_CUSTOMER), ["run_id", "state_id"], []
+    for run_id, days in {"r1": [1, 3], "r2": [3, 5], "r3": [4]}.items():
+        batch = local_frame(spark, [customer(run_id, 1, day) for day in days], CUSTOMER_FEED)
+        expected = weave(table.read(), batch, precedence)
+        after = weave_into(table, batch, precedence, run_id)
+        assert_same_rows(after, expected)
+        closed_files.append({file for file in after.inputFiles() if "=_closed/" in file})
+    first, second, third = closed_files
+    assert set() < first < second and second & third == first
+
+
+def test_published_weave_of_a_damaged_dimension_equals_the_whole_weave(spark, warehouse, messy_dir, as_if_large):
+    dimension, customers = read_inputs(spark, messy_dir, "stored_dim_customer", "customer_feed")
+    table, precedence, batch = warehouse.table(DIM_CUSTOMER), ["run_id", "state_id"], customers.where("id % 3 != 2")
+    table.write(dimension)
+    assert_same_rows(weave_into(table, batch, precedence, "r1"), weave(dimension, batch, precedence))
+
+
 def test_replay_of_a_thousand_runs_searches_only_behind_late_rows(spark):
     # Every customer changes in every run, except that run 500 brings a late row.
     minutes = "if(id div 100 = 500, -1, id div 100)"
