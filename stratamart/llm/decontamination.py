@@ -24,6 +24,7 @@ from stratamart.llm.groups import summaries, with_total_before
 from stratamart.llm.latent import PASSAGE_WORDS, Passages, Weighting, inverse_frequencies, latent_basis, terms_of
 from stratamart.llm.words import sequence_hashes
 from stratamart.operators.frames import union_all
+from stratamart.operators.sizes import in_few_files
 from stratamart.storage.scratch import materialized, staging
 
 _LEAKS = "array<struct<item_id: long, cosine: double, overlap: double, has_answer: boolean>>"
@@ -115,7 +116,7 @@ def _blocks(benchmark: DataFrame, search: LeakSearch) -> Iterator[pa.RecordBatch
     items = benchmark.select(F.col("item_id").cast("long"), valid_text().alias("text"), answer.alias("answer"))
     size = F.octet_length("text") + F.octet_length("answer") + 8
     with staging(benchmark.sparkSession, "benchmark") as stage:
-        lined_up = with_total_before(items.distinct(), "before", size, [], items.columns)
+        lined_up = in_few_files(with_total_before(items.distinct(), "before", size, [], items.columns))
         lined_up = stage(lined_up.withColumn("block", F.expr(f"before div {search.block_bytes}")))
         for row in lined_up.select("block").distinct().collect():
             block = lined_up.where(F.col("block") == row.block).toArrow().sort_by("before")

@@ -33,12 +33,12 @@ def with_total_before(
 ) -> DataFrame:
     """Add the total weight of the earlier rows with the same keys. Keys and ranks must not be null.
 
-    Rows are in the order of the columns `rank`, then of a hash of `drawn_by`. Each group is cut into as many ranges of
-    that hash as there are shuffle partitions, so no task gets a whole group. The cuts don't affect the result.
+    Rows are in the order of the columns `rank`, then of a hash of `drawn_by`. Each shuffle partition takes one range of
+    that hash, and so an equal share of every group, however large. The cuts don't affect the result.
     """
     cell_count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     draw = F.shiftrightunsigned(F.xxhash64(*drawn_by, F.lit(name)), 32)
-    placed = rows.drop(name).withColumn("_cell", F.shiftright(draw * cell_count, 32))
+    placed = rows.drop(name).withColumn("_cell", F.shiftright(draw * cell_count, 32).cast("int"))
     cell = [*keys, *rank, "_cell"]
 
     def earlier(amount: Column, group: Sequence[str], *order: Column | str) -> Column:
@@ -48,4 +48,6 @@ def with_total_before(
     cells = placed.groupBy(*cell).agg(F.sum(weight).alias(name))
     cells = cells.withColumn(name, earlier(F.col(name), keys, *rank, "_cell"))
     total = F.col(name) + earlier(weight, cell, draw, *drawn_by)
+    # Hashing the cells would give some partitions several of a large group's, and a third of the partitions none.
+    placed, cells = (side.repartitionById(cell_count, "_cell") for side in (placed, cells))
     return placed.join(cells, cell).withColumn(name, total).drop("_cell")

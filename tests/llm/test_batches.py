@@ -56,6 +56,18 @@ def test_running_totals_are_gapless_and_independent_of_partitioning(spark):
     assert list(before) == offsets_of(np.array(weights))[:-1].tolist()
 
 
+def test_running_totals_spread_one_group_evenly_in_a_single_shuffle(spark):
+    rows = spark.range(16_000).selectExpr("id", "0 * id AS key", "string(id) AS payload")
+    settings = {"spark.sql.shuffle.partitions": "16", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with temporary_settings(spark, settings):
+        ranked = with_total_before(rows, "rank", F.lit(1), ["key"], ["id"])
+        plan = ranked._jdf.queryExecution().executedPlan().toString()
+        loads = np.bincount(ranked.select("*", F.spark_partition_id().alias("task")).toArrow()["task"])
+    assert len(loads) == 16 and loads.max() < 1.15 * loads.mean()
+    # One for the rows, and three for the totals of the cells.
+    assert plan.count("Exchange") == 4
+
+
 def test_join_with_summaries_splits_a_hot_key(spark):
     rows = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS payload")
     limits = {
