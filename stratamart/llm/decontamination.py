@@ -2,6 +2,7 @@
 
 Every passage of the corpus is compared with the items' passages in a latent semantic space. Around each close one, the
 words themselves decide: by their longest common subsequence with the item, and by whether its answer is there.
+A short quote is too small a part of a passage to make it close, so quotes are also looked up by their hashes.
 
 The benchmark goes to the texts in blocks of bounded size, a few of them per pass over the corpus. If one pass takes it
 all, no text is shuffled. Otherwise each earlier pass stores its findings, and the last joins them to the texts.
@@ -12,12 +13,14 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stratamart.llm.arrays import SparseRows, ranges, run_offsets
 from stratamart.llm.batches import per_text, valid_text
 from stratamart.llm.corpus import text_digest
 from stratamart.llm.groups import summaries, with_total_before
@@ -43,6 +46,7 @@ class LeakSearch:
     be if it held that passage word for word, which is the ratio of their lengths. The candidate leaks the item if they
     have a common subsequence of `min_overlap` of the item's words, or of `min_overlap_with_answer` while
     `min_answer_share` of the answer is there too, weighted by rarity, or if it quotes `quote_words` words in a row.
+    Such a quote is always a candidate, whatever its cosine.
 
     No process holds more of the benchmark at a time than `blocks_per_pass` indexes of about `block_bytes` of items.
     """
@@ -126,6 +130,37 @@ def _blocks(benchmark: DataFrame, search: LeakSearch) -> Iterator[pa.RecordBatch
                 yield block.filter(usable)
 
 
+def _word_runs(passages: Passages, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of every run of `width` words within a text: the text, the place among all the batch's words, and the hash."""
+    counts = np.maximum(np.diff(passages.word_offsets) - width + 1, 0)
+    places = ranges(passages.word_offsets[:-1], counts)
+    return np.arange(len(counts)).repeat(counts), places, sequence_hashes(passages.words, width)[places]
+
+
+class _QuoteIndex:
+    """Every run of `width` words in a block of items, sorted by its hash."""
+
+    def __init__(self, items: Passages, width: int) -> None:
+        owners, places, hashes = _word_runs(items, width)
+        order = np.argsort(hashes, kind="stable")
+        self.width, self.owners, self.places, self.hashes = width, owners[order], places[order], hashes[order]
+
+    def matches(self, passages: Passages) -> Iterator[tuple[int, int]]:
+        """For each text and each item that it quotes, the first quote's place among the texts' and the items' words."""
+        if not len(self.hashes):
+            return
+        texts, places, hashes = _word_runs(passages, self.width)
+        firsts = np.searchsorted(self.hashes, hashes)
+        hits = np.flatnonzero(self.hashes.take(firsts, mode="clip") == hashes)
+        for start, end in pairwise(run_offsets(texts[hits])):
+            # The distinct runs of one text meet each entry at most once, however often texts and items repeat them.
+            runs = np.sort(hits[start + np.unique(hashes[hits[start:end]], return_index=True)[1]])
+            counts = np.searchsorted(self.hashes, hashes[runs], "right") - firsts[runs]
+            entries = ranges(firsts[runs], counts)
+            earliest = np.unique(self.owners[entries], return_index=True)[1]
+            yield from zip(places[runs].repeat(counts)[earliest].tolist(), self.places[entries[earliest]].tolist())
+
+
 class _ItemIndex:
     """A block of items in the latent space that they span together with the corpus."""
 
@@ -137,23 +172,32 @@ class _ItemIndex:
         latent = self.weighting.vectors(self.items) @ self.basis
         self.lengths = np.maximum(np.linalg.norm(latent, axis=1), np.float32(1e-6))
         self.directions = np.ascontiguousarray((latent / self.lengths[:, None]).T)
+        self.quotes = _QuoteIndex(self.items, search.quote_words)
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         passages = Passages.of(texts)
+        vectors = self.weighting.vectors(passages)
         found: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
-        for passage, item_passage, cosine in self._candidates(passages):
+        for passage, item_passage, cosine in self._candidates(vectors):
             text, item = passages.texts[passage], self.items.texts[item_passage]
             if item not in found[text]:
                 in_text = passages.starts[passage] - passages.word_offsets[text]
                 in_item = self.items.starts[item_passage] - self.items.word_offsets[item]
                 if evidence := self._evidence(passages.words_of(text), in_text - in_item, item):
                     found[text][item] = (self.ids[item], cosine, *evidence)
+        for place, item_place in self.quotes.matches(passages):
+            passage, item_passage = passages.passage_at(place), self.items.passage_at(item_place)
+            text, item = passages.texts[passage], self.items.texts[item_passage]
+            if item not in found[text]:
+                in_text, in_item = place - passages.word_offsets[text], item_place - self.items.word_offsets[item]
+                if evidence := self._evidence(passages.words_of(text), in_text - in_item, item):
+                    found[text][item] = (self.ids[item], self._cosine(vectors, passage, item_passage), *evidence)
         fields = {"item_id": pa.int64(), "cosine": pa.float64(), "overlap": pa.float64(), "has_answer": pa.bool_()}
         return pa.array([list(leaks.values()) for leaks in found], pa.list_(pa.struct(fields)))
 
-    def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
+    def _candidates(self, vectors: SparseRows) -> Iterator[tuple[int, int, float]]:
         """The passages and item passages that are close, with their latent cosine."""
-        vectors, bars = self.weighting.vectors(passages), self.search.min_closeness * self.lengths
+        bars = self.search.min_closeness * self.lengths
         step = max(_SCORES_AT_ONCE // len(bars), 1)
         for first in range(0, len(vectors), step):
             latent = vectors[first : first + step] @ self.basis
@@ -164,6 +208,12 @@ class _ItemIndex:
             order = np.argsort(-cosines, kind="stable")
             yield from zip((first + rows[order]).tolist(), columns[order].tolist(), cosines[order].tolist())
 
+    def _cosine(self, vectors: SparseRows, passage: int, item_passage: int) -> float:
+        """The latent cosine of one pair, or 0 if the passage has none of the indexed terms."""
+        (latent,) = vectors[passage : passage + 1] @ self.basis
+        length = np.linalg.norm(latent)
+        return float(latent @ self.directions[:, item_passage] / length) if length else 0.0
+
     def _evidence(self, words: np.ndarray, start: int, item: int) -> tuple[float, bool] | None:
         """The overlap and whether the answer is there, if they show that the item stands at about word `start`."""
         wanted, answer, search = self.items.words_of(item), self.answers.words_of(item), self.search

@@ -50,6 +50,10 @@ class Passages:
     def words_of(self, text: int) -> np.ndarray:
         return self.words[self.word_offsets[text] : self.word_offsets[text + 1]]
 
+    def passage_at(self, place: int) -> int:
+        """The last passage that holds `words[place]`."""
+        return int(np.searchsorted(self.starts, place, "right")) - 1
+
     def sorted_rows(self, codes: np.ndarray, padding: int) -> np.ndarray:
         """Given a code for each word, a row of ascending codes for each passage."""
         padded = np.pad(codes, (0, PASSAGE_WORDS))

@@ -58,6 +58,37 @@ def test_search_finds_nearly_all_rewordings_that_comparing_every_pair_does(spark
     assert not any(found[len(reworded) :])
 
 
+def test_short_quotes_are_found_at_every_offset_in_item_and_text(spark):
+    writer = Writer()
+    items = {item_id: writer.text(48) for item_id in range(200)}
+    # Made-up prose. Quotes of 12 words are one word short of a leak.
+    cuts = [(start, start + length) for length in range(12, 21) for start in range(48 - length + 1)]
+    quotes = [" ".join(items[number % 200].split()[start:end]) for number, (start, end) in enumerate(cuts)]
+    texts = [f"{writer.text(lead)} {quote} {writer.text(lead % 3 * 20)}" for quote in quotes for lead in range(32)]
+    quoted = brute_force.quoted_items(dict(enumerate(texts)), items)
+    assert leaked_items(spark, texts, items) == [sorted(item_ids) for item_ids in quoted.values()]
+
+
+def test_quote_of_common_words_leaks_every_item_that_has_it_but_does_not_span_texts(spark):
+    writer = Writer()
+    # A made-up refrain, so common that its words are left out of the latent space.
+    refrain = ["tra-la-la"] * 4 + ["tra"]
+    quote, halves = " ".join(refrain), [" ".join(refrain[:2]), " ".join(refrain[2:])]
+    items = {item_id: f"{writer.text(32)} {quote} {writer.text(35)}" for item_id in range(5)}
+    docs = frame(spark, enumerate([quote, f"{quote} " * 2000, *halves * 50]))
+    search = LeakSearch(block_bytes=1200, blocks_per_pass=1)
+    found = find_leaks(docs, frame(spark, items).toDF("item_id", "text"), search)
+    rows = sorted(found.select("doc_id", "leaks.item_id", "leaks.cosine", "leaks.overlap").collect())
+    assert [row.item_id for row in rows] == [list(items)] * 2 + [[]] * 100
+    assert (rows[0].cosine, rows[0].overlap) == ([0.0] * 5, [13 / 80] * 5)
+
+
+def test_items_that_are_all_shorter_than_a_quote_are_still_found(spark):
+    writer = Writer()
+    item = writer.text(10)
+    assert leaked_items(spark, [f"{writer.text(20)} {item}", "one", None], {1: item}) == [[1], [], []]
+
+
 def test_blocks_common_items_long_texts_and_unusable_items(spark):
     writer = Writer()
     items = [(item_id, writer.text(40)) for item_id in range(6)]
