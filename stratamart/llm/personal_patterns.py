@@ -10,8 +10,10 @@ import regex
 
 from stratamart.llm.spans import Span
 
+_AT = r"(?: ?[\[({<](?:at|@)[\])}>] ?| at | ?@ ?)"
+_DOT = r"(?: ?[\[({<](?:dot|\.)[\])}>] ?| dot |\.)"
 # A text in which this RE2 pattern finds nothing cannot match any of the formats.
-TRIGGER = r"(?i)[0-9@]|:[a-f]*:|\bdot\b|[\[({<]at[\])}>]"
+TRIGGER = r"(?i)[0-9@]|:[a-f]*:|\bdot\b|[\[({<]at[\])}>]" + rf"| at [^ .]+{_DOT}[^\s.]"
 
 
 @dataclass(frozen=True)
@@ -78,8 +80,6 @@ CERTAIN = (
 )
 
 _ALONE = r"(?a)(?<!\w){}(?!\w)"
-_AT = r"(?: ?[\[({<](?:at|@)[\])}>] ?| at | ?@ ?)"
-_DOT = r"(?: ?[\[({<](?:dot|\.)[\])}>] ?| dot |\.)"
 _SPELLED_EMAIL = rf"(?i:[\w.%+-]{{1,64}}+{_AT}[\w-]{{1,63}}+(?:{_DOT}[\w-]{{1,63}}+){{1,4}})"
 LOOSE = tuple(
     Format(kind, regex.compile(_ALONE.format(pattern)), is_valid)

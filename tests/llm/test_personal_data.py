@@ -30,6 +30,26 @@ def test_certain_spans_equal_those_of_the_plain_patterns():
     assert list(map(certain_spans, texts)) == list(map(brute_force.personal_data, texts))
 
 
+def test_prefilter_changes_no_spans(model, monkeypatch):
+    # Made-up addresses in every spelling, with nothing else in the text that would get it scanned.
+    ats = [" at ", " AT ", "[at]", " (at) ", " {@} ", " @ "]
+    dots = [".", "[.]", " [.] ", "(.) ", " {.}", "<.>", " dot ", "(DOT)"]
+    hosts = ["example", "my-example", "my_example", "mail.example", "exämple"]
+    texts = [f"email: jane.doe{at}{host}{dot}org" for at in ats for host in hosts for dot in dots]
+    texts += jumbles(["contact ", "jane", "example", "com", " at ", ".", "[.]", " ", "-", ":", "é"], 3000, longest=12)
+    texts += [text for text, _ in made_up_examples(1000, seed=2)]
+    filtered = model.spans(pa.array(texts))
+    monkeypatch.setattr("stratamart.llm.personal_data.TRIGGER", "")
+    assert filtered == model.spans(pa.array(texts))
+
+
+def test_announced_address_with_a_plain_at_is_redacted(spark, model):
+    # The addresses are made up for the test.
+    texts = ["email: jane.doe at example.org", "contact jane at example.com"]
+    found = dict(redact_personal_data(frame(spark, enumerate(texts)), model).collect())
+    assert found == {0: "email: <SPELLED_EMAIL>", 1: "contact <SPELLED_EMAIL>"}
+
+
 def test_long_runs_are_scanned_in_linear_time(model):
     texts = ["a" * 300_000 + "@", "1" * 300_000, "+1" + " " * 300_000, "0" * 300_000 + ".1.2.3", "a." * 20_000 + "1"]
     assert model.spans(pa.array(texts)) == [[], [], [], [("ip", 0, 300_006)], []]
