@@ -5,7 +5,7 @@ Each takes the dimension and extracted rows and returns the whole new dimension.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,10 +77,10 @@ def merge_ignoring_late(
     return union_all([_close_open(dimension, first, F.lit(True), hot), close_where(chained, F.isnotnull("successor"))])
 
 
-def located_versions(dimension: DataFrame) -> DataFrame:
-    """Per customer, the most recently updated open version that has a state."""
-    usable = _with_state(dimension).select("id", "datetime_updated", "run_id", "state_id", "customer_sur_id")
-    return greatest_per_key(usable, ["id"])
+def located_versions(dimension: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Per customer and value of the columns `within`, the most recently updated open version that has a state."""
+    usable = _with_state(dimension).select(*within, "id", "datetime_updated", "run_id", "state_id", "customer_sur_id")
+    return greatest_per_key(usable, [*within, "id"])
 
 
 def effects(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -39,8 +39,11 @@ class ReleasingJob(SalesMartJob):
             batch = of_run(customers, run_id).where("state_id IS NOT NULL")
             return merge_into(table, merge_current, batch, run_id, audit)
 
-        located = load.advance(DIM_CUSTOMER, merge_run, view=located_versions).rows
-        versions = materialized(located.withColumnRenamed("id", "customer_id"), "versions")
+        # All runs share one grouping. In a union of one for each run, a task would read a partition of every one.
+        states = load.advance(DIM_CUSTOMER, merge_run, view=lambda rows: rows.selectExpr("struct(*) AS version")).rows
+        located = located_versions(states.selectExpr("run_id AS as_of", "version.*"), within=["as_of"])
+        located = located.selectExpr("as_of AS run_id", "id AS customer_id", "state_id", "customer_sur_id")
+        versions = materialized(located, "versions")
         waiting = waiting_orders(self.warehouse, before=load.run_ids[0])
         tried = union_all([waiting, orders]).withColumnRenamed("run_id", "held_run_id")
         hot = hot_values(tried, "customer_id")

@@ -19,6 +19,7 @@ from stratamart.plans.trade_orders import DIM_TRADE_CUSTOMER, FCT_TRADE_ORDERS,
 from stratamart.quality.orders import ACCEPTED_ORDERS, REJECTED_ORDERS, quarantine, with_reasons
 from stratamart.quality.results import DQ_RESULTS
 from stratamart.schemas import CUSTOMER_FEED, ORDER_FEED
+from stratamart.session import temporary_settings
 from stratamart.sources.extracts import read_feeds, read_inputs
 from stratamart.storage.warehouse import CUSTOMER, DIM_CUSTOMER, FCT_ORDERS, ORDERS, SALES_MART, Warehouse
 from tests.brute_force import Shop, grouped, version_key
@@ -163,6 +164,27 @@ def test_waiting_orders_are_published_once_by_the_run_that_brings_their_state(wa
         assert sorted(sales.collect()) == [("r1", "AA", 1), ("r2", "BB", 1), ("r3", "CC", 2)]
 
 
+def test_no_task_locates_the_customers_of_all_runs(spark, warehouse, monkeypatch):
+    run_ids, dimension = ["r1", "r2", "r3", "r4"], [stored(key, 1) for key in range(2000)]
+    warehouse.adopt({DIM_CUSTOMER: local_frame(spark, dimension, DIM_CUSTOMER.schema)})
+    job, rows_per_task = job_of(ReleasingJob, warehouse, [customer(run_id, 1, 2) for run_id in run_ids], []), []
+
+    def counting(load, silver):
+        rows_per_task.extend(n for _, n in silver[DIM_CUSTOMER.name].groupBy(F.input_file_name()).count().collect())
+        return ReleasingJob.build_gold(job, load, silver)
+
+    monkeypatch.setattr(job, "build_gold", counting)
+    room_for_one_run = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "160k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    }
+    with temporary_settings(spark, room_for_one_run):
+        job.run(*run_ids)
+    assert sum(rows_per_task) == len(run_ids) * len(dimension)
+    assert max(rows_per_task) <= 2 * len(dimension)
+
+
 def test_catch_up_breaks_a_tie_by_state_and_not_by_name(warehouse):
     tied = [customer("r1", 1, 1, "AA") | {"first_name": "Zoe"}, customer("r1", 1, 1, "ZZ") | {"first_name": "Ann"}]
     job_of(CatchUpJob, warehouse, tied, [order("r1", "a", 1)]).run("catch-up")
