@@ -24,7 +24,7 @@ from stratamart.operators.latest import greatest_per_key
 from stratamart.operators.skew import lookup
 from stratamart.operators.timeline import Timeline
 from stratamart.sources.extracts import read_input, read_inputs
-from stratamart.storage.snapshots import SnapshotTable
+from stratamart.storage.snapshots import ORIGIN, SnapshotTable
 from stratamart.storage.warehouse import DIM_CUSTOMER, Warehouse
 
 # How a history is shown to its readers.
@@ -42,37 +42,46 @@ def rebuild(dimension: DataFrame, customers: DataFrame, precedence: Sequence[str
     return _chain(pooled, precedence, Timeline.of(pooled, ["id"], "valid_from"))
 
 
-def weave(dimension: DataFrame, customers: DataFrame, precedence: Sequence[str]) -> DataFrame:
+def weave(
+    dimension: DataFrame,
+    customers: DataFrame,
+    precedence: Sequence[str],
+    *,
+    senders_only: bool = False,
+    carried: Sequence[str] = (),
+) -> DataFrame:
     """The dimension with the histories of a batch's customers rebuilt, and all others as they were.
 
     Stored facts still find their versions afterwards: those keep their keys, and one without a time stays, closed.
+    They keep their `carried` columns too, the greatest where several become one. A dimension that is known to hold
+    the batch's `senders_only` isn't searched for others.
     """
-    touched = timed_customers(customers).selectExpr("id", "true AS is_touched").distinct()
-    others = (
-        lookup(dimension, touched, ["id"])
-        .where("is_touched IS NULL OR valid_from IS NULL")
-        .withColumn("is_current", F.expr("is_current AND is_touched IS NULL"))
-        .drop("is_touched")
-    )
+    if senders_only:
+        histories, others = dimension, dimension.limit(0)
+    else:
+        histories, others = (lookup(dimension, timed_customers(customers), ["id"], how) for how in ("semi", "anti"))
+    untimed = histories.where("valid_from IS NULL").withColumn("is_current", F.lit(False))
     timeline = Timeline.of(pooled_versions(dimension, customers), ["id"], "valid_from")
-    pooled = pooled_versions(lookup(dimension, touched, ["id"], "semi"), customers)
-    return union_all([others, _chain(pooled, precedence, timeline)])
+    chained = _chain(pooled_versions(histories, customers, *carried), precedence, timeline, *carried)
+    return union_all([others, untimed, chained])
 
 
 def weave_into(table: SnapshotTable, customers: DataFrame, precedence: Sequence[str], label: str) -> DataFrame:
     """Publish a `weave`. The files of closed versions stay as they are, unless it splits, replaces or mends one."""
-    senders = timed_customers(customers)
-    histories = partial(lookup, table=senders, keys=["id"], how="semi")
-    return table.revise(histories, partial(weave, customers=customers, precedence=precedence), label)
+    woven = partial(weave, customers=customers, precedence=precedence, senders_only=True, carried=[ORIGIN])
+    return table.revise(timed_customers(customers).select("id"), woven, label)
 
 
-def _chain(pooled: DataFrame, precedence: Sequence[str], timeline: Timeline) -> DataFrame:
+def _chain(pooled: DataFrame, precedence: Sequence[str], timeline: Timeline, *carried: str) -> DataFrame:
     """One dimension row per id and time of `pooled_versions`, each closed by the next."""
     details = dict.fromkeys([*precedence, *ATTRIBUTES, "datetime_created", "run_id"])
+    of_stored = ["stored_key", *carried]
+    # Unless a customer is too large for one task, a single shuffle serves both the grouping and the window.
+    gathered = pooled if timeline.cuts else pooled.repartition("id")
     versions = (
-        pooled.groupBy("id", "valid_from")
-        .agg(F.max(F.struct(*details)).alias("kept"), F.max("stored_key").alias("stored_key"))
-        .select("id", "valid_from", "kept.*", "stored_key")
+        gathered.groupBy("id", "valid_from")
+        .agg(F.max(F.struct(*details)).alias("kept"), *(F.max(name).alias(name) for name in of_stored))
+        .select("id", "valid_from", "kept.*", *of_stored)
     )
     derived = {
         "customer_sur_id": F.coalesce("stored_key", version_key("id", "valid_from")),
@@ -80,7 +89,8 @@ def _chain(pooled: DataFrame, precedence: Sequence[str], timeline: Timeline) ->
         "is_current": F.isnull("next_time"),
         "valid_to": F.coalesce("next_time", time_literal(OPEN_END)),
     }
-    return timeline.with_next(versions, "next_time", F.col("valid_from")).withColumns(derived).to(schemas.DIM_CUSTOMER)
+    columns = schemas.schema(schemas.DIM_CUSTOMER, **{name: pooled.schema[name].dataType for name in carried})
+    return timeline.with_next(versions, "next_time", F.col("valid_from")).withColumns(derived).to(columns)
 
 
 def replay(customers: DataFrame) -> DataFrame:

@@ -63,13 +63,15 @@ def newest_customers(customers: DataFrame) -> DataFrame:
     return greatest_per_key(timed_customers(customers), ["id"], by=["datetime_updated", "run_id"])
 
 
-def pooled_versions(dimension: DataFrame, customers: DataFrame) -> DataFrame:
+def pooled_versions(dimension: DataFrame, customers: DataFrame, *carried: str) -> DataFrame:
     """Stored and extracted rows that have an id and a time, each at its `valid_from`.
 
-    `from_feed` tells them apart. Only the stored ones have a `stored_key`.
+    `from_feed` tells them apart. Only the stored ones have a `stored_key` and the `carried` columns.
     """
     columns = ["id", *ATTRIBUTES, "datetime_created", "run_id"]
-    stored = dimension.selectExpr(*columns, "valid_from", "false AS from_feed", "customer_sur_id AS stored_key")
+    stored = dimension.selectExpr(
+        *columns, "valid_from", "false AS from_feed", "customer_sur_id AS stored_key", *carried
+    )
     extracted = customers.selectExpr(*columns, "datetime_updated AS valid_from", "true AS from_feed")
     return union_all([stored, extracted]).where("id IS NOT NULL AND valid_from IS NOT NULL")
 

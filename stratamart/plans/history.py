@@ -17,6 +17,7 @@ from stratamart.dimension.versions import timed_customers
 from stratamart.facts.keys import key_to_open_versions
 from stratamart.functions.keys import version_key
 from stratamart.operators.frames import in_parallel, union_all
+from stratamart.operators.skew import hot_keys
 from stratamart.plans.load import Dataset, Layer, Load, require
 from stratamart.plans.sales_mart import SalesMartJob, published_sales
 from stratamart.sources.extracts import read_feeds, read_inputs, run_ids_of
@@ -129,12 +130,14 @@ def newest_at_each_run(dimension: DataFrame, customers: DataFrame, orders: DataF
         "id", "run_id", "struct(datetime_updated AS valid_from, run_id, state_id) AS version"
     )
     buyers = orders.where("customer_id IS NOT NULL").selectExpr("customer_id AS id", "run_id", "true AS ordered")
+    pooled = union_all([stored, extracted, buyers.distinct()])
+    # Unless a customer is too large for one task, a single shuffle serves both the grouping and the window.
+    gathered = pooled if hot_keys(union_all([stored, extracted]), ["id"]) else pooled.repartition("id")
     # A customer has one row per run here, and the stored versions, without a run, sort first.
     so_far = Window.partitionBy("id").orderBy("run_id")
     stored_key = F.expr("if(stored.valid_from = version.valid_from, stored.customer_sur_id, NULL)")
     return (
-        union_all([stored, extracted, buyers.distinct()])
-        .groupBy("id", "run_id")
+        gathered.groupBy("id", "run_id")
         .agg(*(F.max(name).alias(name) for name in ("version", "stored", "ordered")))
         .withColumns({name: F.max(name).over(so_far) for name in ("version", "stored")})
         .where("ordered AND version IS NOT NULL")

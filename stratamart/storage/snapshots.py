@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stratamart.functions.quoting import sql_text
-from stratamart.operators.frames import conform, in_parallel, local_frame, union_all
+from stratamart.operators.frames import conform, in_parallel, local_frame
 from stratamart.operators.sizes import without_tiny_files
 from stratamart.operators.skew import HotKeys, lookup
 from stratamart.operators.upsert import refuse_conflicts, repeated_keys, upsert
@@ -36,6 +36,9 @@ logger = logging.getLogger(__name__)
 Change = Callable[[DataFrame], DataFrame]
 Audit = Callable[[DataFrame], None]
 
+# The column by which `revise` recognizes a stored row.
+ORIGIN = "_origin"
+
 _PART = "part"
 _PART_LIST = "_parts"
 
@@ -128,26 +131,31 @@ class SnapshotTable:
 
         return self._commit(rewritten, label, audit)
 
-    def revise(self, selected: Change, change: Change, label: str = "") -> DataFrame:
-        """Replace the rows that the filter `selected` lets through by `change(those rows)`, and return the table.
+    def revise(self, keys: DataFrame, change: Change, label: str = "") -> DataFrame:
+        """Replace the rows that match a row of `keys` by `change(those rows)`, and return the table.
 
         It suits a change that gives most rows back as they were: only the parts with a row that differs are rewritten.
+        Each row comes with a column `ORIGIN`, which `change` hands on to the row that takes its place, and to no second
+        one. Old and new rows are thus compared without being joined. A row that is added has null there.
         """
-        row = F.struct(*self.schema.names)
+        row, origin = F.struct(*self.schema.names), F.col(ORIGIN)
 
         def revised(parts: list[str]) -> tuple[DataFrame, list[str]]:
-            old = selected(self._read(parts, with_part=True))
-            new = conform(change(old.drop(_PART)), self.schema)
+            old = lookup(self._read(parts, with_part=True), wanted, keys.columns, "semi")
+            new = change(old.withColumn(ORIGIN, F.struct(_PART, row.alias("row"))).drop(_PART))
             if not parts:
                 return new, []
-            new = stage(new)
-            differing = stage(_differing(old.select(row.alias("_row"), _PART), new.select(row.alias("_row"))))
-            touched, kept = self._divided(parts, _parts_of(differing.select(F.explode("_parts").alias(_PART))))
-            differs = row == F.col("_row")
-            rows = self._read(touched).join(differing, differs, "anti").union(new.join(differing, differs, "semi"))
-            return without_tiny_files(rows), kept
+            # Only a row that is as it was still has a part, so a part that ends up with fewer has been changed.
+            new = stage(new.select(*self.schema.names, F.when(row == origin["row"], origin[_PART]).alias(_PART)))
+            shrunk = old.groupBy(_PART).count().subtract(new.groupBy(_PART).count())
+            touched, kept = self._divided(parts, _parts_of(shrunk))
+            others = lookup(self._read(touched), wanted, keys.columns, "anti")
+            rewritten = new.where(F.isnull(_PART) | F.col(_PART).isin(*touched)).drop(_PART)
+            return without_tiny_files(others.union(rewritten)), kept
 
         with staging(self.spark, "revision") as stage:
+            # With their true size known, few keys are broadcast and the table's other rows aren't shuffled.
+            wanted = stage(keys.distinct())
             return self._commit(revised, label)
 
     def merge(
@@ -291,12 +299,5 @@ def _matches(target: DataFrame, source: DataFrame, keys: Sequence[str], hot: Hot
     return parts, not is_unique
 
 
-def _differing(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Each `_row` that the two don't have equally often, and the `_parts` that hold its old copies."""
-    gain = (F.count("*") - 2 * F.count(_PART)).alias("gain")
-    counted = union_all([old, new]).groupBy("_row").agg(F.collect_set(_PART).alias("_parts"), gain)
-    return counted.where("gain != 0").drop("gain")
-
-
 def _parts_of(rows: DataFrame) -> list[str]:
     return [row[0] for row in rows.select(_PART).distinct().collect()]

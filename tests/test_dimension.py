@@ -20,11 +20,12 @@ from stratamart.plans.load import of_run
 from stratamart.quality.dimension_audit import audit_histories
 from stratamart.schemas import CUSTOMER_FEED
 from stratamart.sources.extracts import read_input, read_inputs, run_ids_of
+from stratamart.storage.folders import Folder
 from stratamart.storage.warehouse import DIM_CUSTOMER, FCT_ORDERS
 from tests import brute_force
 from tests.brute_force import OPEN_END, greatest, grouped
 from tests.scenarios import customer, order, stored
-from tests.support import assert_same_rows, at, data_files, read_records, runs
+from tests.support import assert_same_rows, at, data_files, read_records, runs, shuffled_rows
 
 
 @pytest.mark.parametrize(
@@ -141,6 +142,32 @@ def test_published_weave_of_a_damaged_dimension_equals_the_whole_weave(spark, wa
     assert_same_rows(weave_into(table, batch, precedence, "r1"), weave(dimension, batch, precedence))
 
 
+def test_published_weave_shuffles_a_stored_version_at_most_three_times(spark, warehouse, monkeypatch, as_if_large):
+    sent = [customer("r1", key, day) for key in range(100) for day in range(1, 21)]
+    table, precedence, write, shuffled = warehouse.table(DIM_CUSTOMER), ["run_id", "state_id"], Folder.write, []
+    before = weave_into(table, local_frame(spark, sent, CUSTOMER_FEED), precedence, "r1")
+
+    def counting(folder, rows, *arguments, **options):
+        if rows.sparkSession is spark:
+            shuffled.append(shuffled_rows(rows))
+        write(folder, rows, *arguments, **options)
+
+    monkeypatch.setattr(Folder, "write", counting)
+    batch = local_frame(spark, [customer("r2", key, day) for key in range(100) for day in (7, 21)], CUSTOMER_FEED)
+    assert_same_rows(weave_into(table, batch, precedence, "r2"), rebuild(before, batch, precedence))
+    # The batch and its keys add less than a fourth time would.
+    assert len(sent) <= sum(shuffled) < 4 * len(sent)
+
+
+def test_published_weave_drops_the_copy_of_a_version_that_stays_as_it_was(spark, warehouse):
+    table, precedence = warehouse.table(DIM_CUSTOMER), ["run_id"]
+    batch = local_frame(spark, [customer("r1", key, day) for key in (1, 2) for day in (1, 3)], CUSTOMER_FEED)
+    sound = weave_into(table, batch, precedence, "r1")
+    table.write(sound.union(sound.where("NOT is_current")))
+    after = weave_into(table, batch.where("id = 1"), precedence, "r2")
+    assert_same_rows(after, sound.union(sound.where("NOT is_current AND id = 2")))
+
+
 def test_replay_of_a_thousand_runs_searches_only_behind_late_rows(spark):
     # Every customer changes in every run, except that run 500 brings a late row.
     minutes = "if(id div 100 = 500, -1, id div 100)"
